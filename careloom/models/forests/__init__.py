@@ -1,0 +1,6 @@
+"""Trees for many settings and folds at once, grown in shared passes over sparse rows.
+
+Single trees and boosters come from MLlib. Tuning cannot: MLlib widens every row to all features,
+spends a job on each level of each tree, and has neither a minimum size for splitting a node nor
+unlimited depth. The default boosting grid alone would take it 72,000 jobs.
+"""

@@ -1,0 +1,204 @@
+"""Level-by-level growth of decision trees and gradient-boosted trees.
+
+Samples carry a ``fold``, so the models of all folds and settings learn from the same scans.
+"""
+
+import math
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from careloom.functions.numbers import array_literal
+from careloom.functions.sparse import INDICES, VALUES
+from careloom.models.arrays import logistic, to_lists, to_matrix
+from careloom.models.classifiers import SEED, TrainingSet
+from careloom.models.forests.nodes import NODE, Entries, chunks, leaves, route
+from careloom.models.forests.splits import (
+    MAX_THRESHOLDS,
+    Assign,
+    Splits,
+    candidate_splits,
+    find_splits,
+)
+from careloom.models.shards import MAX_WIDTH, Shards, check_width, exact_shard_count
+from careloom.session import checkpointed
+
+# The trees are sent to every task, so growth fails beyond this many nodes.
+MAX_NODES = 2**21
+
+_SHARD_ROWS = 20_000
+# A pass takes as many open nodes as give this many histogram cells.
+_PASS_CELLS = 2**23
+# Boosting adds new trees to the stored margins this often, and replays them in between.
+_TREES_PER_CHECKPOINT = 5
+# Residuals are rounded to multiples of this, so that their sums are exact in any order.
+_QUANTUM = 2.0**-16
+_SUMS = ("rows", "residual", "curvature")
+
+
+@dataclass(frozen=True)
+class TreeSpec:
+    """One model to grow. It learns from every fold except ``held_out``; no fold is numbered 0."""
+
+    held_out: int = 0
+    max_depth: int | None = None
+    min_leaf: int = 1
+    learning_rate: float = 0.1
+    subsample: float = 1.0
+
+
+class Boosted(NamedTuple):
+    """Boosted models after some number of trees each.
+
+    A node's ``tree`` is its model's position. ``margins`` are the samples with an array of every
+    model's log-odds.
+    """
+
+    nodes: np.ndarray
+    margins: DataFrame
+
+
+@dataclass(frozen=True)
+class TreeData:
+    """Sharded samples and the candidate splits of their features."""
+
+    shards: Shards
+    candidates: np.ndarray
+
+    @classmethod
+    def of(cls, train: TrainingSet, seed: int = SEED, shard_rows: int = _SHARD_ROWS) -> "TreeData":
+        """Prepare samples that have a ``fold`` column."""
+        check_width(train.width, MAX_WIDTH // MAX_THRESHOLDS)
+        draw = F.xxhash64(F.lit(seed), "sample_id").alias("draw")
+        rows = train.rows.select(draw, "fold", "label", INDICES, VALUES)
+        count = min(math.ceil(train.size / shard_rows), exact_shard_count(train.size))
+        return cls(Shards.deal(rows, "draw", count), candidate_splits(train.rows))
+
+
+def grow_trees(data: TreeData, specs: Sequence[TreeSpec]) -> np.ndarray:
+    """One Gini tree per spec. Each node's value is the share of label 1 among its rows."""
+    shards = _with_margins(data.shards, np.zeros(len(specs)))
+    nodes = _grow(shards, data.candidates, specs, np.zeros(0, NODE), stage=0)
+    # At a margin of 0 the residual is the label minus one half.
+    nodes["value"] = (nodes["residual"] + nodes["rows"] / 2) / np.maximum(nodes["rows"], 1)
+    return nodes
+
+
+def boost(data: TreeData, specs: Sequence[TreeSpec], sizes: Collection[int]) -> dict[int, Boosted]:
+    """One booster of logistic loss per spec (Friedman, 2001), as it stands at each of ``sizes``."""
+    priors = leaves(np.arange(len(specs)), 0)
+    priors["value"] = _prior_log_odds(data.shards.rows, specs)
+    shards = _with_margins(data.shards, priors["value"])
+    rates = np.array([spec.learning_rate for spec in specs])
+
+    stored, recent, results = priors, np.zeros(0, NODE), {}
+    for stage in range(1, max(sizes) + 1):
+        nodes = _grow(shards, data.candidates, specs, recent, stage)
+        newton_steps = nodes["residual"] / np.maximum(nodes["curvature"], _QUANTUM)
+        nodes["value"] = rates[nodes["tree"]] * newton_steps
+        recent = np.concatenate([recent, nodes])
+        if stage in sizes or stage % _TREES_PER_CHECKPOINT == 0:
+            shards = _add_to_margins(shards, recent)
+            stored, recent = np.concatenate([stored, recent]), recent[:0]
+        if stage in sizes:
+            results[stage] = Boosted(stored, shards.rows)
+    return results
+
+
+def _prior_log_odds(samples: DataFrame, specs: Sequence[TreeSpec]) -> list[float]:
+    counts = samples.groupBy("fold", "label").count().collect()
+
+    def rows(spec: TreeSpec, wanted: int) -> float:
+        return sum(n for fold, label, n in counts if fold != spec.held_out and label == wanted) or 0.5
+
+    return [math.log(rows(spec, 1) / rows(spec, 0)) for spec in specs]
+
+
+def _with_margins(shards: Shards, margins: np.ndarray) -> Shards:
+    return Shards(shards.rows.withColumn("margins", array_literal(margins)), shards.count)
+
+
+def _margins(chunk: pa.RecordBatch, entries: Entries, recent: np.ndarray) -> np.ndarray:
+    """The stored margins of a chunk plus what the trees grown since then add."""
+    stored = to_matrix(chunk["margins"])
+    added = recent["value"][route(recent, entries)]
+    return stored + added.reshape(len(stored), -1, stored.shape[1]).sum(axis=1)
+
+
+def _add_to_margins(shards: Shards, recent: np.ndarray) -> Shards:
+    @F.arrow_udf("array<double>")
+    def updated(indices: pa.Array, values: pa.Array, margins: pa.Array) -> pa.Array:
+        batch = pa.record_batch({INDICES: indices, VALUES: values, "margins": margins})
+        return to_lists(np.vstack([_margins(c, Entries.of(c), recent) for c in chunks(batch)]))
+
+    rows = shards.rows.withColumn("margins", updated(INDICES, VALUES, "margins"))
+    return Shards(checkpointed(rows), shards.count)
+
+
+def _grow(
+    shards: Shards, candidates: np.ndarray, specs: Sequence[TreeSpec], recent: np.ndarray, stage: int
+) -> np.ndarray:
+    """One regression tree per spec on the residuals of the current margins."""
+    max_depth = np.array([math.inf if s.max_depth is None else s.max_depth for s in specs])
+    min_leaf = np.array([spec.min_leaf for spec in specs])
+    per_pass = max(_PASS_CELLS // len(candidates), 1)
+
+    nodes, waiting = leaves(np.arange(len(specs)), 0), np.arange(len(specs))
+    while len(waiting):
+        opened, waiting = waiting[:per_pass], waiting[per_pass:]
+        assign = _assignment(nodes, opened, specs, recent, stage)
+        splits = find_splits(shards, candidates, assign, min_leaf[nodes["tree"][opened]])
+        children = _apply_splits(nodes, opened[splits.slot], splits, candidates)
+        can_split = (children["depth"] < max_depth[children["tree"]]) & (
+            children["rows"] >= 2 * min_leaf[children["tree"]]
+        )
+        waiting = np.concatenate([waiting, len(nodes) + np.flatnonzero(can_split)])
+        nodes = np.concatenate([nodes, children])
+        if len(nodes) > MAX_NODES:
+            raise ValueError(f"Over {MAX_NODES:,} nodes: limit the depth or raise the leaf size.")
+    return nodes
+
+
+def _assignment(
+    nodes: np.ndarray, opened: np.ndarray, specs: Sequence[TreeSpec], recent: np.ndarray, stage: int
+) -> Assign:
+    held_out = np.array([spec.held_out for spec in specs])
+    subsample = np.array([spec.subsample for spec in specs])
+    slot_of = np.full(len(nodes), -1)
+    slot_of[opened] = np.arange(len(opened))
+    # An odd multiplier turns a row's hash into a new uniform draw for this stage.
+    multiplier = np.random.default_rng(stage).integers(2**64, dtype=np.uint64) | np.uint64(1)
+
+    def assign(chunk: pa.RecordBatch, entries: Entries):
+        draws = chunk["draw"].to_numpy().view(np.uint64) * multiplier / 2.0**64
+        included = (chunk["fold"].to_numpy()[:, None] != held_out) & (draws[:, None] <= subsample)
+        p = logistic(_margins(chunk, entries, recent))
+        residuals, curvatures = chunk["label"].to_numpy()[:, None] - p, p * (1 - p)
+        return (
+            np.where(included, slot_of[route(nodes, entries)], -1),
+            np.rint(residuals / _QUANTUM) * _QUANTUM,
+            np.rint(curvatures / _QUANTUM) * _QUANTUM,
+        )
+
+    return assign
+
+
+def _apply_splits(
+    nodes: np.ndarray, parents: np.ndarray, splits: Splits, candidates: np.ndarray
+) -> np.ndarray:
+    """Record the splits in ``nodes`` and return the children that are to be appended to them."""
+    found = splits.cell > 0
+    divided, chosen = parents[found], candidates[splits.cell[found]]
+    nodes["column"][divided], nodes["threshold"][divided] = chosen.real, chosen.imag
+    nodes["left"][divided] = len(nodes) + 2 * np.arange(len(divided)) - divided
+
+    children = leaves(nodes["tree"][divided].repeat(2), nodes["depth"][divided].repeat(2) + 1)
+    for name, whole, right in zip(_SUMS, splits.whole.T, splits.right.T, strict=True):
+        nodes[name][parents] = whole
+        children[name][0::2], children[name][1::2] = (whole - right)[found], right[found]
+    return children

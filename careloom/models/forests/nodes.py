@@ -1,0 +1,140 @@
+"""Trees as one array of nodes, and scoring with them.
+
+The positive and the negative values of a feature count as two columns of magnitudes. Every split
+then sends a row right if its magnitude reaches a positive threshold, so absent values always go
+left and never have to be visited.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from careloom.functions.scores import above, sigmoid
+from careloom.functions.sparse import INDICES, VALUES
+from careloom.models.arrays import Ragged, to_lists
+from careloom.models.weights import load_weights, save_weights
+
+# ``left`` is the distance to the left child, and the right child follows it. A leaf has distance 0
+# and an infinite threshold, so a row that reaches it stays there.
+NODE = np.dtype(
+    [(name, np.int64) for name in ("tree", "depth", "column", "left")]
+    + [(name, np.float64) for name in ("threshold", "rows", "residual", "curvature", "value")]
+)
+
+_CHUNK_ROWS = 2048
+
+
+class Entries(NamedTuple):
+    """The stored values of some sparse rows."""
+
+    rows: int
+    owners: np.ndarray
+    columns: np.ndarray
+    magnitudes: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "Entries":
+        """The entries of a batch of samples."""
+        indices, values = Ragged.of(batch[INDICES]), Ragged.of(batch[VALUES]).items
+        return cls(len(batch), indices.owners, 2 * indices.items + (values < 0), np.abs(values))
+
+
+def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices that are small enough to pair with many trees."""
+    return (batch.slice(first, _CHUNK_ROWS) for first in range(0, len(batch), _CHUNK_ROWS))
+
+
+def leaves(trees: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
+    """New leaf nodes, one for each entry of ``trees``."""
+    nodes = np.zeros(len(trees), NODE)
+    nodes["tree"], nodes["depth"], nodes["threshold"] = trees, depth, np.inf
+    return nodes
+
+
+def route(nodes: np.ndarray, entries: Entries) -> np.ndarray:
+    """The leaf that each row reaches from each root, as a (rows, roots) array of positions."""
+    tested, slots = np.unique(nodes["column"], return_inverse=True)
+    needed = np.isin(entries.columns, tested)
+    dense = np.zeros((entries.rows, len(tested)))
+    dense[entries.owners[needed], np.searchsorted(tested, entries.columns[needed])] = (
+        entries.magnitudes[needed]
+    )
+    left, threshold = nodes["left"].copy(), nodes["threshold"].copy()
+    row_starts = np.arange(entries.rows)[:, None] * len(tested)
+    at = np.tile(np.flatnonzero(nodes["depth"] == 0), (entries.rows, 1))
+    for _ in range(nodes["depth"].max(initial=0)):
+        at += left[at] + (dense.ravel()[row_starts + slots[at]] >= threshold[at])
+    return at
+
+
+def extract(
+    nodes: np.ndarray, tree: int, max_depth: int | None = None, min_split: int = 2
+) -> np.ndarray:
+    """The nodes with one ``tree`` number, cut back to a depth and a minimum of rows per split.
+
+    Splits are chosen greedily from the top, so this is the tree that those limits would have grown.
+    """
+    nodes = nodes.copy()
+    stop = nodes["rows"] < min_split
+    if max_depth is not None:
+        stop |= nodes["depth"] >= max_depth
+    nodes["left"][stop], nodes["threshold"][stop] = 0, np.inf
+
+    kept = np.zeros(len(nodes), bool)
+    level = np.flatnonzero((nodes["tree"] == tree) & (nodes["depth"] == 0))
+    while len(level):
+        kept[level] = True
+        children = (level + nodes["left"][level])[nodes["left"][level] > 0]
+        level = np.concatenate([children, children + 1])
+    positions = np.cumsum(kept)
+    nodes["left"] = positions[np.arange(len(nodes)) + nodes["left"]] - positions
+    return nodes[kept]
+
+
+def leaf_values(nodes: np.ndarray) -> Column:
+    """For each root in turn, the value of the leaf that the sample reaches."""
+
+    @F.arrow_udf("array<double>")
+    def reached(indices: pa.Array, values: pa.Array) -> pa.Array:
+        batch = pa.record_batch({INDICES: indices, VALUES: values})
+        at = np.vstack([route(nodes, Entries.of(chunk)) for chunk in chunks(batch)])
+        return to_lists(nodes["value"][at])
+
+    return reached(INDICES, VALUES)
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """One tree whose leaves hold probabilities, or boosted trees whose leaves add up to log-odds."""
+
+    nodes: np.ndarray
+    boosted: bool
+
+    def score(self, samples: DataFrame) -> DataFrame:
+        """Add ``probability`` and ``prediction``, which is 1 only above 0.5."""
+        total = F.aggregate("leaf_values", F.lit(0.0), lambda total, value: total + value)
+        return (
+            samples.withColumn("leaf_values", leaf_values(self.nodes))
+            .withColumn("probability", sigmoid(total) if self.boosted else total)
+            .withColumn("prediction", above(F.col("probability"), 0.5))
+            .drop("leaf_values")
+        )
+
+    def save(self, location: str) -> None:
+        """Store the model in place of an earlier one."""
+        arrays = {name: self.nodes[name] for name in NODE.names} | {"boosted": self.boosted}
+        save_weights(SparkSession.active(), arrays, location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "TreeModel":
+        """A saved model."""
+        arrays = load_weights(spark, location)
+        nodes = np.zeros(len(arrays["tree"]), NODE)
+        for name in NODE.names:
+            nodes[name] = arrays[name]
+        return cls(nodes, bool(arrays["boosted"]))

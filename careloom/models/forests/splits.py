@@ -1,0 +1,171 @@
+"""One Spark pass that finds the best split of many open nodes.
+
+Each shard sums rows, residuals and curvatures per node and candidate split. The sums are shuffled
+by node, merged and searched in the executors, so only one split per node is collected.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from careloom.functions.numbers import array_literal
+from careloom.functions.sparse import INDICES, VALUES
+from careloom.models.arrays import Ragged, to_lists
+from careloom.models.forests.nodes import Entries, chunks
+from careloom.models.shards import Shards
+
+MAX_THRESHOLDS = 32
+
+_HISTOGRAMS = "slot bigint, keys array<bigint>, sums array<double>"
+_SPLITS = "slot bigint, cell bigint, whole array<double>, right array<double>"
+
+# For a chunk of samples: three (rows, trees) arrays of the open node's slot (negative where the
+# row takes no part), the residual and the curvature.
+Assign = Callable[[pa.RecordBatch, Entries], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+class Splits(NamedTuple):
+    """Per open node: its best candidate (0 for none), and the sums of the node and its right side."""
+
+    slot: np.ndarray
+    cell: np.ndarray
+    whole: np.ndarray
+    right: np.ndarray
+
+
+def candidate_splits(samples: DataFrame) -> np.ndarray:
+    """Sorted candidates as ``column + threshold * 1j``, which NumPy orders by column first.
+
+    Thresholds lie midway between quantiles of the column's magnitudes. Candidate 0 is no split:
+    every row counts towards it, so it carries the sums of the whole node.
+    """
+    value = F.col(VALUES)
+    ranks = array_literal(np.arange(MAX_THRESHOLDS) / (MAX_THRESHOLDS - 1))
+    quantiles = (
+        samples.select(F.inline(F.arrays_zip(INDICES, VALUES)))
+        .where(value != 0)
+        .groupBy((2 * F.col(INDICES) + (value < 0).cast("int")).alias("column"))
+        .agg(F.array_distinct(F.percentile_approx(F.abs(value), ranks)).alias("levels"))
+        .toArrow()
+    )
+    levels = Ragged.of(quantiles["levels"].combine_chunks())
+    below = np.roll(levels.items, 1)
+    below[levels.offsets[:-1]] = 0
+    candidates = quantiles["column"].to_numpy()[levels.owners] + 0.5j * (below + levels.items)
+    return np.sort(np.append(candidates, -1))
+
+
+def find_splits(
+    shards: Shards, candidates: np.ndarray, assign: Assign, min_leaf: np.ndarray
+) -> Splits:
+    """The split of each slot that most reduces the squared error of its residuals.
+
+    For 0/1 labels that is also the split with the least Gini impurity. ``min_leaf`` holds each
+    slot's smallest allowed side. Slots without rows are left out.
+    """
+    cells, size = len(candidates), len(candidates) * len(min_leaf)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (_histogram(c, candidates, assign, size) for b in batches for c in chunks(b))
+        keys, sums = _merge(parts, size)
+        offsets = np.searchsorted(keys, np.arange(len(min_leaf) + 1) * cells).astype(np.int32)
+        lists = {
+            "keys": pa.ListArray.from_arrays(offsets, keys),
+            "sums": pa.ListArray.from_arrays(3 * offsets, sums.ravel()),
+        }
+        yield pa.record_batch({"slot": np.arange(len(min_leaf)), **lists})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (
+            (Ragged.of(b["keys"]).items, Ragged.of(b["sums"]).items.reshape(-1, 3)) for b in batches
+        )
+        keys, sums = _merge(parts, size)
+        if len(keys):
+            slot, cell, whole, right = _best_splits(keys, sums, candidates, min_leaf)
+            yield pa.record_batch([slot, cell, to_lists(whole), to_lists(right)], Splits._fields)
+
+    if shards.count == 1:
+        chosen = shards.rows.mapInArrow(lambda batches: choose(summarize(batches)), _SPLITS)
+    else:
+        histograms = shards.rows.mapInArrow(summarize, _HISTOGRAMS)
+        by_node = histograms.repartition(min(shards.count, len(min_leaf)), "slot")
+        chosen = by_node.mapInArrow(choose, _SPLITS)
+    slot, cell, whole, right = (column.combine_chunks() for column in chosen.toArrow().columns)
+    sides = (column.flatten().to_numpy().reshape(-1, 3) for column in (whole, right))
+    order = np.argsort(slot.to_numpy())
+    return Splits(*(array[order] for array in (slot.to_numpy(), cell.to_numpy(), *sides)))
+
+
+def _sum_by_key(keys: np.ndarray, amounts: Iterable, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys below ``size``, ascending, and each amount's sums; None counts the keys."""
+    present = np.zeros(size, bool)
+    present[keys] = True
+    distinct = np.flatnonzero(present)
+    ranks = np.empty(size, np.intp)
+    ranks[distinct] = np.arange(len(distinct))
+    ranked = ranks[keys]
+    sums = [np.bincount(ranked, amount, len(distinct)) for amount in amounts]
+    return distinct, np.stack(sums, axis=1, dtype=float)
+
+
+def _merge(parts: Iterable[tuple], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add sparse histograms up as they arrive, holding about ``size`` cells at most."""
+
+    def combined(held: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        keys, sums = (np.concatenate(arrays) for arrays in zip(*held, strict=True))
+        return _sum_by_key(keys, sums.T, size)
+
+    held, waiting = [], 0
+    for part in parts:
+        held.append(part)
+        waiting += len(part[0])
+        if waiting > size:
+            held, waiting = [combined(held)], 0
+    if not held:
+        return np.zeros(0, np.intp), np.zeros((0, 3))
+    return held[0] if len(held) == 1 else combined(held)
+
+
+def _histogram(
+    chunk: pa.RecordBatch, candidates: np.ndarray, assign: Assign, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sums per slot and the highest candidate of its column that a value reaches."""
+    entries = Entries.of(chunk)
+    slots, residuals, curvatures = assign(chunk, entries)
+    cells = np.searchsorted(candidates, entries.columns + 1j * entries.magnitudes, "right") - 1
+    reached = candidates.real[cells] == entries.columns
+    owners = np.concatenate([np.arange(entries.rows), entries.owners[reached]])
+    cells = np.concatenate([np.zeros(entries.rows, np.intp), cells[reached]])
+    keys = (slots * len(candidates))[owners] + cells[:, None]
+    used = keys >= 0
+    return _sum_by_key(keys[used], [None, residuals[owners][used], curvatures[owners][used]], size)
+
+
+def _best_splits(
+    keys: np.ndarray, sums: np.ndarray, candidates: np.ndarray, min_leaf: np.ndarray
+) -> Splits:
+    slots, cells = np.divmod(keys, len(candidates))
+    firsts = np.flatnonzero(cells == 0)
+    node = np.cumsum(cells == 0) - 1
+    whole = sums[firsts]
+
+    # A candidate's right side holds its own sums and those of the later cells of its column.
+    columns = candidates.real[cells]
+    column_ends = np.flatnonzero(np.append((columns[1:] != columns[:-1]) | (cells[1:] == 0), True))
+    running = np.cumsum(sums, axis=0)
+    right = np.repeat(running[column_ends], np.diff(column_ends, prepend=-1), axis=0)
+    right += sums - running
+
+    rows, residual = whole[node, 0], whole[node, 1]
+    smaller_side = np.minimum(right[:, 0], rows - right[:, 0])
+    allowed = smaller_side >= np.maximum(min_leaf[slots], 1)
+    contrast = right[:, 1] * rows - residual * right[:, 0]
+    gains = allowed * contrast**2 / np.maximum(right[:, 0] * (rows - right[:, 0]), 1)
+    # Ties go to the first candidate, which is "no split" when nothing is gained.
+    winners = np.flatnonzero(gains == np.maximum.reduceat(gains, firsts)[node])
+    best = winners[np.searchsorted(winners, firsts)]
+    return Splits(slots[best], cells[best], whole, right[best])
