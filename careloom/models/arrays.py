@@ -1,5 +1,6 @@
 """NumPy views of the Arrow list columns that tasks receive."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,11 @@ class Ragged(NamedTuple):
         return sums
 
 
+def slices(rows: pa.RecordBatch | pa.Array, size: int) -> Iterator:
+    """Consecutive slices of at most ``size`` rows, which bound the size of intermediate arrays."""
+    return (rows.slice(first, size) for first in range(0, len(rows), size))
+
+
 def to_matrix(column: pa.ListArray) -> np.ndarray:
     """A column of equally long lists as a matrix."""
     return column.flatten().to_numpy().reshape(len(column), -1)

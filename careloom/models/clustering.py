@@ -57,7 +57,8 @@ def fit_kmeans(
     if not points.size:
         return Centres(np.zeros((1, 0)))
     vectors = points.shards.rows.select(array_to_vector(F.col("point")).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iterations).fit(vectors)
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=k, seed=seed, maxIter=max_iterations, solver="row").fit(vectors)
     return Centres(np.array(model.clusterCenters()))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.sparse import INDICES, VALUES, sparse_vector
-from careloom.models.arrays import Ragged, to_lists
+from careloom.models.arrays import Ragged, slices, to_lists
 from careloom.models.shards import MAX_WIDTH, Shards, add_up, check_width, exact_shard_count
 from careloom.models.weights import Weights
 from careloom.operators.features import SparseTable
@@ -120,11 +120,7 @@ def _scatter_matrix(shards: Shards, scaling: _Scaling) -> np.ndarray:
     """The sum of the outer products of the standardised rows."""
 
     def over_shard(batches: Iterator[pa.RecordBatch]) -> Weights:
-        blocks = (
-            scaling.densify(batch.slice(first, _CHUNK_ROWS))
-            for batch in batches
-            for first in range(0, len(batch), _CHUNK_ROWS)
-        )
+        blocks = (scaling.densify(c) for batch in batches for c in slices(batch, _CHUNK_ROWS))
         return add_up({"scatter": block.T @ block} for block in blocks)
 
     return shards.total(over_shard, len(scaling.mean) ** 2)["scatter"]
@@ -135,14 +131,14 @@ def _scatter_product(shards: Shards, scaling: _Scaling) -> Callable[[np.ndarray]
 
     def multiply(basis: np.ndarray) -> np.ndarray:
         def over_shard(batches: Iterator[pa.RecordBatch]) -> Weights:
-            product = np.zeros_like(basis)
+            product, score_sums = np.zeros_like(basis), np.zeros(basis.shape[1])
             for batch in batches:
                 indices, values = Ragged.of(batch[INDICES]), Ragged.of(batch[VALUES])
                 scores = scaling.project(indices, values, basis)
                 np.add.at(product, indices.items, scores[indices.owners] * values.items[:, None])
-            return {"product": product}
+                score_sums += scores.sum(axis=0)
+            return {"product": product - np.outer(scaling.mean, score_sums)}
 
-        # The scores add up to zero, so the rows need no centring on this side.
         return shards.total(over_shard, basis.size)["product"] * scaling.factor[:, None]
 
     return multiply

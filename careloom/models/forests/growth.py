@@ -4,7 +4,7 @@ Samples carry a ``fold``, so the models of all folds and settings learn from the
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from careloom.functions.numbers import array_literal
 from careloom.functions.sparse import INDICES, VALUES
 from careloom.models.arrays import logistic, to_lists, to_matrix
 from careloom.models.classifiers import SEED, TrainingSet
-from careloom.models.forests.nodes import NODE, Entries, chunks, leaves, route
+from careloom.models.forests.nodes import NODE, leaves, router
 from careloom.models.forests.splits import (
     MAX_THRESHOLDS,
     Assign,
@@ -31,7 +31,6 @@ from careloom.session import checkpointed
 # The trees are sent to every task, so growth fails beyond this many nodes.
 MAX_NODES = 2**21
 
-_SHARD_ROWS = 20_000
 # A pass takes as many open nodes as give this many histogram cells.
 _PASS_CELLS = 2**23
 # Boosting adds new trees to the stored margins this often, and replays them in between.
@@ -71,12 +70,12 @@ class TreeData:
     candidates: np.ndarray
 
     @classmethod
-    def of(cls, train: TrainingSet, seed: int = SEED, shard_rows: int = _SHARD_ROWS) -> "TreeData":
+    def of(cls, train: TrainingSet, seed: int = SEED, shards: int | None = None) -> "TreeData":
         """Prepare samples that have a ``fold`` column."""
         check_width(train.width, MAX_WIDTH // MAX_THRESHOLDS)
         draw = F.xxhash64(F.lit(seed), "sample_id").alias("draw")
-        rows = train.rows.select(draw, "fold", "label", INDICES, VALUES)
-        count = min(math.ceil(train.size / shard_rows), exact_shard_count(train.size))
+        rows = train.rows.select("sample_id", draw, "fold", "label", INDICES, VALUES)
+        count = shards or exact_shard_count(train.size)
         return cls(Shards.deal(rows, "draw", count), candidate_splits(train.rows))
 
 
@@ -123,18 +122,24 @@ def _with_margins(shards: Shards, margins: np.ndarray) -> Shards:
     return Shards(shards.rows.withColumn("margins", array_literal(margins)), shards.count)
 
 
-def _margins(chunk: pa.RecordBatch, entries: Entries, recent: np.ndarray) -> np.ndarray:
-    """The stored margins of a chunk plus what the trees grown since then add."""
-    stored = to_matrix(chunk["margins"])
-    added = recent["value"][route(recent, entries)]
-    return stored + added.reshape(len(stored), -1, stored.shape[1]).sum(axis=1)
+def _current_margins(recent: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A function from samples to their stored margins plus what the trees grown since then add."""
+    route, node_values = router(recent), recent["value"].copy()
+
+    def margins(batch: pa.RecordBatch) -> np.ndarray:
+        stored = to_matrix(batch["margins"])
+        added = node_values[route(batch)].reshape(len(stored), -1, stored.shape[1])
+        return stored + added.sum(axis=1)
+
+    return margins
 
 
 def _add_to_margins(shards: Shards, recent: np.ndarray) -> Shards:
+    margins = _current_margins(recent)
+
     @F.arrow_udf("array<double>")
-    def updated(indices: pa.Array, values: pa.Array, margins: pa.Array) -> pa.Array:
-        batch = pa.record_batch({INDICES: indices, VALUES: values, "margins": margins})
-        return to_lists(np.vstack([_margins(c, Entries.of(c), recent) for c in chunks(batch)]))
+    def updated(indices: pa.Array, values: pa.Array, stored: pa.Array) -> pa.Array:
+        return to_lists(margins(pa.record_batch([indices, values, stored], [INDICES, VALUES, "margins"])))
 
     rows = shards.rows.withColumn("margins", updated(INDICES, VALUES, "margins"))
     return Shards(checkpointed(rows), shards.count)
@@ -151,8 +156,9 @@ def _grow(
     nodes, waiting = leaves(np.arange(len(specs)), 0), np.arange(len(specs))
     while len(waiting):
         opened, waiting = waiting[:per_pass], waiting[per_pass:]
+        opened = opened[np.argsort(nodes["tree"][opened], kind="stable")]
         assign = _assignment(nodes, opened, specs, recent, stage)
-        splits = find_splits(shards, candidates, assign, min_leaf[nodes["tree"][opened]])
+        splits = find_splits(shards, candidates, assign, nodes["tree"][opened], min_leaf)
         children = _apply_splits(nodes, opened[splits.slot], splits, candidates)
         can_split = (children["depth"] < max_depth[children["tree"]]) & (
             children["rows"] >= 2 * min_leaf[children["tree"]]
@@ -169,18 +175,19 @@ def _assignment(
 ) -> Assign:
     held_out = np.array([spec.held_out for spec in specs])
     subsample = np.array([spec.subsample for spec in specs])
+    route, margins = router(nodes), _current_margins(recent)
     slot_of = np.full(len(nodes), -1)
     slot_of[opened] = np.arange(len(opened))
     # An odd multiplier turns a row's hash into a new uniform draw for this stage.
     multiplier = np.random.default_rng(stage).integers(2**64, dtype=np.uint64) | np.uint64(1)
 
-    def assign(chunk: pa.RecordBatch, entries: Entries):
-        draws = chunk["draw"].to_numpy().view(np.uint64) * multiplier / 2.0**64
-        included = (chunk["fold"].to_numpy()[:, None] != held_out) & (draws[:, None] <= subsample)
-        p = logistic(_margins(chunk, entries, recent))
-        residuals, curvatures = chunk["label"].to_numpy()[:, None] - p, p * (1 - p)
+    def assign(batch: pa.RecordBatch):
+        draws = batch["draw"].to_numpy().view(np.uint64) * multiplier / 2.0**64
+        included = (batch["fold"].to_numpy()[:, None] != held_out) & (draws[:, None] <= subsample)
+        p = logistic(margins(batch))
+        residuals, curvatures = batch["label"].to_numpy()[:, None] - p, p * (1 - p)
         return (
-            np.where(included, slot_of[route(nodes, entries)], -1),
+            np.where(included, slot_of[route(batch)], -1),
             np.rint(residuals / _QUANTUM) * _QUANTUM,
             np.rint(curvatures / _QUANTUM) * _QUANTUM,
         )

@@ -5,7 +5,7 @@ then sends a row right if its magnitude reaches a positive threshold, so absent
 left and never have to be visited.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.scores import above, sigmoid
 from careloom.functions.sparse import INDICES, VALUES
-from careloom.models.arrays import Ragged, to_lists
+from careloom.models.arrays import Ragged, slices, to_lists
 from careloom.models.weights import load_weights, save_weights
 
 # ``left`` is the distance to the left child, and the right child follows it. A leaf has distance 0
@@ -26,7 +26,7 @@ NODE = np.dtype(
     + [(name, np.float64) for name in ("threshold", "rows", "residual", "curvature", "value")]
 )
 
-_CHUNK_ROWS = 2048
+_CHUNK_ROWS = 256
 
 
 class Entries(NamedTuple):
@@ -44,11 +44,6 @@ class Entries(NamedTuple):
         return cls(len(batch), indices.owners, 2 * indices.items + (values < 0), np.abs(values))
 
 
-def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in slices that are small enough to pair with many trees."""
-    return (batch.slice(first, _CHUNK_ROWS) for first in range(0, len(batch), _CHUNK_ROWS))
-
-
 def leaves(trees: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
     """New leaf nodes, one for each entry of ``trees``."""
     nodes = np.zeros(len(trees), NODE)
@@ -56,20 +51,24 @@ def leaves(trees: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
     return nodes
 
 
-def route(nodes: np.ndarray, entries: Entries) -> np.ndarray:
-    """The leaf that each row reaches from each root, as a (rows, roots) array of positions."""
+def router(nodes: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A function from samples to the leaves they reach, as a (rows, roots) array of positions."""
     tested, slots = np.unique(nodes["column"], return_inverse=True)
-    needed = np.isin(entries.columns, tested)
-    dense = np.zeros((entries.rows, len(tested)))
-    dense[entries.owners[needed], np.searchsorted(tested, entries.columns[needed])] = (
-        entries.magnitudes[needed]
-    )
     left, threshold = nodes["left"].copy(), nodes["threshold"].copy()
-    row_starts = np.arange(entries.rows)[:, None] * len(tested)
-    at = np.tile(np.flatnonzero(nodes["depth"] == 0), (entries.rows, 1))
-    for _ in range(nodes["depth"].max(initial=0)):
-        at += left[at] + (dense.ravel()[row_starts + slots[at]] >= threshold[at])
-    return at
+    roots, depth = np.flatnonzero(nodes["depth"] == 0), nodes["depth"].max(initial=0)
+
+    def descend(entries: Entries) -> np.ndarray:
+        needed = np.isin(entries.columns, tested)
+        positions = np.searchsorted(tested, entries.columns[needed])
+        dense = np.zeros(entries.rows * len(tested))
+        dense[entries.owners[needed] * len(tested) + positions] = entries.magnitudes[needed]
+        row_starts = np.arange(entries.rows)[:, None] * len(tested)
+        at = np.tile(roots, (entries.rows, 1))
+        for _ in range(depth):
+            at += left[at] + (dense[row_starts + slots[at]] >= threshold[at])
+        return at
+
+    return lambda batch: np.vstack([descend(Entries.of(c)) for c in slices(batch, _CHUNK_ROWS)])
 
 
 def extract(
@@ -98,12 +97,11 @@ def extract(
 
 def leaf_values(nodes: np.ndarray) -> Column:
     """For each root in turn, the value of the leaf that the sample reaches."""
+    route, node_values = router(nodes), nodes["value"].copy()
 
     @F.arrow_udf("array<double>")
     def reached(indices: pa.Array, values: pa.Array) -> pa.Array:
-        batch = pa.record_batch({INDICES: indices, VALUES: values})
-        at = np.vstack([route(nodes, Entries.of(chunk)) for chunk in chunks(batch)])
-        return to_lists(nodes["value"][at])
+        return to_lists(node_values[route(pa.record_batch({INDICES: indices, VALUES: values}))])
 
     return reached(INDICES, VALUES)
 

@@ -1,7 +1,7 @@
 """One Spark pass that finds the best split of many open nodes.
 
 Each shard sums rows, residuals and curvatures per node and candidate split. The sums are shuffled
-by node, merged and searched in the executors, so only one split per node is collected.
+by tree, merged and searched in the executors, so only one split per node is collected.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from careloom.functions.numbers import array_literal
 from careloom.functions.sparse import INDICES, VALUES
 from careloom.models.arrays import Ragged, to_lists
-from careloom.models.forests.nodes import Entries, chunks
+from careloom.models.forests.nodes import Entries
 from careloom.models.shards import Shards
 
 MAX_THRESHOLDS = 32
 
-_HISTOGRAMS = "slot bigint, keys array<bigint>, sums array<double>"
+_HISTOGRAMS = "tree bigint, keys array<bigint>, sums array<double>"
 _SPLITS = "slot bigint, cell bigint, whole array<double>, right array<double>"
 
-# For a chunk of samples: three (rows, trees) arrays of the open node's slot (negative where the
+# For a batch of samples: three (rows, trees) arrays of the open node's slot (negative where the
 # row takes no part), the residual and the curvature.
-Assign = Callable[[pa.RecordBatch, Entries], tuple[np.ndarray, np.ndarray, np.ndarray]]
+Assign = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 class Splits(NamedTuple):
@@ -60,112 +60,125 @@ def candidate_splits(samples: DataFrame) -> np.ndarray:
 
 
 def find_splits(
-    shards: Shards, candidates: np.ndarray, assign: Assign, min_leaf: np.ndarray
+    shards: Shards, candidates: np.ndarray, assign: Assign, trees: np.ndarray, min_leaf: np.ndarray
 ) -> Splits:
-    """The split of each slot that most reduces the squared error of its residuals.
+    """The split of each open node that most reduces the squared error of its residuals.
 
-    For 0/1 labels that is also the split with the least Gini impurity. ``min_leaf`` holds each
-    slot's smallest allowed side. Slots without rows are left out.
+    For 0/1 labels that is also the split with the least Gini impurity. ``trees`` holds the tree of
+    each slot, ascending, and ``min_leaf`` each tree's smallest allowed side. Slots without rows are
+    left out.
     """
-    cells, size = len(candidates), len(candidates) * len(min_leaf)
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (_histogram(c, candidates, assign, size) for b in batches for c in chunks(b))
-        keys, sums = _merge(parts, size)
-        offsets = np.searchsorted(keys, np.arange(len(min_leaf) + 1) * cells).astype(np.int32)
-        lists = {
-            "keys": pa.ListArray.from_arrays(offsets, keys),
-            "sums": pa.ListArray.from_arrays(3 * offsets, sums.ravel()),
-        }
-        yield pa.record_batch({"slot": np.arange(len(min_leaf)), **lists})
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (
-            (Ragged.of(b["keys"]).items, Ragged.of(b["sums"]).items.reshape(-1, 3)) for b in batches
-        )
-        keys, sums = _merge(parts, size)
-        if len(keys):
-            slot, cell, whole, right = _best_splits(keys, sums, candidates, min_leaf)
+    cells = len(candidates)
+    first_slots = np.searchsorted(trees, np.arange(len(min_leaf) + 1))
+    sizes = np.diff(first_slots) * cells
+
+    def histograms(batch: pa.RecordBatch) -> Iterator[_Histogram]:
+        slots, residuals, curvatures = (array.T.copy() for array in assign(batch))
+        owners, reached = _reached_cells(Entries.of(batch), candidates)
+        for tree in np.flatnonzero(sizes):
+            row_keys = (slots[tree] - first_slots[tree]) * cells
+            used = np.flatnonzero((row_keys >= 0)[owners])
+            rows = owners[used]
+            amounts = (None, residuals[tree][rows], curvatures[tree][rows])
+            yield _Histogram.of(tree, row_keys[rows] + reached[used], amounts, sizes[tree])
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterable[_Histogram]:
+        return _merge((part for batch in batches for part in histograms(batch)), sizes)
+
+    def choose(parts: Iterable[_Histogram]) -> Iterator[pa.RecordBatch]:
+        found = [
+            _best_splits(part, candidates, min_leaf[part.tree], first_slots[part.tree])
+            for part in _merge(parts, sizes)
+            if len(part.keys)
+        ]
+        if found:
+            slot, cell, whole, right = map(np.concatenate, zip(*found, strict=True))
             yield pa.record_batch([slot, cell, to_lists(whole), to_lists(right)], Splits._fields)
 
     if shards.count == 1:
         chosen = shards.rows.mapInArrow(lambda batches: choose(summarize(batches)), _SPLITS)
     else:
-        histograms = shards.rows.mapInArrow(summarize, _HISTOGRAMS)
-        by_node = histograms.repartition(min(shards.count, len(min_leaf)), "slot")
-        chosen = by_node.mapInArrow(choose, _SPLITS)
-    slot, cell, whole, right = (column.combine_chunks() for column in chosen.toArrow().columns)
+        chosen = (
+            shards.rows.mapInArrow(lambda batches: map(_pack, summarize(batches)), _HISTOGRAMS)
+            .repartition(min(shards.count, len(min_leaf)), "tree")
+            .mapInArrow(lambda batches: choose(_unpack(batches)), _SPLITS)
+        )
+    slot, cell, whole, right = (c.combine_chunks() for c in chosen.toArrow().sort_by("slot").columns)
     sides = (column.flatten().to_numpy().reshape(-1, 3) for column in (whole, right))
-    order = np.argsort(slot.to_numpy())
-    return Splits(*(array[order] for array in (slot.to_numpy(), cell.to_numpy(), *sides)))
+    return Splits(slot.to_numpy(), cell.to_numpy(), *sides)
 
 
-def _sum_by_key(keys: np.ndarray, amounts: Iterable, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys below ``size``, ascending, and each amount's sums; None counts the keys."""
-    present = np.zeros(size, bool)
-    present[keys] = True
-    distinct = np.flatnonzero(present)
-    ranks = np.empty(size, np.intp)
-    ranks[distinct] = np.arange(len(distinct))
-    ranked = ranks[keys]
-    sums = [np.bincount(ranked, amount, len(distinct)) for amount in amounts]
-    return distinct, np.stack(sums, axis=1, dtype=float)
+class _Histogram(NamedTuple):
+    """One tree's three rows of ``sums`` for the ascending ``keys`` of node and candidate."""
 
+    tree: int
+    keys: np.ndarray
+    sums: np.ndarray
 
-def _merge(parts: Iterable[tuple], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Add sparse histograms up as they arrive, holding about ``size`` cells at most."""
+    @classmethod
+    def of(cls, tree: int, keys: np.ndarray, amounts: Iterable, size: int) -> "_Histogram":
+        """Add up each amount by key; None counts the keys, which are all below ``size``."""
+        present = np.zeros(size, bool)
+        present[keys] = True
+        distinct = np.flatnonzero(present)
+        sums = [np.bincount(keys, amount)[distinct] for amount in amounts]
+        return cls(tree, distinct, np.array(sums, float))
 
-    def combined(held: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        keys, sums = (np.concatenate(arrays) for arrays in zip(*held, strict=True))
-        return _sum_by_key(keys, sums.T, size)
 
-    held, waiting = [], 0
+def _merge(parts: Iterable[_Histogram], sizes: np.ndarray) -> Iterable[_Histogram]:
+    """One histogram per tree, added up as the parts arrive."""
+    merged = {}
     for part in parts:
-        held.append(part)
-        waiting += len(part[0])
-        if waiting > size:
-            held, waiting = [combined(held)], 0
-    if not held:
-        return np.zeros(0, np.intp), np.zeros((0, 3))
-    return held[0] if len(held) == 1 else combined(held)
-
-
-def _histogram(
-    chunk: pa.RecordBatch, candidates: np.ndarray, assign: Assign, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sums per slot and the highest candidate of its column that a value reaches."""
-    entries = Entries.of(chunk)
-    slots, residuals, curvatures = assign(chunk, entries)
+        if earlier := merged.get(part.tree):
+            keys, sums = np.hstack([earlier.keys, part.keys]), np.hstack([earlier.sums, part.sums])
+            part = _Histogram.of(part.tree, keys, sums, sizes[part.tree])
+        merged[part.tree] = part
+    return merged.values()
+
+
+def _pack(part: _Histogram) -> pa.RecordBatch:
+    columns = [[part.tree], to_lists(part.keys[None]), to_lists(part.sums.reshape(1, -1))]
+    return pa.record_batch(columns, _Histogram._fields)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Histogram]:
+    for batch in batches:
+        for tree, keys, sums in zip(*batch.columns, strict=True):
+            yield _Histogram(
+                tree.as_py(), keys.values.to_numpy(), sums.values.to_numpy().reshape(3, -1)
+            )
+
+
+def _reached_cells(entries: Entries, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a row and the highest candidate that it reaches in a column, and candidate 0."""
     cells = np.searchsorted(candidates, entries.columns + 1j * entries.magnitudes, "right") - 1
     reached = candidates.real[cells] == entries.columns
     owners = np.concatenate([np.arange(entries.rows), entries.owners[reached]])
-    cells = np.concatenate([np.zeros(entries.rows, np.intp), cells[reached]])
-    keys = (slots * len(candidates))[owners] + cells[:, None]
-    used = keys >= 0
-    return _sum_by_key(keys[used], [None, residuals[owners][used], curvatures[owners][used]], size)
+    return owners, np.concatenate([np.zeros(entries.rows, np.intp), cells[reached]])
 
 
-def _best_splits(
-    keys: np.ndarray, sums: np.ndarray, candidates: np.ndarray, min_leaf: np.ndarray
-) -> Splits:
-    slots, cells = np.divmod(keys, len(candidates))
+def _best_splits(part: _Histogram, candidates: np.ndarray, min_leaf: int, first_slot: int) -> Splits:
+    slots = part.keys // len(candidates)
+    cells = part.keys - slots * len(candidates)
     firsts = np.flatnonzero(cells == 0)
-    node = np.cumsum(cells == 0) - 1
-    whole = sums[firsts]
+    node_cells = np.diff(firsts, append=len(cells))
+    whole = part.sums[:, firsts]
 
     # A candidate's right side holds its own sums and those of the later cells of its column.
     columns = candidates.real[cells]
     column_ends = np.flatnonzero(np.append((columns[1:] != columns[:-1]) | (cells[1:] == 0), True))
-    running = np.cumsum(sums, axis=0)
-    right = np.repeat(running[column_ends], np.diff(column_ends, prepend=-1), axis=0)
-    right += sums - running
-
-    rows, residual = whole[node, 0], whole[node, 1]
-    smaller_side = np.minimum(right[:, 0], rows - right[:, 0])
-    allowed = smaller_side >= np.maximum(min_leaf[slots], 1)
-    contrast = right[:, 1] * rows - residual * right[:, 0]
-    gains = allowed * contrast**2 / np.maximum(right[:, 0] * (rows - right[:, 0]), 1)
+    running = np.cumsum(part.sums, axis=1)
+    right = np.repeat(running[:, column_ends], np.diff(column_ends, prepend=-1), axis=1)
+    right += part.sums - running
+
+    rows, residual = np.repeat(whole[:2], node_cells, axis=1)
+    allowed = np.minimum(right[0], rows - right[0]) >= max(min_leaf, 1)
+    contrast = right[1] * rows - residual * right[0]
+    gains = allowed * contrast**2 / np.maximum(right[0] * (rows - right[0]), 1)
     # Ties go to the first candidate, which is "no split" when nothing is gained.
-    winners = np.flatnonzero(gains == np.maximum.reduceat(gains, firsts)[node])
+    winners = np.flatnonzero(gains == np.repeat(np.maximum.reduceat(gains, firsts), node_cells))
     best = winners[np.searchsorted(winners, firsts)]
-    return Splits(slots[best], cells[best], whole, right[best])
+    # Candidates that no row of the node ends in divide it in the same way, and so tie as well.
+    lowest = np.maximum(cells[best - 1] + 1, np.searchsorted(candidates, columns[best]))
+    chosen = np.minimum(lowest, cells[best])
+    return Splits(first_slot + slots[best], chosen, whole.T, right[:, best].T)

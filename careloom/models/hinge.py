@@ -1,0 +1,147 @@
+"""Linear machines with squared hinge loss, for many strengths and folds in the same passes.
+
+MLlib's ``LinearSVC`` serves a single linear fit. In a grid it takes over a hundred jobs for each
+setting and fold, and on its non-smooth loss it stalls well short of the minimum when c is large.
+"""
+
+from collections import deque
+from collections.abc import Generator, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from careloom.functions.sparse import INDICES, VALUES
+from careloom.models.arrays import Ragged, to_matrix
+from careloom.models.shards import Shards, add_up
+from careloom.models.weights import Weights
+
+_MEMORY = 20
+_MAX_PASSES = 150
+_TOLERANCE = 1e-6
+
+
+class MachineSpec(NamedTuple):
+    """One machine to fit. It learns from every fold except ``held_out``; no fold is numbered 0."""
+
+    c: float
+    held_out: int = 0
+
+
+class FeatureBlock:
+    """One batch of features as a matrix: sparse if it has indices, otherwise dense."""
+
+    def __init__(self, batch: pa.RecordBatch, width: int, power: int = 1):
+        self.width = width
+        self.indices = Ragged.of(batch[INDICES]) if INDICES in batch.column_names else None
+        values = Ragged.of(batch[VALUES]).items if self.indices else to_matrix(batch[VALUES])
+        self.values = values.astype(float) ** power
+
+    def margins(self, machines: np.ndarray) -> np.ndarray:
+        """A (machines, rows) array from machines given as their weights and then their intercept."""
+        if not self.indices:
+            return machines[:, :-1] @ self.values.T + machines[:, -1:]
+        sums = [self.indices.sum_rows(w[self.indices.items] * self.values) for w in machines]
+        return sums + machines[:, -1:]
+
+    def weighted_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        """For each weighting of the rows, their weighted sum and then the sum of the weights."""
+        if not self.indices:
+            sums = row_weights @ self.values
+        else:
+            items, owners = self.indices.items, self.indices.owners
+            sums = [np.bincount(items, w[owners] * self.values, self.width) for w in row_weights]
+        return np.column_stack([sums, row_weights.sum(axis=1)])
+
+
+def fit_machines(shards: Shards, width: int, specs: Sequence[MachineSpec]) -> np.ndarray:
+    """Per spec, the weights and then the intercept that minimise ``c * loss + |weights|² / 2``.
+
+    The shards hold ``label``, ``fold`` and the features. Each machine runs its own search, and one
+    pass evaluates the points that all unfinished searches ask for.
+    """
+    mean, scatter, rows = _feature_moments(shards, width)
+    searches = [_search(spec.c, mean, scatter, rows) for spec in specs]
+    points = np.array([next(search) for search in searches])
+    unfinished = list(range(len(specs)))
+    while unfinished:
+        totals = _losses(shards, points[unfinished], [specs[n].held_out for n in unfinished])
+        for n, loss, gradient in list(zip(unfinished, totals["loss"], totals["gradient"])):
+            try:
+                points[n] = searches[n].send((loss, gradient))
+            except StopIteration as finished:
+                points[n] = finished.value
+                unfinished.remove(n)
+    return points
+
+
+def _feature_moments(shards: Shards, width: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each feature's mean and summed squared deviation, and the number of rows."""
+
+    def over_shard(batches: Iterator[pa.RecordBatch]) -> Weights:
+        return add_up(
+            {name: FeatureBlock(batch, width, power).weighted_sums(np.ones((1, len(batch))))[0]}
+            for batch in batches
+            for name, power in (("sums", 1), ("squares", 2))
+        )
+
+    totals = shards.total(over_shard, 2 * width)
+    rows = totals["sums"][-1]
+    mean = totals["sums"][:-1] / rows
+    return mean, np.maximum(totals["squares"][:-1] - rows * mean**2, 0), rows
+
+
+def _losses(shards: Shards, machines: np.ndarray, held_out: Sequence[int]) -> Weights:
+    """Each machine's summed squared hinge ``loss`` on its own rows, and its ``gradient``."""
+
+    def over_batch(batch: pa.RecordBatch) -> Weights:
+        block = FeatureBlock(batch, machines.shape[1] - 1)
+        signs = 2.0 * batch["label"].to_numpy() - 1
+        included = batch["fold"].to_numpy() != np.array(held_out)[:, None]
+        shortfall = included * np.maximum(1 - signs * block.margins(machines), 0)
+        gradient = block.weighted_sums(-2 * signs * shortfall)
+        return {"loss": (shortfall**2).sum(axis=1), "gradient": gradient}
+
+    return shards.total(lambda batches: add_up(map(over_batch, batches)), machines.size)
+
+
+def _search(
+    c: float, mean: np.ndarray, scatter: np.ndarray, rows: float
+) -> Generator[np.ndarray, tuple[float, np.ndarray], np.ndarray]:
+    """L-BFGS (Liu and Nocedal, 1989): yields points, is sent their loss, and returns the best."""
+
+    def precondition(gradient: np.ndarray) -> np.ndarray:
+        """The Newton step if the centred features were uncorrelated."""
+        weights = (gradient[:-1] - mean * gradient[-1]) / (1 + c * scatter)
+        return np.append(weights, gradient[-1] / (c * rows) - mean @ weights)
+
+    def evaluate(point: np.ndarray) -> Generator:
+        loss, gradient = yield point
+        weights = np.append(point[:-1], 0)
+        return c * loss + weights @ weights / 2, c * gradient + weights
+
+    point, history = np.zeros(len(mean) + 1), deque(maxlen=_MEMORY)
+    value, gradient = yield from evaluate(point)
+    step = -precondition(gradient)
+    for _ in range(_MAX_PASSES):
+        if -(gradient @ step) <= _TOLERANCE * (point[:-1] @ point[:-1]):
+            break
+        new_value, new_gradient = yield from evaluate(point + step)
+        if new_value > value + 1e-4 * (gradient @ step):
+            step = step / 3
+            continue
+        if step @ (new_gradient - gradient) > 0:
+            history.append((step, new_gradient - gradient))
+        point, value, gradient = point + step, new_value, new_gradient
+
+        step, shares = -gradient, []
+        for moved, change in reversed(history):
+            shares.append(moved @ step / (moved @ change))
+            step = step - shares[-1] * change
+        step = precondition(step)
+        if history:
+            moved, change = history[-1]
+            step *= moved @ change / (change @ precondition(change))
+        for moved, change in history:
+            step += (shares.pop() - change @ step / (moved @ change)) * moved
+    return point

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.scores import first_argmax, softmax
-from careloom.models.arrays import to_lists
+from careloom.models.arrays import slices, to_lists
 from careloom.models.networks.architectures import Network
 from careloom.models.weights import Weights
 
@@ -16,7 +16,7 @@ _CHUNK_ROWS = 128
 
 def batch_logits(network: Network, weights: Weights, inputs: pa.ListArray) -> np.ndarray:
     """The logits of one Arrow batch, without dropout."""
-    chunks = (inputs.slice(first, _CHUNK_ROWS) for first in range(0, len(inputs), _CHUNK_ROWS))
+    chunks = slices(inputs, _CHUNK_ROWS)
     return np.vstack([network.forward(weights, chunk, None)[0] for chunk in chunks], dtype=float)
 
 

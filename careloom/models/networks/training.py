@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloom.models.arrays import log_softmax
+from careloom.models.arrays import log_softmax, slices
 from careloom.models.networks.architectures import Network
 from careloom.models.networks.scoring import batch_logits
 from careloom.models.shards import Shards, add_up, averaging_shard_count
@@ -112,8 +112,7 @@ def _run_pass(
                 measured = add_up([measured, totals])
             if train:
                 shuffled = parts["train"].take(random.permutation(len(parts["train"])))
-                for first in range(0, len(shuffled), schedule.batch_size):
-                    mini_batch = shuffled.slice(first, schedule.batch_size)
+                for mini_batch in slices(shuffled, schedule.batch_size):
                     gradients = loss_gradients(network, local, mini_batch, random)
                     _adam_step(local, gradients, schedule.learning_rate)
                 trained += len(shuffled)

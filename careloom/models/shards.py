@@ -16,7 +16,7 @@ from careloom.session import checkpointed
 # Parameters are collected and sent to every task, so models refuse more features than this.
 MAX_WIDTH = 2**22
 
-_MAX_SHARD_ROWS = 500_000
+_MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 20_000, 500_000
 _MAX_FAN_IN = 64
 _FAN_IN_BYTES = 2**28
 
@@ -28,8 +28,12 @@ def check_width(width: int, limit: int = MAX_WIDTH) -> None:
 
 
 def exact_shard_count(rows: int) -> int:
-    """Shards for fits that add up exact statistics, where the count affects only their speed."""
-    return max(math.ceil(math.sqrt(rows) / 32), math.ceil(rows / _MAX_SHARD_ROWS), 1)
+    """Shards for fits that add up exact statistics, where the count affects only their speed.
+
+    Such fits make many passes, so a shard must be worth a task, and must still fit in its memory.
+    """
+    shard_rows = min(max(32 * math.sqrt(rows), _MIN_SHARD_ROWS), _MAX_SHARD_ROWS)
+    return max(math.ceil(rows / shard_rows), 1)
 
 
 def averaging_shard_count(rows: int) -> int:

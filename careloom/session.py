@@ -61,6 +61,12 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """A file scan with at least one partition per core, ahead of work that is heavy per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few Python values, such as settings, that is read without Python workers."""
     struct = StructType.fromDDL(schema)

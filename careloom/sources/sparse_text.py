@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.numbers import DECIMAL, is_finite
 from careloom.functions.sparse import INDICES, VALUES
+from careloom.session import spread
 from careloom.sources.text import write_lines
 
 DEFAULT_WIDTH = 3190
@@ -44,13 +45,14 @@ def parse_sparse_lines(
     result count from 0. Works on batch and streaming tables alike.
     """
     text = F.col("line_text")
-    pair = rf"\d++:{DECIMAL}"
+    # The first alternative is the usual way to write a value, which is much quicker to match.
+    pair = rf"\d+:(?:\d\.\d+(?![\deE])|{DECIMAL})"
     first_token = DECIMAL if labelled else f"(?:{pair})?+"
     label = F.regexp_extract(text, r"\S++", 0).try_cast("double") if labelled else F.lit(0.0)
     tokens = F.struct(
         label.alias("label"),
-        F.regexp_extract_all(text, F.lit(r"(?<!\S)(\d++):")).try_cast("array<int>").alias(INDICES),
-        F.regexp_extract_all(text, F.lit(r":(\S++)")).try_cast("array<double>").alias(VALUES),
+        F.regexp_extract_all(text, F.lit(r"(?:\s|\A)(\d+):\S+")).try_cast("array<int>").alias(INDICES),
+        F.regexp_extract_all(text, F.lit(r":(\S+)")).try_cast("array<double>").alias(VALUES),
     )
     shaped = text.rlike(rf"\A\s*+{first_token}(?:\s++{pair})*+\s*+\z")
     # Filters cannot be pushed below a generator, so each line is taken apart only once.
@@ -95,7 +97,7 @@ def read_samples(
     index_base: int = 0,
 ) -> DataFrame:
     """The well-formed samples of sparse text files."""
-    lines = read_sparse_lines(spark, location, layout)
+    lines = spread(read_sparse_lines(spark, location, layout))
     return well_formed_samples(parse_sparse_lines(lines, width, "label" in layout, index_base))
 
 

@@ -1,13 +1,19 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
+import io
 import math
 import os
+from collections.abc import Callable
+from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from careloom.session import small_table
 from careloom.sources.tables import SCHEMAS
 
 
@@ -73,3 +79,51 @@ def pairwise_auc(labels, scores) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
     gaps = scores[labels == 1][:, None] - scores[labels == 0]
     return ((gaps > 0) + 0.5 * (gaps == 0)).mean()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def folder_text(folder: Path) -> str:
+    """The part files of a Spark output folder, in order, with their line ends untouched."""
+    return "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
+
+
+def dense_matrix(samples: pd.DataFrame, width: int) -> np.ndarray:
+    matrix = np.zeros((len(samples), width))
+    for row, indices, values in zip(matrix, samples.feature_indices, samples.feature_values):
+        row[indices] = values
+    return matrix
+
+
+def sparse_samples(spark: SparkSession, matrix: np.ndarray, labels) -> DataFrame:
+    rows = (
+        (number, int(label), np.flatnonzero(row).tolist(), row[row != 0].tolist())
+        for number, (row, label) in enumerate(zip(matrix, labels))
+    )
+    schema = "sample_id bigint, label int, feature_indices array<int>, feature_values array<double>"
+    return small_table(spark, rows, schema)
+
+
+def newton_logistic(matrix: np.ndarray, labels, c: float = 1.0) -> Callable:
+    """The probabilities of the exact L2-penalised logistic model with a free intercept."""
+    used = matrix.any(axis=0)
+
+    def design(rows: np.ndarray) -> np.ndarray:
+        return np.column_stack([rows[:, used], np.ones(len(rows))])
+
+    x, weights = design(matrix), np.zeros(used.sum() + 1)
+    penalty = np.append(np.full(used.sum(), 1 / c), 0)
+    for _ in range(12):
+        p = 1 / (1 + np.exp(-x @ weights))
+        hessian = x.T * (p * (1 - p)) @ x + np.diag(penalty)
+        weights -= np.linalg.solve(hessian, x.T @ (p - np.asarray(labels)) + penalty * weights)
+    return lambda rows: 1 / (1 + np.exp(-design(rows) @ weights))
+
+
+def assert_near_share(count: int, total: int, share: float) -> None:
+    """Within about four standard deviations of a fair draw."""
+    assert abs(count - share * total) <= 1 + 1.6 * math.sqrt(total)
