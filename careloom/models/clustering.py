@@ -127,16 +127,17 @@ def fit_mixtures(
     """
     mixtures = [Mixture.around(centres) for centres in starts]
     likelihoods = {position: -np.inf for position in range(len(mixtures)) if points.size}
-    for _ in range(max_iterations):
-        if not likelihoods:
-            break
-        totals = _summed_moments(points, {position: mixtures[position] for position in likelihoods})
-        for position, before in list(likelihoods.items()):
-            moments = (totals[position, name] for name in ("mass", "first", "second"))
-            mixtures[position] = mixtures[position].refitted(*moments)
-            likelihoods[position] = totals[position, "likelihood"] / points.size
-            if abs(likelihoods[position] - before) < tolerance:
-                del likelihoods[position]
+    with points.shards.cached():
+        for _ in range(max_iterations):
+            if not likelihoods:
+                break
+            totals = _summed_moments(points, {n: mixtures[n] for n in likelihoods})
+            for n, before in list(likelihoods.items()):
+                moments = (totals[n, name] for name in ("mass", "first", "second"))
+                mixtures[n] = mixtures[n].refitted(*moments)
+                likelihoods[n] = totals[n, "likelihood"] / points.size
+                if abs(likelihoods[n] - before) < tolerance:
+                    del likelihoods[n]
     return mixtures
 
 
@@ -152,7 +153,7 @@ def _summed_moments(points: Points, mixtures: dict[int, Mixture]) -> dict:
 
 
 def cluster_both_ways(points: Points, sizes: Sequence[int], seed: int = SEED) -> DataFrame:
-    """Add the cluster under each algorithm and each k, in columns like ``kmeans_3`` and ``gmm_3``."""
+    """Each row's cluster per algorithm and k, in columns such as ``kmeans_3`` and ``gmm_3``."""
     rows = points.shards.rows
     steps = (partial(fit_kmeans, points, k, seed) for k in sizes)
     starts = run_concurrently(rows.sparkSession, steps)

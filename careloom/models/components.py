@@ -95,7 +95,9 @@ def principal_components(
     if table.width <= covariance_width:
         scatter, axes = _leading(_scatter_matrix(shards, scaling), components)
     else:
-        scatter, axes = _iterate_subspace(_scatter_product(shards, scaling), table.width, components)
+        with shards.cached():
+            multiply = _scatter_product(shards, scaling)
+            scatter, axes = _iterate_subspace(multiply, table.width, components)
     variances = scatter / max(size - 1, 1)
     variances[variances < _NEGLIGIBLE_VARIANCE] = 0
     # Each axis points towards its largest loading, and one without variance gives exact zeros.

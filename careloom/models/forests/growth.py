@@ -6,6 +6,7 @@ Samples carry a ``fold``, so the models of all folds and settings learn from the
 import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -82,7 +83,8 @@ class TreeData:
 def grow_trees(data: TreeData, specs: Sequence[TreeSpec]) -> np.ndarray:
     """One Gini tree per spec. Each node's value is the share of label 1 among its rows."""
     shards = _with_margins(data.shards, np.zeros(len(specs)))
-    nodes = _grow(shards, data.candidates, specs, np.zeros(0, NODE), stage=0)
+    with shards.cached():
+        nodes = _grow(shards, data.candidates, specs, np.zeros(0, NODE), stage=0)
     # At a margin of 0 the residual is the label minus one half.
     nodes["value"] = (nodes["residual"] + nodes["rows"] / 2) / np.maximum(nodes["rows"], 1)
     return nodes
@@ -95,17 +97,20 @@ def boost(data: TreeData, specs: Sequence[TreeSpec], sizes: Collection[int]) ->
     shards = _with_margins(data.shards, priors["value"])
     rates = np.array([spec.learning_rate for spec in specs])
 
-    stored, recent, results = priors, np.zeros(0, NODE), {}
-    for stage in range(1, max(sizes) + 1):
-        nodes = _grow(shards, data.candidates, specs, recent, stage)
-        newton_steps = nodes["residual"] / np.maximum(nodes["curvature"], _QUANTUM)
-        nodes["value"] = rates[nodes["tree"]] * newton_steps
-        recent = np.concatenate([recent, nodes])
-        if stage in sizes or stage % _TREES_PER_CHECKPOINT == 0:
+    checkpoints = sorted({*sizes, *range(0, max(sizes), _TREES_PER_CHECKPOINT)})
+    stored, results = priors, {}
+    for done, size in pairwise(checkpoints):
+        recent = np.zeros(0, NODE)
+        with shards.cached():
+            for stage in range(done + 1, size + 1):
+                nodes = _grow(shards, data.candidates, specs, recent, stage)
+                newton_steps = nodes["residual"] / np.maximum(nodes["curvature"], _QUANTUM)
+                nodes["value"] = rates[nodes["tree"]] * newton_steps
+                recent = np.concatenate([recent, nodes])
             shards = _add_to_margins(shards, recent)
-            stored, recent = np.concatenate([stored, recent]), recent[:0]
-        if stage in sizes:
-            results[stage] = Boosted(stored, shards.rows)
+        stored = np.concatenate([stored, recent])
+        if size in sizes:
+            results[size] = Boosted(stored, shards.rows)
     return results
 
 
@@ -113,7 +118,8 @@ def _prior_log_odds(samples: DataFrame, specs: Sequence[TreeSpec]) -> list[float
     counts = samples.groupBy("fold", "label").count().collect()
 
     def rows(spec: TreeSpec, wanted: int) -> float:
-        return sum(n for fold, label, n in counts if fold != spec.held_out and label == wanted) or 0.5
+        found = sum(n for fold, label, n in counts if fold != spec.held_out and label == wanted)
+        return max(found, 0.5)
 
     return [math.log(rows(spec, 1) / rows(spec, 0)) for spec in specs]
 
@@ -139,14 +145,19 @@ def _add_to_margins(shards: Shards, recent: np.ndarray) -> Shards:
 
     @F.arrow_udf("array<double>")
     def updated(indices: pa.Array, values: pa.Array, stored: pa.Array) -> pa.Array:
-        return to_lists(margins(pa.record_batch([indices, values, stored], [INDICES, VALUES, "margins"])))
+        batch = pa.record_batch({INDICES: indices, VALUES: values, "margins": stored})
+        return to_lists(margins(batch))
 
     rows = shards.rows.withColumn("margins", updated(INDICES, VALUES, "margins"))
     return Shards(checkpointed(rows), shards.count)
 
 
 def _grow(
-    shards: Shards, candidates: np.ndarray, specs: Sequence[TreeSpec], recent: np.ndarray, stage: int
+    shards: Shards,
+    candidates: np.ndarray,
+    specs: Sequence[TreeSpec],
+    recent: np.ndarray,
+    stage: int,
 ) -> np.ndarray:
     """One regression tree per spec on the residuals of the current margins."""
     max_depth = np.array([math.inf if s.max_depth is None else s.max_depth for s in specs])

@@ -108,7 +108,7 @@ def leaf_values(nodes: np.ndarray) -> Column:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """One tree whose leaves hold probabilities, or boosted trees whose leaves add up to log-odds."""
+    """One tree whose leaves hold probabilities, or boosted trees whose leaves sum to log-odds."""
 
     nodes: np.ndarray
     boosted: bool

@@ -29,7 +29,7 @@ Assign = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 class Splits(NamedTuple):
-    """Per open node: its best candidate (0 for none), and the sums of the node and its right side."""
+    """Per open node: its best candidate (0 for none), its sums and those of its right side."""
 
     slot: np.ndarray
     cell: np.ndarray
@@ -103,7 +103,8 @@ def find_splits(
             .repartition(min(shards.count, len(min_leaf)), "tree")
             .mapInArrow(lambda batches: choose(_unpack(batches)), _SPLITS)
         )
-    slot, cell, whole, right = (c.combine_chunks() for c in chosen.toArrow().sort_by("slot").columns)
+    collected = chosen.toArrow().sort_by("slot")
+    slot, cell, whole, right = (column.combine_chunks() for column in collected.columns)
     sides = (column.flatten().to_numpy().reshape(-1, 3) for column in (whole, right))
     return Splits(slot.to_numpy(), cell.to_numpy(), *sides)
 
@@ -157,7 +158,9 @@ def _reached_cells(entries: Entries, candidates: np.ndarray) -> tuple[np.ndarray
     return owners, np.concatenate([np.zeros(entries.rows, np.intp), cells[reached]])
 
 
-def _best_splits(part: _Histogram, candidates: np.ndarray, min_leaf: int, first_slot: int) -> Splits:
+def _best_splits(
+    part: _Histogram, candidates: np.ndarray, min_leaf: int, first_slot: int
+) -> Splits:
     slots = part.keys // len(candidates)
     cells = part.keys - slots * len(candidates)
     firsts = np.flatnonzero(cells == 0)

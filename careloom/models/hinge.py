@@ -38,7 +38,7 @@ class FeatureBlock:
         self.values = values.astype(float) ** power
 
     def margins(self, machines: np.ndarray) -> np.ndarray:
-        """A (machines, rows) array from machines given as their weights and then their intercept."""
+        """A (machines, rows) array, from machines given as weights followed by an intercept."""
         if not self.indices:
             return machines[:, :-1] @ self.values.T + machines[:, -1:]
         sums = [self.indices.sum_rows(w[self.indices.items] * self.values) for w in machines]
@@ -64,14 +64,15 @@ def fit_machines(shards: Shards, width: int, specs: Sequence[MachineSpec]) -> np
     searches = [_search(spec.c, mean, scatter, rows) for spec in specs]
     points = np.array([next(search) for search in searches])
     unfinished = list(range(len(specs)))
-    while unfinished:
-        totals = _losses(shards, points[unfinished], [specs[n].held_out for n in unfinished])
-        for n, loss, gradient in list(zip(unfinished, totals["loss"], totals["gradient"])):
-            try:
-                points[n] = searches[n].send((loss, gradient))
-            except StopIteration as finished:
-                points[n] = finished.value
-                unfinished.remove(n)
+    with shards.cached():
+        while unfinished:
+            totals = _losses(shards, points[unfinished], [specs[n].held_out for n in unfinished])
+            for n, loss, gradient in list(zip(unfinished, totals["loss"], totals["gradient"])):
+                try:
+                    points[n] = searches[n].send((loss, gradient))
+                except StopIteration as finished:
+                    points[n] = finished.value
+                    unfinished.remove(n)
     return points
 
 

@@ -1,8 +1,8 @@
 """The arithmetic of one mini-batch.
 
 A layer is called as ``layer(weights, inputs, random)``, where ``random`` is a generator during
-training and None otherwise. It returns its outputs and a function ``backward(d_outputs, gradients)``
-that records the gradients of the layer's weights and returns the gradient of its inputs.
+training and None otherwise. It returns its outputs and ``backward(d_outputs, gradients)``,
+which records the gradients of the layer's weights and returns the gradient of its inputs.
 """
 
 from collections.abc import Callable

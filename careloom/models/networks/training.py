@@ -62,7 +62,8 @@ def train_network(
     rows = rows.where(F.col("split").isin(*_SPLITS))
     rows = rows.select(key, "split", "label", network.inputs().alias("inputs"))
     is_train = F.col("split") == "train"
-    train_rows, digest = rows.agg(F.count_if(is_train), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    content_hash = F.bit_xor(F.xxhash64(*rows.columns))
+    train_rows, digest = rows.agg(F.count_if(is_train), content_hash).first()
     if not train_rows:
         raise ValueError("There are no rows in split 'train'.")
     shards = Shards.deal(rows, key, averaging_shard_count(train_rows))
@@ -75,14 +76,15 @@ def train_network(
     else:
         state = network.initial_weights(shards.rows.where(is_train), schedule.seed)
 
-    for epoch in range(finished, schedule.epochs + 1):
-        measure, train = epoch > finished, epoch < schedule.epochs
-        measured, following = _run_pass(shards, network, schedule, state, epoch, measure, train)
-        if not all(np.isfinite(totals).all() for totals in measured.values()):
-            raise FloatingPointError(f"The loss is not finite after epoch {epoch}.")
-        if measure:
-            epochs.append(epoch, weights_table(spark, state | measured))
-        state = following
+    with shards.cached():
+        for epoch in range(finished, schedule.epochs + 1):
+            measure, train = epoch > finished, epoch < schedule.epochs
+            measured, following = _run_pass(shards, network, schedule, state, epoch, measure, train)
+            if not all(np.isfinite(totals).all() for totals in measured.values()):
+                raise FloatingPointError(f"The loss is not finite after epoch {epoch}.")
+            if measure:
+                epochs.append(epoch, weights_table(spark, state | measured))
+            state = following
 
     curve, best = _learning_curve(epochs, schedule.epochs)
     weights = _stored_state(epochs, best)

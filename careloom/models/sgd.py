@@ -22,6 +22,7 @@ from careloom.models.shards import Shards, averaging_shard_count, check_width
 from careloom.models.weights import Weights
 from careloom.operators.joins import join_dictionary
 from careloom.session import checkpointed
+from careloom.sources.tables import save_table
 
 MODEL_SCHEMA = "feature_index int, samples bigint, weight double"
 
@@ -35,7 +36,7 @@ _MIN_SHRINKAGE = 1e-6
 class SgdSettings:
     """Step size ``eta``, L2 strength ``mu`` and how the pass is shared out.
 
-    A feature's weight gains ``eta * value * (label - p)``. With ``update="unscaled_label"`` it gains
+    A weight gains ``eta * value * (label - p)``. With ``update="unscaled_label"`` it gains
     ``eta * (label - value * p)`` instead, which reproduces models that were trained that way. One
     shard gives a strictly sequential pass; by default their number grows with the rows.
     """
@@ -105,9 +106,14 @@ def _dense_columns(model: DataFrame, width: int, *columns: str) -> list[np.ndarr
     return arrays
 
 
+def save_linear_model(model: DataFrame, location: str) -> DataFrame:
+    """Store a model in place of an earlier one, and return the stored copy."""
+    return save_table(model, f"{location}/weights")
+
+
 def load_linear_model(spark: SparkSession, location: str) -> DataFrame:
-    """A model that was saved as a Parquet table."""
-    return spark.read.schema(MODEL_SCHEMA).parquet(location)
+    """A saved model."""
+    return spark.read.schema(MODEL_SCHEMA).parquet(f"{location}/weights")
 
 
 def score_linear(

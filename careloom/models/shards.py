@@ -3,6 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -27,13 +28,15 @@ def check_width(width: int, limit: int = MAX_WIDTH) -> None:
         raise ValueError(f"{width:,} features are more than the {limit:,} that this model holds.")
 
 
-def exact_shard_count(rows: int) -> int:
+def exact_shard_count(rows: int, row_cost: float = 1.0) -> int:
     """Shards for fits that add up exact statistics, where the count affects only their speed.
 
     Such fits make many passes, so a shard must be worth a task, and must still fit in its memory.
+    ``row_cost`` is the size of a row in multiples of a typical sparse sample.
     """
-    shard_rows = min(max(32 * math.sqrt(rows), _MIN_SHARD_ROWS), _MAX_SHARD_ROWS)
-    return max(math.ceil(rows / shard_rows), 1)
+    work = rows * max(row_cost, 1)
+    shard_work = min(max(32 * math.sqrt(work), _MIN_SHARD_ROWS), _MAX_SHARD_ROWS)
+    return max(math.ceil(work / shard_work), 1)
 
 
 def averaging_shard_count(rows: int) -> int:
@@ -59,6 +62,15 @@ class Shards:
         dealt = rows.repartition(count, key).sortWithinPartitions(F.xxhash64(key))
         return cls(checkpointed(dealt), count)
 
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the rows on the executors meanwhile. A lost one's are read from the checkpoint."""
+        self.rows.persist()
+        try:
+            yield
+        finally:
+            self.rows.unpersist()
+
     def total(self, partial: Callable[[Iterator[pa.RecordBatch]], Weights], size: int) -> Weights:
         """Run ``partial`` over each shard and add up its arrays, about ``size`` numbers, by name.
 

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.session import small_table
+from careloom.sources.tables import save_table
 
 Weights = dict[str, np.ndarray]
 
@@ -27,7 +28,7 @@ def collect_weights(table: DataFrame) -> Weights:
 
 def save_weights(spark: SparkSession, weights: Weights, location: str) -> None:
     """Store the arrays in place of an earlier model."""
-    weights_table(spark, weights).write.parquet(location, mode="overwrite")
+    save_table(weights_table(spark, weights), location)
 
 
 def load_weights(spark: SparkSession, location: str) -> Weights:

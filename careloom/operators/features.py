@@ -85,7 +85,8 @@ def apply_scale(
         scaled = F.col(value) / divisor
     else:
         scaled = rounded_ratio(F.col(value), divisor, places, ties)
-    return join_dictionary(features, scale, [code]).withColumn("feature_value", scaled).drop("scale")
+    joined = join_dictionary(features, scale, [code])
+    return joined.withColumn("feature_value", scaled).drop("scale")
 
 
 def fit_count_encoding(counts: DataFrame) -> Vocabulary:

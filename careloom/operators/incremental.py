@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careloom.operators.joins import join_salted
 from careloom.operators.timeline import OBSERVATION_DAYS, PREDICTION_DAYS, observed_events
+from careloom.session import staged
 from careloom.sources.batches import BatchTable, KeyedTable
 
 _KEYS = ["patient_id", "event_id"]
@@ -51,10 +53,10 @@ class WindowFeatureStore:
             self._features.merge(delivery, self._count(self._history.read(delivery), delivery))
             return
 
-        touched = self._patients_between(merged[-1], delivery)
-        history = self._history.read(delivery).join(touched, "patient_id", "left_semi")
-        old = self._features.read(among=touched)
-        self._features.merge(delivery, _differences(old, self._count(history, delivery)))
+        touched = staged(self._patients_between(merged[-1], delivery))
+        history = join_salted(self._history.read(delivery), touched, ["patient_id"], "left_semi")
+        new = self._count(staged(history), delivery)
+        self._features.merge(delivery, _differences(self._features.read(among=touched), new))
 
     def read(self, delivery: int | None = None) -> DataFrame:
         """The feature table as it is now, or as it was after a delivery."""

@@ -53,7 +53,7 @@ def join_salted(
     salts = min(math.ceil(hot[0].tasks), _MAX_SALTS)
     is_hot = key.isin([row.key for row in hot])
     # Equal keys of different types would hash differently.
-    lookup = lookup.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in on})
+    lookup = lookup.withColumns({n: F.col(n).try_cast(facts.schema[n].dataType) for n in on})
     spread = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

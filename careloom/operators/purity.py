@@ -23,7 +23,7 @@ def with_empty_clusters(table: DataFrame, clusters: DataFrame, labels: Sequence[
 
 
 def purity_columns() -> list[Column]:
-    """Aggregates over a contingency table: ``members``, and the share in their cluster's majority."""
+    """Aggregates of a contingency table: ``members``, and the share in their cluster's majority."""
     members = F.sum(array_total("counts"))
     majority = F.sum(F.array_max("counts"))
     return [members.alias("members"), F.try_divide(majority, members).alias("purity")]
@@ -45,7 +45,9 @@ def cluster_majorities(table: DataFrame, labels: Sequence[int]) -> DataFrame:
     )
 
 
-def class_distribution(table: DataFrame, labels: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
+def class_distribution(
+    table: DataFrame, labels: Sequence[int], by: Sequence[str] = ()
+) -> DataFrame:
     """How each label's members spread over a few clusters, with shares rounded to two places."""
     cells = table.select(
         *by,

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import icd9_category
-from careloom.functions.sparse import active_positions
 from careloom.operators.features import Vocabulary
 from careloom.operators.joins import join_dictionary, join_salted
 from careloom.operators.ordering import index_rows, number_rows
@@ -39,15 +38,15 @@ def first_seen_vocabulary(diagnoses: DataFrame, split: str = "train") -> Vocabul
     return Vocabulary(*index_rows(seen, ["first_row_id", "category"], "feature_index"))
 
 
-def build_visits(admissions: DataFrame, diagnoses: DataFrame, item: str) -> DataFrame:
-    """The admissions that have diagnoses, each with a list of their ``item`` values as ``codes``.
-
-    The list is in ``row_id`` order and keeps repeats. Null items are left out, but their visit
-    stays even if that empties it.
-    """
+def in_source_order(item: str) -> Column:
+    """An aggregate that lists a column of diagnoses by ``row_id``, with repeats but no nulls."""
     entry = F.when(F.col(item).isNotNull(), F.struct("row_id", item))
-    codes = F.sort_array(F.collect_list(entry))[item].alias("codes")
-    return admissions.join(diagnoses.groupBy(_ADMISSION).agg(codes), _ADMISSION)
+    return F.sort_array(F.collect_list(entry))[item]
+
+
+def build_visits(admissions: DataFrame, diagnoses: DataFrame, codes: Column) -> DataFrame:
+    """The admissions that have diagnoses, each with an aggregate of these as ``codes``."""
+    return admissions.join(diagnoses.groupBy(_ADMISSION).agg(codes.alias("codes")), _ADMISSION)
 
 
 def number_visits(visits: DataFrame) -> DataFrame:
@@ -56,26 +55,31 @@ def number_visits(visits: DataFrame) -> DataFrame:
     return numbered.withColumn("visit_no", F.col("visit_no").cast("int"))
 
 
-def encode_visits(
-    tables: AdmissionTables, rule: CategoryRule = icd9_category
+def _encoded_visits(
+    tables: AdmissionTables, rule: CategoryRule, codes: Column
 ) -> tuple[DataFrame, Vocabulary]:
-    """The labelled subjects' visits, with ``codes`` numbered by the training vocabulary."""
+    """The labelled subjects' visits, with ``codes`` over the training ``feature_index``.
+
+    Categories unseen in training have no index, but their visit stays even if that empties it.
+    """
     diagnoses = categorize(tables.admission_diagnoses, rule)
     vocabulary = first_seen_vocabulary(diagnoses)
     numbers = vocabulary.entries.select("category", "feature_index")
     encoded = join_dictionary(diagnoses, numbers, ["category"], "left")
     labels = tables.subject_mortality.withColumnRenamed("mortality", "label")
     labelled = join_salted(tables.admissions, labels, _SUBJECT)
-    return build_visits(labelled, encoded, "feature_index"), vocabulary
+    return build_visits(labelled, encoded, codes), vocabulary
 
 
-def sequence_dataset(tables: AdmissionTables, rule: CategoryRule = icd9_category) -> SequenceDataset:
+def sequence_dataset(
+    tables: AdmissionTables, rule: CategoryRule = icd9_category
+) -> SequenceDataset:
     """One row per labelled subject with all of their encoded ``visits`` in time order.
 
     A subject's history is one output row by definition. Work that can do without that row, such
     as `multi_hot_visits`, stays at one row per visit.
     """
-    visits, vocabulary = encode_visits(tables, rule)
+    visits, vocabulary = _encoded_visits(tables, rule, in_source_order("feature_index"))
     in_order = F.sort_array(F.collect_list(F.struct("admittime", "hadm_id", "codes")))
     sequences = visits.groupBy(*_SUBJECT, "label").agg(in_order["codes"].alias("visits"))
     return SequenceDataset(sequences, vocabulary.entries)
@@ -83,8 +87,8 @@ def sequence_dataset(tables: AdmissionTables, rule: CategoryRule = icd9_category
 
 def multi_hot_visits(tables: AdmissionTables, rule: CategoryRule = icd9_category) -> DataFrame:
     """One sparse 0/1 matrix row per visit: its ``width`` and the ``active`` positions."""
-    visits, vocabulary = encode_visits(tables, rule)
-    return number_visits(visits.withColumn("codes", active_positions(F.col("codes")))).select(
+    visits, vocabulary = _encoded_visits(tables, rule, F.sort_array(F.collect_set("feature_index")))
+    return number_visits(visits).select(
         "subject_id",
         "visit_no",
         "split",
@@ -106,6 +110,20 @@ def decode_sequences(dataset: SequenceDataset) -> DataFrame:
     )
 
 
+def sequence_profile(tables: AdmissionTables, rule: CategoryRule = icd9_category) -> DataFrame:
+    """Per split: its subjects and visits, and how much of the training vocabulary it uses."""
+    visits, vocabulary = _encoded_visits(tables, rule, F.collect_set("feature_index"))
+    entries = visits.select(*_SUBJECT, F.posexplode_outer("codes").alias("entry", "feature_index"))
+    is_empty = F.col("entry").isNull()
+    return entries.groupBy("split").agg(
+        F.count_distinct("subject_id").alias("subjects"),
+        F.count_if(is_empty | (F.col("entry") == 0)).alias("visits"),
+        F.count_if(is_empty).alias("empty_visits"),
+        F.count_distinct("feature_index").alias("features"),
+        F.lit(vocabulary.width).alias("width"),
+    )
+
+
 def padded_batches(sequences: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Cut each split into batches by subject id, longest first and padded with empty visits."""
     batched = number_rows(sequences, ["split"], ["subject_id"], "position").withColumns(

@@ -88,11 +88,12 @@ def ingest_samples(
     lines = read_sparse_lines(spark, source, layout)
     parsed = parse_sparse_lines(lines, width, "label" in layout, index_base)
     kept_text = F.when(~F.col("well_formed"), F.col("line_text"))
-    return save_table(parsed.withColumn("line_text", kept_text), f"{output}/samples", ["well_formed"])
+    samples = parsed.withColumn("line_text", kept_text)
+    return save_table(samples, f"{output}/samples", ["well_formed"])
 
 
 def split_by_code_lists(tables: ClinicalTables, lists: str, output: str) -> DataFrame:
-    """Store listed and unlisted records apart, and report what the lists under ``lists`` let through."""
+    """Store listed and unlisted records apart, and report what the filter lists let through."""
     spark = tables.encounters.sparkSession
     named = clinical_records(tables).where(F.col("item_name").isNotNull())
     marked = mark_listed(named, read_filter_lists(spark, lists))

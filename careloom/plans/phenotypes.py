@@ -27,7 +27,8 @@ def load_rules(spark: SparkSession, rule_lists: str | None) -> PhenotypeRules:
     """The rules in a Parquet table of code lists, or the standard ones without a location."""
     if rule_lists is None:
         return TYPE2_DIABETES
-    return PhenotypeRules.from_code_lists(spark.read.schema(SCHEMAS["code_lists"]).parquet(rule_lists))
+    code_lists = spark.read.schema(SCHEMAS["code_lists"]).parquet(rule_lists)
+    return PhenotypeRules.from_code_lists(code_lists)
 
 
 def labelled_clusters(features: DataFrame, labels: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -37,9 +38,11 @@ def labelled_clusters(features: DataFrame, labels: DataFrame, sizes: Sequence[in
 
 
 def contingency_tables(clusters: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Label ``counts`` of `labelled_clusters` per ``algorithm``, ``k`` and cluster, even if empty."""
+    """Label ``counts`` of `labelled_clusters` per algorithm, k and cluster, even an empty one."""
     runs = list(product(ALGORITHMS, sizes))
-    assigned = (F.struct(F.lit(name), F.lit(k), F.col(f"{name}_{k}").alias("c")) for name, k in runs)
+    assigned = (
+        F.struct(F.lit(name), F.lit(k), F.col(f"{name}_{k}").alias("cluster")) for name, k in runs
+    )
     assignments = clusters.select(
         "label", F.inline(F.array(*assigned)).alias("algorithm", "k", "cluster")
     )
@@ -72,7 +75,7 @@ def _report(clusters: DataFrame, k: int, output: str) -> DataFrame:
 def phenotype_clustering(
     spark: SparkSession, source: str, output: str, k: int = CLUSTERS, rule_lists: str | None = None
 ) -> DataFrame:
-    """Label members by diabetes rules, cluster their listed features two ways and write the purities.
+    """Label members by diabetes rules, cluster them two ways and write each clustering's purity.
 
     ``source`` holds the four clinical CSV files under ``raw`` and the filter lists under
     ``external``.
@@ -85,9 +88,14 @@ def phenotype_clustering(
 
 
 def tuple_clustering(
-    spark: SparkSession, labels: str, features: str, output: str, k: int = CLUSTERS, one_in: int = 17
+    spark: SparkSession,
+    labels: str,
+    features: str,
+    output: str,
+    k: int = CLUSTERS,
+    one_in: int = 17,
 ) -> DataFrame:
-    """Cluster a fixed sample of the members in label and feature tuple files and write the purities.
+    """Cluster a fixed sample of the members in label and feature tuple files; write the purities.
 
     A feature that is listed several times for a member counts with its mean.
     """
@@ -135,7 +143,7 @@ def sweep_clusterings(
 def cluster_sweep(
     spark: SparkSession, source: str, output: str, rule_lists: str | None = None
 ) -> DataFrame:
-    """Compare clustering purity across algorithms, cluster counts and all versus listed features."""
+    """Compare purity across algorithms, cluster counts, and all versus listed features."""
     records = clinical.clinical_records(clinical_files.read_clinical_files(spark, source))
     lists = clinical_files.read_filter_lists(spark, source)
     sweep = sweep_clusterings(records, lists, load_rules(spark, rule_lists))

@@ -15,17 +15,17 @@ from careloom.sources.admissions import (
     save_sequence_dataset,
 )
 from careloom.sources.tables import save_table
-from careloom.sources.text import write_csv
+from careloom.sources.text import write_extract
 
 
 def visit_sequence_etl(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Turn each split's admission files into labelled visit sequences over the training vocabulary."""
+    """Turn each split's admission files into labelled sequences over the training vocabulary."""
     dataset = sequence_dataset(read_admission_files(spark, source))
     return save_sequence_dataset(dataset, output).sequences
 
 
 def score_sequences(sequences: DataFrame, model: str) -> DataFrame:
-    """Each subject's ``visit_count`` and ``probability`` of death under the network saved at ``model``."""
+    """Each subject's ``visit_count`` and ``probability`` of death under a saved network."""
     weights = load_weights(sequences.sparkSession, model)
     scored = score_network(sequences, VisitGRU(weights["embed.weight"].shape[1]), weights)
     return scored.select(
@@ -54,7 +54,6 @@ def visit_mortality(
 
     held_out = sequences.where(F.col("split").isin("validation", "test"))
     scored = checkpointed(score_sequences(held_out, f"{output}/model"))
-    test = scored.where(F.col("split") == "test")
-    predictions = test.selectExpr("subject_id AS SUBJECT_ID", "probability AS MORTALITY")
-    write_csv(predictions, f"{output}/predictions.csv")
+    headers = {"subject_id": "SUBJECT_ID", "probability": "MORTALITY"}
+    write_extract(scored.where(F.col("split") == "test"), f"{output}/predictions.csv", headers)
     return scored

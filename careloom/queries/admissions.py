@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from careloom.functions.codes import icd9_category
 from careloom.operators import visits
 from careloom.plans.sequences import visit_mortality
-from careloom.session import scratch_location
+from careloom.session import output_location
 from careloom.sources.admissions import read_admission_tables, save_sequence_dataset
 from careloom.sources.tables import save_table
 
@@ -47,18 +47,18 @@ def first_seen_vocabulary(
     diagnoses = visits.categorize(read_admission_tables(spark, warehouse).admission_diagnoses, rule)
     entries = visits.first_seen_vocabulary(diagnoses).entries
     ordered = entries.select("category", "feature_index", "first_row_id", "diagnoses")
-    return save_table(ordered, output or scratch_location(spark, "categories"))
+    return save_table(ordered, f"{output_location(spark, output)}/vocabulary")
 
 
 ADMISSION_VISITS_SQL = f"WITH {VISITS_SQL} SELECT * EXCLUDE (codes) FROM numbered_visits"
 
 
 def admission_visits(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Each admission's diagnosis categories in source order, and its place in the subject's history."""
+    """Each admission's diagnosis categories in source order, and its place in the history."""
     tables = read_admission_tables(spark, warehouse)
     diagnoses = visits.categorize(tables.admission_diagnoses)
-    numbered = visits.number_visits(visits.build_visits(tables.admissions, diagnoses, "category"))
-    return numbered.selectExpr(
+    listed = visits.build_visits(tables.admissions, diagnoses, visits.in_source_order("category"))
+    return visits.number_visits(listed).selectExpr(
         "hadm_id", "subject_id", "split", "admittime", "visit_no", "codes AS categories"
     )
 
@@ -75,6 +75,20 @@ def multi_hot_visits(spark: SparkSession, warehouse: str) -> DataFrame:
     return visits.multi_hot_visits(read_admission_tables(spark, warehouse))
 
 
+SEQUENCE_PROFILE_SQL = f"""
+WITH {VISITS_SQL}
+SELECT split, count(DISTINCT subject_id) AS subjects, count(*) AS visits,
+       count(*) FILTER (len(codes) = 0) AS empty_visits,
+       len(list_distinct(flatten(list(codes)))) AS features,
+       (SELECT count(*)::INT FROM vocabulary) AS width
+FROM labelled_visits GROUP BY split"""
+
+
+def sequence_profile(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The size of each split's sequences and their distinct features, to check before training."""
+    return visits.sequence_profile(read_admission_tables(spark, warehouse))
+
+
 DECODE_VISIT_SEQUENCES_SQL = f"""
 WITH {VISITS_SQL},
 entries AS (
@@ -90,7 +104,7 @@ def decode_visit_sequences(
 ) -> DataFrame:
     """Save the visit sequences and turn the saved copy back into readable categories, for audit."""
     dataset = visits.sequence_dataset(read_admission_tables(spark, warehouse))
-    saved = save_sequence_dataset(dataset, output or scratch_location(spark, "sequences"))
+    saved = save_sequence_dataset(dataset, output_location(spark, output))
     return visits.decode_sequences(saved)
 
 
@@ -113,14 +127,16 @@ FROM placed"""
 
 
 def padded_visit_batches(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Visit sequences in training batches, longest first and padded, with true lengths and labels."""
+    """Visit sequences in training batches, longest first and padded, with their true lengths."""
     dataset = visits.sequence_dataset(read_admission_tables(spark, warehouse))
     return visits.padded_batches(dataset.sequences)
 
 
-def visit_gru_mortality(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+def visit_gru_mortality(
+    spark: SparkSession, warehouse: str, output: str | None = None
+) -> DataFrame:
     """Train the recurrent network and give each held-out subject a probability of death."""
-    output = output or scratch_location(spark, "visit-mortality")
+    output = output_location(spark, output)
     dataset = visits.sequence_dataset(read_admission_tables(spark, warehouse))
     save_sequence_dataset(dataset, f"{output}/dataset")
     return visit_mortality(spark, f"{output}/dataset", output)

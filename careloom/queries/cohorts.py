@@ -7,7 +7,7 @@ from careloom.functions.sampling import train_or_test
 from careloom.operators import cohorts, profiling
 from careloom.queries import inputs
 from careloom.queries.inputs import EVENT_LOG_SQL
-from careloom.session import scratch_location
+from careloom.session import output_location
 from careloom.sources.tables import save_table
 
 SPLIT_COHORT_EVENTS_SQL = f"""
@@ -15,11 +15,13 @@ WITH {EVENT_LOG_SQL}
 SELECT cohort, patient_id, event_id, event_date, event_value FROM event_log"""
 
 
-def split_cohort_events(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+def split_cohort_events(
+    spark: SparkSession, warehouse: str, output: str | None = None
+) -> DataFrame:
     """Every event with its patient's cohort, stored so that either cohort can be read alone."""
     events, deaths = inputs.event_log(spark, warehouse)
     tagged = cohorts.events_with_cohort(events, deaths).select("cohort", *events.columns)
-    return save_table(tagged, output or scratch_location(spark, "cohort-events"), ["cohort"])
+    return save_table(tagged, f"{output_location(spark, output)}/cohort_events", ["cohort"])
 
 
 PATIENT_RECORD_SUMMARY_SQL = f"""
@@ -73,7 +75,8 @@ def top_codes(spark: SparkSession, warehouse: str) -> DataFrame:
 FEATURE_PROFILE_SQL = f"""
 WITH {EVENT_LOG_SQL},
 mapped AS (
-    SELECT *, coalesce(domain, 'other') AS part FROM event_log LEFT JOIN feature_map USING (event_id)
+    SELECT *, coalesce(domain, 'other') AS part
+    FROM event_log LEFT JOIN feature_map USING (event_id)
 )
 SELECT coalesce(part, 'all') AS domain, count(*) AS event_count,
        count(DISTINCT patient_id) AS patients, count(DISTINCT event_id) AS codes,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careloom.operators import features, timeline
 from careloom.queries import inputs
 from careloom.queries.inputs import EVENT_LOG_SQL
-from careloom.session import checkpointed, scratch_location
+from careloom.session import checkpointed, output_location
 from careloom.sources import events as event_files
 from careloom.sources.tables import save_table
 
@@ -35,7 +35,7 @@ INDEX_DATES_SQL = f"WITH {WINDOW_SQL} SELECT * FROM anchors"
 def index_dates(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """The date from which each patient's mortality is predicted. Also written as CSV."""
     anchors = checkpointed(timeline.index_dates(*inputs.event_log(spark, warehouse)))
-    event_files.write_index_dates(anchors, output or scratch_location(spark, "index-dates"))
+    event_files.write_index_dates(anchors, output_location(spark, output))
     return anchors
 
 
@@ -50,7 +50,7 @@ def observation_window_events(
     """The events of the 2,000 days up to each patient's index date. Also written as CSV."""
     observed = timeline.observed_events(*inputs.event_log(spark, warehouse)).drop("index_date")
     observed = checkpointed(observed)
-    event_files.write_window_events(observed, output or scratch_location(spark, "window-events"))
+    event_files.write_window_events(observed, output_location(spark, output))
     return observed
 
 
@@ -76,7 +76,7 @@ def sorted_vocabulary(spark: SparkSession, warehouse: str, output: str | None =
     """Every event code numbered in sorted order, saved for reuse."""
     events, _ = inputs.event_log(spark, warehouse)
     vocabulary = features.sorted_vocabulary(events)
-    return save_table(vocabulary.entries, output or scratch_location(spark, "vocabulary"))
+    return save_table(vocabulary.entries, f"{output_location(spark, output)}/vocabulary")
 
 
 COUNT_FEATURES_SQL = f"""
@@ -121,10 +121,10 @@ SELECT * FROM scaled"""
 
 
 def domain_features(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
-    """Observed diagnoses and drugs summed and labs counted, mapped and scaled. Also written as CSV."""
+    """Observed diagnoses and drugs summed and labs counted, then scaled. Also written as CSV."""
     observed = timeline.observed_events(*inputs.event_log(spark, warehouse))
     scaled = features.domain_features(observed, inputs.feature_map(spark, warehouse))
-    event_files.write_features(scaled, output or scratch_location(spark, "domain-features"))
+    event_files.write_features(scaled, output_location(spark, output))
     return scaled.select("patient_id", "feature_index", "raw_value", "feature_value")
 
 
@@ -145,7 +145,7 @@ def apply_fitted_scale(
     output: str | None = None,
     cutoff: datetime.date = datetime.date(2016, 1, 1),
 ) -> DataFrame:
-    """Later patients' counts under the saved vocabulary and scale of those indexed before ``cutoff``.
+    """Later patients' counts under the saved vocabulary and scale of those before ``cutoff``.
 
     Nothing about the later patients leaks into the encoding, so their values can exceed 1.
     """
@@ -153,6 +153,6 @@ def apply_fitted_scale(
     counts = checkpointed(features.count_events(observed, keep=["index_date"]))
     earlier = F.col("index_date") < F.lit(cutoff.isoformat()).cast("date")
     fitted = features.fit_count_encoding(counts.where(earlier))
-    saved = save_table(fitted.entries, output or scratch_location(spark, "encoding"))
+    saved = save_table(fitted.entries, f"{output_location(spark, output)}/encoding")
     scaled = features.apply_scale(counts.where(~earlier), saved, "event_id", "event_count")
     return scaled.select("patient_id", "event_id", "feature_index", "feature_value")

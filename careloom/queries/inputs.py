@@ -1,4 +1,4 @@
-"""The conformed inputs that the analyses share, as DataFrames and as SQL common table expressions."""
+"""The conformed inputs that the analyses share, as DataFrames and as SQL ``WITH`` clauses."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

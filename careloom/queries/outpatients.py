@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careloom.operators import clinical, populations
 from careloom.queries import inputs
 from careloom.queries.inputs import RECORDS_SQL
-from careloom.session import run_concurrently, scratch_location
+from careloom.session import output_location, run_concurrently
 from careloom.sources.clinical import ClinicalTables, read_clinical_tables
 from careloom.sources.tables import read_table, save_table
 
@@ -74,11 +74,13 @@ FROM tagged WHERE try_cast(regexp_extract(member_id, '^\d{9}') AS BIGINT) % 17 =
 GROUP BY member_id"""
 
 
-def sample_members_by_id(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
-    """Store the whole records of a fixed one in 17 members as a small warehouse; count their rows."""
-    output = output or scratch_location(spark, "member-sample")
+def sample_members_by_id(
+    spark: SparkSession, warehouse: str, output: str | None = None
+) -> DataFrame:
+    """Store the whole records of a fixed one in 17 members, and count each member's rows."""
+    folder = f"{output_location(spark, output)}/member_sample"
     sample = clinical.sample_members(read_clinical_tables(spark, warehouse))._asdict()
-    writes = (partial(save_table, rows, f"{output}/{name}.parquet") for name, rows in sample.items())
+    writes = (partial(save_table, sample[name], f"{folder}/{name}.parquet") for name in sample)
     return clinical.rows_per_member(ClinicalTables(*run_concurrently(spark, writes)))
 
 

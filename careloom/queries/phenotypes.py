@@ -108,7 +108,8 @@ PHENOTYPE_LABELS_SQL = f"WITH {PHENOTYPE_SQL} SELECT member_id, label FROM judge
 def phenotype_labels(spark: SparkSession, warehouse: str, **rule_options) -> DataFrame:
     """Every member's label: 1 for a case, 2 for a control and 3 for unknown."""
     rules = inputs.phenotype_rules(spark, warehouse, **rule_options)
-    return phenotype.labels(phenotype.member_evidence(inputs.records(spark, warehouse), rules), rules)
+    evidence = phenotype.member_evidence(inputs.records(spark, warehouse), rules)
+    return phenotype.labels(evidence, rules)
 
 
 STRICT_PHENOTYPE_LABELS_SQL = f"""
@@ -141,7 +142,8 @@ SELECT * FROM stages UNPIVOT (members FOR stage IN (COLUMNS(*)))"""
 def phenotype_funnel(spark: SparkSession, warehouse: str) -> DataFrame:
     """An attrition report: the members left at each step of the case and control rules."""
     rules = inputs.phenotype_rules(spark, warehouse)
-    return phenotype.funnel(phenotype.member_evidence(inputs.records(spark, warehouse), rules), rules)
+    evidence = phenotype.member_evidence(inputs.records(spark, warehouse), rules)
+    return phenotype.funnel(evidence, rules)
 
 
 LAB_TEST_AUC_SQL = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from careloom.models.networks.training import Schedule
 from careloom.operators.signals import labelled_signals
 from careloom.plans.seizures import fit_signal_network
-from careloom.session import scratch_location
+from careloom.session import output_location
 from careloom.sources.tables import read_table
 
 
@@ -17,6 +17,6 @@ def seizure_learning_curve(
     Called again with the same ``output``, it continues from the last finished epoch.
     """
     signals = labelled_signals(read_table(spark, warehouse, "eeg_segments"))
-    output = output or scratch_location(spark, "learning-curve")
+    output = output_location(spark, output)
     curve = fit_signal_network(signals, "mlp", Schedule(epochs=12, batch_size=45), output)
     return curve.withColumnRenamed("samples", "segments")

@@ -47,6 +47,11 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_location(spark: SparkSession, output: str | None) -> str:
+    """The given location, or without one an unused scratch location."""
+    return output or scratch_location(spark, "output")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.sources.tables import read_table
+from careloom.sources.tables import read_table, save_table
 from careloom.sources.text import read_named_columns
 
 SPLITS = ("train", "validation", "test")
@@ -62,8 +62,8 @@ def read_admission_files(
 
 def save_sequence_dataset(dataset: SequenceDataset, location: str) -> SequenceDataset:
     """Store a dataset in place of earlier output, one folder per split, and return the copy."""
-    dataset.vocabulary.write.parquet(f"{location}/vocabulary", mode="overwrite")
-    dataset.sequences.write.parquet(f"{location}/sequences", mode="overwrite", partitionBy="split")
+    save_table(dataset.vocabulary, f"{location}/vocabulary")
+    save_table(dataset.sequences, f"{location}/sequences", ["split"])
     return load_sequence_dataset(dataset.sequences.sparkSession, location)
 
 

@@ -49,10 +49,12 @@ def parse_sparse_lines(
     pair = rf"\d+:(?:\d\.\d+(?![\deE])|{DECIMAL})"
     first_token = DECIMAL if labelled else f"(?:{pair})?+"
     label = F.regexp_extract(text, r"\S++", 0).try_cast("double") if labelled else F.lit(0.0)
+    index_texts = F.regexp_extract_all(text, F.lit(r"(?:\s|\A)(\d+):\S+"))
+    value_texts = F.regexp_extract_all(text, F.lit(r":(\S+)"))
     tokens = F.struct(
         label.alias("label"),
-        F.regexp_extract_all(text, F.lit(r"(?:\s|\A)(\d+):\S+")).try_cast("array<int>").alias(INDICES),
-        F.regexp_extract_all(text, F.lit(r":(\S+)")).try_cast("array<double>").alias(VALUES),
+        index_texts.try_cast("array<int>").alias(INDICES),
+        value_texts.try_cast("array<double>").alias(VALUES),
     )
     shaped = text.rlike(rf"\A\s*+{first_token}(?:\s++{pair})*+\s*+\z")
     # Filters cannot be pushed below a generator, so each line is taken apart only once.

@@ -31,7 +31,7 @@ class Feed:
     def start(
         self, stream: DataFrame, store: Callable[[DataFrame, int], None], output: str
     ) -> StreamingQuery:
-        """Pass each batch's new or changed rows to ``store``, resuming from ``<output>/checkpoint``."""
+        """Pass each batch's new or changed rows to ``store``. Progress is kept under ``output``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store)
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()

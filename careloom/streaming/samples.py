@@ -63,7 +63,7 @@ def stream_sgd_training(
     width: int = DEFAULT_WIDTH,
     settings: SgdSettings = SgdSettings(),
 ) -> StreamingQuery:
-    """Train a logistic model on the arriving lines of split 'train', saving it after every batch."""
+    """Train a logistic model on arriving lines of split 'train', and save it after every batch."""
 
     def train(samples: DataFrame, batch: int) -> None:
         start = online_model(spark, output, batch - 1)

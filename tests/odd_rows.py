@@ -1,4 +1,4 @@
-"""Awkward rows for every table. All people, codes and broken values here are made up for the tests."""
+"""Awkward rows for every table. All people, codes and broken values are made up for the tests."""
 
 from datetime import date, datetime
 from pathlib import Path
@@ -38,7 +38,8 @@ TIMES = [
     "2016-03-13 02:30:00",
     *BAD_DAYS,
 ]
-RESULTS = [" 1,234.5 ", "+.5", "5.", "-0", "1e2", "1E-2", "1e999", "Infinity", "1d", "0x1p3", "\t5", "5\n"]
+NUMBERS = [" 1,234.5 ", "+.5", "5.", "-0", "1e2", "1E-2"]
+NOT_NUMBERS = ["1e999", "Infinity", "1d", "0x1p3", "\t5", "5\n"]
 LINES = [
     "1",
     "-0",
@@ -103,7 +104,7 @@ ODD_ROWS = {
         (-6, -3, NOON, "test"),
     ],
     "admission_diagnoses": [
-        *((-1 - n, -1, code, "train") for n, code in enumerate(["E8790", "e8790", "0715", "", " 4"])),
+        *((-1 - n, -1, c, "train") for n, c in enumerate(["E8790", "e8790", "0715", "", " 4"])),
         (-10, -2, "0715", "train"),
         (-11, -2, "V3001", "test"),
         (-12, -3, "0715", "validation"),
@@ -136,7 +137,7 @@ ODD_ROWS = {
         ("7", "250.00"),
     ],
     "lab_results": [
-        *(("000000017-01", NOON, "Glucose", text) for text in RESULTS),
+        *(("000000017-01", NOON, "Glucose", text) for text in NUMBERS + NOT_NUMBERS),
         ("000000034-01", None, "GLUCOSE", "200"),
         ("000000034-01", NOON, "Glucose", "109.9"),
         ("000000051-01", NOON, "Glucose", "110"),
@@ -170,6 +171,7 @@ ODD_ROWS = {
 def write_odd_warehouse(source: str, target: Path) -> str:
     for name, rows in ODD_ROWS.items():
         table = pq.read_table(f"{source}/{name}.parquet")
-        added = pa.Table.from_pylist([dict(zip(table.column_names, row)) for row in rows], table.schema)
+        records = [dict(zip(table.column_names, row)) for row in rows]
+        added = pa.Table.from_pylist(records, table.schema)
         pq.write_table(pa.concat_tables([added, table]), target / f"{name}.parquet")
     return str(target)

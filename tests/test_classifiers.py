@@ -111,7 +111,9 @@ def test_stratified_folds_are_even_and_ignore_layout(samples, folds, as_if_large
 def kernel_matrix(kernel):
     gamma = 1 / (WIDTH * X.var())
     distances = ((X[:, None] - X) ** 2).sum(axis=2)
-    return {"linear": X @ X.T, "rbf": np.exp(-gamma * distances), "poly": (gamma * X @ X.T) ** 3}[kernel]
+    if kernel == "rbf":
+        return np.exp(-gamma * distances)
+    return X @ X.T if kernel == "linear" else (gamma * X @ X.T) ** 3
 
 
 @pytest.mark.parametrize("kernel", kernels.KERNELS)
@@ -155,7 +157,8 @@ def test_trees_equal_exhaustive_search(train, samples, folds, configure, shards)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
     data = TreeData.of(train, shards=shards)
     nodes = grow_trees(data, [TreeSpec(), TreeSpec(held_out=1, min_leaf=4)])
-    for tree, rows, depth, min_leaf, min_split in [(0, folds > 0, 99, 1, 2), (1, folds != 1, 4, 4, 30)]:
+    cases = [(0, folds > 0, 99, 1, 2), (1, folds != 1, 4, 4, 30)]
+    for tree, rows, depth, min_leaf, min_split in cases:
         model = TreeModel(extract(nodes, tree, depth, min_split), boosted=False)
         limits = (depth, min_leaf, min_split)
         expected = grown_by_hand(rows, Y, lambda leaf: Y[leaf].mean(), data.candidates, *limits)
@@ -186,7 +189,7 @@ def test_search_covers_every_setting_and_keeps_the_best(spark, train, samples, f
         "logistic": {"c": [0.001, 1.0], "penalty": ["l1", "l2"]},
         "svm": {"c": [1.0], "kernel": ["linear", "rbf"], "gamma": ["scale", "auto"]},
         "tree": {"max_depth": [1, 4], "min_split": [2], "min_leaf": [4]},
-        "boosting": {"trees": [1, 6], "learning_rate": [0.3], "max_depth": [1, 2], "subsample": [1.0]},
+        "boosting": {"trees": [1, 6], "learning_rate": [0.3], "max_depth": [1, 2]},
     }
     searches = tuning.search_families(train, grids, folds=3)
     assert [len(search.trials) for search in searches] == [4, 4, 2, 4]
@@ -197,7 +200,8 @@ def test_search_covers_every_setting_and_keeps_the_best(spark, train, samples, f
     assert searches[0].trials[0].fold_aucs == [0.5] * 3
     assert searches[0].trials[3].fold_aucs == pytest.approx(exact, abs=0.002)
     assert searches[2].best.setting["max_depth"] == 4 and searches[3].best.setting["trees"] == 6
-    assert tuning.winner(searches).best.mean_auc == max(t.mean_auc for s in searches for t in s.trials)
+    highest = max(trial.mean_auc for search in searches for trial in search.trials)
+    assert tuning.winner(searches).best.mean_auc == highest
 
     for search in searches:
         scores = column(search.model.score(samples), "probability")

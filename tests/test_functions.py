@@ -35,7 +35,8 @@ def test_parse_day_agrees_with_python_on_corrupted_dates(evaluate):
 
     def strict(text):
         try:
-            return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text or "") else None
+            laid_out = re.fullmatch(r"\d{4}-\d\d-\d\d", text or "")
+            return date.fromisoformat(text) if laid_out else None
         except ValueError:
             return None
 
@@ -44,7 +45,12 @@ def test_parse_day_agrees_with_python_on_corrupted_dates(evaluate):
 
 def test_moments_are_utc_in_any_session_zone(evaluate, configure):
     configure("spark.sql.session.timeZone", "Asia/Kathmandu")
-    texts = ["2016-02-29", "2016-02-29 08:00:00", "2016-12-31T23:30:00-05:30", "2016-01-01T25:00:00Z"]
+    texts = [
+        "2016-02-29",
+        "2016-02-29 08:00:00",
+        "2016-12-31T23:30:00-05:30",
+        "2016-01-01T25:00:00Z",
+    ]
     assert evaluate(dates.parse_moment, texts) == [
         datetime(2016, 2, 29),
         datetime(2016, 2, 29, 8),
@@ -83,7 +89,8 @@ def test_sums_are_exact_for_decimals_and_keep_extreme_values(table):
 
 
 def test_code_expressions(evaluate):
-    assert evaluate(codes.icd9_category, ["E8790", "V3001", "0389", "42"]) == ["E879", "V30", "038", "42"]
+    categories = evaluate(codes.icd9_category, ["E8790", "V3001", "0389", "42"])
+    assert categories == ["E879", "V30", "038", "42"]
     assert evaluate(codes.event_domain, ["LAB1", "lab1", " DRUG1"]) == ["LAB", None, None]
     matched = evaluate(lambda c: codes.matches_codes(c, {"a"}, ["250"]), ["a", "A", "250.1", None])
     assert matched == [True, False, True, False]
@@ -121,5 +128,6 @@ def test_sparse_rows_as_lines_and_vectors(table):
 
 def test_multi_hot_rows_ignore_repeats(evaluate):
     visits = [[2, 0, 2], []]
-    assert evaluate(lambda x: sparse.multi_hot(x, 3), visits, "array<int>") == [[1, 0, 1], [0, 0, 0]]
+    dense = evaluate(lambda x: sparse.multi_hot(x, 3), visits, "array<int>")
+    assert dense == [[1, 0, 1], [0, 0, 0]]
     assert evaluate(sparse.active_positions, visits, "array<int>") == [[0, 2], []]

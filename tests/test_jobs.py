@@ -88,4 +88,5 @@ def test_options_take_the_types_of_the_parameters():
     options = parse("mortality-scores --source a --output b --eta 0.5 --header".split())
     assert (options.eta, options.mu, options.header) == (0.5, 1e-7, True)
     locations = "best-model-predictions --train a --validation b --output c".split()
-    assert parse([*locations, "--grids", '{"logistic": {"c": [1]}}']).grids["logistic"] == {"c": [1]}
+    options = parse([*locations, "--grids", '{"logistic": {"c": [1]}}'])
+    assert options.grids == {"logistic": {"c": [1]}}

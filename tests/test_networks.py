@@ -15,7 +15,7 @@ from tests.support import rows_of
 
 SIGNALS = to_lists(np.random.default_rng(0).normal(size=(4, 23)))
 VISITS = pa.array([[[0, 2], [], [1]], [[]], [[3]] * 6, [[0, 1, 2, 3], [2]]])
-CASES = [(network(23, 2), SIGNALS) for network in SIGNAL_NETWORKS.values()] + [(VisitGRU(4), VISITS)]
+CASES = [(VisitGRU(4), VISITS), *((kind(23, 2), SIGNALS) for kind in SIGNAL_NETWORKS.values())]
 
 
 @pytest.fixture(params=CASES, ids=lambda case: type(case[0]).__name__)
@@ -59,7 +59,8 @@ def signals(spark):
 
 
 def fit(signals, location, epochs=3, learning_rate=0.01):
-    return train_network(SignalMLP(6, 2), signals, "id", Schedule(epochs, 20, learning_rate), location)
+    schedule = Schedule(epochs, 20, learning_rate)
+    return train_network(SignalMLP(6, 2), signals, "id", schedule, location)
 
 
 def test_the_first_best_epoch_is_kept_and_measured_rightly(signals, tmp_path):

@@ -11,7 +11,9 @@ from careloom.operators import clinical, cohorts, metrics, phenotype, population
 from careloom.operators.diabetes import TYPE2_DIABETES
 from tests.support import assert_rows, pairwise_auc, rows_of
 
-RECORDS = "member_id string, source string, event_time timestamp_ntz, item_name string, lab_value double"
+RECORDS = (
+    "member_id string, source string, event_time timestamp_ntz, item_name string, lab_value double"
+)
 
 # Diagnoses, drugs by day, labs and the expected label.
 HISTORIES = {
@@ -71,7 +73,8 @@ def test_sketched_median_keeps_its_rank_error(spark):
 
 
 def test_code_reach_is_close_and_ignores_repeats_and_layout(spark):
-    events = spark.range(1, 2**17).selectExpr("string(int(log2(id))) AS event_id", "id AS patient_id")
+    patients = spark.range(1, 2**17).toDF("patient_id")
+    events = patients.withColumn("event_id", F.floor(F.log2("patient_id")).cast("string"))
     reach = profiling.code_reach(events.coalesce(1))
     for _, patients, estimate in reach.collect():
         assert abs(estimate - patients) <= 0.05 * patients

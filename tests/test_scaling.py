@@ -75,7 +75,8 @@ def test_large_arrays_are_summed_through_a_tree(spark):
 
 
 def test_scans_leave_out_unused_columns(spark, warehouse):
-    assert "event_description" not in physical_plan(features.prediction_window_events(spark, warehouse))
+    plan = physical_plan(features.prediction_window_events(spark, warehouse))
+    assert "event_description" not in plan
     plan = physical_plan(cohorts.top_codes(spark, warehouse))
     assert "struct<patient_id:bigint,event_id:string>" in plan and "WindowGroupLimit" in plan
 

@@ -10,9 +10,9 @@ from careloom.sources.clinical import read_code_list
 from careloom.sources.events import read_events
 from careloom.sources.sparse_text import read_samples
 from careloom.sources.tables import SCHEMAS
-from careloom.sources.text import read_named_columns, write_csv
+from careloom.sources.text import read_csv, read_named_columns, write_csv
 from tests.odd_rows import DESCRIPTIONS
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, folder_text, rows_of
 
 
 @pytest.fixture
@@ -37,6 +37,39 @@ def test_event_files_may_end_their_lines_in_crlf(spark, file_with):
     assert_rows(read_events(spark, location, header=False), expected)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("text", ["plain", 'a\n\n1,"",b\r\n' * 40], ids=["one line", "many lines"])
+def test_a_large_file_is_read_by_many_tasks(spark, file_with, configure, line_end, text):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    rows = [(n, text if n % 20 == 7 else f'"{n}", \\') for n in range(60)]
+    lines = ["Id,Text", "", *(f'{n},"' + cell.replace('"', '""') + '"' for n, cell in rows)]
+    location = file_with(line_end.join(lines))
+    for read in (read_csv, read_named_columns):
+        assert_rows(read(spark, location, "id int, text string", whole_file_bytes=100), rows)
+
+
+@pytest.mark.parametrize(
+    "second, message", [('a,b\n1,5" pin\n2,x\n3,7" pin\n', "stray"), ("b,a\n1,2\n", "header")]
+)
+def test_large_files_that_cannot_be_split_safely_fail(spark, file_with, tmp_path, second, message):
+    file_with('a,b\n1,"x\ny"\n', "first.csv")
+    file_with(second, "second.csv")
+    with pytest.raises(Exception, match=message):
+        read_named_columns(spark, str(tmp_path), "a int, b string", whole_file_bytes=1).collect()
+
+
+def test_only_earlier_output_is_replaced(table, file_with, tmp_path):
+    for location in (file_with("keep me"), str(tmp_path)):
+        with pytest.raises(FileExistsError):
+            write_csv(table([(1,)], "n int"), location)
+    assert (tmp_path / "input.txt").read_text() == "keep me"
+
+    for n in (1, 2):
+        write_csv(table([(n,)], "n int"), str(tmp_path / "out"))
+        (tmp_path / "out/_SUCCESS").unlink()
+    assert folder_text(tmp_path / "out") == "n\n2\n"
+
+
 def test_columns_are_found_by_name_and_codes_stay_text(spark, file_with):
     location = file_with("Extra,Seen,Code_ID\nx,2016-01-01T23:00:00-05:00,250.00\ny,never,0389\n")
     found = read_named_columns(spark, location, "code_id string, seen timestamp_ntz")

@@ -13,7 +13,7 @@ from careloom.queries.cohorts import PATIENT_RECORD_SUMMARY_SQL
 from careloom.queries.features import WINDOW_SQL
 from careloom.queries.phenotypes import PHENOTYPE_LABELS_SQL
 from careloom.sources.batches import KeyedTable
-from careloom.sources.tables import read_table, save_table
+from careloom.sources.tables import read_table
 from careloom.streaming import events, phenotypes, samples
 from careloom.streaming.feeds import Feed
 from tests.support import assert_matches_sql, assert_rows, rows_of
@@ -74,7 +74,8 @@ def test_phenotype_labels(spark, odd_warehouse, run_interrupted):
 
 def test_sample_scoring(spark, table, odd_warehouse, run_interrupted, tmp_path):
     location = str(tmp_path / "model")
-    model = save_table(table([(n, 0, n % 7 - 3.0) for n in range(3190)], sgd.MODEL_SCHEMA), location)
+    weights = table([(n, 0, n % 7 - 3.0) for n in range(3190)], sgd.MODEL_SCHEMA)
+    model = sgd.save_linear_model(weights, location)
     output = run_interrupted(
         lambda feed, out: samples.stream_sample_scoring(spark, feed, location, out), "sample_lines"
     )
@@ -117,7 +118,11 @@ def test_deliveries_move_windows_and_survive_a_stop(spark, table, tmp_path, monk
         store.merge(2, arrivals, deaths)
     assert_rows(
         store.changes(0, 2),
-        [(1, "new", 1, None, "delete"), (1, "old", None, 1, "insert"), (2, "new", None, 1, "insert")],
+        [
+            (1, "new", 1, None, "delete"),
+            (1, "old", None, 1, "insert"),
+            (2, "new", None, 1, "insert"),
+        ],
     )
     with pytest.raises(ValueError, match="older"):
         store.merge(1, arrivals)
