@@ -29,11 +29,14 @@ def parse_moment(text: Column) -> Column:
     The offset is applied by arithmetic, so the session's time zone plays no part.
     """
     wall_clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
-    minutes = F.substring(text, 21, 2).try_cast("int") * 60
-    minutes += F.substring(text, 24, 2).try_cast("int")
-    to_utc = F.when(F.substring(text, 20, 1) == "-", minutes).otherwise(-minutes)
-    shift = F.make_dt_interval(mins=F.coalesce(to_utc, F.lit(0)))
-    return F.when(text.rlike(_MOMENT), wall_clock + shift)
+    sign = F.substring(text, 20, 1)
+    offset = F.make_dt_interval(
+        hours=F.substring(text, 21, 2).try_cast("int"),
+        mins=F.substring(text, 24, 2).try_cast("int"),
+    )
+    # A cast that fails costs an exception, so each is tried only on text that has the part.
+    to_utc = F.when(sign == "-", offset).when(sign == "+", -offset).otherwise(F.make_dt_interval())
+    return F.when(text.rlike(_MOMENT), wall_clock + to_utc)
 
 
 def moment_layout(text: Column) -> Column:

@@ -117,6 +117,13 @@ class SignalCNN(SignalNetwork):
             "output": (self.classes, 128),
         }
 
+    def initial_weights(self, train, seed):
+        """All time steps share one mean and deviation, which only rescales the first layer."""
+        weights = super().initial_weights(train, seed)
+        for name in ("input.mean", "input.deviation"):
+            weights[name] = np.full(self.length, weights[name].mean())
+        return weights
+
     def layers(self, rows):
         # Pooling and ReLU commute, and pooling first halves the work.
         blocks = (chain(convolution(name), max_pool, relu) for name in ("conv1", "conv2"))

@@ -112,11 +112,13 @@ def domain_features(events: DataFrame, feature_map: DataFrame) -> DataFrame:
 def sparse_rows(features: DataFrame, key: str) -> DataFrame:
     """One row of ascending indices and their values per ``key``.
 
-    The features hold each index at most once per key, so no row outgrows the vocabulary.
+    The features hold each index at most once per key, so no row outgrows the vocabulary. They are
+    shuffled first, because lists collected before a shuffle would be no smaller than their rows.
     """
     pairs = F.sort_array(F.collect_list(F.struct("feature_index", "feature_value")))
     return (
-        features.groupBy(key)
+        features.repartition(key)
+        .groupBy(key)
         .agg(pairs.alias("pairs"))
         .select(
             key,

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from careloom.session import small_table
 from careloom.sources.storage import matching_paths
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class BatchTable:
     """An append-only table with one folder per batch."""
@@ -34,7 +36,8 @@ class BatchTable:
         """Store a batch, unless it is finished already."""
         folder = f"{self.location}/batch={batch}"
         if not matching_paths(self.spark, f"{folder}/_SUCCESS"):
-            rows.select(*self.columns).write.parquet(folder, mode="overwrite")
+            writer = rows.select(*self.columns).write.option(_MARK_SUCCESS, True)
+            writer.parquet(folder, mode="overwrite")
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their number in a ``batch`` column."""

@@ -35,5 +35,6 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 def save_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet in place of earlier output, and return the stored table."""
     check_replaceable(rows.sparkSession, location)
-    rows.write.parquet(location, mode="overwrite", partitionBy=list(partition_by))
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(location, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
