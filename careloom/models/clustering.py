@@ -28,7 +28,7 @@ _COVARIANCE_FLOOR = 1e-6
 
 @dataclass(frozen=True)
 class Centres:
-    """K-means centres, one per row. There are fewer than k only if distinct points run out."""
+    """K-means centres, one per row. They repeat if there are too few distinct points."""
 
     positions: np.ndarray
 
@@ -55,11 +55,11 @@ def fit_kmeans(
 ) -> Centres:
     """Fit k-means with Euclidean distance."""
     if not points.size:
-        return Centres(np.zeros((1, 0)))
+        return Centres(np.zeros((k, 0)))
     vectors = points.shards.rows.select(array_to_vector(F.col("point")).alias("features"))
     # The block solver fails when there are fewer distinct points than clusters.
     model = KMeans(k=k, seed=seed, maxIter=max_iterations, solver="row").fit(vectors)
-    return Centres(np.array(model.clusterCenters()))
+    return Centres(np.resize(model.clusterCenters(), (k, len(points.variances))))
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ Samples carry a ``fold``, so the models of all folds and settings learn from the
 """
 
 import math
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -23,10 +23,11 @@ from careloom.models.forests.splits import (
     MAX_THRESHOLDS,
     Assign,
     Splits,
+    SplitSearch,
     candidate_splits,
-    find_splits,
 )
 from careloom.models.shards import MAX_WIDTH, Shards, check_width, exact_shard_count
+from careloom.models.weights import Weights
 from careloom.session import checkpointed
 
 # The trees are sent to every task, so growth fails beyond this many nodes.
@@ -164,21 +165,30 @@ def _grow(
     min_leaf = np.array([spec.min_leaf for spec in specs])
     per_pass = max(_PASS_CELLS // len(candidates), 1)
 
-    nodes, waiting = leaves(np.arange(len(specs)), 0), np.arange(len(specs))
-    while len(waiting):
-        opened, waiting = waiting[:per_pass], waiting[per_pass:]
-        opened = opened[np.argsort(nodes["tree"][opened], kind="stable")]
-        assign = _assignment(nodes, opened, specs, recent, stage)
-        splits = find_splits(shards, candidates, assign, nodes["tree"][opened], min_leaf)
-        children = _apply_splits(nodes, opened[splits.slot], splits, candidates)
-        can_split = (children["depth"] < max_depth[children["tree"]]) & (
-            children["rows"] >= 2 * min_leaf[children["tree"]]
-        )
-        waiting = np.concatenate([waiting, len(nodes) + np.flatnonzero(can_split)])
-        nodes = np.concatenate([nodes, children])
-        if len(nodes) > MAX_NODES:
-            raise ValueError(f"Over {MAX_NODES:,} nodes: limit the depth or raise the leaf size.")
-    return nodes
+    def grow_levels(run: Callable[[SplitSearch], Splits]) -> np.ndarray:
+        nodes, waiting = leaves(np.arange(len(specs)), 0), np.arange(len(specs))
+        while len(waiting):
+            opened, waiting = waiting[:per_pass], waiting[per_pass:]
+            opened = opened[np.argsort(nodes["tree"][opened], kind="stable")]
+            assign = _assignment(nodes, opened, specs, recent, stage)
+            splits = run(SplitSearch(candidates, assign, nodes["tree"][opened], min_leaf))
+            children = _apply_splits(nodes, opened[splits.slot], splits, candidates)
+            is_shallow = children["depth"] < max_depth[children["tree"]]
+            is_large = children["rows"] >= 2 * min_leaf[children["tree"]]
+            waiting = np.concatenate([waiting, len(nodes) + np.flatnonzero(is_shallow & is_large)])
+            nodes = np.concatenate([nodes, children])
+            if len(nodes) > MAX_NODES:
+                raise ValueError(f"Over {MAX_NODES:,} nodes: limit the depth or raise min_leaf.")
+        return nodes
+
+    def grow_in_task(batches: Iterator[pa.RecordBatch]) -> Weights:
+        shard = list(batches)
+        return {"nodes": grow_levels(lambda search: search.within(shard))}
+
+    if shards.count > 1:
+        return grow_levels(lambda search: search.across(shards))
+    # Few enough rows for one shard: there is nothing to exchange between the levels.
+    return shards.total(grow_in_task, MAX_NODES)["nodes"]
 
 
 def _assignment(
@@ -210,8 +220,8 @@ def _apply_splits(
     nodes: np.ndarray, parents: np.ndarray, splits: Splits, candidates: np.ndarray
 ) -> np.ndarray:
     """Record the splits in ``nodes`` and return the children that are to be appended to them."""
-    found = splits.cell > 0
-    divided, chosen = parents[found], candidates[splits.cell[found]]
+    found = splits.candidate > 0
+    divided, chosen = parents[found], candidates[splits.candidate[found]]
     nodes["column"][divided], nodes["threshold"][divided] = chosen.real, chosen.imag
     nodes["left"][divided] = len(nodes) + 2 * np.arange(len(divided)) - divided
 

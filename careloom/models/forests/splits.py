@@ -1,4 +1,4 @@
-"""One Spark pass that finds the best split of many open nodes.
+"""The search for the best split of many open nodes at once.
 
 Each shard sums rows, residuals and curvatures per node and candidate split. The sums are shuffled
 by tree, merged and searched in the executors, so only one split per node is collected.
@@ -14,29 +14,17 @@ from pyspark.sql import functions as F
 
 from careloom.functions.numbers import array_literal
 from careloom.functions.sparse import INDICES, VALUES
-from careloom.models.arrays import Ragged, to_lists
+from careloom.models.arrays import Ragged, to_lists, to_matrix
 from careloom.models.forests.nodes import Entries
 from careloom.models.shards import Shards
 
 MAX_THRESHOLDS = 32
 
-_HISTOGRAMS = "tree bigint, keys array<bigint>, sums array<double>"
-_SPLITS = "slot bigint, cell bigint, whole array<double>, right array<double>"
-
 # For a batch of samples: three (rows, trees) arrays of the open node's slot (negative where the
 # row takes no part), the residual and the curvature.
 Assign = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-class Splits(NamedTuple):
-    """Per open node: its best candidate (0 for none), its sums and those of its right side."""
-
-    slot: np.ndarray
-    cell: np.ndarray
-    whole: np.ndarray
-    right: np.ndarray
-
-
 def candidate_splits(samples: DataFrame) -> np.ndarray:
     """Sorted candidates as ``column + threshold * 1j``, which NumPy orders by column first.
 
@@ -59,54 +47,29 @@ def candidate_splits(samples: DataFrame) -> np.ndarray:
     return np.sort(np.append(candidates, -1))
 
 
-def find_splits(
-    shards: Shards, candidates: np.ndarray, assign: Assign, trees: np.ndarray, min_leaf: np.ndarray
-) -> Splits:
-    """The split of each open node that most reduces the squared error of its residuals.
+class Splits(NamedTuple):
+    """Per open node: its best candidate (0 for none), its sums and those of its right side."""
 
-    For 0/1 labels that is also the split with the least Gini impurity. ``trees`` holds the tree of
-    each slot, ascending, and ``min_leaf`` each tree's smallest allowed side. Slots without rows are
-    left out.
-    """
-    cells = len(candidates)
-    first_slots = np.searchsorted(trees, np.arange(len(min_leaf) + 1))
-    sizes = np.diff(first_slots) * cells
-
-    def histograms(batch: pa.RecordBatch) -> Iterator[_Histogram]:
-        slots, residuals, curvatures = (array.T.copy() for array in assign(batch))
-        owners, reached = _reached_cells(Entries.of(batch), candidates)
-        for tree in np.flatnonzero(sizes):
-            row_keys = (slots[tree] - first_slots[tree]) * cells
-            used = np.flatnonzero((row_keys >= 0)[owners])
-            rows = owners[used]
-            amounts = (None, residuals[tree][rows], curvatures[tree][rows])
-            yield _Histogram.of(tree, row_keys[rows] + reached[used], amounts, sizes[tree])
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterable[_Histogram]:
-        return _merge((part for batch in batches for part in histograms(batch)), sizes)
-
-    def choose(parts: Iterable[_Histogram]) -> Iterator[pa.RecordBatch]:
-        found = [
-            _best_splits(part, candidates, min_leaf[part.tree], first_slots[part.tree])
-            for part in _merge(parts, sizes)
-            if len(part.keys)
-        ]
-        if found:
-            slot, cell, whole, right = map(np.concatenate, zip(*found, strict=True))
-            yield pa.record_batch([slot, cell, to_lists(whole), to_lists(right)], Splits._fields)
-
-    if shards.count == 1:
-        chosen = shards.rows.mapInArrow(lambda batches: choose(summarize(batches)), _SPLITS)
-    else:
-        chosen = (
-            shards.rows.mapInArrow(lambda batches: map(_pack, summarize(batches)), _HISTOGRAMS)
-            .repartition(min(shards.count, len(min_leaf)), "tree")
-            .mapInArrow(lambda batches: choose(_unpack(batches)), _SPLITS)
-        )
-    collected = chosen.toArrow().sort_by("slot")
-    slot, cell, whole, right = (column.combine_chunks() for column in collected.columns)
-    sides = (column.flatten().to_numpy().reshape(-1, 3) for column in (whole, right))
-    return Splits(slot.to_numpy(), cell.to_numpy(), *sides)
+    slot: np.ndarray
+    candidate: np.ndarray
+    whole: np.ndarray
+    right: np.ndarray
+
+    SCHEMA = "slot bigint, candidate bigint, whole array<double>, right array<double>"
+
+    def to_batch(self) -> pa.RecordBatch:
+        """One row per node."""
+        columns = [self.slot, self.candidate, to_lists(self.whole), to_lists(self.right)]
+        return pa.record_batch(columns, self._fields)
+
+    @classmethod
+    def gather(cls, batches: list[pa.RecordBatch]) -> "Splits":
+        """The nodes of all batches, by slot."""
+        if not any(map(len, batches)):
+            return cls(np.zeros(0, int), np.zeros(0, int), np.zeros((0, 3)), np.zeros((0, 3)))
+        table = pa.Table.from_batches(batches).sort_by("slot")
+        slot, candidate, whole, right = (column.combine_chunks() for column in table.columns)
+        return cls(slot.to_numpy(), candidate.to_numpy(), to_matrix(whole), to_matrix(right))
 
 
 class _Histogram(NamedTuple):
@@ -116,72 +79,114 @@ class _Histogram(NamedTuple):
     keys: np.ndarray
     sums: np.ndarray
 
+    SCHEMA = "tree bigint, keys array<bigint>, sums array<double>"
+
     @classmethod
-    def of(cls, tree: int, keys: np.ndarray, amounts: Iterable, size: int) -> "_Histogram":
-        """Add up each amount by key; None counts the keys, which are all below ``size``."""
-        present = np.zeros(size, bool)
-        present[keys] = True
-        distinct = np.flatnonzero(present)
-        sums = [np.bincount(keys, amount)[distinct] for amount in amounts]
-        return cls(tree, distinct, np.array(sums, float))
+    def of(cls, tree: int, keys: np.ndarray, amounts: Iterable) -> "_Histogram":
+        """Add up each amount by key. An amount of None counts the keys."""
+        totals = [np.bincount(keys, amount) for amount in amounts]
+        distinct = np.flatnonzero(totals[0] > 0)
+        return cls(tree, distinct, np.array([total[distinct] for total in totals], float))
 
+    def to_batch(self) -> pa.RecordBatch:
+        columns = [[self.tree], to_lists(self.keys[None]), to_lists(self.sums.reshape(1, -1))]
+        return pa.record_batch(columns, self._fields)
 
-def _merge(parts: Iterable[_Histogram], sizes: np.ndarray) -> Iterable[_Histogram]:
+    @classmethod
+    def read(cls, batches: Iterable[pa.RecordBatch]) -> Iterator["_Histogram"]:
+        for batch in batches:
+            for tree, keys, sums in zip(*batch.columns, strict=True):
+                by_amount = sums.values.to_numpy().reshape(3, -1)
+                yield cls(tree.as_py(), keys.values.to_numpy(), by_amount)
+
+
+def _merge(parts: Iterable[_Histogram]) -> Iterable[_Histogram]:
     """One histogram per tree, added up as the parts arrive."""
     merged = {}
     for part in parts:
         if earlier := merged.get(part.tree):
             keys, sums = np.hstack([earlier.keys, part.keys]), np.hstack([earlier.sums, part.sums])
-            part = _Histogram.of(part.tree, keys, sums, sizes[part.tree])
+            part = _Histogram.of(part.tree, keys, sums)
         merged[part.tree] = part
     return merged.values()
 
 
-def _pack(part: _Histogram) -> pa.RecordBatch:
-    columns = [[part.tree], to_lists(part.keys[None]), to_lists(part.sums.reshape(1, -1))]
-    return pa.record_batch(columns, _Histogram._fields)
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Histogram]:
-    for batch in batches:
-        for tree, keys, sums in zip(*batch.columns, strict=True):
-            yield _Histogram(
-                tree.as_py(), keys.values.to_numpy(), sums.values.to_numpy().reshape(3, -1)
-            )
-
-
-def _reached_cells(entries: Entries, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a row and the highest candidate that it reaches in a column, and candidate 0."""
-    cells = np.searchsorted(candidates, entries.columns + 1j * entries.magnitudes, "right") - 1
-    reached = candidates.real[cells] == entries.columns
-    owners = np.concatenate([np.arange(entries.rows), entries.owners[reached]])
-    return owners, np.concatenate([np.zeros(entries.rows, np.intp), cells[reached]])
-
-
-def _best_splits(
-    part: _Histogram, candidates: np.ndarray, min_leaf: int, first_slot: int
-) -> Splits:
-    slots = part.keys // len(candidates)
-    cells = part.keys - slots * len(candidates)
-    firsts = np.flatnonzero(cells == 0)
-    node_cells = np.diff(firsts, append=len(cells))
-    whole = part.sums[:, firsts]
-
-    # A candidate's right side holds its own sums and those of the later cells of its column.
-    columns = candidates.real[cells]
-    column_ends = np.flatnonzero(np.append((columns[1:] != columns[:-1]) | (cells[1:] == 0), True))
-    running = np.cumsum(part.sums, axis=1)
-    right = np.repeat(running[:, column_ends], np.diff(column_ends, prepend=-1), axis=1)
-    right += part.sums - running
-
-    rows, residual = np.repeat(whole[:2], node_cells, axis=1)
-    allowed = np.minimum(right[0], rows - right[0]) >= max(min_leaf, 1)
-    contrast = right[1] * rows - residual * right[0]
-    gains = allowed * contrast**2 / np.maximum(right[0] * (rows - right[0]), 1)
-    # Ties go to the first candidate, which is "no split" when nothing is gained.
-    winners = np.flatnonzero(gains == np.repeat(np.maximum.reduceat(gains, firsts), node_cells))
-    best = winners[np.searchsorted(winners, firsts)]
-    # Candidates that no row of the node ends in divide it in the same way, and so tie as well.
-    lowest = np.maximum(cells[best - 1] + 1, np.searchsorted(candidates, columns[best]))
-    chosen = np.minimum(lowest, cells[best])
-    return Splits(first_slot + slots[best], chosen, whole.T, right[:, best].T)
+class SplitSearch:
+    """Finds the split of each open node that most reduces the squared error of its residuals.
+
+    For 0/1 labels that is also the split with the least Gini impurity. ``trees`` holds the tree of
+    each slot, ascending, and ``min_leaf`` each tree's smallest allowed side. Slots without rows are
+    left out of the result.
+    """
+
+    def __init__(
+        self, candidates: np.ndarray, assign: Assign, trees: np.ndarray, min_leaf: np.ndarray
+    ):
+        self._candidates = candidates
+        self._assign = assign
+        self._min_leaf = np.maximum(min_leaf, 1)
+        self._first_slots = np.searchsorted(trees, np.arange(len(min_leaf)))
+
+    def across(self, shards: Shards) -> Splits:
+        """Search with one pass over the shards."""
+
+        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (part.to_batch() for part in _merge(self._histograms(batches)))
+
+        chosen = (
+            shards.rows.mapInArrow(summarize, _Histogram.SCHEMA)
+            .repartition(min(shards.count, len(self._min_leaf)), "tree")
+            .mapInArrow(lambda batches: self._choose(_Histogram.read(batches)), Splits.SCHEMA)
+        )
+        return Splits.gather(chosen.toArrow().to_batches())
+
+    def within(self, batches: Iterable[pa.RecordBatch]) -> Splits:
+        """Search inside the task of a shard that has no others to exchange sums with."""
+        return Splits.gather(list(self._choose(self._histograms(batches))))
+
+    def _histograms(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Histogram]:
+        for batch in batches:
+            slots, residuals, curvatures = (array.T.copy() for array in self._assign(batch))
+            owners, reached = self._reached(Entries.of(batch))
+            for tree in np.flatnonzero(slots.max(axis=1) >= 0):
+                row_keys = (slots[tree] - self._first_slots[tree]) * len(self._candidates)
+                used = np.flatnonzero((row_keys >= 0)[owners])
+                rows = owners[used]
+                amounts = (None, residuals[tree][rows], curvatures[tree][rows])
+                yield _Histogram.of(tree, row_keys[rows] + reached[used], amounts)
+
+    def _reached(self, entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a row and the highest candidate that it reaches in a column, or candidate 0."""
+        points = entries.columns + 1j * entries.magnitudes
+        highest = np.searchsorted(self._candidates, points, "right") - 1
+        reached = self._candidates.real[highest] == entries.columns
+        owners = np.concatenate([np.arange(entries.rows), entries.owners[reached]])
+        return owners, np.concatenate([np.zeros(entries.rows, np.intp), highest[reached]])
+
+    def _choose(self, parts: Iterable[_Histogram]) -> Iterator[pa.RecordBatch]:
+        return (self._best(part).to_batch() for part in _merge(parts))
+
+    def _best(self, part: _Histogram) -> Splits:
+        slots = part.keys // len(self._candidates)
+        cells = part.keys - slots * len(self._candidates)
+        firsts = np.flatnonzero(cells == 0)
+        node_cells = np.diff(firsts, append=len(cells))
+        whole = part.sums[:, firsts]
+
+        # A candidate's right side holds its own sums and those of the later cells of its column.
+        columns = self._candidates.real[cells]
+        ends = np.flatnonzero(np.append((columns[1:] != columns[:-1]) | (cells[1:] == 0), True))
+        running = np.cumsum(part.sums, axis=1)
+        right = np.repeat(running[:, ends], np.diff(ends, prepend=-1), axis=1) + part.sums - running
+
+        rows, residual = np.repeat(whole[:2], node_cells, axis=1)
+        allowed = np.minimum(right[0], rows - right[0]) >= self._min_leaf[part.tree]
+        contrast = right[1] * rows - residual * right[0]
+        gains = allowed * contrast**2 / np.maximum(right[0] * (rows - right[0]), 1)
+        # Ties go to the first candidate, which is "no split" when nothing is gained.
+        winners = np.flatnonzero(gains == np.repeat(np.maximum.reduceat(gains, firsts), node_cells))
+        best = winners[np.searchsorted(winners, firsts)]
+        # Candidates that no row of the node ends in divide it in the same way, and so tie as well.
+        lowest = np.maximum(cells[best - 1] + 1, np.searchsorted(self._candidates, columns[best]))
+        chosen = np.minimum(lowest, cells[best])
+        return Splits(self._first_slots[part.tree] + slots[best], chosen, whole.T, right[:, best].T)

@@ -88,12 +88,12 @@ class SignalNetwork(Network):
         return chain(standardize, *self.layers(len(column)))(weights, to_matrix(column), random)
 
     def initial_weights(self, train, seed):
-        moments = Summarizer.metrics("mean", "variance").summary(array_to_vector(F.col("inputs")))
-        mean, variance = train.agg(moments).first()[0]
-        return super().initial_weights(train, seed) | {
-            "input.mean": mean.toArray(),
-            "input.deviation": np.sqrt(variance.toArray() + _VARIANCE_FLOOR),
-        }
+        mean, variance = np.zeros(self.length), np.ones(self.length)
+        if not train.isEmpty():
+            moments = Summarizer.metrics("mean", "variance").summary(array_to_vector(train.inputs))
+            mean, variance = (vector.toArray() for vector in train.agg(moments).first()[0])
+        statistics = {"input.mean": mean, "input.deviation": np.sqrt(variance + _VARIANCE_FLOOR)}
+        return super().initial_weights(train, seed) | statistics
 
 
 class SignalMLP(SignalNetwork):

@@ -6,6 +6,7 @@ measures the previous epoch's weights, so an epoch costs one pass.
 """
 
 import hashlib
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -65,7 +66,7 @@ def train_network(
     content_hash = F.bit_xor(F.xxhash64(*rows.columns))
     train_rows, digest = rows.agg(F.count_if(is_train), content_hash).first()
     if not train_rows:
-        raise ValueError("There are no rows in split 'train'.")
+        warnings.warn("Split 'train' has no rows, so the network stays untrained.", stacklevel=2)
     shards = Shards.deal(rows, key, averaging_shard_count(train_rows))
 
     run = hashlib.sha256(repr((network, replace(schedule, epochs=0), digest)).encode()).hexdigest()
@@ -124,7 +125,7 @@ def _run_pass(
     totals = shards.total(over_shard, size=3 * sum(array.size for array in start.values()))
     measured = {split: totals.pop(split) for split in _SPLITS if measure}
     trained = totals.pop("rows")
-    return measured, {name: total / trained for name, total in totals.items()}
+    return measured, {name: total / trained for name, total in totals.items()} or state
 
 
 def loss_gradients(

@@ -30,6 +30,8 @@ MODEL_SCHEMA = "feature_index int, samples bigint, weight double"
 INLINE_WIDTH = 2**16
 # The pending shrinkage is applied to the weights before it gets small enough to cost precision.
 _MIN_SHRINKAGE = 1e-6
+# Terms are added scaled down by this power of two, so huge ones of both signs cannot give NaN.
+_HEADROOM = 2.0**64
 
 
 @dataclass(frozen=True)
@@ -126,13 +128,14 @@ def score_linear(
     width = (model.agg(F.max("feature_index")).first()[0] or 0) + 1
     if width <= inline_width:
         (weights,) = _dense_columns(model, width, "weight")
-        summed = samples.withColumn("margin", sparse_dot(array_literal(weights)))
+        summed = samples.withColumn("margin", sparse_dot(array_literal(weights / _HEADROOM)))
     else:
         pairs = F.inline(F.arrays_zip(INDICES, VALUES)).alias("feature_index", "value")
         terms = join_dictionary(samples.select(key, pairs), model, ["feature_index"])
-        sums = terms.groupBy(key).agg(F.sum(F.col("weight") * F.col("value")).alias("margin"))
+        term = F.col("weight") / _HEADROOM * F.col("value")
+        sums = terms.groupBy(key).agg(F.sum(term).alias("margin"))
         summed = samples.join(sums, key, "left").fillna({"margin": 0.0})
     margin = F.col("margin")
-    return summed.withColumn("margin", F.round(margin, 9)).withColumns(
+    return summed.withColumn("margin", F.round(margin * _HEADROOM, 9)).withColumns(
         {"probability": sigmoid(margin), "prediction": above(margin, 0.0)}
     )

@@ -99,7 +99,7 @@ def add_up(parts: Iterable[Weights]) -> Weights:
     total = {}
     for part in parts:
         for name, array in part.items():
-            total[name] = total.get(name, 0) + array
+            total[name] = total[name] + array if name in total else array
     return total
 
 

@@ -1,17 +1,15 @@
 """Hospital admissions, delivered as one folder per split, and saved visit sequences."""
 
-from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careloom.sources.storage import wildcard_values
 from careloom.sources.tables import read_table, save_table
 from careloom.sources.text import read_named_columns
 
-SPLITS = ("train", "validation", "test")
-
 # File name and declared columns of each table within a split's folder.
 ADMISSION_FILES = {
     "admissions": ("ADMISSIONS.csv", "hadm_id bigint, subject_id bigint, admittime timestamp_ntz"),
@@ -43,19 +41,16 @@ def read_admission_tables(spark: SparkSession, warehouse: str) -> AdmissionTable
     return AdmissionTables(*(read_table(spark, warehouse, name) for name in ADMISSION_FILES))
 
 
-def read_admission_files(
-    spark: SparkSession, location: str, splits: Sequence[str] = SPLITS
-) -> AdmissionTables:
-    """The inpatient tables from the CSV files under ``<location>/<split>``."""
+def read_admission_files(spark: SparkSession, location: str) -> AdmissionTables:
+    """The inpatient tables from the CSV files in every folder ``<location>/<split>``."""
+    splits = wildcard_values(spark, location, "*/ADMISSIONS.csv")
+
+    def read_split(split: str, file_name: str, schema: str) -> DataFrame:
+        rows = read_named_columns(spark, f"{location}/{split}/{file_name}", schema)
+        return rows.withColumn("split", F.lit(split))
 
     def read_all_splits(file_name: str, schema: str) -> DataFrame:
-        parts = (
-            read_named_columns(spark, f"{location}/{split}/{file_name}", schema).withColumn(
-                "split", F.lit(split)
-            )
-            for split in splits
-        )
-        return reduce(DataFrame.union, parts)
+        return reduce(DataFrame.union, (read_split(split, file_name, schema) for split in splits))
 
     return AdmissionTables(*(read_all_splits(*layout) for layout in ADMISSION_FILES.values()))
 

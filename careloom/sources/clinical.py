@@ -48,7 +48,7 @@ def read_clinical_files(spark: SparkSession, location: str) -> ClinicalTables:
 
 def read_code_list(spark: SparkSession, location: str) -> DataFrame:
     """One untrimmed ``code`` per line. Lines may end in LF, CR or CRLF, even within one file."""
-    return spark.read.text(location).toDF("code").where(F.col("code") != "")
+    return spark.read.text(location).toDF("code")
 
 
 def read_filter_lists(spark: SparkSession, location: str) -> DataFrame:

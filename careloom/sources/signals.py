@@ -1,19 +1,15 @@
 """Wide EEG CSV files: a segment id, one field per reading and the class."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.sources.admissions import SPLITS
+from careloom.sources.storage import wildcard_values
 
 SIGNAL_LENGTH = 178
-
-
-def signal_file(location: str, split: str) -> str:
-    """Where a split's segments lie under a data location."""
-    return f"{location}/seizure_{split}.csv"
+# The star stands for the name of the split.
+SIGNAL_FILES = "seizure_*.csv"
 
 
 def read_signals(spark: SparkSession, location: str, length: int = SIGNAL_LENGTH) -> DataFrame:
@@ -35,11 +31,12 @@ def read_signals(spark: SparkSession, location: str, length: int = SIGNAL_LENGTH
 
 
 def read_signal_splits(
-    spark: SparkSession, location: str, splits: Sequence[str] = SPLITS, length: int = SIGNAL_LENGTH
+    spark: SparkSession, location: str, length: int = SIGNAL_LENGTH
 ) -> DataFrame:
-    """`read_signals` over the file of each split, with a ``split`` column."""
-    parts = (
-        read_signals(spark, signal_file(location, split), length).withColumn("split", F.lit(split))
-        for split in splits
-    )
-    return reduce(DataFrame.union, parts)
+    """`read_signals` over the file of every split under a location, with a ``split`` column."""
+
+    def read_split(split: str) -> DataFrame:
+        segments = read_signals(spark, f"{location}/{SIGNAL_FILES.replace('*', split)}", length)
+        return segments.withColumn("split", F.lit(split))
+
+    return reduce(DataFrame.union, map(read_split, wildcard_values(spark, location, SIGNAL_FILES)))

@@ -21,6 +21,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in statuses]
 
 
+def wildcard_values(spark: SparkSession, location: str, pattern: str) -> list[str]:
+    """What the one ``*`` of a pattern stands for in the paths under a location, ascending."""
+    suffix = re.compile("/" + "([^/]*)".join(map(re.escape, pattern.split("*"))) + "$")
+    paths = matching_paths(spark, f"{location}/{pattern}")
+    if not paths:
+        raise FileNotFoundError(f"Nothing matches {location}/{pattern}.")
+    return sorted(suffix.search(path)[1] for path in paths)
+
+
 def has_file_over(spark: SparkSession, location: str, size: int) -> bool:
     """Whether any one file at the location has more than ``size`` bytes."""
     file_system, statuses = _glob(spark, location)

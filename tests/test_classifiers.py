@@ -101,6 +101,12 @@ def test_sharded_sgd_ignores_layout_and_scores_alike_at_any_width(samples):
     assert_rows(sgd.score_linear(samples, model, inline_width=0), rows_of(inline))
 
 
+def test_huge_values_still_give_a_probability(spark, table):
+    rows = sparse_samples(spark, np.array([[1e308, 1e308], [1e308, 9e307], [0, 1e308]]), [0] * 3)
+    model = table([(0, 1, 5.0), (1, 1, -5.0)], sgd.MODEL_SCHEMA)
+    assert column(sgd.score_linear(rows, model), "probability").tolist() == [0.5, 1.0, 0.0]
+
+
 def test_stratified_folds_are_even_and_ignore_layout(samples, folds, as_if_large):
     for part in (folds, folds[Y == 0], folds[Y == 1]):
         assert np.ptp(np.bincount(part)[1:]) <= 1

@@ -77,7 +77,8 @@ def test_columns_are_found_by_name_and_codes_stay_text(spark, file_with):
 
 
 def test_code_lists_take_any_line_end(spark, file_with):
-    assert_rows(read_code_list(spark, file_with("A\nb \rc,d\r\n\n")), [("A",), ("b ",), ("c,d",)])
+    entries = read_code_list(spark, file_with("A\nb \rc,d\r\n\n"))
+    assert_rows(entries, [("A",), ("b ",), ("c,d",), ("",)])
 
 
 def test_sparse_layouts(spark, file_with):
