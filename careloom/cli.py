@@ -6,7 +6,16 @@ import json
 from collections.abc import Mapping, Sequence
 from typing import Literal, get_args, get_origin
 
-from careloom.plans import cohorts, ingest, mortality, phenotypes, samples, seizures, sequences
+from careloom.plans import (
+    cohorts,
+    ingest,
+    mortality,
+    phenotypes,
+    samples,
+    seizures,
+    sequences,
+    updates,
+)
 from careloom.session import build_session
 
 JOBS = (
@@ -21,6 +30,7 @@ JOBS = (
     mortality.classifier_report,
     mortality.cross_validation_report,
     mortality.best_model_predictions,
+    mortality.predict_unlabelled,
     mortality.sgd_train,
     mortality.sgd_evaluate,
     mortality.mortality_scores,
@@ -30,6 +40,8 @@ JOBS = (
     sequences.visit_sequence_etl,
     sequences.visit_mortality,
     seizures.seizure_classifier,
+    updates.merge_delivery,
+    updates.run_stream,
 )
 
 

@@ -30,8 +30,8 @@ from careloom.models.shards import MAX_WIDTH, Shards, check_width, exact_shard_c
 from careloom.models.weights import Weights
 from careloom.session import checkpointed
 
-# The trees are sent to every task, so growth fails beyond this many nodes.
-MAX_NODES = 2**21
+# The trees are sent to every task, so no level is begun that could take them past this many nodes.
+MAX_NODES = 2**20
 
 # A pass takes as many open nodes as give this many histogram cells.
 _PASS_CELLS = 2**23
@@ -82,7 +82,10 @@ class TreeData:
 
 
 def grow_trees(data: TreeData, specs: Sequence[TreeSpec]) -> np.ndarray:
-    """One Gini tree per spec. Each node's value is the share of label 1 among its rows."""
+    """One Gini tree per spec. Each node's value is the share of label 1 among its rows.
+
+    If the trees reach `MAX_NODES`, the leaves that were still to be split are left ``open``.
+    """
     shards = _with_margins(data.shards, np.zeros(len(specs)))
     with shards.cached():
         nodes = _grow(shards, data.candidates, specs, np.zeros(0, NODE), stage=0)
@@ -105,6 +108,8 @@ def boost(data: TreeData, specs: Sequence[TreeSpec], sizes: Collection[int]) ->
         with shards.cached():
             for stage in range(done + 1, size + 1):
                 nodes = _grow(shards, data.candidates, specs, recent, stage)
+                if nodes["open"].any():
+                    raise ValueError(f"One stage needs over {MAX_NODES:,} nodes; lower the depth.")
                 newton_steps = nodes["residual"] / np.maximum(nodes["curvature"], _QUANTUM)
                 nodes["value"] = rates[nodes["tree"]] * newton_steps
                 recent = np.concatenate([recent, nodes])
@@ -166,19 +171,20 @@ def _grow(
     per_pass = max(_PASS_CELLS // len(candidates), 1)
 
     def grow_levels(run: Callable[[SplitSearch], Splits]) -> np.ndarray:
-        nodes, waiting = leaves(np.arange(len(specs)), 0), np.arange(len(specs))
-        while len(waiting):
-            opened, waiting = waiting[:per_pass], waiting[per_pass:]
-            opened = opened[np.argsort(nodes["tree"][opened], kind="stable")]
-            assign = _assignment(nodes, opened, specs, recent, stage)
-            splits = run(SplitSearch(candidates, assign, nodes["tree"][opened], min_leaf))
-            children = _apply_splits(nodes, opened[splits.slot], splits, candidates)
-            is_shallow = children["depth"] < max_depth[children["tree"]]
-            is_large = children["rows"] >= 2 * min_leaf[children["tree"]]
-            waiting = np.concatenate([waiting, len(nodes) + np.flatnonzero(is_shallow & is_large)])
-            nodes = np.concatenate([nodes, children])
-            if len(nodes) > MAX_NODES:
-                raise ValueError(f"Over {MAX_NODES:,} nodes: limit the depth or raise min_leaf.")
+        nodes = leaves(np.arange(len(specs)), 0)
+        nodes["open"] = True
+        while len(level := np.flatnonzero(nodes["open"])):
+            if len(nodes) + 2 * len(level) > MAX_NODES:
+                break
+            level = level[np.argsort(nodes["tree"][level], kind="stable")]
+            for opened in np.array_split(level, math.ceil(len(level) / per_pass)):
+                assign = _assignment(nodes, opened, specs, recent, stage)
+                splits = run(SplitSearch(candidates, assign, nodes["tree"][opened], min_leaf))
+                nodes["open"][opened] = False
+                children = _apply_splits(nodes, opened[splits.slot], splits, candidates)
+                is_shallow = children["depth"] < max_depth[children["tree"]]
+                children["open"] = is_shallow & (children["rows"] >= 2 * min_leaf[children["tree"]])
+                nodes = np.concatenate([nodes, children])
         return nodes
 
     def grow_in_task(batches: Iterator[pa.RecordBatch]) -> Weights:

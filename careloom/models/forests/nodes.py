@@ -20,9 +20,9 @@ from careloom.models.arrays import Ragged, slices, to_lists
 from careloom.models.weights import load_weights, save_weights
 
 # ``left`` is the distance to the left child, and the right child follows it. A leaf has distance 0
-# and an infinite threshold, so a row that reaches it stays there.
+# and an infinite threshold, so rows that reach it stay there. An ``open`` leaf may yet be split.
 NODE = np.dtype(
-    [(name, np.int64) for name in ("tree", "depth", "column", "left")]
+    [(name, np.int64) for name in ("tree", "depth", "column", "left", "open")]
     + [(name, np.float64) for name in ("threshold", "rows", "residual", "curvature", "value")]
 )
 
@@ -82,7 +82,7 @@ def extract(
     stop = nodes["rows"] < min_split
     if max_depth is not None:
         stop |= nodes["depth"] >= max_depth
-    nodes["left"][stop], nodes["threshold"][stop] = 0, np.inf
+    nodes["left"][stop], nodes["threshold"][stop], nodes["open"][stop] = 0, np.inf, False
 
     kept = np.zeros(len(nodes), bool)
     level = np.flatnonzero((nodes["tree"] == tree) & (nodes["depth"] == 0))

@@ -12,10 +12,11 @@ import numpy as np
 import pyarrow as pa
 
 from careloom.functions.sparse import INDICES, VALUES
-from careloom.models.arrays import Ragged, to_matrix
+from careloom.models.arrays import Ragged, from_packed, slices
 from careloom.models.shards import Shards, add_up
 from careloom.models.weights import Weights
 
+_CHUNK_ROWS = 1024
 _MEMORY = 20
 _MAX_PASSES = 150
 _TOLERANCE = 1e-6
@@ -28,37 +29,55 @@ class MachineSpec(NamedTuple):
     held_out: int = 0
 
 
-class FeatureBlock:
-    """One batch of features as a matrix: sparse if it has indices, otherwise dense."""
+class DenseBlock(NamedTuple):
+    """A batch of dense feature rows."""
 
-    def __init__(self, batch: pa.RecordBatch, width: int, power: int = 1):
-        self.width = width
-        self.indices = Ragged.of(batch[INDICES]) if INDICES in batch.column_names else None
-        values = Ragged.of(batch[VALUES]).items if self.indices else to_matrix(batch[VALUES])
-        self.values = values.astype(float) ** power
+    values: np.ndarray
 
-    def margins(self, machines: np.ndarray) -> np.ndarray:
-        """A (machines, rows) array, from machines given as weights followed by an intercept."""
-        if not self.indices:
-            return machines[:, :-1] @ self.values.T + machines[:, -1:]
-        sums = [self.indices.sum_rows(w[self.indices.items] * self.values) for w in machines]
-        return sums + machines[:, -1:]
+    def products(self, weights: np.ndarray) -> np.ndarray:
+        """A (machines, rows) array of dot products with each row of ``weights``."""
+        return weights @ self.values.T
 
     def weighted_sums(self, row_weights: np.ndarray) -> np.ndarray:
-        """For each weighting of the rows, their weighted sum and then the sum of the weights."""
-        if not self.indices:
-            sums = row_weights @ self.values
-        else:
-            items, owners = self.indices.items, self.indices.owners
-            sums = [np.bincount(items, w[owners] * self.values, self.width) for w in row_weights]
-        return np.column_stack([sums, row_weights.sum(axis=1)])
+        """A (machines, features) array of the sum of the rows under each weighting."""
+        return row_weights @ self.values
+
+
+class SparseBlock(NamedTuple):
+    """A batch of sparse feature rows, with the methods of `DenseBlock`."""
+
+    values: np.ndarray
+    indices: Ragged
+    width: int
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, width: int) -> "SparseBlock":
+        return cls(Ragged.of(batch[VALUES]).items, Ragged.of(batch[INDICES]), width)
+
+    def products(self, weights: np.ndarray) -> np.ndarray:
+        terms = (row[self.indices.items] * self.values for row in weights)
+        return np.array([self.indices.sum_rows(row) for row in terms])
+
+    def weighted_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        terms = (np.repeat(row, self.indices.lengths) * self.values for row in row_weights)
+        return np.array([np.bincount(self.indices.items, row, self.width) for row in terms])
+
+
+def _block(batch: pa.RecordBatch, width: int) -> DenseBlock | SparseBlock:
+    if "packed" in batch.column_names:
+        return DenseBlock(from_packed(batch["packed"]).astype(float))
+    return SparseBlock.of(batch, width)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (chunk for batch in batches for chunk in slices(batch, _CHUNK_ROWS))
 
 
 def fit_machines(shards: Shards, width: int, specs: Sequence[MachineSpec]) -> np.ndarray:
     """Per spec, the weights and then the intercept that minimise ``c * loss + |weights|² / 2``.
 
-    The shards hold ``label``, ``fold`` and the features. Each machine runs its own search, and one
-    pass evaluates the points that all unfinished searches ask for.
+    The shards hold ``label``, ``fold`` and either sparse or ``packed`` dense features. Each machine
+    runs its own search, and one pass evaluates the points that all unfinished searches ask for.
     """
     mean, scatter, rows = _feature_moments(shards, width)
     searches = [_search(spec.c, mean, scatter, rows) for spec in specs]
@@ -79,31 +98,30 @@ def fit_machines(shards: Shards, width: int, specs: Sequence[MachineSpec]) -> np
 def _feature_moments(shards: Shards, width: int) -> tuple[np.ndarray, np.ndarray, float]:
     """Each feature's mean and summed squared deviation, and the number of rows."""
 
-    def over_shard(batches: Iterator[pa.RecordBatch]) -> Weights:
-        return add_up(
-            {name: FeatureBlock(batch, width, power).weighted_sums(np.ones((1, len(batch))))[0]}
-            for batch in batches
-            for name, power in (("sums", 1), ("squares", 2))
-        )
+    def over_chunk(chunk: pa.RecordBatch) -> Weights:
+        block, ones = _block(chunk, width), np.ones((1, len(chunk)))
+        squared = block._replace(values=block.values**2)
+        sums, squares = (part.weighted_sums(ones)[0] for part in (block, squared))
+        return {"rows": len(chunk), "sums": sums, "squares": squares}
 
-    totals = shards.total(over_shard, 2 * width)
-    rows = totals["sums"][-1]
-    mean = totals["sums"][:-1] / rows
-    return mean, np.maximum(totals["squares"][:-1] - rows * mean**2, 0), rows
+    totals = shards.total(lambda batches: add_up(map(over_chunk, _chunks(batches))), 2 * width)
+    rows, mean = totals["rows"], totals["sums"] / totals["rows"]
+    return mean, np.maximum(totals["squares"] - rows * mean**2, 0), rows
 
 
 def _losses(shards: Shards, machines: np.ndarray, held_out: Sequence[int]) -> Weights:
     """Each machine's summed squared hinge ``loss`` on its own rows, and its ``gradient``."""
-
-    def over_batch(batch: pa.RecordBatch) -> Weights:
-        block = FeatureBlock(batch, machines.shape[1] - 1)
-        signs = 2.0 * batch["label"].to_numpy() - 1
-        included = batch["fold"].to_numpy() != np.array(held_out)[:, None]
-        shortfall = included * np.maximum(1 - signs * block.margins(machines), 0)
-        gradient = block.weighted_sums(-2 * signs * shortfall)
+    weights, intercepts = machines[:, :-1], machines[:, -1:]
+
+    def over_chunk(chunk: pa.RecordBatch) -> Weights:
+        block, signs = _block(chunk, weights.shape[1]), 2.0 * chunk["label"].to_numpy() - 1
+        included = chunk["fold"].to_numpy() != np.array(held_out)[:, None]
+        shortfall = included * np.maximum(1 - signs * (block.products(weights) + intercepts), 0)
+        slopes = -2 * signs * shortfall
+        gradient = np.column_stack([block.weighted_sums(slopes), slopes.sum(axis=1)])
         return {"loss": (shortfall**2).sum(axis=1), "gradient": gradient}
 
-    return shards.total(lambda batches: add_up(map(over_batch, batches)), machines.size)
+    return shards.total(lambda batches: add_up(map(over_chunk, _chunks(batches))), machines.size)
 
 
 def _search(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from careloom.functions.sparse import active_positions
 from careloom.models.arrays import Ragged, to_matrix
 from careloom.models.networks.layers import (
+    as_channel,
     chain,
     convolution,
     dense,
@@ -127,7 +128,7 @@ class SignalCNN(SignalNetwork):
     def layers(self, rows):
         # Pooling and ReLU commute, and pooling first halves the work.
         blocks = (chain(convolution(name), max_pool, relu) for name in ("conv1", "conv2"))
-        return [*blocks, flatten, dense("hidden"), relu, dense("output")]
+        return [as_channel, *blocks, flatten, dense("hidden"), relu, dense("output")]
 
 
 class SignalCNNGRU(SignalNetwork):
@@ -155,7 +156,7 @@ class SignalCNNGRU(SignalNetwork):
     def layers(self, rows):
         drop = dropout(0.2)
         blocks = (chain(convolution(name), drop, max_pool, relu) for name in ("conv1", "conv2"))
-        encode = [rescale("norm"), *blocks, flatten, drop, dense("project")]
+        encode = [rescale("norm"), as_channel, *blocks, flatten, drop, dense("project")]
         single_steps = gru("gru", np.arange(rows + 1))
         return [*encode, single_steps, drop, dense("hidden"), relu, dense("output")]
 

@@ -8,7 +8,6 @@ which records the gradients of the layer's weights and returns the gradient of i
 from collections.abc import Callable
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from careloom.models.arrays import Ragged, logistic
 
@@ -39,14 +38,13 @@ def dense(name: str) -> Layer:
 
     def forward(weights, x, random):
         matrix = weights[f"{name}.weight"]
-        flat = matrix.reshape(len(matrix), -1)
 
         def backward(d, gradients):
-            gradients[f"{name}.weight"] = (d.T @ x).reshape(matrix.shape)
+            gradients[f"{name}.weight"] = d.T @ x
             gradients[f"{name}.bias"] = d.sum(axis=0)
-            return d @ flat
+            return d @ matrix
 
-        return x @ flat.T + weights[f"{name}.bias"], backward
+        return x @ matrix.T + weights[f"{name}.bias"], backward
 
     return forward
 
@@ -68,24 +66,33 @@ def multi_hot_dense(name: str) -> Layer:
     return forward
 
 
+def as_channel(weights, x, random):
+    """(rows, time) as (channels, time, rows), in which a shift in time is one contiguous block."""
+    return np.ascontiguousarray(x.T)[None], lambda d, gradients: d[0].T
+
+
 def convolution(name: str) -> Layer:
-    """An unpadded convolution of (rows, time, channels) with (outputs, channels, taps) weights."""
+    """An unpadded convolution in time with weights of shape (outputs, channels, taps)."""
 
     def forward(weights, x, random):
-        taps = weights[f"{name}.weight"].shape[2]
-        channels = x.reshape(*x.shape[:2], -1)
-        windows = sliding_window_view(channels, taps, axis=1)
-        rows, steps = windows.shape[:2]
-        y, dense_backward = dense(name)(weights, windows.reshape(rows * steps, -1), random)
+        kernels = weights[f"{name}.weight"]
+        outputs, channels, taps = kernels.shape
+        steps, flat = x.shape[1] - taps + 1, kernels.reshape(outputs, -1)
+        shifted = np.stack([x[:, tap : tap + steps] for tap in range(taps)], axis=1)
+        windows = shifted.reshape(channels * taps, -1)
 
         def backward(d, gradients):
-            d_windows = dense_backward(d.reshape(y.shape), gradients).reshape(windows.shape)
-            d_channels = np.zeros_like(channels)
+            d = d.reshape(outputs, -1)
+            gradients[f"{name}.weight"] = (d @ windows.T).reshape(kernels.shape)
+            gradients[f"{name}.bias"] = d.sum(axis=1)
+            d_shifted, d_x = (flat.T @ d).reshape(shifted.shape), np.zeros_like(x)
             for tap in range(taps):
-                d_channels[:, tap : tap + steps] += d_windows[..., tap]
-            return d_channels.reshape(x.shape)
+                d_x[:, tap : tap + steps] += d_shifted[:, tap]
+            return d_x
 
-        return y.reshape(rows, steps, -1), backward
+        y = flat @ windows
+        y += weights[f"{name}.bias"][:, None]
+        return y.reshape(outputs, steps, -1), backward
 
     return forward
 
@@ -96,19 +103,17 @@ def max_pool(weights, x, random):
     first, second = x[:, 0:end:2], x[:, 1:end:2]
 
     def backward(d, gradients):
-        d_x = np.zeros_like(x)
-        d_x[:, 0:end:2] = d * (first >= second)
-        d_x[:, 1:end:2] = d * (first < second)
+        d_x, d_first = np.zeros_like(x), d * (first >= second)
+        d_x[:, 0:end:2], d_x[:, 1:end:2] = d_first, d - d_first
         return d_x
 
     return np.maximum(first, second), backward
 
 
 def flatten(weights, x, random):
-    """(rows, time, channels) as one vector per row, channel by channel."""
-    by_channel = x.transpose(0, 2, 1)
-    flat = by_channel.reshape(len(x), -1)
-    return flat, lambda d, gradients: d.reshape(by_channel.shape).transpose(0, 2, 1)
+    """(channels, time, rows) as one vector per row, channel by channel."""
+    flat = x.reshape(-1, x.shape[2]).T
+    return flat, lambda d, gradients: np.ascontiguousarray(d.T).reshape(x.shape)
 
 
 def tanh(weights, x, random):

@@ -6,6 +6,7 @@ A model is a table of `MODEL_SCHEMA` with one row per feature.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import Literal
 
@@ -20,7 +21,7 @@ from careloom.functions.sparse import INDICES, VALUES, sparse_dot
 from careloom.models.arrays import Ragged
 from careloom.models.shards import Shards, averaging_shard_count, check_width
 from careloom.models.weights import Weights
-from careloom.operators.joins import join_dictionary
+from careloom.operators.joins import join_measured
 from careloom.session import checkpointed
 from careloom.sources.tables import save_table
 
@@ -28,6 +29,8 @@ MODEL_SCHEMA = "feature_index int, samples bigint, weight double"
 
 # Up to this many weights are compiled into the plan; wider models are joined.
 INLINE_WIDTH = 2**16
+# A shard's step size times the samples' mean squared length is not raised beyond this.
+_MAX_STEP = 0.25
 # The pending shrinkage is applied to the weights before it gets small enough to cost precision.
 _MIN_SHRINKAGE = 1e-6
 # Terms are added scaled down by this power of two, so huge ones of both signs cannot give NaN.
@@ -58,44 +61,49 @@ def train_sgd(
 ) -> DataFrame:
     """Use every sample once, beginning at zero or at the model ``start``.
 
-    Each shard makes a sequential pass and the results are averaged by row count (Zinkevich et al.,
-    2010). The model's ``samples`` column counts the samples with a non-zero value of the feature.
+    Each shard makes a sequential pass and the changes are averaged (Zinkevich et al., 2010). As far
+    as that is stable, a shard steps as if the others were seeing the same rows (Ma et al., 2015). A
+    sample then still moves the average by ``eta``, and the model is close to that of one sequential
+    pass. Its ``samples`` column counts the samples with a non-zero value of the feature.
     """
     check_width(width)
-    weights, seen = (np.zeros(width), np.zeros(width, np.int64))
+    weights, seen = np.zeros(width), np.zeros(width, np.int64)
     if start is not None:
         weights, seen = _dense_columns(start, width, "weight", "samples")
     samples = checkpointed(samples.select(key, "label", INDICES, VALUES))
-    if rows := samples.count():
+    squares = F.aggregate(VALUES, F.lit(0.0), lambda total, value: total + value * value)
+    rows, summed_squares = samples.agg(F.count("*"), F.sum(F.rint(squares))).first()
+    if rows:
         shards = Shards.deal(samples, key, settings.shards or averaging_shard_count(rows))
-        totals = shards.total(lambda batches: _shard_pass(batches, weights, settings), 2 * width)
-        weights, seen = totals["weights"] / rows, seen + totals["seen"]
+        stable_pace = _MAX_STEP * rows / max(settings.eta * summed_squares, 1)
+        pace = min(shards.count, max(int(stable_pace), 1))
+        totals = shards.total(partial(_shard_pass, weights, settings, pace), 2 * width)
+        weights, seen = weights + totals["change"] / shards.count, seen + totals["seen"]
     model = {"feature_index": np.arange(width, dtype=np.int32), "samples": seen, "weight": weights}
     return samples.sparkSession.createDataFrame(pa.table(model)).coalesce(1)
 
 
 def _shard_pass(
-    batches: Iterator[pa.RecordBatch], start: np.ndarray, settings: SgdSettings
+    start: np.ndarray, settings: SgdSettings, pace: int, batches: Iterator[pa.RecordBatch]
 ) -> Weights:
-    """One shard's final weights times its row count, and how often it saw each feature."""
-    weights, seen, rows = start.copy(), np.zeros(len(start), np.int64), 0
+    """The change in weights when each sample counts ``pace`` times, and the features seen."""
+    weights, seen = start.copy(), np.zeros(len(start), np.int64)
     # The true weights are ``shrinkage * weights``, so a step costs only the sample's own features.
-    shrinkage, decay = 1.0, 1 - 2 * settings.eta * settings.mu
+    shrinkage, decay = 1.0, (1 - 2 * settings.eta * settings.mu) ** pace
     for batch in batches:
         indices, values = Ragged.of(batch[INDICES]), Ragged.of(batch[VALUES]).items
         seen += np.bincount(indices.items[values != 0], minlength=len(seen))
-        rows += len(batch)
         bounds = pairwise(indices.offsets.tolist())
         for (first, end), label in zip(bounds, batch["label"].to_pylist(), strict=True):
             at, x = indices.items[first:end], values[first:end]
             p = 0.5 + 0.5 * math.tanh(0.5 * shrinkage * (weights[at] @ x))
             step = x * (label - p) if settings.update == "gradient" else label - x * p
-            weights[at] += settings.eta / shrinkage * step
+            weights[at] += pace * settings.eta / shrinkage * step
             shrinkage *= decay
             if shrinkage < _MIN_SHRINKAGE:
                 weights *= shrinkage
                 shrinkage = 1.0
-    return {"weights": weights * shrinkage * rows, "seen": seen}
+    return {"change": weights * shrinkage - start, "seen": seen}
 
 
 def _dense_columns(model: DataFrame, width: int, *columns: str) -> list[np.ndarray]:
@@ -131,7 +139,7 @@ def score_linear(
         summed = samples.withColumn("margin", sparse_dot(array_literal(weights / _HEADROOM)))
     else:
         pairs = F.inline(F.arrays_zip(INDICES, VALUES)).alias("feature_index", "value")
-        terms = join_dictionary(samples.select(key, pairs), model, ["feature_index"])
+        terms = join_measured(samples.select(key, pairs), model, ["feature_index"])
         term = F.col("weight") / _HEADROOM * F.col("value")
         sums = terms.groupBy(key).agg(F.sum(term).alias("margin"))
         summed = samples.join(sums, key, "left").fillna({"margin": 0.0})

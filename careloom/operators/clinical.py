@@ -7,7 +7,7 @@ from careloom.functions.dates import moment_layout, parse_moment
 from careloom.functions.numbers import exact_sum, parse_measurement
 from careloom.functions.sampling import in_id_sample
 from careloom.operators.features import SparseTable, sorted_vocabulary, sparse_rows
-from careloom.operators.joins import join_dictionary, join_salted
+from careloom.operators.joins import join_measured, join_salted
 from careloom.operators.populations import rows_per_person
 from careloom.session import checkpointed
 from careloom.sources.clinical import ClinicalTables
@@ -88,7 +88,7 @@ def mark_listed(records: DataFrame, code_lists: DataFrame, fold_case: bool = Tru
         .withColumn("listed", F.lit(True))
     )
     named = records.withColumn("_name", F.lower("item_name") if fold_case else F.col("item_name"))
-    marked = join_dictionary(named, entries, ["source", "_name"], "left")
+    marked = join_measured(named, entries, ["source", "_name"], "left")
     return marked.fillna({"listed": False}).select(*records.columns, "listed")
 
 
@@ -120,7 +120,7 @@ def feature_vectors(features: DataFrame) -> SparseTable:
     identity = [name for name in ("feature_name", "source") if name in features.columns]
     features = checkpointed(features)
     vocabulary = sorted_vocabulary(features, identity)
-    encoded = join_dictionary(features, vocabulary.entries, identity)
+    encoded = join_measured(features, vocabulary.entries, identity)
     return SparseTable(sparse_rows(encoded, "member_id"), vocabulary.width)
 
 

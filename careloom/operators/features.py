@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from careloom.functions.codes import event_domain
 from careloom.functions.numbers import Ties, exact_sum, is_finite, rounded_ratio
 from careloom.functions.sparse import INDICES, VALUES
-from careloom.operators.joins import join_dictionary
+from careloom.operators.joins import join_measured
 from careloom.operators.ordering import index_rows
 from careloom.session import checkpointed
 
@@ -56,7 +56,7 @@ def domain_totals(events: DataFrame, feature_map: DataFrame) -> DataFrame:
     measured = events.where(is_finite(F.col("event_value")))
     amount = F.when(F.col("domain") == "LAB", 1.0).otherwise(F.col("event_value"))
     return (
-        join_dictionary(measured, mapped, ["event_id"])
+        join_measured(measured, mapped, ["event_id"])
         .groupBy("patient_id", "feature_index")
         .agg(exact_sum(amount).alias("raw_value"))
     )
@@ -85,7 +85,7 @@ def apply_scale(
         scaled = F.col(value) / divisor
     else:
         scaled = rounded_ratio(F.col(value), divisor, places, ties)
-    joined = join_dictionary(features, scale, [code])
+    joined = join_measured(features, scale, [code])
     return joined.withColumn("feature_value", scaled).drop("scale")
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.operators.joins import join_salted
+from careloom.operators.joins import join_measured
 from careloom.operators.timeline import OBSERVATION_DAYS, PREDICTION_DAYS, observed_events
-from careloom.session import staged
+from careloom.session import checkpointed
 from careloom.sources.batches import BatchTable, KeyedTable
 
 _KEYS = ["patient_id", "event_id"]
@@ -53,9 +53,9 @@ class WindowFeatureStore:
             self._features.merge(delivery, self._count(self._history.read(delivery), delivery))
             return
 
-        touched = staged(self._patients_between(merged[-1], delivery))
-        history = join_salted(self._history.read(delivery), touched, ["patient_id"], "left_semi")
-        new = self._count(staged(history), delivery)
+        touched = checkpointed(self._patients_between(merged[-1], delivery))
+        history = join_measured(self._history.read(delivery), touched, ["patient_id"], "left_semi")
+        new = self._count(checkpointed(history), delivery)
         self._features.merge(delivery, _differences(self._features.read(among=touched), new))
 
     def read(self, delivery: int | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joins of a large table to a lookup that stay balanced when one key holds most of the rows.
 
 Adaptive execution does not split a skewed join whose other side is an aggregate on the join key,
-and that is what every lookup here is. Both functions run one small job to choose their plan.
+and that is what most lookups here are. These joins run one small job to choose their plan.
 """
 
 import math
@@ -17,12 +17,29 @@ HOT_KEY_ROWS = 200_000
 BROADCAST_BYTES = 64 * 2**20
 
 _EXPECTED_SAMPLE_HITS = 200
-_MAX_SALTED_KEYS = 1024
-_MAX_SALTS = 4096
+_MAX_HOT_KEYS = 1024
+_MAX_SALTS = 16_384
 
 How = Literal["inner", "left", "left_semi", "left_anti"]
 
 
+def hot_keys(
+    rows: DataFrame, on: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
+) -> dict[int, int]:
+    """The hashes of the heaviest keys in a sample, each with the tasks that its rows would fill."""
+    fraction = min(1.0, _EXPECTED_SAMPLE_HITS / hot_key_rows)
+    heaviest = (
+        rows.select(*on)
+        .sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*on))
+        .agg((F.count("*") / fraction / hot_key_rows).alias("tasks"))
+        .where(F.col("tasks") > 1)
+        .orderBy(F.desc("tasks"))
+        .take(_MAX_HOT_KEYS)
+    )
+    return {key: math.ceil(tasks) for key, tasks in heaviest}
+
+
 def join_salted(
     facts: DataFrame,
     lookup: DataFrame,
@@ -30,28 +47,18 @@ def join_salted(
     how: How = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """An equi-join that spreads the rows of hot keys and repeats only those keys' lookup rows.
+    """An equi-join that spreads the rows of `hot_keys` and repeats only those keys' lookup rows.
 
-    Hot keys are found in a sample of the key columns. The sample decides how rows are spread,
-    never which rows come out. The salt is the row's input partition, which a retried task sees
-    again, and which separates even identical rows.
+    The sample decides how rows are spread, never which rows come out: all other keys are joined as
+    usual. The salt is the row's input partition, which a retried task sees again, and which
+    separates even identical rows.
     """
-    key = F.xxhash64(*on)
-    fraction = min(1.0, _EXPECTED_SAMPLE_HITS / hot_key_rows)
-    hot = (
-        facts.select(*on)
-        .sample(fraction, seed=0)
-        .groupBy(key.alias("key"))
-        .agg((F.count("*") / fraction / hot_key_rows).alias("tasks"))
-        .where(F.col("tasks") > 1)
-        .orderBy(F.desc("tasks"))
-        .take(_MAX_SALTED_KEYS)
-    )
+    hot = hot_keys(facts, on, hot_key_rows)
     if not hot:
         return facts.join(lookup, list(on), how)
 
-    salts = min(math.ceil(hot[0].tasks), _MAX_SALTS)
-    is_hot = key.isin([row.key for row in hot])
+    salts = min(max(hot.values()), _MAX_SALTS)
+    is_hot = F.xxhash64(*on).isin(list(hot))
     # Equal keys of different types would hash differently.
     lookup = lookup.withColumns({n: F.col(n).try_cast(facts.schema[n].dataType) for n in on})
     spread = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
@@ -60,15 +67,18 @@ def join_salted(
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def join_dictionary(
+def join_measured(
     facts: DataFrame,
-    dictionary: DataFrame,
+    lookup: DataFrame,
     on: Sequence[str],
     how: How = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join to a code list or vocabulary: by broadcast if it measures small, otherwise salted."""
-    row_bytes = F.octet_length(F.concat_ws("", *dictionary.columns)) + 16 * len(dictionary.columns)
-    if (dictionary.agg(F.sum(row_bytes)).first()[0] or 0) < broadcast_bytes:
-        return facts.join(F.broadcast(dictionary), list(on), how)
-    return join_salted(facts, dictionary, on, how)
+    """Join by broadcast if the lookup measures small, and by `join_salted` otherwise.
+
+    Meant for lookups that are cheap to read twice, such as code lists and stored vocabularies.
+    """
+    row_bytes = F.octet_length(F.concat_ws("", *lookup.columns)) + 16 * len(lookup.columns)
+    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) < broadcast_bytes:
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return join_salted(facts, lookup, on, how)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.codes import icd9_category
 from careloom.operators.features import Vocabulary
-from careloom.operators.joins import join_dictionary, join_salted
+from careloom.operators.joins import HOT_KEY_ROWS, hot_keys, join_measured, join_salted
 from careloom.operators.ordering import index_rows, number_rows
 from careloom.sources.admissions import AdmissionTables, SequenceDataset
 
@@ -49,10 +49,19 @@ def build_visits(admissions: DataFrame, diagnoses: DataFrame, codes: Column) ->
     return admissions.join(diagnoses.groupBy(_ADMISSION).agg(codes.alias("codes")), _ADMISSION)
 
 
-def number_visits(visits: DataFrame) -> DataFrame:
-    """Add ``visit_no``, from 1 within each subject, by admission time and then id."""
-    numbered = number_rows(visits, _SUBJECT, ["admittime", "hadm_id"], "visit_no")
-    return numbered.withColumn("visit_no", F.col("visit_no").cast("int"))
+def number_visits(
+    visits: DataFrame, admissions: DataFrame, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Add ``visit_no``, from 1 within each subject, by admission time and then id.
+
+    A plain window does unless the visits' ``admissions`` show a subject too large for one task.
+    """
+    order = ["admittime", "hadm_id"]
+    if hot_keys(admissions, _SUBJECT, hot_key_rows):
+        numbered = number_rows(visits, _SUBJECT, order, "visit_no")
+        return numbered.withColumn("visit_no", F.col("visit_no").cast("int"))
+    history = Window.partitionBy(_SUBJECT).orderBy(order)
+    return visits.withColumn("visit_no", F.row_number().over(history))
 
 
 def _encoded_visits(
@@ -65,7 +74,7 @@ def _encoded_visits(
     diagnoses = categorize(tables.admission_diagnoses, rule)
     vocabulary = first_seen_vocabulary(diagnoses)
     numbers = vocabulary.entries.select("category", "feature_index")
-    encoded = join_dictionary(diagnoses, numbers, ["category"], "left")
+    encoded = join_measured(diagnoses, numbers, ["category"], "left")
     labels = tables.subject_mortality.withColumnRenamed("mortality", "label")
     labelled = join_salted(tables.admissions, labels, _SUBJECT)
     return build_visits(labelled, encoded, codes), vocabulary
@@ -88,7 +97,7 @@ def sequence_dataset(
 def multi_hot_visits(tables: AdmissionTables, rule: CategoryRule = icd9_category) -> DataFrame:
     """One sparse 0/1 matrix row per visit: its ``width`` and the ``active`` positions."""
     visits, vocabulary = _encoded_visits(tables, rule, F.sort_array(F.collect_set("feature_index")))
-    return number_visits(visits).select(
+    return number_visits(visits, tables.admissions).select(
         "subject_id",
         "visit_no",
         "split",
@@ -105,7 +114,7 @@ def decode_sequences(dataset: SequenceDataset) -> DataFrame:
         .withColumns({"visit_no": F.col("visit") + 1, "code_no": F.col("entry") + 1})
     )
     names = dataset.vocabulary.select("feature_index", "category")
-    return join_dictionary(entries, names, ["feature_index"]).select(
+    return join_measured(entries, names, ["feature_index"]).select(
         "subject_id", "visit_no", "code_no", "split", "feature_index", "category"
     )
 

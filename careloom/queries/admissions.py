@@ -58,7 +58,7 @@ def admission_visits(spark: SparkSession, warehouse: str) -> DataFrame:
     tables = read_admission_tables(spark, warehouse)
     diagnoses = visits.categorize(tables.admission_diagnoses)
     listed = visits.build_visits(tables.admissions, diagnoses, visits.in_source_order("category"))
-    return visits.number_visits(listed).selectExpr(
+    return visits.number_visits(listed, tables.admissions).selectExpr(
         "hadm_id", "subject_id", "split", "admittime", "visit_no", "codes AS categories"
     )
 

@@ -93,6 +93,14 @@ def test_one_sgd_shard_equals_a_sequential_loop(samples):
     assert_rows(model, list(zip(range(WIDTH), np.count_nonzero(X, axis=0), weights)))
 
 
+def test_many_sgd_shards_end_close_to_one(samples):
+    one, many = (
+        np.array(rows_of(sgd.train_sgd(samples, WIDTH, SgdSettings(eta=0.01, shards=count))))[:, 2]
+        for count in (1, 6)
+    )
+    assert np.linalg.norm(many - one) < 0.05 * np.linalg.norm(one)
+
+
 def test_sharded_sgd_ignores_layout_and_scores_alike_at_any_width(samples):
     model = sgd.train_sgd(samples, WIDTH)
     assert rows_of(sgd.train_sgd(samples.repartition(5), WIDTH)) == rows_of(model)
@@ -171,6 +179,13 @@ def test_trees_equal_exhaustive_search(train, samples, folds, configure, shards)
         np.testing.assert_allclose(column(model.score(samples), "probability"), expected)
 
 
+def test_trees_that_grow_too_large_get_no_score(train, monkeypatch):
+    monkeypatch.setattr("careloom.models.forests.growth.MAX_NODES", 30)
+    grid = {"max_depth": [None, 2], "min_split": [2], "min_leaf": [1]}
+    search = tuning.grid_search(train, "tree", grid, folds=3)
+    assert search.trials[0].mean_auc is None and search.best is search.trials[1]
+
+
 def test_boosting_equals_exhaustive_search(train, samples, folds):
     data, rows = TreeData.of(train, shards=2), folds != 3
     margins = np.full(len(Y), np.log(Y[rows].mean() / (1 - Y[rows].mean())))

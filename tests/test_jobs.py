@@ -3,6 +3,9 @@
 import pytest
 
 from careloom.cli import JOBS, build_parser, main
+from careloom.operators.incremental import WindowFeatureStore
+from careloom.sources.tables import read_table
+from careloom.streaming.events import patient_summary_table
 from tests.support import assert_rows, folder_text
 
 EVENTS = """\
@@ -22,7 +25,7 @@ DEATHS = "1,2010-03-31,1\n3,2011-01-31,1\n"
 def run(spark, tmp_path):
     """Runs a job on the event log and returns its output folder."""
 
-    def run_job(job, header=True):
+    def run_job(job, *options, header=True):
         files = {"events.csv": EVENTS, "mortality.csv": DEATHS}
         if header:
             files = {
@@ -32,7 +35,7 @@ def run(spark, tmp_path):
             }
         for name, text in files.items():
             (tmp_path / name).write_text(text)
-        main([job, "--source", str(tmp_path), "--output", str(tmp_path / "out")])
+        main([job, "--source", str(tmp_path), "--output", str(tmp_path / "out"), *options])
         return tmp_path / "out"
 
     return run_job
@@ -76,6 +79,37 @@ def test_unlabelled_samples(run):
     assert text == "1 1:1.000000 \r\n2 1:1.000000 2:1.000000 \r\n"
 
 
+def test_a_delivery_counts_once(spark, run):
+    for delivery in ("1", "2", "2"):
+        output = run("merge-delivery", "--delivery", delivery)
+    counts = WindowFeatureStore(spark, str(output / "window_features")).read().drop("index_date")
+    assert_rows(counts, [(1, "DIAG1", 4), (1, "LAB1", 2), (2, "DIAG1", 2), (2, "LAB1", 4)])
+
+
+def test_the_tuned_model_scores_unlabelled_lines(spark, tmp_path):
+    labelled, unlabelled = tmp_path / "labelled.txt", tmp_path / "unlabelled.txt"
+    labelled.write_text("".join(f"{n} {n % 2} {n % 2}:1\n" for n in range(20)))
+    unlabelled.write_text("71 1:1.000000 \r\n70 0:1.000000 \r\n")
+    grids = '{"tree": {"max_depth": [1, null], "min_split": [2], "min_leaf": [1]}}'
+    tune = f"best-model-predictions --train {labelled} --validation {labelled} --output {tmp_path}"
+    main([*tune.split(), "--grids", grids])
+    leaderboard = spark.read.parquet(str(tmp_path / "leaderboard"))
+    assert_rows(leaderboard.drop("setting"), [("tree", 1.0, 1.0)])
+
+    predict = f"predict-unlabelled --samples {unlabelled} --model {tmp_path}/model"
+    main([*predict.split(), "--output", str(tmp_path / "new")])
+    lines = folder_text(tmp_path / "new/predictions.csv").split()
+    assert set(lines) == {"Patient_ID,Predicted_Label", "70,0", "71,1"}
+
+
+def test_a_stream_runs_until_no_files_are_left(spark, odd_warehouse, tmp_path):
+    events = read_table(spark, odd_warehouse, "patient_events")
+    events.write.parquet(str(tmp_path / "patient_events"))
+    main(f"run-stream --stream patient_summary --source {tmp_path} --output {tmp_path}/out".split())
+    summary = patient_summary_table(spark, f"{tmp_path}/out").read()
+    assert summary.groupBy().sum("event_count").first()[0] == events.count()
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit):

@@ -8,10 +8,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from careloom.models.shards import Shards
-from careloom.operators.joins import join_dictionary, join_salted
+from careloom.operators.joins import join_measured, join_salted
 from careloom.operators.ordering import index_rows, number_rows, running_totals
+from careloom.operators.visits import number_visits
 from careloom.queries import cohorts, features
 from careloom.session import shared_folder
+from careloom.sources.tables import read_table
 from tests.support import assert_rows, physical_plan, rows_of
 
 
@@ -40,9 +42,9 @@ def test_salted_join_spreads_identical_rows(skewed, lookup, as_if_large):
     assert sizes.agg(F.max("count")).first()[0] < 2000
 
 
-def test_dictionary_is_broadcast_only_while_it_is_small(skewed, lookup, as_if_large):
-    small = join_dictionary(skewed, lookup, ["key"])
-    large = join_dictionary(skewed, lookup, ["key"], broadcast_bytes=100)
+def test_a_lookup_is_broadcast_only_while_it_is_small(skewed, lookup, as_if_large):
+    small = join_measured(skewed, lookup, ["key"])
+    large = join_measured(skewed, lookup, ["key"], broadcast_bytes=100)
     assert "Broadcast" in physical_plan(small) and "Broadcast" not in physical_plan(large)
     assert_rows(large, rows_of(small))
 
@@ -65,6 +67,14 @@ def test_index_has_no_gaps(spark, as_if_large, size):
     assert_rows(indexed, [(code, n) for n, code in enumerate(sorted(map(str, range(size))))])
 
 
+def test_visits_of_a_catch_all_subject_are_numbered_in_ranges(spark, warehouse, as_if_large):
+    subject = F.when(F.col("hadm_id") % 3 == 0, 0).otherwise(F.col("subject_id"))
+    admissions = read_table(spark, warehouse, "admissions").withColumn("subject_id", subject)
+    in_ranges = number_visits(admissions, admissions, hot_key_rows=100)
+    assert "_range" in physical_plan(in_ranges)
+    assert_rows(in_ranges, rows_of(number_visits(admissions, admissions)))
+
+
 def test_large_arrays_are_summed_through_a_tree(spark):
     def partial(batches):
         ids = [number for batch in batches for number in batch["id"].to_pylist()]
