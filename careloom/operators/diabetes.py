@@ -2,34 +2,24 @@
 
 from careloom.operators.phenotype import PhenotypeRules
 
-# ICD-9 250.xy: x is the complication; y is 1 or 3 for type 1, and 0 (often left off) or 2 for
-# type 2. Ketoacidosis (x = 1) does not count as evidence of type 2.
-_TYPE1_DX = [f"250.{complication}{kind}" for complication in range(10) for kind in ("1", "3")]
-_TYPE2_DX = ["250.00", "250.02"] + [
-    f"250.{complication}{kind}" for complication in range(2, 10) for kind in ("", "2")
-]
+# ICD-9 codes of type 1 diabetes, by complication.
+_TYPE1_DX = """
+    250.01 250.03 250.11 250.13 250.21 250.23 250.31 250.33 250.41 250.43
+    250.51 250.53 250.61 250.63 250.71 250.73 250.81 250.83 250.91 250.93
+""".split()
+
+# ICD-9 codes of type 2 diabetes, by complication. Most are recorded without a final 0.
+_TYPE2_DX = """
+    250.00 250.02 250.2 250.22 250.3 250.32 250.4 250.42 250.5 250.52
+    250.6 250.62 250.7 250.72 250.8 250.82 250.9 250.92
+""".split()
 
 # ICD-9 codes of polycystic ovaries, metabolic syndrome, diabetes and abnormal glucose in
 # pregnancy, abnormal glucose, glycosuria and screening for diabetes.
-_RELATED_DX = [
-    "256.4",
-    "277.7",
-    "648",
-    "648.01",
-    "648.02",
-    "648.03",
-    "648.04",
-    "648.81",
-    "648.82",
-    "648.83",
-    "648.84",
-    "790.2",
-    "790.21",
-    "790.22",
-    "790.29",
-    "791.5",
-    "V77.1",
-]
+_RELATED_DX = """
+    256.4 277.7 648 648.01 648.02 648.03 648.04 648.81 648.82 648.83 648.84
+    790.2 790.21 790.22 790.29 791.5 V77.1
+""".split()
 
 # Insulins, as they are named in orders.
 _TYPE1_DRUGS = [

@@ -134,16 +134,18 @@ def with_mortality_label(patients: DataFrame, deaths: DataFrame) -> DataFrame:
     return patients.join(dead, "patient_id", "left").fillna({"label": 0})
 
 
-def count_samples(events: DataFrame, deaths: DataFrame) -> SparseTable:
-    """Labelled samples of scaled event counts over the events' own sorted vocabulary.
+def count_samples(
+    events: DataFrame, deaths: DataFrame, encoding: Vocabulary | None = None
+) -> tuple[DataFrame, Vocabulary]:
+    """Labelled samples of scaled event counts, and their encoding, which is fitted if not given.
 
     Features that round to 0 are left out, and only death rows labelled 1 give label 1.
     """
     counts = checkpointed(count_events(events))
-    encoding = fit_count_encoding(counts)
+    encoding = encoding or fit_count_encoding(counts)
     features = apply_scale(counts, encoding.entries, "event_id", "event_count", COUNT_PLACES)
     rows = sparse_rows(features.where(F.col("feature_value") != 0), "patient_id")
-    return SparseTable(with_mortality_label(rows, deaths.where("label = 1")), encoding.width)
+    return with_mortality_label(rows, deaths.where("label = 1")), encoding
 
 
 def domain_samples(features: DataFrame, deaths: DataFrame) -> DataFrame:

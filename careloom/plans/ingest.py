@@ -12,7 +12,7 @@ from careloom.operators.clinical import clinical_records, list_coverage, mark_li
 from careloom.operators.signals import segment_status
 from careloom.sources.clinical import ClinicalTables, read_clinical_files, read_filter_lists
 from careloom.sources.events import read_events
-from careloom.sources.signals import SIGNAL_LENGTH, read_signal_splits
+from careloom.sources.signals import SIGNAL_LENGTH, read_signals
 from careloom.sources.sparse_text import (
     DEFAULT_WIDTH,
     Layout,
@@ -53,14 +53,14 @@ def ingest_clinical(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def ingest_signals(
-    spark: SparkSession, source: str, output: str, length: int = SIGNAL_LENGTH
+    spark: SparkSession, source: str, output: str, length: int = SIGNAL_LENGTH, ids: bool = True
 ) -> DataFrame:
     """Load wide EEG CSV files as signal arrays with zero-based labels.
 
     Sound segments go to ``segments/status=ok`` by split. The others are quarantined under their
     reason, with the text of the line if it could not be read.
     """
-    segments = read_signal_splits(spark, source, length=length)
+    segments = read_signals(spark, source, length, ids)
     ok = F.col("status") == "ok"
     typed = segments.withColumn("status", segment_status(length)).select(
         "segment_id",

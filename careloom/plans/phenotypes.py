@@ -73,16 +73,22 @@ def _report(clusters: DataFrame, k: int, output: str) -> DataFrame:
 
 
 def phenotype_clustering(
-    spark: SparkSession, source: str, output: str, k: int = CLUSTERS, rule_lists: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    k: int = CLUSTERS,
+    rule_lists: str | None = None,
+    fold_case: bool = True,
 ) -> DataFrame:
     """Label members by diabetes rules, cluster them two ways and write each clustering's purity.
 
     ``source`` holds the four clinical CSV files under ``raw`` and the filter lists under
-    ``external``.
+    ``external``. Without ``fold_case`` only names in lower case can match the lists.
     """
     rules = load_rules(spark, rule_lists)
     records = staged(clinical.clinical_records(clinical_files.read_clinical_files(spark, source)))
-    listed = clinical.listed_records(records, clinical_files.read_filter_lists(spark, source))
+    filter_lists = clinical_files.read_filter_lists(spark, source)
+    listed = clinical.listed_records(records, filter_lists, fold_case)
     labels = phenotype.labels(phenotype.member_evidence(records, rules), rules)
     return _report(labelled_clusters(clinical.clinical_features(listed), labels, [k]), k, output)
 

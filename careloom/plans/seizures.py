@@ -12,7 +12,7 @@ from careloom.models.weights import load_weights, save_weights
 from careloom.operators.metrics import confusion_matrix, loss_accuracy
 from careloom.operators.signals import CLASS_NAMES, labelled_signals
 from careloom.session import checkpointed, staged
-from careloom.sources.signals import SIGNAL_LENGTH, read_signal_splits
+from careloom.sources.signals import SIGNAL_LENGTH, read_signals
 from careloom.sources.tables import save_table
 
 Architecture = Literal["mlp", "cnn", "cnn_gru"]
@@ -49,13 +49,14 @@ def seizure_classifier(
     epochs: int = 15,
     batch_size: int = 40,
     length: int = SIGNAL_LENGTH,
+    ids: bool = True,
 ) -> DataFrame:
     """Train, select and test a network that sorts EEG segments into five classes.
 
     Writes the ``learning_curve`` and the best epoch's ``model``, and for the test split the
     ``test_metrics`` and the ``confusion_matrix``. Returns the test predictions.
     """
-    signals = staged(labelled_signals(read_signal_splits(spark, source, length=length), length))
+    signals = staged(labelled_signals(read_signals(spark, source, length, ids), length))
     fit_signal_network(signals, network, Schedule(epochs, batch_size), output, length)
 
     test = signals.where(F.col("split") == "test")

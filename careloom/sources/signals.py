@@ -1,4 +1,4 @@
-"""Wide EEG CSV files: a segment id, one field per reading and the class."""
+"""Wide EEG CSV files: usually a segment id, then one field per reading, then the class."""
 
 from functools import reduce
 
@@ -12,31 +12,28 @@ SIGNAL_LENGTH = 178
 SIGNAL_FILES = "seizure_*.csv"
 
 
-def read_signals(spark: SparkSession, location: str, length: int = SIGNAL_LENGTH) -> DataFrame:
-    """Rows of ``segment_id``, ``readings``, ``y`` and ``broken_line``.
+def read_signals(
+    spark: SparkSession, location: str, length: int = SIGNAL_LENGTH, ids: bool = True
+) -> DataFrame:
+    """The ``segment_id``, ``split``, ``readings`` and ``y`` of every split's lines.
 
-    A line with the wrong number of fields or an unreadable one has null ``readings`` and keeps
-    its text in ``broken_line``.
+    A line with the wrong number of fields or an unreadable one has null ``readings`` and keeps its
+    text in ``broken_line``. Lines without ``ids`` get theirs from their place in the input.
     """
     names = [f"x{position}" for position in range(length)]
-    readings = ", ".join(f"{name} float" for name in names)
-    schema = f"segment_id bigint, {readings}, y string, broken_line string"
-    lines = spark.read.csv(location, schema, header=True, columnNameOfCorruptRecord="broken_line")
+    fields = ["segment_id bigint"] if ids else []
+    fields += [*(f"{name} float" for name in names), "y string", "broken_line string"]
+    reader = spark.read.schema(", ".join(fields)).option("columnNameOfCorruptRecord", "broken_line")
+
+    def read_split(split: str) -> DataFrame:
+        lines = reader.csv(f"{location}/{SIGNAL_FILES.replace('*', split)}", header=True)
+        return lines.withColumn("split", F.lit(split))
+
+    lines = reduce(DataFrame.union, map(read_split, wildcard_values(spark, location, SIGNAL_FILES)))
     return lines.selectExpr(
-        "segment_id",
+        "segment_id" if ids else "monotonically_increasing_id() AS segment_id",
+        "split",
         f"if(broken_line IS NULL, array({', '.join(names)}), NULL) AS readings",
         "try_cast(y AS int) AS y",
         "broken_line",
     )
-
-
-def read_signal_splits(
-    spark: SparkSession, location: str, length: int = SIGNAL_LENGTH
-) -> DataFrame:
-    """`read_signals` over the file of every split under a location, with a ``split`` column."""
-
-    def read_split(split: str) -> DataFrame:
-        segments = read_signals(spark, f"{location}/{SIGNAL_FILES.replace('*', split)}", length)
-        return segments.withColumn("split", F.lit(split))
-
-    return reduce(DataFrame.union, map(read_split, wildcard_values(spark, location, SIGNAL_FILES)))

@@ -42,8 +42,11 @@ def column(rows, name):
 
 @pytest.mark.parametrize("c", [0.01, 1.0, 100.0])
 def test_logistic_regression_reaches_the_exact_minimum(train, samples, c):
-    found = column(classifiers.fit_logistic(train, c).score(samples), "probability")
+    fitted = classifiers.fit_logistic(train, c)
+    found = column(fitted.score(samples), "probability")
     np.testing.assert_allclose(found, newton_logistic(X, Y, c)(X), atol=1e-4)
+    assert abs(fitted.model.coefficients[6]) < 1e-10
+    assert fitted.model.summary.totalIterations < 30
 
 
 def test_l1_fit_meets_its_optimality_conditions(train, samples):

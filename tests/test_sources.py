@@ -8,6 +8,7 @@ from careloom.plans import ingest
 from careloom.sources.batches import BatchTable, KeyedTable
 from careloom.sources.clinical import read_code_list
 from careloom.sources.events import read_events
+from careloom.sources.signals import read_signals
 from careloom.sources.sparse_text import read_samples
 from careloom.sources.tables import SCHEMAS
 from careloom.sources.text import read_csv, read_named_columns, write_csv
@@ -119,6 +120,15 @@ def test_broken_signals_are_quarantined_with_their_reason(spark, file_with, tmp_
     )
 
 
+def test_signals_without_ids_get_distinct_ones(spark, file_with, tmp_path):
+    for split in ("train", "holdout"):
+        file_with("X1,X2,y\n5,6,2\n5,6,2\n", f"seizure_{split}.csv")
+    segments = read_signals(spark, str(tmp_path), length=2, ids=False)
+    assert segments.select("segment_id").distinct().count() == 4
+    expected = [(split, [5.0, 6.0], 2, None) for split in ("train", "holdout")]
+    assert_rows(segments.drop("segment_id"), expected * 2)
+
+
 def test_unfinished_batches_are_invisible_and_finished_ones_final(spark, table, tmp_path):
     stored = BatchTable(spark, str(tmp_path), "n int")
     for batch in (0, 1):
