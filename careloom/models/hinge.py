@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from careloom.functions.sparse import INDICES, VALUES
 from careloom.models.arrays import Ragged, from_packed, slices
-from careloom.models.shards import Shards, add_up
+from careloom.models.shards import MAX_WIDTH, Shards, add_up, check_width
 from careloom.models.weights import Weights
 
 _CHUNK_ROWS = 1024
@@ -79,6 +79,7 @@ def fit_machines(shards: Shards, width: int, specs: Sequence[MachineSpec]) -> np
     The shards hold ``label``, ``fold`` and either sparse or ``packed`` dense features. Each machine
     runs its own search, and one pass evaluates the points that all unfinished searches ask for.
     """
+    check_width(width, MAX_WIDTH // len(specs))
     mean, scatter, rows = _feature_moments(shards, width)
     searches = [_search(spec.c, mean, scatter, rows) for spec in specs]
     points = np.array([next(search) for search in searches])

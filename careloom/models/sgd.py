@@ -43,13 +43,13 @@ class SgdSettings:
 
     A weight gains ``eta * value * (label - p)``. With ``update="unscaled_label"`` it gains
     ``eta * (label - value * p)`` instead, which reproduces models that were trained that way. One
-    shard gives a strictly sequential pass; by default their number grows with the rows.
+    shard gives a strictly sequential pass; with 0 their number grows with the rows.
     """
 
     eta: float = 0.001
     mu: float = 1e-7
     update: Literal["gradient", "unscaled_label"] = "gradient"
-    shards: int | None = None
+    shards: int = 0
 
 
 def train_sgd(
@@ -72,7 +72,7 @@ def train_sgd(
         weights, seen = _dense_columns(start, width, "weight", "samples")
     samples = checkpointed(samples.select(key, "label", INDICES, VALUES))
     squares = F.aggregate(VALUES, F.lit(0.0), lambda total, value: total + value * value)
-    rows, summed_squares = samples.agg(F.count("*"), F.sum(F.rint(squares))).first()
+    rows, summed_squares = samples.agg(F.count("*"), F.sum(squares)).first()
     if rows:
         shards = Shards.deal(samples, key, settings.shards or averaging_shard_count(rows))
         stable_pace = _MAX_STEP * rows / max(settings.eta * summed_squares, 1)

@@ -84,7 +84,9 @@ class WindowFeatureStore:
 
     def _count(self, history: DataFrame, delivery: int) -> DataFrame:
         observed = observed_events(history, self._deaths.read(delivery), *self._window)
-        return observed.groupBy(*_KEYS, "index_date").agg(F.sum("event_count").alias("event_count"))
+        return observed.groupBy(_KEYS).agg(
+            F.max("index_date").alias("index_date"), F.sum("event_count").alias("event_count")
+        )
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ Layout = Literal["label features", "id label features", "id features"]
 def read_sparse_lines(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
     """Rows of ``sample_id``, any partition columns, and ``line_text``, the line without its id.
 
-    Lines without an id get one from their place in the input and their text. It is
-    the same on every read with the same input split size, and differs between repeated lines.
+    Lines without an id get one from their place in the input and their text. It is the same on
+    every read with the same input split size, and differs between repeated lines.
     """
     lines, text = spark.read.text(location), F.col("value")
     if layout.startswith("id"):

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 # The names that Spark gives to the contents of an output folder.
-_SPARK_OUTPUT = re.compile(r"_.*|\..*\.crc|\.spark-.*|part-.*|\w+=.*")
+_SPARK_OUTPUT = re.compile(r"_temporary|__magic.*|\..*\.crc|\.spark-.*|part-.*|\w+=.*")
 
 
 def _glob(spark: SparkSession, pattern: str) -> tuple:

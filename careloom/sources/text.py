@@ -9,8 +9,9 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 from careloom.functions.dates import parse_moment
 from careloom.sources.storage import check_replaceable, has_file_over
 
-# Spark reads a CSV file with line breaks in its fields in one task. Larger files are split here.
-WHOLE_FILE_BYTES = 256 * 2**20
+# Spark reads a CSV file with line breaks in its fields in one task. From this size on it is worth a
+# shuffle to split the file instead.
+WHOLE_FILE_BYTES = 2**30
 
 # RFC 4180: a quote is escaped by doubling it, and spaces and backslashes are ordinary text.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}

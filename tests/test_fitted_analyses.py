@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from careloom.queries import admissions, clusters, cohorts, mortality, signals
+from careloom.models.forests.nodes import TreeModel
+from careloom.models.kernels import KernelSvm
+from careloom.queries import admissions, clusters, cohorts, inputs, mortality, signals
 from careloom.queries.inputs import SAMPLES_SQL
 from careloom.queries.phenotypes import PHENOTYPE_LABELS_SQL
 from tests.support import assert_near_share, dense_matrix, newton_logistic, pairwise_auc, run_sql
@@ -87,6 +89,18 @@ def test_logistic_grid_search(spark, warehouse, tmp_path):
     assert (tmp_path / "logistic").is_dir()
 
 
+def test_full_grid_search(spark, warehouse, tmp_path):
+    trials = mortality.full_grid_search(spark, warehouse, str(tmp_path)).toPandas()
+    by_family = trials.groupby("family").mean_auc
+    assert by_family.count().to_dict() == {"svm": 36, "tree": 45, "boosting": 54}
+    best = trials[trials.is_best].set_index("family").mean_auc
+    assert best.to_dict() == by_family.max().to_dict()
+    for family, kind in {"svm": KernelSvm, "tree": TreeModel, "boosting": TreeModel}.items():
+        scored = kind.load(spark, str(tmp_path / family)).score(inputs.samples(spark, warehouse))
+        assert best[family] >= 0.75
+        assert validation_auc(scored.toPandas()) == pytest.approx(best[family], abs=0.05)
+
+
 def test_events_to_mortality_scores(spark, warehouse):
     scored = mortality.events_to_mortality_scores(spark, warehouse).toPandas()
     test = scored[scored.split == "test"]
