@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.numbers import array_literal
 from careloom.functions.scores import first_argmax
-from careloom.models.arrays import log_softmax, to_lists, to_matrix
+from careloom.models.arrays import log_softmax, slices, to_lists, to_matrix
 from careloom.models.components import Points
 from careloom.models.shards import add_up
 from careloom.models.weights import Weights
@@ -24,6 +24,11 @@ SEED = 6250
 ALGORITHMS = ("kmeans", "gmm")
 
 _COVARIANCE_FLOOR = 1e-6
+_RANDOM_STARTS = 9
+_TRIAL_ITERATIONS = 8
+# A mixture has settled when its mean log-likelihood gains less than this.
+_TOLERANCE = 1e-3
+_CHUNK_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -117,35 +122,59 @@ class Mixture:
 
 
 def fit_mixtures(
-    points: Points, starts: Sequence[Centres], max_iterations: int = 100, tolerance: float = 1e-3
+    points: Points, starts: Sequence[Centres], seed: int = SEED, max_iterations: int = 100
 ) -> list[Mixture]:
-    """Fit one mixture per set of starting centres, all in the same passes, by maximum likelihood.
+    """One mixture of the size of each set of centres, fitted by maximum likelihood.
 
-    A mixture is done when its mean log-likelihood gains less than ``tolerance``. Many members have
-    equal features, so singular covariances are the rule. MLlib's mixture has no floor under them
-    and fails on, or gives up, such clusters.
+    The given centres compete with a few random ones for some iterations, and the most likely goes
+    on (Biernacki et al., 2003). All of them share the same passes.
+
+    Many members have equal features, so singular covariances are the rule. MLlib's mixture has no
+    floor under them, and no way to choose its start.
     """
-    mixtures = [Mixture.around(centres) for centres in starts]
-    likelihoods = {position: -np.inf for position in range(len(mixtures)) if points.size}
+    if not points.size:
+        return [Mixture.around(centres) for centres in starts]
+    rows = points.shards.rows
+    shuffled = rows.orderBy(F.xxhash64(F.lit(seed), rows.columns[0])).select("point")
+    drawn = shuffled.take(_RANDOM_STARTS * max(len(centres.positions) for centres in starts))
+
+    def rivals(centres: Centres) -> list[Centres]:
+        draws = np.resize(drawn, (_RANDOM_STARTS, *centres.positions.shape))
+        return [centres, *map(Centres, draws)]
+
     with points.shards.cached():
-        for _ in range(max_iterations):
-            if not likelihoods:
-                break
-            totals = _summed_moments(points, {n: mixtures[n] for n in likelihoods})
-            for n, before in list(likelihoods.items()):
-                moments = (totals[n, name] for name in ("mass", "first", "second"))
-                mixtures[n] = mixtures[n].refitted(*moments)
-                likelihoods[n] = totals[n, "likelihood"] / points.size
-                if abs(likelihoods[n] - before) < tolerance:
-                    del likelihoods[n]
-    return mixtures
+        trials = [Mixture.around(rival) for centres in starts for rival in rivals(centres)]
+        trials, likelihoods = _improve(points, trials, _TRIAL_ITERATIONS)
+        winners = likelihoods.reshape(len(starts), -1).round(6).argmax(axis=1)
+        best = [trials[n * (_RANDOM_STARTS + 1) + winner] for n, winner in enumerate(winners)]
+        return _improve(points, best, max_iterations)[0]
+
+
+def _improve(
+    points: Points, starts: Sequence[Mixture], iterations: int
+) -> tuple[list[Mixture], np.ndarray]:
+    """The mixtures after expectation-maximisation, and their mean log-likelihoods."""
+    mixtures, likelihoods = list(starts), np.full(len(starts), -np.inf)
+    unsettled = set(range(len(starts)))
+    for _ in range(iterations):
+        totals = _summed_moments(points, {n: mixtures[n] for n in unsettled})
+        for n in list(unsettled):
+            moments = (totals[n, name] for name in ("mass", "first", "second"))
+            mixtures[n] = mixtures[n].refitted(*moments)
+            before, likelihoods[n] = likelihoods[n], totals[n, "likelihood"] / points.size
+            if abs(likelihoods[n] - before) < _TOLERANCE:
+                unsettled.remove(n)
+        if not unsettled:
+            break
+    return mixtures, likelihoods
 
 
 def _summed_moments(points: Points, mixtures: dict[int, Mixture]) -> dict:
     def over_shard(batches: Iterator[pa.RecordBatch]) -> dict:
         return add_up(
             {(position, name): array for name, array in mixture.moments(block).items()}
-            for block in (to_matrix(batch["point"]) for batch in batches)
+            for batch in batches
+            for block in map(to_matrix, slices(batch["point"], _CHUNK_ROWS))
             for position, mixture in mixtures.items()
         )
 
@@ -158,7 +187,7 @@ def cluster_both_ways(points: Points, sizes: Sequence[int], seed: int = SEED) ->
     steps = (partial(fit_kmeans, points, k, seed) for k in sizes)
     starts = run_concurrently(rows.sparkSession, steps)
     clusters = {}
-    for k, centres, mixture in zip(sizes, starts, fit_mixtures(points, starts), strict=True):
+    for k, centres, mixture in zip(sizes, starts, fit_mixtures(points, starts, seed), strict=True):
         clusters[f"kmeans_{k}"] = centres.nearest()["cluster"]
         clusters[f"gmm_{k}"] = first_argmax(mixture.probabilities())
     return rows.withColumns(clusters).drop("point")
