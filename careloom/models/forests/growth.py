@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.numbers import array_literal
-from careloom.functions.sparse import INDICES, VALUES
 from careloom.models.arrays import logistic, to_lists, to_matrix
 from careloom.models.classifiers import SEED, TrainingSet
-from careloom.models.forests.nodes import NODE, leaves, router
+from careloom.models.forests.nodes import NODE, Entries, leaves, router
 from careloom.models.forests.splits import (
     MAX_THRESHOLDS,
     Assign,
     Splits,
     SplitSearch,
     candidate_splits,
+    cell_entries,
+    reached_cells,
 )
 from careloom.models.shards import MAX_WIDTH, Shards, check_width, exact_shard_count
 from careloom.models.weights import Weights
@@ -66,7 +67,7 @@ class Boosted(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeData:
-    """Sharded samples and the candidate splits of their features."""
+    """Candidate splits, and sharded samples reduced to the candidates that they reach."""
 
     shards: Shards
     candidates: np.ndarray
@@ -76,9 +77,11 @@ class TreeData:
         """Prepare samples that have a ``fold`` column."""
         check_width(train.width, MAX_WIDTH // MAX_THRESHOLDS)
         draw = F.xxhash64(F.lit(seed), "sample_id").alias("draw")
-        rows = train.rows.select("sample_id", draw, "fold", "label", INDICES, VALUES)
+        candidates = candidate_splits(train.rows)
+        cells = reached_cells(candidates).alias("cells")
+        rows = train.rows.select("sample_id", draw, "fold", "label", cells)
         count = shards or exact_shard_count(train.size)
-        return cls(Shards.deal(rows, "draw", count), candidate_splits(train.rows))
+        return cls(Shards.deal(rows, "draw", count), candidates)
 
 
 def grow_trees(data: TreeData, specs: Sequence[TreeSpec]) -> np.ndarray:
@@ -113,7 +116,7 @@ def boost(data: TreeData, specs: Sequence[TreeSpec], sizes: Collection[int]) ->
                 newton_steps = nodes["residual"] / np.maximum(nodes["curvature"], _QUANTUM)
                 nodes["value"] = rates[nodes["tree"]] * newton_steps
                 recent = np.concatenate([recent, nodes])
-            shards = _add_to_margins(shards, recent)
+            shards = _add_to_margins(shards, data.candidates, recent)
         stored = np.concatenate([stored, recent])
         if size in sizes:
             results[size] = Boosted(stored, shards.rows)
@@ -134,27 +137,26 @@ def _with_margins(shards: Shards, margins: np.ndarray) -> Shards:
     return Shards(shards.rows.withColumn("margins", array_literal(margins)), shards.count)
 
 
-def _current_margins(recent: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """A function from samples to their stored margins plus what the trees grown since then add."""
+def _current_margins(recent: np.ndarray) -> Callable[[pa.ListArray, Entries], np.ndarray]:
+    """A function that adds the trees grown since the last checkpoint to rows' stored margins."""
     route, node_values = router(recent), recent["value"].copy()
 
-    def margins(batch: pa.RecordBatch) -> np.ndarray:
-        stored = to_matrix(batch["margins"])
-        added = node_values[route(batch)].reshape(len(stored), -1, stored.shape[1])
-        return stored + added.sum(axis=1)
+    def margins(stored: pa.ListArray, entries: Entries) -> np.ndarray:
+        before = to_matrix(stored)
+        added = node_values[route(entries)].reshape(len(before), -1, before.shape[1])
+        return before + added.sum(axis=1)
 
     return margins
 
 
-def _add_to_margins(shards: Shards, recent: np.ndarray) -> Shards:
+def _add_to_margins(shards: Shards, candidates: np.ndarray, recent: np.ndarray) -> Shards:
     margins = _current_margins(recent)
 
     @F.arrow_udf("array<double>")
-    def updated(indices: pa.Array, values: pa.Array, stored: pa.Array) -> pa.Array:
-        batch = pa.record_batch({INDICES: indices, VALUES: values, "margins": stored})
-        return to_lists(margins(batch))
+    def updated(stored: pa.Array, cells: pa.Array) -> pa.Array:
+        return to_lists(margins(stored, cell_entries(cells, candidates)))
 
-    rows = shards.rows.withColumn("margins", updated(INDICES, VALUES, "margins"))
+    rows = shards.rows.withColumn("margins", updated("margins", "cells"))
     return Shards(checkpointed(rows), shards.count)
 
 
@@ -208,13 +210,13 @@ def _assignment(
     # An odd multiplier turns a row's hash into a new uniform draw for this stage.
     multiplier = np.random.default_rng(stage).integers(2**64, dtype=np.uint64) | np.uint64(1)
 
-    def assign(batch: pa.RecordBatch):
+    def assign(batch: pa.RecordBatch, entries: Entries):
         draws = batch["draw"].to_numpy().view(np.uint64) * multiplier / 2.0**64
         included = (batch["fold"].to_numpy()[:, None] != held_out) & (draws[:, None] <= subsample)
-        p = logistic(margins(batch))
+        p = logistic(margins(batch["margins"], entries))
         residuals, curvatures = batch["label"].to_numpy()[:, None] - p, p * (1 - p)
         return (
-            np.where(included, slot_of[route(batch)], -1),
+            np.where(included, slot_of[route(entries)], -1),
             np.rint(residuals / _QUANTUM) * _QUANTUM,
             np.rint(curvatures / _QUANTUM) * _QUANTUM,
         )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.scores import above, sigmoid
 from careloom.functions.sparse import INDICES, VALUES
-from careloom.models.arrays import Ragged, slices, to_lists
+from careloom.models.arrays import Ragged, to_lists
 from careloom.models.weights import load_weights, save_weights
 
 # ``left`` is the distance to the left child, and the right child follows it. A leaf has distance 0
@@ -30,18 +30,16 @@ _CHUNK_ROWS = 256
 
 
 class Entries(NamedTuple):
-    """The stored values of some sparse rows."""
+    """The stored values of some sparse rows: each row's ``columns``, and their ``magnitudes``."""
 
-    rows: int
-    owners: np.ndarray
-    columns: np.ndarray
+    columns: Ragged
     magnitudes: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch) -> "Entries":
+    def of(cls, indices: pa.ListArray, values: pa.ListArray) -> "Entries":
         """The entries of a batch of samples."""
-        indices, values = Ragged.of(batch[INDICES]), Ragged.of(batch[VALUES]).items
-        return cls(len(batch), indices.owners, 2 * indices.items + (values < 0), np.abs(values))
+        features, signed = Ragged.of(indices), Ragged.of(values).items
+        return cls(Ragged(features.offsets, 2 * features.items + (signed < 0)), np.abs(signed))
 
 
 def leaves(trees: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
@@ -51,24 +49,32 @@ def leaves(trees: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
     return nodes
 
 
-def router(nodes: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """A function from samples to the leaves they reach, as a (rows, roots) array of positions."""
+def router(nodes: np.ndarray) -> Callable[[Entries], np.ndarray]:
+    """A function from rows to the leaves that they reach, as a (rows, roots) array of positions."""
     tested, slots = np.unique(nodes["column"], return_inverse=True)
     left, threshold = nodes["left"].copy(), nodes["threshold"].copy()
     roots, depth = np.flatnonzero(nodes["depth"] == 0), nodes["depth"].max(initial=0)
-
-    def descend(entries: Entries) -> np.ndarray:
-        needed = np.isin(entries.columns, tested)
-        positions = np.searchsorted(tested, entries.columns[needed])
-        dense = np.zeros(entries.rows * len(tested))
-        dense[entries.owners[needed] * len(tested) + positions] = entries.magnitudes[needed]
-        row_starts = np.arange(entries.rows)[:, None] * len(tested)
-        at = np.tile(roots, (entries.rows, 1))
+    # Rows are spread over the tested columns only. All other columns share one more slot.
+    width = len(tested) + 1
+    slot_of = np.full(tested.max(initial=0) + 2, width - 1)
+    slot_of[tested] = np.arange(len(tested))
+
+    def descend(entries: Entries, offsets: np.ndarray) -> np.ndarray:
+        part, row_starts = slice(offsets[0], offsets[-1]), np.arange(len(offsets) - 1) * width
+        positions = slot_of[np.minimum(entries.columns.items[part], len(slot_of) - 1)]
+        dense = np.zeros(len(row_starts) * width)
+        dense[np.repeat(row_starts, np.diff(offsets)) + positions] = entries.magnitudes[part]
+        at = np.tile(roots, (len(row_starts), 1))
         for _ in range(depth):
-            at += left[at] + (dense[row_starts + slots[at]] >= threshold[at])
+            at += left[at] + (dense[row_starts[:, None] + slots[at]] >= threshold[at])
         return at
 
-    return lambda batch: np.vstack([descend(Entries.of(c)) for c in slices(batch, _CHUNK_ROWS)])
+    def route(entries: Entries) -> np.ndarray:
+        offsets = entries.columns.offsets
+        firsts = range(0, len(offsets) - 1, _CHUNK_ROWS)
+        return np.vstack([descend(entries, offsets[n : n + _CHUNK_ROWS + 1]) for n in firsts])
+
+    return route
 
 
 def extract(
@@ -101,7 +107,7 @@ def leaf_values(nodes: np.ndarray) -> Column:
 
     @F.arrow_udf("array<double>")
     def reached(indices: pa.Array, values: pa.Array) -> pa.Array:
-        return to_lists(node_values[route(pa.record_batch({INDICES: indices, VALUES: values}))])
+        return to_lists(node_values[route(Entries.of(indices, values))])
 
     return reached(INDICES, VALUES)
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.numbers import array_literal
@@ -22,7 +22,7 @@ MAX_THRESHOLDS = 32
 
 # For a batch of samples: three (rows, trees) arrays of the open node's slot (negative where the
 # row takes no part), the residual and the curvature.
-Assign = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
+Assign = Callable[[pa.RecordBatch, Entries], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def candidate_splits(samples: DataFrame) -> np.ndarray:
@@ -47,6 +47,27 @@ def candidate_splits(samples: DataFrame) -> np.ndarray:
     return np.sort(np.append(candidates, -1))
 
 
+def reached_cells(candidates: np.ndarray) -> Column:
+    """A sample's cells: candidate 0, then the highest candidate that it reaches in each column."""
+
+    @F.arrow_udf("array<int>")
+    def cells(indices: pa.Array, values: pa.Array) -> pa.Array:
+        columns, magnitudes = Entries.of(indices, values)
+        highest = np.searchsorted(candidates, columns.items + 1j * magnitudes, "right") - 1
+        reached = candidates.real[highest] == columns.items
+        offsets = np.append(0, np.cumsum(reached))[columns.offsets]
+        items = np.insert(highest[reached], offsets[:-1], 0).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), items)
+
+    return cells(INDICES, VALUES)
+
+
+def cell_entries(cells: pa.ListArray, candidates: np.ndarray) -> Entries:
+    """Entries that every candidate sends the same way as the samples with these cells."""
+    offsets, items = Ragged.of(cells)
+    return Entries(Ragged(offsets, candidates.real.astype(int)[items]), candidates.imag[items])
+
+
 class Splits(NamedTuple):
     """Per open node: its best candidate (0 for none), its sums and those of its right side."""
 
@@ -146,22 +167,16 @@ class SplitSearch:
 
     def _histograms(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Histogram]:
         for batch in batches:
-            slots, residuals, curvatures = (array.T.copy() for array in self._assign(batch))
-            owners, reached = self._reached(Entries.of(batch))
+            assigned = self._assign(batch, cell_entries(batch["cells"], self._candidates))
+            slots, residuals, curvatures = (array.T.copy() for array in assigned)
+            cells = Ragged.of(batch["cells"])
+            owners = cells.owners
             for tree in np.flatnonzero(slots.max(axis=1) >= 0):
                 row_keys = (slots[tree] - self._first_slots[tree]) * len(self._candidates)
-                used = np.flatnonzero((row_keys >= 0)[owners])
+                used = (row_keys >= 0)[owners]
                 rows = owners[used]
                 amounts = (None, residuals[tree][rows], curvatures[tree][rows])
-                yield _Histogram.of(tree, row_keys[rows] + reached[used], amounts)
-
-    def _reached(self, entries: Entries) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a row and the highest candidate that it reaches in a column, or candidate 0."""
-        points = entries.columns + 1j * entries.magnitudes
-        highest = np.searchsorted(self._candidates, points, "right") - 1
-        reached = self._candidates.real[highest] == entries.columns
-        owners = np.concatenate([np.arange(entries.rows), entries.owners[reached]])
-        return owners, np.concatenate([np.zeros(entries.rows, np.intp), highest[reached]])
+                yield _Histogram.of(tree, row_keys[rows] + cells.items[used], amounts)
 
     def _choose(self, parts: Iterable[_Histogram]) -> Iterator[pa.RecordBatch]:
         return (self._best(part).to_batch() for part in _merge(parts))
