@@ -25,8 +25,8 @@ def is_finite(value: Column) -> Column:
 def parse_measurement(text: Column) -> Column:
     """The finite number in text such as ``' 1,234.5'``; null for words, ranges and bounds."""
     bare = F.trim(F.replace(text, F.lit(",")))
-    value = F.when(bare.rlike(rf"\A{DECIMAL}\z"), bare.try_cast("double"))
-    return F.when(is_finite(value), value)
+    value = bare.try_cast("double")
+    return F.when(bare.rlike(rf"\A{DECIMAL}\z"), F.when(is_finite(value), value))
 
 
 def _millionths(value: Column) -> Column:

@@ -123,8 +123,8 @@ def _run_pass(
         return weighted | measured | {"rows": trained}
 
     totals = shards.total(over_shard, size=3 * sum(array.size for array in start.values()))
-    measured = {split: totals.pop(split) for split in _SPLITS if measure}
-    trained = totals.pop("rows")
+    measured = {split: totals.pop(split, np.zeros(3)) for split in _SPLITS if measure}
+    trained = totals.pop("rows", 0)
     return measured, {name: total / trained for name, total in totals.items()} or state
 
 

@@ -7,7 +7,7 @@ from careloom.functions.dates import moment_layout, parse_moment
 from careloom.functions.numbers import exact_sum, parse_measurement
 from careloom.functions.sampling import in_id_sample
 from careloom.operators.features import SparseTable, sorted_vocabulary, sparse_rows
-from careloom.operators.joins import join_measured, join_salted
+from careloom.operators.joins import How, join_measured, join_salted
 from careloom.operators.populations import rows_per_person
 from careloom.session import checkpointed
 from careloom.sources.clinical import ClinicalTables
@@ -74,12 +74,9 @@ def clinical_records(tables: ClinicalTables) -> DataFrame:
     )
 
 
-def mark_listed(records: DataFrame, code_lists: DataFrame, fold_case: bool = True) -> DataFrame:
-    """Add ``listed``: whether ``item_name`` is on the filter list of the record's source.
-
-    List entries are lower-cased and never trimmed. Without ``fold_case`` the names are compared
-    as they stand, so only those in lower case can match.
-    """
+def _join_filter_lists(
+    records: DataFrame, code_lists: DataFrame, fold_case: bool, how: How
+) -> DataFrame:
     source = F.coalesce(*(F.when(F.col("list_name") == n, s) for n, s in FILTER_LISTS.items()))
     entries = (
         code_lists.where(F.col("list_name").isin(*FILTER_LISTS))
@@ -88,13 +85,30 @@ def mark_listed(records: DataFrame, code_lists: DataFrame, fold_case: bool = Tru
         .withColumn("listed", F.lit(True))
     )
     named = records.withColumn("_name", F.lower("item_name") if fold_case else F.col("item_name"))
-    marked = join_measured(named, entries, ["source", "_name"], "left")
+    return join_measured(named, entries, ["source", "_name"], how)
+
+
+def mark_listed(records: DataFrame, code_lists: DataFrame, fold_case: bool = True) -> DataFrame:
+    """Add ``listed``: whether ``item_name`` is on the filter list of the record's source.
+
+    List entries are lower-cased and never trimmed. Without ``fold_case`` the names are compared
+    as they stand, so only those in lower case can match.
+    """
+    marked = _join_filter_lists(records, code_lists, fold_case, "left")
     return marked.fillna({"listed": False}).select(*records.columns, "listed")
 
 
 def listed_records(records: DataFrame, code_lists: DataFrame, fold_case: bool = True) -> DataFrame:
-    """The records that their source's filter list lets through."""
-    return mark_listed(records, code_lists, fold_case).where("listed").drop("listed")
+    """The records that `mark_listed` would mark."""
+    return _join_filter_lists(records, code_lists, fold_case, "left_semi").select(*records.columns)
+
+
+def listed_clinical_records(tables: ClinicalTables, code_lists: DataFrame) -> DataFrame:
+    """The listed part of `clinical_records`. Other diagnoses never reach the join to encounters."""
+    naming = {"source": F.lit("diagnosis"), "item_name": F.col("code_id")}
+    diagnoses = listed_records(tables.encounter_diagnoses.withColumns(naming), code_lists)
+    others = lab_records(tables.lab_results).union(medication_records(tables.medication_orders))
+    return diagnosis_records(tables.encounters, diagnoses).union(listed_records(others, code_lists))
 
 
 def list_coverage(marked: DataFrame) -> DataFrame:

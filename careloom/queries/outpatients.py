@@ -99,7 +99,7 @@ def clinical_features(spark: SparkSession, warehouse: str) -> DataFrame:
 def listed_features(spark: SparkSession, warehouse: str) -> DataFrame:
     """The part of `clinical_features` that the filter lists let through."""
     code_lists = read_table(spark, warehouse, "code_lists")
-    listed = clinical.listed_records(inputs.records(spark, warehouse), code_lists)
+    listed = clinical.listed_clinical_records(read_clinical_tables(spark, warehouse), code_lists)
     return clinical.clinical_features(listed)
 
 

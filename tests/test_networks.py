@@ -88,6 +88,12 @@ def test_training_resumes_where_it_stopped(signals, tmp_path):
     assert rows_of(other_rows.curve)[1] == (1, "validation", 0, None, None, False)
 
 
+def test_no_rows_give_an_empty_curve_and_a_warning(signals, tmp_path):
+    with pytest.warns(UserWarning, match="untrained"):
+        curve = fit(signals.where("id < 0"), str(tmp_path), epochs=1).curve
+    assert rows_of(curve) == [(1, split, 0, None, None, False) for split in ("train", "validation")]
+
+
 def test_a_loss_that_is_not_a_number_stops_training(signals, tmp_path):
     broken = signals.withColumn("signal", F.array_repeat(F.lit(float("nan")).cast("float"), 6))
     with pytest.raises(FloatingPointError):
