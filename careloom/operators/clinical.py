@@ -33,7 +33,8 @@ def encounter_times(encounters: DataFrame) -> DataFrame:
 
 def clean_labs(lab_results: DataFrame) -> DataFrame:
     """The lab results that are finite numbers, with the number as ``lab_value``."""
-    lab_value = parse_measurement(F.col("numeric_result")).alias("lab_value")
+    # The filter cannot be pushed below a generator, so each text is parsed only once.
+    lab_value = F.explode(F.array(parse_measurement(F.col("numeric_result")))).alias("lab_value")
     parsed = lab_results.select("member_id", "date_resulted", "result_name", lab_value)
     return parsed.where(F.col("lab_value").isNotNull())
 
