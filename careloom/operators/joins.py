@@ -78,7 +78,8 @@ def join_measured(
 
     Meant for lookups that are cheap to read twice, such as code lists and stored vocabularies.
     """
-    row_bytes = F.octet_length(F.concat_ws("", *lookup.columns)) + 16 * len(lookup.columns)
+    as_text = (F.col(name).cast("string") for name in lookup.columns)
+    row_bytes = F.octet_length(F.concat_ws("", *as_text)) + 16 * len(lookup.columns)
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) < broadcast_bytes:
         return facts.join(F.broadcast(lookup), list(on), how)
     return join_salted(facts, lookup, on, how)
