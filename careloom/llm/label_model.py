@@ -6,15 +6,15 @@ independent, and expectation-maximisation finds the accuracies that explain thei
 over all rows, and there are at most ``3 ** labellers`` of them however large the corpus is.
 """
 
-from collections.abc import Sequence
+import warnings
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.functions.scores import sigmoid
-from careloom.models.arrays import logistic
+from careloom.models.arrays import log_softmax
 
 MAX_LABELLERS = 11
 
@@ -22,7 +22,7 @@ MAX_LABELLERS = 11
 _BELIEVED_ACCURACY, _BELIEF_VOTES = 0.85, 4.0
 # Labellers are never quite independent, so none is trusted beyond this, at any corpus size.
 _MOST_ACCURATE = 0.999
-_TOLERANCE, _MAX_ITERATIONS = 1e-9, 20_000
+_TOLERANCE, _MAX_ITERATIONS = 1e-6, 100_000
 
 
 def vote(yes: Column, no: Column) -> Column:
@@ -32,29 +32,33 @@ def vote(yes: Column, no: Column) -> Column:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of positives, and how often each labeller's vote is right on either class."""
+    """The hidden classes' ``shares``, and how often each labeller that votes on one says yes.
 
-    prior: float
-    sensitivity: np.ndarray
-    specificity: np.ndarray
+    The first class is the positive one, and all others are negative.
+    """
+
+    shares: np.ndarray
+    yes_rates: np.ndarray
+
+    @property
+    def accuracies(self) -> np.ndarray:
+        """How often each labeller is right when it votes."""
+        return self.shares[0] * self.yes_rates[0] + self.shares[1:] @ (1 - self.yes_rates[1:])
 
     def probability(self, votes: Sequence[Column]) -> Column:
         """The posterior probability of the positive class, given one vote per labeller."""
-        log_odds = F.lit(_logit(self.prior))
-        for cast, for_it, against_it in zip(votes, *self._evidence(), strict=True):
-            log_odds += F.when(cast > 0, for_it).when(cast < 0, against_it).otherwise(0.0)
-        return sigmoid(log_odds)
-
-    def pattern_probability(self, patterns: np.ndarray) -> np.ndarray:
-        """`probability` for each row of a matrix of votes."""
-        for_it, against_it = self._evidence()
-        return logistic(_logit(self.prior) + (patterns > 0) @ for_it + (patterns < 0) @ against_it)
+        joint = []
+        for share, rates in zip(self.shares.tolist(), self.yes_rates.tolist()):
+            joint.append(F.lit(share))
+            for cast, rate in zip(votes, rates, strict=True):
+                joint[-1] *= F.when(cast > 0, rate).when(cast < 0, 1 - rate).otherwise(1.0)
+        return joint[0] / sum(joint)
 
-    def _evidence(self) -> tuple[list[float], list[float]]:
-        return (
-            np.log(self.sensitivity / (1 - self.specificity)).tolist(),
-            np.log((1 - self.sensitivity) / self.specificity).tolist(),
-        )
+    def posteriors(self, patterns: np.ndarray) -> np.ndarray:
+        """For each row of a matrix of votes, the probabilities of all classes."""
+        for_it = (patterns > 0) @ np.log(self.yes_rates.T)
+        against_it = (patterns < 0) @ np.log1p(-self.yes_rates.T)
+        return np.exp(log_softmax(np.log(self.shares) + for_it + against_it))
 
 
 def count_patterns(rows: DataFrame, columns: Sequence[Column]) -> tuple[np.ndarray, np.ndarray]:
@@ -65,38 +69,53 @@ def count_patterns(rows: DataFrame, columns: Sequence[Column]) -> tuple[np.ndarr
     return table[:, :-1], table[:, -1].astype(float)
 
 
-def fit_label_model(patterns: np.ndarray, counts: np.ndarray, balanced: bool = False) -> LabelModel:
-    """Fit the model to counted patterns of votes. Without any, it keeps its first beliefs.
+def fit_balanced(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
+    """Two even classes, and one accuracy, no worse than chance, for each labeller.
+
+    This stays identifiable when most labellers only ever vote one way.
+    """
+
+    def estimate(_: np.ndarray, yes: np.ndarray, no: np.ndarray) -> LabelModel:
+        right = yes[0] + no[1] + _BELIEF_VOTES * _BELIEVED_ACCURACY
+        accuracy = (right / ((yes + no).sum(axis=0) + _BELIEF_VOTES)).clip(0.5, _MOST_ACCURATE)
+        return LabelModel(np.full(2, 0.5), np.array([accuracy, 1 - accuracy]))
+
+    return _maximise(patterns, counts, 2, estimate)
+
 
-    A ``balanced`` model has even classes and one accuracy, above chance, for each labeller. That
-    stays identifiable when most labellers only ever vote one way.
+def fit_failure_modes(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
+    """One positive class, and as many negative ones as labellers, for rows that fail differently.
+
+    A single negative class would settle on the commonest way of failing and pass all others. Each
+    one here starts from one labeller's objections. It must draw some from every labeller, so it
+    lasts only where objections come together; a labeller that objects alone is found inaccurate.
     """
     labellers = patterns.shape[1]
-    if labellers > MAX_LABELLERS:
-        raise ValueError(f"At most {MAX_LABELLERS} labellers are supported, not {labellers}.")
-    said_yes, said_no, voted = patterns > 0, patterns < 0, patterns != 0
+    objects = np.eye(labellers + 1, labellers, -1, bool)
+    believed = np.where(objects, 1 - _BELIEVED_ACCURACY, _BELIEVED_ACCURACY)
+    highest = np.append(_MOST_ACCURATE, np.full(labellers, _BELIEVED_ACCURACY))[:, None]
+    lowest = np.append(0.5, np.full(labellers, 1 - _MOST_ACCURATE))[:, None]
+
+    def estimate(members: np.ndarray, yes: np.ndarray, no: np.ndarray) -> LabelModel:
+        shares = members + np.append(1, np.full(labellers, 1 / labellers))
+        rates = (yes + _BELIEF_VOTES * believed) / (yes + no + _BELIEF_VOTES)
+        rates = rates.clip(lowest, np.where(objects, 0.5, highest))
+        return LabelModel(shares / shares.sum(), rates)
 
-    def accuracy(right: np.ndarray, cast: np.ndarray, least: float) -> np.ndarray:
-        estimate = (right + _BELIEF_VOTES * _BELIEVED_ACCURACY) / (cast + _BELIEF_VOTES)
-        return estimate.clip(least, _MOST_ACCURATE)
+    return _maximise(patterns, counts, labellers + 1, estimate)
 
-    model = LabelModel(0.5, *np.full((2, labellers), _BELIEVED_ACCURACY))
-    posterior = model.pattern_probability(patterns)
+
+def _maximise(
+    patterns: np.ndarray, counts: np.ndarray, classes: int, estimate: Callable[..., LabelModel]
+) -> LabelModel:
+    """Alternate between the classes' expected members and votes, and the model that fits them."""
+    posteriors = np.zeros((len(patterns), classes))
     for _ in range(_MAX_ITERATIONS):
-        positive, negative = counts * posterior, counts * (1 - posterior)
-        if balanced:
-            both = accuracy(positive @ said_yes + negative @ said_no, counts @ voted, 0.5)
-            model = LabelModel(0.5, both, both)
-        else:
-            sensitivity = accuracy(positive @ said_yes, positive @ voted, 0.5)
-            # A vote may turn out to mean nothing, but never its opposite.
-            specificity = accuracy(negative @ said_no, negative @ voted, 1 - sensitivity)
-            model = LabelModel((positive.sum() + 1) / (counts.sum() + 2), sensitivity, specificity)
-        before, posterior = posterior, model.pattern_probability(patterns)
-        if np.abs(posterior - before).max(initial=0) < _TOLERANCE:
+        members = posteriors.T * counts
+        model = estimate(members.sum(axis=1), members @ (patterns > 0), members @ (patterns < 0))
+        before, posteriors = posteriors, model.posteriors(patterns)
+        if np.abs(posteriors - before)[:, 0].max(initial=0) < _TOLERANCE:
             break
+    else:
+        warnings.warn("The label model ended at its iteration limit.", RuntimeWarning, stacklevel=3)
     return model
-
-
-def _logit(probability: float) -> float:
-    return float(np.log(probability / (1 - probability)))

@@ -18,7 +18,7 @@ from careloom.functions.numbers import array_literal
 from careloom.functions.scores import sigmoid
 from careloom.llm.corpus import whole_text
 from careloom.llm.expressions import bind, find_matches, masked, reach_of
-from careloom.llm.label_model import LabelModel, count_patterns, fit_label_model, vote
+from careloom.llm.label_model import LabelModel, count_patterns, fit_balanced, vote
 from careloom.llm.personal_kinds import IMPERSONAL_CUES, KINDS, Kind
 from careloom.models.arrays import logistic
 from careloom.session import staged
@@ -94,8 +94,8 @@ def fit_span_classifier(found: DataFrame) -> SpanClassifier:
         spans, [F.col("features")[i] for i in range(len(_FEATURE_VALUES))]
     )
     votes = features[:, : len(LABELLERS)] - 1
-    labellers = fit_label_model(votes, counts, balanced=True)
-    soft_labels = labellers.pattern_probability(votes)
+    labellers = fit_balanced(votes, counts)
+    soft_labels = labellers.posteriors(votes)[:, 0]
 
     design = np.zeros((len(features), _FEATURE_OFFSETS[-1]))
     np.put_along_axis(design, features + _FEATURE_OFFSETS[:-1], 1.0, axis=1)

@@ -13,19 +13,26 @@ from pyspark.sql import functions as F
 from careloom.functions.numbers import array_total
 from careloom.llm.corpus import whole_text
 from careloom.llm.expressions import bind, words
-from careloom.llm.label_model import LabelModel, count_patterns, fit_label_model, vote
+from careloom.llm.label_model import (
+    MAX_LABELLERS,
+    LabelModel,
+    count_patterns,
+    fit_failure_modes,
+    vote,
+)
 from careloom.session import staged
 
 REPEAT_WINDOW = 8
 # Below this length, or above this share of repeated words, no vote can save a text.
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 
-# The characters that are counted in each text.
-_CHARACTER_CLASSES = {
+# The patterns that are counted in each text.
+_COUNTED = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
     "n_non_letters": r"[^\p{L}\p{M}\x20\x09-\x0D]",
     "n_sentence_ends": r"[.!?\u3002]",
+    "n_stray_marks": r"\p{Punct}(?:\p{Punct}{2,}|(?<=\s.)(?=\s))",
 }
 
 
@@ -36,6 +43,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     - ``n_lines`` that hold a word, and ``n_dup_lines``, those equal to an earlier line.
     - ``n_repeat_words``: the words within any 8-word window that occurs twice or more.
     - ``n_symbols``, ``n_capitals``, ``n_non_letters`` and ``n_sentence_ends``: characters.
+    - ``n_stray_marks``: punctuation that stands alone or in a run of three or more.
     """
     text = whole_text()
 
@@ -56,8 +64,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "doc_id",
         bind(words(text), word_counts).alias("words"),
         bind(lines, line_counts).alias("lines"),
-        *(F.regexp_count(text, F.lit(p)).alias(name) for name, p in _CHARACTER_CLASSES.items()),
-    ).select("doc_id", "words.*", "lines.*", *_CHARACTER_CLASSES)
+        *(F.regexp_count(text, F.lit(p)).alias(name) for name, p in _COUNTED.items()),
+    ).select("doc_id", "words.*", "lines.*", *_COUNTED)
     return counted.select("doc_id", *(F.col(name).cast("bigint") for name in counted.columns[1:]))
 
 
@@ -76,6 +84,7 @@ def standard_rules() -> dict[str, Column]:
     variety = F.when(F.col("n_words") >= 20, F.log("n_distinct_words") / F.log("n_words"))
     return {
         "symbols": at_most(share("n_symbols", "n_words", 5), 0.05, 0.2),
+        "stray_marks": at_most(share("n_stray_marks", "n_words", 5), 0.05, 0.2),
         "capitals": at_most(share("n_capitals", "word_chars", 30), 0.2, 0.4),
         "non_letters": at_most(share("n_non_letters", "word_chars", 30), 0.12, 0.25),
         "word_length": vote(word_length.between(3, 8), ~word_length.between(2.5, 12)),
@@ -88,7 +97,9 @@ def standard_rules() -> dict[str, Column]:
 
 def fit_rule_model(statistics: DataFrame, rules: Mapping[str, Column]) -> LabelModel:
     """The rules' accuracies, in their order, from their votes on every row of the statistics."""
-    return fit_label_model(*count_patterns(statistics, list(rules.values())))
+    if len(rules) > MAX_LABELLERS:
+        raise ValueError(f"At most {MAX_LABELLERS} rules are supported, not {len(rules)}.")
+    return fit_failure_modes(*count_patterns(statistics, list(rules.values())))
 
 
 def judge_quality(
@@ -103,14 +114,17 @@ def judge_quality(
     rules = rules or standard_rules()
     statistics = staged(text_statistics(docs))
     model = fit_rule_model(statistics, rules)
+
+    def posterior(votes: Column) -> Column:
+        return model.probability([votes[name] for name in rules])
+
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return statistics.withColumns(
-        {
-            "votes": F.struct(*(rule.alias(name) for name, rule in rules.items())),
-            "quality": model.probability(list(rules.values())),
-            "base_failed": (F.col("n_words") < MIN_WORDS) | too_repetitive,
-        }
-    ).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
+    return (
+        statistics.withColumn("votes", F.struct(*(rule.alias(n) for n, rule in rules.items())))
+        .withColumn("quality", bind(F.col("votes"), posterior))
+        .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+        .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
+    )
 
 
 def _repeated_words(found: Column) -> Column:
