@@ -65,7 +65,7 @@ def candidate_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     A range may repeat its ``source`` from ``shift`` words further on. A range without a source
     holds passages all of whose min-hashes occur earlier, wherever that may be.
     """
-    match = F.struct("window", "source", "source_centre")
+    match = F.struct("min_hash", "window", "source", "source_centre")
     # A document has a few matches per passage length, however often it occurs in the table.
     matches = _matches(_windows(texts, rule)).groupBy("document").agg(F.collect_set(match))
     return matches.toDF("document", "matches").mapInArrow(

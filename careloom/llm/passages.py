@@ -22,7 +22,7 @@ from careloom.functions.numbers import array_total
 from careloom.llm.corpus import DOCUMENT_KEY, boxed, document_key, whole_text
 from careloom.llm.expressions import bind, reach_of, words
 from careloom.llm.passage_candidates import PassageRule, candidate_passages
-from careloom.llm.shingles import Words, offsets_of, shingles, text_bytes, text_chunks
+from careloom.llm.shingles import Words, mix, offsets_of, shingles, text_bytes, text_chunks
 from careloom.operators.joins import join_measured, join_salted
 from careloom.session import staged
 
@@ -187,9 +187,9 @@ def _verify_chunk(chunk: pa.RecordBatch, rule: PassageRule) -> list:
     left = np.flatnonzero(suspected & ~explained)
     left_row = np.searchsorted(own.offsets, left, "right") - 1
     left_start = left - own.offsets[left_row]
-    sums = np.append(np.uint64(0), np.cumsum(own.items))
-    content = np.append(0 * origin, (sums[left + rule.span] - sums[left]).view(np.int64))
-    source_start = np.append(np.maximum(start + shift[origin], 0), 0 * left)
+    content = sum(mix(own.items[left + place], place) for place in range(rule.span))
+    content = np.append(np.zeros_like(origin), content.view(np.int64))
+    source_start = np.append(np.maximum(start + shift[origin], 0), np.zeros_like(left))
     source = ranges.field("source").take(pa.array([*origin, *[None] * len(left)], pa.int64()))
     row, start = np.append(rows[origin], left_row), np.append(start, left_start)
     end = np.append(end, left_start + rule.min_words)
