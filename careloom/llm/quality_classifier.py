@@ -165,7 +165,8 @@ def _fit_projection(examples: Shards, dimensions: int) -> np.ndarray:
         lower = gram[np.tril_indices(_TERMS)].astype(np.float32)
         return {"gram": lower, "holders": holders, "rows": np.array(rows)}
 
-    total = Shards(examples.rows.coalesce(examples.count), examples.count).total(moments, _TERMS**2)
+    merged = Shards(examples.rows.coalesce(examples.count), examples.count)
+    total = merged.total(moments, _TERMS**2) or moments(iter([]))
     gram = np.zeros((_TERMS, _TERMS))
     gram[np.tril_indices(_TERMS)] = total["gram"]
     idf = (1 + np.log((1 + total["rows"]) / (1 + total["holders"])))[:, None]

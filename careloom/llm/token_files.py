@@ -49,7 +49,9 @@ class TokenLayout:
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_documents,
+            # Documents differ too much in length for sizes to be estimated from earlier ones.
             "parquet.page.size.row.check.min": 1,
+            "parquet.page.size.row.check.max": 1,
         }
 
 
