@@ -28,16 +28,14 @@ def hot_keys(
 ) -> dict[int, int]:
     """The hashes of the heaviest keys in a sample, each with the tasks that its rows would fill."""
     fraction = min(1.0, _EXPECTED_SAMPLE_HITS / hot_key_rows)
-    heaviest = (
-        rows.select(*on)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*on))
-        .agg((F.count("*") / fraction / hot_key_rows).alias("tasks"))
-        .where(F.col("tasks") > 1)
-        .orderBy(F.desc("tasks"))
-        .take(_MAX_HOT_KEYS)
-    )
-    return {key: math.ceil(tasks) for key, tasks in heaviest}
+    sample = rows.select(*on).sample(fraction, seed=0)
+    return _heaviest(sample.groupBy(F.xxhash64(*on)).agg(F.count("*") / fraction), hot_key_rows)
+
+
+def _heaviest(rows_per_key: DataFrame, hot_key_rows: int) -> dict[int, int]:
+    heavy = rows_per_key.toDF("key", "rows").where(F.col("rows") > hot_key_rows)
+    heaviest = heavy.orderBy(F.desc("rows")).take(_MAX_HOT_KEYS)
+    return {key: math.ceil(rows / hot_key_rows) for key, rows in heaviest}
 
 
 def join_salted(
@@ -46,24 +44,30 @@ def join_salted(
     on: Sequence[str],
     how: How = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """An equi-join that spreads the rows of `hot_keys` and repeats only those keys' lookup rows.
 
     The sample decides how rows are spread, never which rows come out: all other keys are joined as
     usual. The salt is the row's input partition, which a retried task sees again, and which
-    separates even identical rows.
+    separates even identical rows. If the lookup has each key's number of facts in a column,
+    ``counted_in`` names it, and the facts are not scanned for a sample.
     """
-    hot = hot_keys(facts, on, hot_key_rows)
+    # Equal keys of different types would hash differently.
+    types = {name: facts.schema[name].dataType.simpleString() for name in on}
+    retyped = lookup.withColumns({name: F.col(name).try_cast(types[name]) for name in on})
+    if counted_in:
+        hot = _heaviest(retyped.select(F.xxhash64(*on), counted_in), hot_key_rows)
+    else:
+        hot = hot_keys(facts, on, hot_key_rows)
     if not hot:
         return facts.join(lookup, list(on), how)
 
     salts = min(max(hot.values()), _MAX_SALTS)
     is_hot = F.xxhash64(*on).isin(list(hot))
-    # Equal keys of different types would hash differently.
-    lookup = lookup.withColumns({n: F.col(n).try_cast(facts.schema[n].dataType) for n in on})
     spread = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    repeated = retyped.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
