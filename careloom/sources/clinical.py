@@ -36,11 +36,15 @@ def read_clinical_tables(spark: SparkSession, warehouse: str) -> ClinicalTables:
     return ClinicalTables(*(read_table(spark, warehouse, name) for name in ClinicalTables._fields))
 
 
-def read_clinical_files(spark: SparkSession, location: str) -> ClinicalTables:
+def read_clinical_files(
+    spark: SparkSession, location: str, multi_line: bool = True
+) -> ClinicalTables:
     """The outpatient tables from the CSV files under ``<location>/raw``."""
     return ClinicalTables(
         **{
-            name: read_named_columns(spark, f"{location}/{path}", SCHEMAS[name])
+            name: read_named_columns(
+                spark, f"{location}/{path}", SCHEMAS[name], multi_line=multi_line
+            )
             for name, path in CLINICAL_FILES.items()
         }
     )

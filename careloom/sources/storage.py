@@ -3,22 +3,20 @@
 import re
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 # The names that Spark gives to the contents of an output folder.
 _SPARK_OUTPUT = re.compile(r"_temporary|__magic.*|\..*\.crc|\.spark-.*|part-.*|\w+=.*")
 
 
-def _glob(spark: SparkSession, pattern: str) -> tuple:
+def _glob(spark: SparkSession, pattern: str) -> list:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, list(file_system.globStatus(path) or [])
+    return list(file_system.globStatus(path) or [])
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, including those that Spark's readers hide."""
-    _, statuses = _glob(spark, pattern)
-    return [status.getPath().toString() for status in statuses]
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
 def wildcard_values(spark: SparkSession, location: str, pattern: str) -> list[str]:
@@ -30,21 +28,12 @@ def wildcard_values(spark: SparkSession, location: str, pattern: str) -> list[st
     return sorted(suffix.search(path)[1] for path in paths)
 
 
-def has_file_over(spark: SparkSession, location: str, size: int) -> bool:
-    """Whether any one file at the location has more than ``size`` bytes."""
-    file_system, statuses = _glob(spark, location)
-    if all(file_system.getContentSummary(s.getPath()).getLength() <= size for s in statuses):
-        return False
-    files = spark.read.format("binaryFile").load(location)
-    return not files.where(F.col("length") > size).isEmpty()
-
-
 def check_replaceable(spark: SparkSession, location: str) -> None:
     """Raise unless the location is unused or holds only earlier output, finished or not.
 
     Spark's overwrite mode empties its target, so a mistyped location must not get that far.
     """
-    _, statuses = _glob(spark, location)
+    statuses = _glob(spark, location)
     if not statuses or matching_paths(spark, f"{location}/{{_SUCCESS,metadata/_*}}"):
         return
     names = (path.rpartition("/")[2] for path in matching_paths(spark, f"{location}/*"))

@@ -2,16 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from careloom.functions.dates import parse_moment
-from careloom.sources.storage import check_replaceable, has_file_over
-
-# Spark reads a CSV file with line breaks in its fields in one task. From this size on it is worth a
-# shuffle to split the file instead.
-WHOLE_FILE_BYTES = 2**30
+from careloom.sources.storage import check_replaceable
 
 # RFC 4180: a quote is escaped by doubling it, and spaces and backslashes are ordinary text.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -26,83 +22,18 @@ def read_csv(
     schema: str | None,
     header: bool = True,
     separator: str = ",",
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    multi_line: bool = True,
     **options,
 ) -> DataFrame:
     """Read CSV columns by position, or without a schema as text under their header names.
 
-    Quoted fields may hold separators and line breaks, and files of any size are read in parallel.
+    With ``multi_line`` quoted fields may hold line breaks, and each file is read by one task.
+    Without it every line is a record, and Spark splits large files among tasks. Unless a
+    ``lineSep`` is given, Spark reads a file's own kind of line end as LF within fields too.
     """
     options |= {**_DIALECT, "sep": separator, "nullValue": _NULL_MARKER}
     reader = spark.read.options(**options, header=header, enforceSchema=schema is not None)
-    whole_files = reader.csv(location, schema, multiLine=True)
-    if not has_file_over(spark, location, whole_file_bytes):
-        return whole_files
-    lines = _physical_lines(spark, location)
-    if lines.where("odd_quotes = 1").isEmpty():
-        return reader.csv(location, whole_files.schema, multiLine=False)
-
-    fields = F.from_csv("text", whole_files.schema.toDDL(), options)
-    records = _records(lines, separator)
-    if schema is None:
-        names = F.struct(*(F.lit(name).alias(name) for name in whole_files.columns))
-        mismatch = F.raise_error(F.concat(F.lit("A different header in "), "file"))
-        records = records.where(
-            F.when(~F.col("first"), True).when(fields == names, False).otherwise(mismatch)
-        )
-    elif header:
-        records = records.where(~F.col("first"))
-    return records.select(F.inline(F.array(fields)))
-
-
-def _physical_lines(spark: SparkSession, location: str) -> DataFrame:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(location, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("text"),
-        (quotes % 2).alias("odd_quotes"),
-    )
-
-
-def _records(lines: DataFrame, separator: str) -> DataFrame:
-    """The ``text`` of each CSV record, and whether it is the ``first`` of its ``file``.
-
-    A record spans several lines from one with an odd number of quotes to the next such line. Each
-    input block counts these lines on its own and adds the count of the file's earlier blocks.
-    """
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        lines.groupBy("file", "block")
-        .agg(F.sum("odd_quotes").alias("carried"))
-        .withColumn("carried", F.coalesce(F.sum("carried").over(earlier), F.lit(0)))
-    )
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    counted = (
-        lines.withColumn("line", F.monotonically_increasing_id())
-        .join(carried, ["file", "block"])
-        .withColumn("odd_so_far", F.col("carried") + F.sum("odd_quotes").over(in_block))
-        .withColumn("first", (F.col("block") == 0) & (F.row_number().over(in_block) == 1))
-    )
-    is_part = (F.col("odd_so_far") % 2 == 1) | (F.col("odd_quotes") == 1)
-
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
-    field = rf'(?:(?:"[^"]*+")++|[^"\n\Q{separator}\E]*+)'
-    is_sound = F.col("text").rlike(rf"\A{field}(?:\Q{separator}\E{field})*+\r?\z")
-    stray_quote = F.raise_error(F.concat(F.lit("A stray quote in "), "file"))
-    rejoined = (
-        counted.where(is_part)
-        .groupBy("file", F.expr("(odd_so_far + 1) div 2"))
-        .agg(F.bool_or("first").alias("first"), F.array_join(parts, "\n").alias("text"))
-        .select("file", "first", F.when(is_sound, F.col("text")).otherwise(stray_quote))
-    )
-    return (
-        counted.where(~is_part)
-        .select("file", "first", "text")
-        .union(rejoined)
-        .withColumn("text", F.rtrim("text", F.lit("\r")))
-        .where(F.col("text") != "")
-    )
+    return reader.csv(location, schema, multiLine=multi_line)
 
 
 def read_named_columns(spark: SparkSession, location: str, schema: str, **options) -> DataFrame:
