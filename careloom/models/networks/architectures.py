@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from careloom.functions.sparse import active_positions
 from careloom.models.arrays import Ragged, to_matrix
 from careloom.models.networks.layers import (
+    VARIANCE_FLOOR,
     as_channel,
+    batch_norm,
     chain,
     convolution,
     dense,
@@ -24,7 +26,6 @@ from careloom.models.networks.layers import (
     max_pool,
     multi_hot_dense,
     relu,
-    rescale,
     standardize,
     tanh,
 )
@@ -34,7 +35,6 @@ from careloom.operators.signals import CLASS_NAMES
 from careloom.sources.signals import SIGNAL_LENGTH
 
 _TAPS = 5
-_VARIANCE_FLOOR = 1e-5
 
 
 class Network(ABC):
@@ -68,14 +68,14 @@ class Network(ABC):
 
 @dataclass(frozen=True)
 class SignalNetwork(Network):
-    """A classifier of ``signal``, whose time steps are standardised over the training rows."""
+    """A classifier of ``signal``, which stores the mean and deviation of each time step."""
 
     length: int = SIGNAL_LENGTH
     classes: int = len(CLASS_NAMES)
 
     @abstractmethod
     def layers(self, rows: int) -> list:
-        """The layers for a batch of ``rows`` standardised signals."""
+        """The layers for a batch of ``rows`` signals."""
 
     @property
     def pooled_width(self) -> int:
@@ -86,14 +86,14 @@ class SignalNetwork(Network):
         return F.col("signal")
 
     def forward(self, weights, column, random):
-        return chain(standardize, *self.layers(len(column)))(weights, to_matrix(column), random)
+        return chain(*self.layers(len(column)))(weights, to_matrix(column), random)
 
     def initial_weights(self, train, seed):
         mean, variance = np.zeros(self.length), np.ones(self.length)
         if not train.isEmpty():
             moments = Summarizer.metrics("mean", "variance").summary(array_to_vector(train.inputs))
             mean, variance = (vector.toArray() for vector in train.agg(moments).first()[0])
-        statistics = {"input.mean": mean, "input.deviation": np.sqrt(variance + _VARIANCE_FLOOR)}
+        statistics = {"input.mean": mean, "input.deviation": np.sqrt(variance + VARIANCE_FLOOR)}
         return super().initial_weights(train, seed) | statistics
 
 
@@ -104,7 +104,7 @@ class SignalMLP(SignalNetwork):
         return {"hidden": (16, self.length), "output": (self.classes, 16)}
 
     def layers(self, rows):
-        return [dense("hidden"), tanh, dense("output")]
+        return [standardize, dense("hidden"), tanh, dense("output")]
 
 
 class SignalCNN(SignalNetwork):
@@ -128,15 +128,11 @@ class SignalCNN(SignalNetwork):
     def layers(self, rows):
         # Pooling and ReLU commute, and pooling first halves the work.
         blocks = (chain(convolution(name), max_pool, relu) for name in ("conv1", "conv2"))
-        return [as_channel, *blocks, flatten, dense("hidden"), relu, dense("output")]
+        return [standardize, as_channel, *blocks, flatten, dense("hidden"), relu, dense("output")]
 
 
 class SignalCNNGRU(SignalNetwork):
-    """Batch normalisation, two convolution blocks with dropout, one GRU step and 16 ReLU units.
-
-    The normalisation uses the statistics of the whole training split instead of each mini-batch's,
-    so that all shards normalise alike.
-    """
+    """Batch normalisation, two convolution blocks with dropout, one GRU step and 16 ReLU units."""
 
     def shapes(self):
         return {
@@ -156,7 +152,7 @@ class SignalCNNGRU(SignalNetwork):
     def layers(self, rows):
         drop = dropout(0.2)
         blocks = (chain(convolution(name), drop, max_pool, relu) for name in ("conv1", "conv2"))
-        encode = [rescale("norm"), as_channel, *blocks, flatten, drop, dense("project")]
+        encode = [batch_norm("norm"), as_channel, *blocks, flatten, drop, dense("project")]
         single_steps = gru("gru", np.arange(rows + 1))
         return [*encode, single_steps, drop, dense("hidden"), relu, dense("output")]
 

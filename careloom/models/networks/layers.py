@@ -2,7 +2,8 @@
 
 A layer is called as ``layer(weights, inputs, random)``, where ``random`` is a generator during
 training and None otherwise. It returns its outputs and ``backward(d_outputs, gradients)``,
-which records the gradients of the layer's weights and returns the gradient of its inputs.
+which records the gradients of the layer's weights and returns the gradient of its inputs. Only a
+training pass keeps what that needs.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,8 @@ from careloom.models.arrays import Ragged, logistic
 
 Layer = Callable[[dict, object, np.random.Generator | None], tuple[np.ndarray, Callable]]
 
+VARIANCE_FLOOR = 1e-5
+
 
 def chain(*layers: Layer) -> Layer:
     """The layers applied one after another."""
@@ -144,16 +147,29 @@ def standardize(weights, x, random):
     return (x - weights["input.mean"]) / weights["input.deviation"], lambda d, gradients: None
 
 
-def rescale(name: str) -> Layer:
-    """A learned gain and offset for each position."""
+def batch_norm(name: str, momentum: float = 0.1) -> Layer:
+    """Batch normalisation of each position of the input (Ioffe and Szegedy, 2015).
+
+    Training uses the mini-batch's statistics, and each backward pass moves the stored ones towards
+    them. Scoring uses only the stored ones. As a first layer it gives no gradient of its input.
+    """
 
     def forward(weights, x, random):
+        if random is None:
+            normal, _ = standardize(weights, x, random)
+        else:
+            normal = (x - x.mean(axis=0)) / np.sqrt(x.var(axis=0) + VARIANCE_FLOOR)
+
         def backward(d, gradients):
-            gradients[f"{name}.weight"] = (d * x).sum(axis=0)
+            gradients[f"{name}.weight"] = (d * normal).sum(axis=0)
             gradients[f"{name}.bias"] = d.sum(axis=0)
-            return d * weights[f"{name}.weight"]
+            if len(x) > 1:
+                mean, variance = weights["input.mean"], weights["input.deviation"] ** 2
+                variance += momentum * (x.var(axis=0, ddof=1) + VARIANCE_FLOOR - variance)
+                weights["input.mean"] = mean + momentum * (x.mean(axis=0) - mean)
+                weights["input.deviation"] = np.sqrt(variance)
 
-        return x * weights[f"{name}.weight"] + weights[f"{name}.bias"], backward
+        return normal * weights[f"{name}.weight"] + weights[f"{name}.bias"], backward
 
     return forward
 
@@ -180,7 +196,8 @@ def gru(name: str, offsets: np.ndarray) -> Layer:
             reset, update, memory = gates[:, :size], gates[:, size:], fed_back[:, -size:]
             candidate = np.tanh(driven[rows, -size:] + reset * memory)
             state[live] = (1 - update) * candidate + update * before
-            tape.append((live, rows, before, reset, update, memory, candidate))
+            if random is not None:
+                tape.append((live, rows, before, reset, update, memory, candidate))
 
         def backward(d, gradients):
             d_state = d.copy()

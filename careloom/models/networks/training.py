@@ -129,7 +129,7 @@ def _run_pass(
 
 
 def loss_gradients(
-    network: Network, weights: Weights, batch: pa.RecordBatch, random: np.random.Generator | None
+    network: Network, weights: Weights, batch: pa.RecordBatch, random: np.random.Generator
 ) -> Weights:
     """The gradients of the mean cross-entropy of a batch of ``inputs`` and ``label``."""
     logits, backward = network.forward(weights, batch["inputs"], random)

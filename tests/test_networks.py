@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careloom.models.arrays import log_softmax, to_lists
 from careloom.models.networks.architectures import SIGNAL_NETWORKS, SignalMLP, VisitGRU
+from careloom.models.networks.layers import batch_norm
 from careloom.models.networks.scoring import batch_logits, score_network
 from careloom.models.networks.training import Schedule, loss_gradients, train_network
 from careloom.operators.metrics import loss_accuracy
@@ -48,6 +49,16 @@ def test_a_score_does_not_depend_on_its_batch(case):
     np.testing.assert_allclose(batch_logits(network, weights, inputs), alone, atol=1e-12)
 
 
+def test_batch_normalisation_trains_on_the_batch_and_scores_with_running_statistics():
+    x = np.random.default_rng(0).normal(5, 3, (40, 2))
+    weights = {"input.mean": 0.0, "input.deviation": np.ones(2), "norm.weight": 2, "norm.bias": 1}
+    trained, backward = batch_norm("norm")(weights, x, np.random.default_rng(0))
+    np.testing.assert_allclose([trained.mean(0), trained.std(0)], [[1, 1], [2, 2]], atol=1e-4)
+    backward(np.ones_like(x), {})
+    expected = (x - 0.1 * x.mean(0)) / np.sqrt(0.9 + 0.1 * x.var(0, ddof=1))
+    np.testing.assert_allclose(batch_norm("norm")(weights, x, None)[0], 2 * expected + 1, atol=1e-4)
+
+
 @pytest.fixture(scope="module")
 def signals(spark):
     random = np.random.default_rng(0)
