@@ -24,4 +24,4 @@ def matches_codes(code: Column, codes: Collection[str], prefixes: Collection[str
     matched = code.isin(sorted(codes))
     for prefix in prefixes:
         matched |= code.startswith(prefix)
-    return F.coalesce(matched, F.lit(False))
+    return code.isNotNull() & matched

@@ -52,8 +52,8 @@ def _records(rows: DataFrame, source: str, time: str, name: str, value: str = "N
 def diagnosis_records(encounters: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Diagnoses with the member and time of their encounter. Unknown encounters are dropped."""
     timed = encounters.withColumn("encounter_time", parse_moment(F.col("encounter_datetime")))
-    joined = join_salted(diagnoses, timed, ["encounter_id"])
-    return _records(joined, "diagnosis", "encounter_time", "code_id")
+    # Neither side is an aggregate, so adaptive execution splits a catch-all encounter.
+    return _records(diagnoses.join(timed, "encounter_id"), "diagnosis", "encounter_time", "code_id")
 
 
 def lab_records(lab_results: DataFrame) -> DataFrame:
@@ -104,12 +104,15 @@ def listed_records(records: DataFrame, code_lists: DataFrame, fold_case: bool =
     return _join_filter_lists(records, code_lists, fold_case, "left_semi").select(*records.columns)
 
 
-def listed_clinical_records(tables: ClinicalTables, code_lists: DataFrame) -> DataFrame:
+def listed_clinical_records(
+    tables: ClinicalTables, code_lists: DataFrame, fold_case: bool = True
+) -> DataFrame:
     """The listed part of `clinical_records`. Other diagnoses never reach the join to encounters."""
     naming = {"source": F.lit("diagnosis"), "item_name": F.col("code_id")}
-    diagnoses = listed_records(tables.encounter_diagnoses.withColumns(naming), code_lists)
+    diagnoses = tables.encounter_diagnoses.withColumns(naming)
     others = lab_records(tables.lab_results).union(medication_records(tables.medication_orders))
-    return diagnosis_records(tables.encounters, diagnoses).union(listed_records(others, code_lists))
+    diagnoses, others = (listed_records(r, code_lists, fold_case) for r in (diagnoses, others))
+    return diagnosis_records(tables.encounters, diagnoses).union(others)
 
 
 def list_coverage(marked: DataFrame) -> DataFrame:

@@ -66,6 +66,15 @@ class PhenotypeRules:
         code_sets = {name: frozenset(lists[name]) for name in _CODE_SETS}
         return cls(**code_sets, lab_thresholds=thresholds, **options)
 
+    def bears_on_diagnosis(self, code: Column) -> Column:
+        """Whether any rule looks at this diagnosis code."""
+        codes = {*self.type1_dx, *self.type2_dx, *self.related_dx}
+        return matches_codes(code, codes, self.related_prefixes)
+
+    def bears_on_drug(self, name: Column) -> Column:
+        """Whether any rule looks at this drug."""
+        return matches_codes(F.lower(name), {*self.type1_drug, *self.type2_drug})
+
     def threshold(self, test_name: Column) -> Column:
         """The value from which a test is abnormal, or null for other tests."""
         threshold = F.lit(None).cast("double")

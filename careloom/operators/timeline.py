@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.dates import parse_day
 from careloom.operators.joins import join_salted
+from careloom.session import checkpointed
 
 PREDICTION_DAYS = 30
 OBSERVATION_DAYS = 2000
@@ -28,6 +29,17 @@ def index_dates(
     For the dead it lies ``prediction_days`` before the earliest reported death, with or without
     events. For the living it is the last event date; without one they get no row.
     """
+    return _anchors(events, deaths, prediction_days).drop("event_rows")
+
+
+def stored_anchors(
+    events: DataFrame, deaths: DataFrame, prediction_days: int = PREDICTION_DAYS
+) -> DataFrame:
+    """Stored `index_dates` with each patient's ``event_rows``, which save the windows a scan."""
+    return checkpointed(_anchors(events, deaths, prediction_days))
+
+
+def _anchors(events: DataFrame, deaths: DataFrame, prediction_days: int) -> DataFrame:
     dates = events.select("patient_id", "event_date").unionByName(
         deaths.select("patient_id", "death_date"), allowMissingColumns=True
     )
@@ -37,13 +49,16 @@ def index_dates(
         .agg(
             F.when(died.isNull(), "alive").otherwise("dead").alias("cohort"),
             F.coalesce(F.date_sub(died, prediction_days), F.max("event_date")).alias("index_date"),
+            F.count("event_date").alias("event_rows"),
         )
         .where(F.col("index_date").isNotNull())
     )
 
 
 def _with_index_date(events: DataFrame, anchors: DataFrame) -> DataFrame:
-    return join_salted(events, anchors.select("patient_id", "index_date"), ["patient_id"])
+    counts = "event_rows" if "event_rows" in anchors.columns else None
+    joined = join_salted(events, anchors.drop("cohort"), ["patient_id"], counted_in=counts)
+    return joined.select(*events.columns, "index_date")
 
 
 def observation_window(
@@ -75,5 +90,5 @@ def observed_events(
     prediction_days: int = PREDICTION_DAYS,
 ) -> DataFrame:
     """`observation_window` around the `index_dates` of the same events."""
-    anchors = index_dates(events, deaths, prediction_days)
+    anchors = stored_anchors(events, deaths, prediction_days)
     return observation_window(events, anchors, observation_days)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.codes import icd9_category
 from careloom.operators.features import Vocabulary
-from careloom.operators.joins import HOT_KEY_ROWS, hot_keys, join_measured, join_salted
+from careloom.operators.joins import HOT_KEY_ROWS, hot_keys, join_measured
 from careloom.operators.ordering import index_rows, number_rows
 from careloom.sources.admissions import AdmissionTables, SequenceDataset
 
@@ -76,7 +76,8 @@ def _encoded_visits(
     numbers = vocabulary.entries.select("category", "feature_index")
     encoded = join_measured(diagnoses, numbers, ["category"], "left")
     labels = tables.subject_mortality.withColumnRenamed("mortality", "label")
-    labelled = join_salted(tables.admissions, labels, _SUBJECT)
+    # Neither side is an aggregate, so adaptive execution splits a catch-all subject.
+    labelled = tables.admissions.join(labels, _SUBJECT)
     return build_visits(labelled, encoded, codes), vocabulary
 
 

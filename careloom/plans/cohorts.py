@@ -9,14 +9,19 @@ from careloom.sources.tables import save_table
 
 
 def cohort_report(
-    spark: SparkSession, source: str, output: str, header: bool = True, top: int = 5
+    spark: SparkSession,
+    source: str,
+    output: str,
+    header: bool = True,
+    top: int = 5,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Compare dead and living patients by event count, encounter count and record length.
 
     Writes and returns ``statistics``, and writes each cohort's most frequent diagnoses, drugs and
     labs as ``top_codes``.
     """
-    events, deaths = load_event_log(spark, source, header)
+    events, deaths = load_event_log(spark, source, header, multi_line)
 
     def statistics() -> DataFrame:
         summary = cohorts.patients_with_cohort(cohorts.record_summary(events), deaths)

@@ -63,7 +63,7 @@ FROM anchored WHERE days_before BETWEEN -30 AND 0"""
 def prediction_window_events(spark: SparkSession, warehouse: str) -> DataFrame:
     """The events of the 30 days from each patient's index date, which a model predicts over."""
     events, deaths = inputs.event_log(spark, warehouse)
-    anchors = timeline.index_dates(events, deaths)
+    anchors = timeline.stored_anchors(events, deaths)
     return timeline.prediction_window(events, anchors).drop("index_date")
 
 

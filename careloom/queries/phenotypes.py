@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from careloom.functions.codes import matches_codes
 from careloom.operators import clinical, metrics, phenotype
 from careloom.operators.joins import join_salted
+from careloom.operators.phenotype import PhenotypeRules
 from careloom.queries import inputs
 from careloom.queries.inputs import RECORDS_SQL
-from careloom.sources.clinical import read_clinical_tables
+from careloom.sources.clinical import ClinicalTables, read_clinical_tables
 from careloom.sources.tables import read_table
 
 PHENOTYPE_SQL = f"""{RECORDS_SQL},
@@ -62,6 +63,15 @@ def abnormal_labs(spark: SparkSession, warehouse: str) -> DataFrame:
     return phenotype.abnormal_labs(labs, inputs.phenotype_rules(spark, warehouse))
 
 
+def _ruled_diagnoses(tables: ClinicalTables, rules: PhenotypeRules) -> DataFrame:
+    diagnoses = tables.encounter_diagnoses.where(rules.bears_on_diagnosis(F.col("code_id")))
+    return clinical.diagnosis_records(tables.encounters, diagnoses)
+
+
+def _ruled_orders(orders: DataFrame, rules: PhenotypeRules) -> DataFrame:
+    return clinical.medication_records(orders.where(rules.bears_on_drug(F.col("drug_name"))))
+
+
 FIRST_DRUG_ORDER_SQL = f"""
 WITH {PHENOTYPE_SQL}
 SELECT member_id, first_type1, first_type2,
@@ -71,8 +81,8 @@ FROM evidence WHERE coalesce(first_type1, first_type2) IS NOT NULL"""
 
 def first_drug_order(spark: SparkSession, warehouse: str) -> DataFrame:
     """When each member first received a type 1 and a type 2 diabetes drug, and which came first."""
-    orders = clinical.medication_records(read_table(spark, warehouse, "medication_orders"))
     rules = inputs.phenotype_rules(spark, warehouse)
+    orders = _ruled_orders(read_table(spark, warehouse, "medication_orders"), rules)
     return phenotype.first_drug_orders(phenotype.member_evidence(orders, rules))
 
 
@@ -84,8 +94,7 @@ SELECT member_id, branch, has_type1_dx FROM judged WHERE branch IS NOT NULL"""
 def phenotype_cases(spark: SparkSession, warehouse: str) -> DataFrame:
     """The type 2 diabetes cases, with the branch of the rule that admits each."""
     tables, rules = read_clinical_tables(spark, warehouse), inputs.phenotype_rules(spark, warehouse)
-    diagnoses = clinical.diagnosis_records(tables.encounters, tables.encounter_diagnoses)
-    records = diagnoses.union(clinical.medication_records(tables.medication_orders))
+    records = _ruled_diagnoses(tables, rules).union(_ruled_orders(tables.medication_orders, rules))
     return phenotype.cases(phenotype.member_evidence(records, rules), rules)
 
 
@@ -97,8 +106,7 @@ SELECT member_id, glucose_tests FROM judged WHERE is_control"""
 def phenotype_controls(spark: SparkSession, warehouse: str) -> DataFrame:
     """The controls: tested for glucose, never abnormal and free of diabetes-related diagnoses."""
     tables, rules = read_clinical_tables(spark, warehouse), inputs.phenotype_rules(spark, warehouse)
-    diagnoses = clinical.diagnosis_records(tables.encounters, tables.encounter_diagnoses)
-    records = diagnoses.union(clinical.lab_records(tables.lab_results))
+    records = _ruled_diagnoses(tables, rules).union(clinical.lab_records(tables.lab_results))
     return phenotype.controls(phenotype.member_evidence(records, rules))
 
 

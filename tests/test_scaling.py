@@ -8,10 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from careloom.models.shards import Shards
+from careloom.operators import timeline
 from careloom.operators.joins import join_measured, join_salted
 from careloom.operators.ordering import index_rows, number_rows, running_totals
 from careloom.operators.visits import number_visits
-from careloom.queries import cohorts, features
+from careloom.queries import cohorts, features, inputs, phenotypes
 from careloom.session import shared_folder
 from careloom.sources.tables import read_table
 from tests.support import assert_rows, physical_plan, rows_of
@@ -91,6 +92,32 @@ def test_scans_leave_out_unused_columns(spark, warehouse):
     assert "struct<patient_id:bigint,event_id:string>" in plan and "WindowGroupLimit" in plan
 
 
+def test_known_counts_choose_the_hot_keys(skewed, as_if_large):
+    counts = skewed.groupBy("key").count()
+    salted = join_salted(skewed, counts, ["key"], hot_key_rows=250, counted_in="count")
+    assert "_salt" in physical_plan(salted)
+    assert_rows(salted, rows_of(skewed.join(counts, "key")))
+
+
+def test_a_window_reads_every_event_twice(spark, warehouse):
+    events, deaths = inputs.event_log(spark, warehouse)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    timeline.observed_events(events.mapInArrow(counted, events.schema), deaths).count()
+    assert read.value == 2 * events.count()
+
+
+@pytest.mark.parametrize("query", [phenotypes.phenotype_cases, phenotypes.phenotype_controls])
+def test_diagnosis_codes_are_filtered_in_the_scan(spark, warehouse, query):
+    lines = physical_plan(query(spark, warehouse)).splitlines()
+    assert any(line.startswith("PushedFilters") and "In(code_id" in line for line in lines)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
