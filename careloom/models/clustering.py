@@ -15,6 +15,7 @@ from careloom.functions.numbers import array_literal
 from careloom.functions.scores import first_argmax
 from careloom.models.arrays import log_softmax, slices, to_lists, to_matrix
 from careloom.models.components import Points
+from careloom.models.convergence import warn_if_stopped
 from careloom.models.shards import add_up
 from careloom.models.weights import Weights
 from careloom.session import run_concurrently
@@ -24,7 +25,6 @@ SEED = 6250
 ALGORITHMS = ("kmeans", "gmm")
 
 _COVARIANCE_FLOOR = 1e-6
-_RANDOM_STARTS = 9
 _TRIAL_ITERATIONS = 8
 # A mixture has settled when its mean log-likelihood gains less than this.
 _TOLERANCE = 1e-3
@@ -56,7 +56,7 @@ class Centres:
 
 
 def fit_kmeans(
-    points: Points, k: int = CLUSTERS, seed: int = SEED, max_iterations: int = 40
+    points: Points, k: int = CLUSTERS, seed: int = SEED, max_iterations: int = 300
 ) -> Centres:
     """Fit k-means with Euclidean distance."""
     if not points.size:
@@ -64,6 +64,7 @@ def fit_kmeans(
     vectors = points.shards.rows.select(array_to_vector(F.col("point")).alias("features"))
     # The block solver fails when there are fewer distinct points than clusters.
     model = KMeans(k=k, seed=seed, maxIter=max_iterations, solver="row").fit(vectors)
+    warn_if_stopped("K-means", model.summary.numIter, max_iterations)
     return Centres(np.resize(model.clusterCenters(), (k, len(points.variances))))
 
 
@@ -122,41 +123,52 @@ class Mixture:
 
 
 def fit_mixtures(
-    points: Points, starts: Sequence[Centres], seed: int = SEED, max_iterations: int = 100
+    points: Points,
+    starts: Sequence[Centres],
+    seed: int = SEED,
+    max_iterations: int = 300,
+    random_starts: int = 0,
 ) -> list[Mixture]:
     """One mixture of the size of each set of centres, fitted by maximum likelihood.
 
-    The given centres compete with a few random ones for some iterations, and the most likely goes
-    on (Biernacki et al., 2003). All of them share the same passes.
+    With ``random_starts`` the given centres first compete with so many random ones, and the most
+    likely goes on (Biernacki et al., 2003). All mixtures share the same passes.
 
     Many members have equal features, so singular covariances are the rule. MLlib's mixture has no
     floor under them, and no way to choose its start.
     """
+    mixtures = [Mixture.around(centres) for centres in starts]
     if not points.size:
-        return [Mixture.around(centres) for centres in starts]
+        return mixtures
+    with points.shards.cached():
+        if random_starts:
+            mixtures = _best_starts(points, starts, random_starts, seed)
+        mixtures, _, passes = _improve(points, mixtures, max_iterations)
+    warn_if_stopped("A Gaussian mixture", passes, max_iterations)
+    return mixtures
+
+
+def _best_starts(points: Points, starts: Sequence[Centres], count: int, seed: int) -> list[Mixture]:
     rows = points.shards.rows
     shuffled = rows.orderBy(F.xxhash64(F.lit(seed), rows.columns[0])).select("point")
-    drawn = shuffled.take(_RANDOM_STARTS * max(len(centres.positions) for centres in starts))
+    drawn = shuffled.take(count * max(len(centres.positions) for centres in starts))
 
     def rivals(centres: Centres) -> list[Centres]:
-        draws = np.resize(drawn, (_RANDOM_STARTS, *centres.positions.shape))
-        return [centres, *map(Centres, draws)]
+        return [centres, *map(Centres, np.resize(drawn, (count, *centres.positions.shape)))]
 
-    with points.shards.cached():
-        trials = [Mixture.around(rival) for centres in starts for rival in rivals(centres)]
-        trials, likelihoods = _improve(points, trials, _TRIAL_ITERATIONS)
-        winners = likelihoods.reshape(len(starts), -1).round(6).argmax(axis=1)
-        best = [trials[n * (_RANDOM_STARTS + 1) + winner] for n, winner in enumerate(winners)]
-        return _improve(points, best, max_iterations)[0]
+    trials = [Mixture.around(rival) for centres in starts for rival in rivals(centres)]
+    trials, likelihoods, _ = _improve(points, trials, _TRIAL_ITERATIONS)
+    winners = likelihoods.reshape(len(starts), -1).round(6).argmax(axis=1)
+    return [trials[n * (count + 1) + winner] for n, winner in enumerate(winners)]
 
 
 def _improve(
     points: Points, starts: Sequence[Mixture], iterations: int
-) -> tuple[list[Mixture], np.ndarray]:
-    """The mixtures after expectation-maximisation, and their mean log-likelihoods."""
+) -> tuple[list[Mixture], np.ndarray, int]:
+    """The mixtures after expectation-maximisation, their mean log-likelihoods, and the passes."""
     mixtures, likelihoods = list(starts), np.full(len(starts), -np.inf)
-    unsettled = set(range(len(starts)))
-    for _ in range(iterations):
+    unsettled, passes = set(range(len(starts))), 0
+    while unsettled and passes < iterations:
         totals = _summed_moments(points, {n: mixtures[n] for n in unsettled})
         for n in list(unsettled):
             moments = (totals[n, name] for name in ("mass", "first", "second"))
@@ -164,9 +176,8 @@ def _improve(
             before, likelihoods[n] = likelihoods[n], totals[n, "likelihood"] / points.size
             if abs(likelihoods[n] - before) < _TOLERANCE:
                 unsettled.remove(n)
-        if not unsettled:
-            break
-    return mixtures, likelihoods
+        passes += 1
+    return mixtures, likelihoods, passes
 
 
 def _summed_moments(points: Points, mixtures: dict[int, Mixture]) -> dict:
@@ -181,13 +192,15 @@ def _summed_moments(points: Points, mixtures: dict[int, Mixture]) -> dict:
     return points.shards.total(over_shard, sum(m.covariances.size for m in mixtures.values()))
 
 
-def cluster_both_ways(points: Points, sizes: Sequence[int], seed: int = SEED) -> DataFrame:
+def cluster_both_ways(
+    points: Points, sizes: Sequence[int], seed: int = SEED, random_starts: int = 0
+) -> DataFrame:
     """Each row's cluster per algorithm and k, in columns such as ``kmeans_3`` and ``gmm_3``."""
     rows = points.shards.rows
     steps = (partial(fit_kmeans, points, k, seed) for k in sizes)
     starts = run_concurrently(rows.sparkSession, steps)
-    clusters = {}
-    for k, centres, mixture in zip(sizes, starts, fit_mixtures(points, starts, seed), strict=True):
+    mixtures, clusters = fit_mixtures(points, starts, seed, random_starts=random_starts), {}
+    for k, centres, mixture in zip(sizes, starts, mixtures, strict=True):
         clusters[f"kmeans_{k}"] = centres.nearest()["cluster"]
         clusters[f"gmm_{k}"] = first_argmax(mixture.probabilities())
     return rows.withColumns(clusters).drop("point")

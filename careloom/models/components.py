@@ -5,14 +5,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import StandardScaler, StandardScalerModel
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.sparse import INDICES, VALUES, sparse_vector
 from careloom.models.arrays import Ragged, slices, to_lists
-from careloom.models.shards import MAX_WIDTH, Shards, add_up, check_width, exact_shard_count
+from careloom.models.shards import MAX_WIDTH, Shards, check_width, exact_shard_count
 from careloom.models.weights import Weights
 from careloom.operators.features import SparseTable
 from careloom.session import checkpointed
@@ -28,19 +28,15 @@ _TOLERANCE = 1e-7
 _CHUNK_ROWS = 1024
 
 
-def _fit_scaler(rows: DataFrame, width: int) -> tuple[StandardScalerModel, DataFrame]:
-    check_width(width)
-    vectors = rows.withColumn("vector", sparse_vector(width))
-    scaler = StandardScaler(withMean=True, withStd=True, inputCol="vector", outputCol="scaled")
-    return scaler.fit(vectors), vectors
-
-
 def standardize(table: SparseTable, key: str = "member_id") -> DataFrame:
     """Dense ``scaled`` rows with zero mean and unit sample deviation. Constant features give 0."""
     if not table.width:
         return table.rows.select(key, F.col(VALUES).alias("scaled"))
-    scaler, vectors = _fit_scaler(checkpointed(table.rows), table.width)
-    return scaler.transform(vectors).select(key, vector_to_array(F.col("scaled")).alias("scaled"))
+    check_width(table.width)
+    vectors = checkpointed(table.rows.select(key, sparse_vector(table.width).alias("vector")))
+    scaler = StandardScaler(withMean=True, withStd=True, inputCol="vector", outputCol="scaled")
+    scaled = scaler.fit(vectors).transform(vectors)
+    return scaled.select(key, vector_to_array(F.col("scaled")).alias("scaled"))
 
 
 @dataclass(frozen=True)
@@ -58,12 +54,24 @@ class _Scaling:
 
     mean: np.ndarray
     factor: np.ndarray
-
-    def densify(self, batch: pa.RecordBatch) -> np.ndarray:
-        indices = Ragged.of(batch[INDICES])
-        dense = np.zeros((len(batch), len(self.mean)))
-        dense[indices.owners, indices.items] = Ragged.of(batch[VALUES]).items
-        return (dense - self.mean) * self.factor
+    # The features that most rows have. Only these can have a mean far beyond their deviation.
+    common: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, width: int, size: int) -> "_Scaling":
+        # Merging partial variances leaves rounding noise even where all values are equal.
+        exact_variance = F.when(F.min("value") < F.max("value"), F.var_pop("value")).otherwise(0.0)
+        stored = (
+            rows.select(F.inline(F.arrays_zip(INDICES, VALUES)).alias("feature", "value"))
+            .groupBy("feature")
+            .agg(F.count("*") / size, F.avg("value"), exact_variance)
+            .toArrow()
+        )
+        share, average, spread = moments = np.zeros((3, width))
+        moments[:, stored["feature"].to_numpy()] = [c.to_numpy() for c in stored.columns[1:]]
+        variance = share * (spread + (1 - share) * average**2) * size / max(size - 1, 1)
+        factor = np.divide(1, np.sqrt(variance), out=np.zeros(width), where=variance > 0)
+        return cls(share * average, factor, np.flatnonzero(share > 0.5))
 
     def project(self, indices: Ragged, values: Ragged, axes: np.ndarray) -> np.ndarray:
         terms = axes[indices.items] * (values.items * self.factor[indices.items])[:, None]
@@ -79,21 +87,18 @@ def principal_components(
     """Project the standardised rows onto their leading components, or onto all if there are fewer.
 
     MLlib's PCA would need every centred row in dense form and a full decomposition at any width.
+    Wide tables are solved by iteration, which raises `ArithmeticError` if it does not settle.
     """
     check_width(table.width, MAX_WIDTH // 8)
-    rows = checkpointed(table.rows)
-    size = rows.count()
-    shards = Shards.deal(rows, key, exact_shard_count(size))
+    size = table.rows.count()
+    shards = Shards.deal(table.rows, key, exact_shard_count(size))
     if not size:
         nothing = shards.rows.select(key, F.col(VALUES).alias("point"))
         return Points(Shards(nothing, shards.count), size, np.zeros(0))
 
-    scaler, _ = _fit_scaler(shards.rows, table.width)
-    deviation = scaler.std.toArray()
-    factor = np.divide(1, deviation, out=np.zeros(table.width), where=deviation > 0)
-    scaling = _Scaling(scaler.mean.toArray(), factor)
+    scaling = _Scaling.of(shards.rows, table.width, size)
     if table.width <= covariance_width:
-        scatter, axes = _leading(_scatter_matrix(shards, scaling), components)
+        scatter, axes = _leading(_scatter_matrix(shards, scaling, size), components)
     else:
         with shards.cached():
             multiply = _scatter_product(shards, scaling)
@@ -118,14 +123,35 @@ def _leading(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return values[::-1][:count], vectors[:, ::-1][:, :count]
 
 
-def _scatter_matrix(shards: Shards, scaling: _Scaling) -> np.ndarray:
-    """The sum of the outer products of the standardised rows."""
+def _scatter_matrix(shards: Shards, scaling: _Scaling, size: int) -> np.ndarray:
+    """The sum of the outer products of the standardised rows, from a sparse Gram matrix.
 
-    def over_shard(batches: Iterator[pa.RecordBatch]) -> Weights:
-        blocks = (scaling.densify(c) for batch in batches for c in slices(batch, _CHUNK_ROWS))
-        return add_up({"scatter": block.T @ block} for block in blocks)
+    The common features are centred row by row, and all others once at the end.
+    """
+    width, common = len(scaling.mean), scaling.common
 
-    return shards.total(over_shard, len(scaling.mean) ** 2)["scatter"]
+    def over_shard(batches: Iterator[pa.RecordBatch]) -> Weights:
+        half = np.zeros((width, width))
+        for chunk in (chunk for batch in batches for chunk in slices(batch, _CHUNK_ROWS)):
+            indices = Ragged.of(chunk[INDICES])
+            entries = (indices.owners, indices.items, Ragged.of(chunk[VALUES]).items)
+            is_common = np.isin(indices.items, common)
+            row, feature, value = (column[is_common] for column in entries)
+            centred = np.tile(-scaling.mean[common], (len(chunk), 1))
+            centred[row, np.searchsorted(common, feature)] += value
+            half[np.ix_(common, common)] += centred.T @ centred / 2
+
+            row, feature, value = (column[~is_common] for column in entries)
+            np.add.at(half, (feature[:, None], common), value[:, None] * centred[row])
+            np.add.at(half, (feature, feature), value * value / 2)
+            for gap in range(1, indices.lengths.max()):
+                at = np.flatnonzero(row[gap:] == row[:-gap])
+                np.add.at(half, (feature[at], feature[at + gap]), value[at] * value[at + gap])
+        return {"half": half}
+
+    half, rest = shards.total(over_shard, width**2)["half"], scaling.mean.copy()
+    rest[common] = 0
+    return (half + half.T - size * np.outer(rest, rest)) * np.outer(scaling.factor, scaling.factor)
 
 
 def _scatter_product(shards: Shards, scaling: _Scaling) -> Callable[[np.ndarray], np.ndarray]:
@@ -157,5 +183,5 @@ def _iterate_subspace(
         values, rotation = _leading(basis.T @ image, count)
         residuals = np.linalg.norm(image @ rotation - basis @ rotation * values, axis=0)
         if residuals.max() <= _TOLERANCE * values[0]:
-            break
-    return values, basis @ rotation
+            return values, basis @ rotation
+    raise ArithmeticError(f"The principal components did not settle in {_MAX_PASSES} passes.")

@@ -31,10 +31,13 @@ def load_rules(spark: SparkSession, rule_lists: str | None) -> PhenotypeRules:
     return PhenotypeRules.from_code_lists(code_lists)
 
 
-def labelled_clusters(features: DataFrame, labels: DataFrame, sizes: Sequence[int]) -> DataFrame:
+def labelled_clusters(
+    features: DataFrame, labels: DataFrame, sizes: Sequence[int], random_starts: int = 0
+) -> DataFrame:
     """Cluster members on their principal components, and only then add their ``label``."""
     points = principal_components(clinical.feature_vectors(features))
-    return checkpointed(cluster_both_ways(points, sizes).join(labels, "member_id"))
+    clusters = cluster_both_ways(points, sizes, random_starts=random_starts)
+    return checkpointed(clusters.join(labels, "member_id"))
 
 
 def contingency_tables(clusters: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -79,18 +82,23 @@ def phenotype_clustering(
     k: int = CLUSTERS,
     rule_lists: str | None = None,
     fold_case: bool = True,
+    random_starts: int = 0,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Label members by diabetes rules, cluster them two ways and write each clustering's purity.
 
     ``source`` holds the four clinical CSV files under ``raw`` and the filter lists under
-    ``external``. Without ``fold_case`` only names in lower case can match the lists.
+    ``external``. Without ``fold_case`` only names in lower case can match the lists. The mixture
+    starts from the k-means centres, or from the most likely of them and ``random_starts`` others.
     """
     rules = load_rules(spark, rule_lists)
-    records = staged(clinical.clinical_records(clinical_files.read_clinical_files(spark, source)))
+    tables = clinical_files.read_clinical_files(spark, source, multi_line)
+    records = staged(clinical.clinical_records(tables))
     filter_lists = clinical_files.read_filter_lists(spark, source)
     listed = clinical.listed_records(records, filter_lists, fold_case)
     labels = phenotype.labels(phenotype.member_evidence(records, rules), rules)
-    return _report(labelled_clusters(clinical.clinical_features(listed), labels, [k]), k, output)
+    clusters = labelled_clusters(clinical.clinical_features(listed), labels, [k], random_starts)
+    return _report(clusters, k, output)
 
 
 def tuple_clustering(

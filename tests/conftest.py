@@ -57,3 +57,11 @@ def as_if_large(configure):
     """Keeps Spark from broadcasting small tables and from merging small partitions."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture(scope="module")
+def several_shards():
+    """Makes fits spread even a few hundred rows over several partitions."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("careloom.models.shards._MAX_SHARD_ROWS", 100)
+        yield

@@ -8,6 +8,8 @@ from careloom.models.components import principal_components
 from careloom.operators.features import SparseTable
 from tests.support import rows_of, sparse_samples
 
+pytestmark = pytest.mark.usefixtures("several_shards")
+
 
 def points_of(spark, matrix, **options):
     rows = sparse_samples(spark, matrix, np.zeros(len(matrix))).drop("label")
@@ -30,6 +32,12 @@ def test_components_equal_a_singular_value_decomposition(spark, covariance_width
     np.testing.assert_allclose(np.abs(coordinates(points)), np.abs(z @ axes[:3].T), atol=1e-5)
 
 
+def test_components_that_do_not_settle_raise(spark, monkeypatch):
+    monkeypatch.setattr("careloom.models.components._MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        points_of(spark, np.random.default_rng(0).normal(size=(90, 80)), covariance_width=0)
+
+
 def test_planted_clusters_are_recovered_even_if_one_is_a_single_point(spark):
     random = np.random.default_rng(1)
     truth = np.repeat([0, 1, 2], 60)
@@ -43,7 +51,9 @@ def test_planted_clusters_are_recovered_even_if_one_is_a_single_point(spark):
 def test_mixture_separates_clusters_that_differ_only_in_spread(spark):
     truth = np.repeat([0, 1], 150)
     matrix = np.random.default_rng(2).normal(size=(300, 3)) * np.where(truth, 10, 0.1)[:, None]
-    clusters = np.array(rows_of(clustering.cluster_both_ways(points_of(spark, matrix), [2])))
+    points = points_of(spark, matrix)
+    assert points.shards.count > 1
+    clusters = np.array(rows_of(clustering.cluster_both_ways(points, [2], random_starts=9)))
     assert abs((clusters[:, 2] == truth).mean() - 0.5) > 0.48
 
 
