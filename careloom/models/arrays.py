@@ -74,3 +74,10 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
     """The logarithms of the softmax of each row."""
     shifted = logits - logits.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+
+
+def sparse_dot(indices: pa.ListArray, values: pa.ListArray, weights: np.ndarray) -> np.ndarray:
+    """Each sparse row's dot product with the weights. Features beyond their end weigh nothing."""
+    rows = Ragged.of(indices)
+    known = weights.take(rows.items, mode="clip") * (rows.items < len(weights))
+    return rows.sum_rows(known * Ragged.of(values).items)
