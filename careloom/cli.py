@@ -29,8 +29,10 @@ JOBS = (
     samples.export_unlabelled_samples,
     mortality.classifier_report,
     mortality.cross_validation_report,
+    mortality.tune_model,
     mortality.best_model_predictions,
     mortality.predict_unlabelled,
+    mortality.predict_from_events,
     mortality.sgd_train,
     mortality.sgd_evaluate,
     mortality.mortality_scores,
@@ -54,8 +56,10 @@ def _option(parameter: inspect.Parameter) -> dict:
         option = {"choices": get_args(kind)}
     elif get_origin(kind) is Mapping:
         option = {"type": json.loads, "metavar": "JSON"}
+    elif kind in (int, int | None):
+        option = {"type": int}
     else:
-        option = {"type": kind} if kind in (int, float) else {"metavar": "URI"}
+        option = {"type": float} if kind is float else {"metavar": "URI"}
     if parameter.default is parameter.empty:
         return option | {"required": True}
     return option | {"default": parameter.default, "help": "default: %(default)s"}

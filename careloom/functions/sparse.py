@@ -23,23 +23,18 @@ def sparse_line(*fields: Column | str) -> Column:
     return F.concat_ws(" ", *fields)
 
 
-def sparse_dot(weights: Column) -> Column:
-    """The row's dot product with a dense array. Features beyond its end weigh nothing."""
-    terms = F.zip_with(INDICES, VALUES, lambda index, value: F.get(weights, index) * value)
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.coalesce(term, F.lit(0.0)))
-
-
 def sparse_vector(width: int) -> Column:
-    """The row as a sparse MLlib vector.
+    """The row as a sparse MLlib vector, without the features beyond the width.
 
     ``array_to_vector`` builds only dense vectors. The JSON reader is the one built-in route to a
     sparse one, and it keeps the rows out of Python workers.
     """
+    known = F.size(F.filter(INDICES, lambda index: index < width))
     vector = F.struct(
         F.lit(0).alias("type"),
         F.lit(width).alias("size"),
-        F.col(INDICES).alias("indices"),
-        F.col(VALUES).alias("values"),
+        F.slice(INDICES, 1, known).alias("indices"),
+        F.slice(VALUES, 1, known).alias("values"),
     )
     wrapped = F.to_json(F.struct(vector.alias("vector")))
     return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]

@@ -3,11 +3,9 @@
 A model is a table of `MODEL_SCHEMA` with one row per feature.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import Literal
 
 import numpy as np
@@ -15,22 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.functions.numbers import array_literal
 from careloom.functions.scores import above, sigmoid
-from careloom.functions.sparse import INDICES, VALUES, sparse_dot
-from careloom.models.arrays import Ragged
+from careloom.functions.sparse import INDICES, VALUES
+from careloom.models.arrays import Ragged, logistic, sparse_dot
 from careloom.models.shards import Shards, averaging_shard_count, check_width
 from careloom.models.weights import Weights
-from careloom.operators.joins import join_measured
-from careloom.session import checkpointed
 from careloom.sources.tables import save_table
 
 MODEL_SCHEMA = "feature_index int, samples bigint, weight double"
 
-# Up to this many weights are compiled into the plan; wider models are joined.
-INLINE_WIDTH = 2**16
-# A shard's step size times the samples' mean squared length is not raised beyond this.
-_MAX_STEP = 0.25
+# No step goes further than this share of the way to its block's minimum.
+_MAX_BEND = 0.5
 # The pending shrinkage is applied to the weights before it gets small enough to cost precision.
 _MIN_SHRINKAGE = 1e-6
 # Terms are added scaled down by this power of two, so huge ones of both signs cannot give NaN.
@@ -42,14 +35,16 @@ class SgdSettings:
     """Step size ``eta``, L2 strength ``mu`` and how the pass is shared out.
 
     A weight gains ``eta * value * (label - p)``. With ``update="unscaled_label"`` it gains
-    ``eta * (label - value * p)`` instead, which reproduces models that were trained that way. One
-    shard gives a strictly sequential pass; with 0 their number grows with the rows.
+    ``eta * (label - value * p)`` instead, which reproduces models that were trained that way. The
+    samples of a block update the weights together. One shard with blocks of one row gives a
+    strictly sequential pass; with 0 shards their number grows with the rows.
     """
 
     eta: float = 0.001
     mu: float = 1e-7
     update: Literal["gradient", "unscaled_label"] = "gradient"
     shards: int = 0
+    block_rows: int = 32
 
 
 def train_sgd(
@@ -61,23 +56,19 @@ def train_sgd(
 ) -> DataFrame:
     """Use every sample once, beginning at zero or at the model ``start``.
 
-    Each shard makes a sequential pass and the changes are averaged (Zinkevich et al., 2010). As far
-    as that is stable, a shard steps as if the others were seeing the same rows (Ma et al., 2015). A
-    sample then still moves the average by ``eta``, and the model is close to that of one sequential
-    pass. Its ``samples`` column counts the samples with a non-zero value of the feature.
+    Each shard makes its own pass and the changes are averaged (Zinkevich et al., 2010). A shard
+    steps as if all others were seeing the same rows (Ma et al., 2015), so a sample's step size is
+    ``eta`` with any number of shards. The model's ``samples`` column counts the samples with a
+    non-zero value of the feature. The samples are counted first, and then stored once.
     """
     check_width(width)
     weights, seen = np.zeros(width), np.zeros(width, np.int64)
     if start is not None:
         weights, seen = _dense_columns(start, width, "weight", "samples")
-    samples = checkpointed(samples.select(key, "label", INDICES, VALUES))
-    squares = F.aggregate(VALUES, F.lit(0.0), lambda total, value: total + value * value)
-    rows, summed_squares = samples.agg(F.count("*"), F.sum(squares)).first()
-    if rows:
-        shards = Shards.deal(samples, key, settings.shards or averaging_shard_count(rows))
-        stable_pace = _MAX_STEP * rows / max(settings.eta * summed_squares, 1)
-        pace = min(shards.count, max(int(stable_pace), 1))
-        totals = shards.total(partial(_shard_pass, weights, settings, pace), 2 * width)
+    if rows := samples.count():
+        count = settings.shards or averaging_shard_count(rows)
+        shards = Shards.deal(samples.select(key, "label", INDICES, VALUES), key, count)
+        totals = shards.total(partial(_shard_pass, weights, settings, count), 2 * width)
         weights, seen = weights + totals["change"] / shards.count, seen + totals["seen"]
     model = {"feature_index": np.arange(width, dtype=np.int32), "samples": seen, "weight": weights}
     return samples.sparkSession.createDataFrame(pa.table(model)).coalesce(1)
@@ -86,26 +77,49 @@ def train_sgd(
 def _shard_pass(
     start: np.ndarray, settings: SgdSettings, pace: int, batches: Iterator[pa.RecordBatch]
 ) -> Weights:
-    """The change in weights when each sample counts ``pace`` times, and the features seen."""
+    """The change in weights when each sample counts ``pace`` times, and the features seen.
+
+    Each update leaves less of a gradient for the next. So a block's updates are reduced by the
+    curvature of its loss, and are made in several parts where one step would overshoot.
+    """
     weights, seen = start.copy(), np.zeros(len(start), np.int64)
-    # The true weights are ``shrinkage * weights``, so a step costs only the sample's own features.
+    # The true weights are ``shrinkage * weights``, so a step costs only the block's own features.
     shrinkage, decay = 1.0, (1 - 2 * settings.eta * settings.mu) ** pace
-    for batch in batches:
-        indices, values = Ragged.of(batch[INDICES]), Ragged.of(batch[VALUES]).items
-        seen += np.bincount(indices.items[values != 0], minlength=len(seen))
-        bounds = pairwise(indices.offsets.tolist())
-        for (first, end), label in zip(bounds, batch["label"].to_pylist(), strict=True):
-            at, x = indices.items[first:end], values[first:end]
-            p = 0.5 + 0.5 * math.tanh(0.5 * shrinkage * (weights[at] @ x))
-            step = x * (label - p) if settings.update == "gradient" else label - x * p
-            weights[at] += pace * settings.eta / shrinkage * step
-            shrinkage *= decay
-            if shrinkage < _MIN_SHRINKAGE:
-                weights *= shrinkage
-                shrinkage = 1.0
+    for labels, indices, x in _blocks(batches, settings.block_rows):
+        used, slot = np.unique(indices.items, return_inverse=True)
+        row, left = indices.owners, pace
+        while left:
+            p = logistic(shrinkage * indices.sum_rows(weights[indices.items] * x))
+            targets = x * labels[row] if settings.update == "gradient" else labels[row]
+            step = np.bincount(slot, targets - x * p[row])
+            moved = indices.sum_rows(step[slot] * x)
+            bend = settings.eta * (p * (1 - p)) @ moved**2 / (step @ step or 1)
+            share = max(int(_MAX_BEND / bend), 1) if left * bend > _MAX_BEND else left
+            gain = share * settings.eta / (1 + (share - 1 / len(labels)) * bend / 2)
+            weights[used] += gain / shrinkage * step
+            left -= share
+        np.add.at(seen, indices.items[x != 0], 1)
+        shrinkage *= decay ** len(labels)
+        if shrinkage < _MIN_SHRINKAGE:
+            weights *= shrinkage
+            shrinkage = 1.0
     return {"change": weights * shrinkage - start, "seen": seen}
 
 
+def _blocks(
+    batches: Iterator[pa.RecordBatch], size: int
+) -> Iterator[tuple[np.ndarray, Ragged, np.ndarray]]:
+    """The labels, feature indices and values of so many samples at a time."""
+    for batch in batches:
+        labels, values = batch["label"].to_numpy(), Ragged.of(batch[VALUES]).items
+        offsets, indices = Ragged.of(batch[INDICES])
+        for first in range(0, len(batch), size):
+            bounds = offsets[first : first + size + 1]
+            part = slice(bounds[0], bounds[-1])
+            rows = Ragged(bounds - bounds[0], indices[part])
+            yield labels[first : first + size], rows, values[part]
+
+
 def _dense_columns(model: DataFrame, width: int, *columns: str) -> list[np.ndarray]:
     """Columns of the model's first ``width`` features as arrays. Missing features are 0."""
     within = model.where(F.col("feature_index").between(0, width - 1))
@@ -126,24 +140,21 @@ def load_linear_model(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(MODEL_SCHEMA).parquet(f"{location}/weights")
 
 
-def score_linear(
-    samples: DataFrame, model: DataFrame, key: str = "sample_id", inline_width: int = INLINE_WIDTH
-) -> DataFrame:
+def score_linear(samples: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``margin``, the weighted sum, its sigmoid as ``probability``, and ``prediction``.
 
     The margin is rounded to nine places, so terms that cancel give 0 and class 0, not noise.
     """
     width = (model.agg(F.max("feature_index")).first()[0] or 0) + 1
-    if width <= inline_width:
-        (weights,) = _dense_columns(model, width, "weight")
-        summed = samples.withColumn("margin", sparse_dot(array_literal(weights / _HEADROOM)))
-    else:
-        pairs = F.inline(F.arrays_zip(INDICES, VALUES)).alias("feature_index", "value")
-        terms = join_measured(samples.select(key, pairs), model, ["feature_index"])
-        term = F.col("weight") / _HEADROOM * F.col("value")
-        sums = terms.groupBy(key).agg(F.sum(term).alias("margin"))
-        summed = samples.join(sums, key, "left").fillna({"margin": 0.0})
-    margin = F.col("margin")
-    return summed.withColumn("margin", F.round(margin * _HEADROOM, 9)).withColumns(
+    check_width(width)
+    (weights,) = _dense_columns(model, width, "weight")
+    weights /= _HEADROOM
+
+    @F.arrow_udf("double")
+    def scaled_sum(indices: pa.Array, values: pa.Array) -> pa.Array:
+        return pa.array(sparse_dot(indices, values, weights))
+
+    margin, rounded = F.col("margin"), F.round(scaled_sum(INDICES, VALUES) * _HEADROOM, 9)
+    return samples.withColumn("margin", rounded).withColumns(
         {"probability": sigmoid(margin), "prediction": above(margin, 0.0)}
     )

@@ -16,6 +16,8 @@ from careloom.session import checkpointed
 
 # monotonically_increasing_id keeps the row's place within its partition in this many low bits.
 _POSITION_BITS = 33
+# Copies of a row are numbered this many at a time, so that no array grows with their count.
+_BLOCK_ROWS = 2**16
 
 
 def index_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> tuple[DataFrame, int]:
@@ -84,3 +86,15 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 1, like ``row_number``, in a ``bigint`` column."""
     return running_totals(rows, by, order_by, {name: F.lit(1)})
+
+
+def with_content_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Prepend an id hashed from each row and its number among equal rows, in any layout."""
+    copies, block = F.col("_copies"), F.col("_block")
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_block", F.explode(F.sequence(F.lit(1), copies, F.lit(_BLOCK_ROWS))))
+        .withColumn("_copy", F.explode(F.sequence(block, F.least(block + _BLOCK_ROWS - 1, copies))))
+        .select(F.xxhash64(*rows.columns, "_copy").alias(name), *rows.columns)
+    )

@@ -13,22 +13,19 @@ from careloom.operators.signals import segment_status
 from careloom.sources.clinical import ClinicalTables, read_clinical_files, read_filter_lists
 from careloom.sources.events import read_events
 from careloom.sources.signals import SIGNAL_LENGTH, read_signals
-from careloom.sources.sparse_text import (
-    DEFAULT_WIDTH,
-    Layout,
-    parse_sparse_lines,
-    read_sparse_lines,
-)
+from careloom.sources.sparse_text import Layout, parse_sparse_lines, read_sparse_lines
 from careloom.sources.tables import save_table
 
 
-def ingest_events(spark: SparkSession, source: str, output: str, header: bool = True) -> DataFrame:
+def ingest_events(
+    spark: SparkSession, source: str, output: str, header: bool = True, multi_line: bool = True
+) -> DataFrame:
     """Load event CSV files, and quarantine the rows without a real date.
 
     Typed rows go to ``events/status=ok``. The others go to ``events/status=bad_date`` with their
     original ``date_text``.
     """
-    raw = read_events(spark, source, header)
+    raw = read_events(spark, source, header, multi_line)
     date = parse_day(F.col("event_date"))
     events = raw.select(
         "patient_id",
@@ -42,12 +39,14 @@ def ingest_events(spark: SparkSession, source: str, output: str, header: bool =
     return save_table(events, f"{output}/events", ["status"])
 
 
-def ingest_clinical(spark: SparkSession, source: str, output: str) -> DataFrame:
+def ingest_clinical(
+    spark: SparkSession, source: str, output: str, multi_line: bool = True
+) -> DataFrame:
     """Load the four outpatient CSV files as dated diagnosis, lab and medication records.
 
     The three tables are the ``source`` partitions of ``records``. Empty names become null.
     """
-    records = clinical_records(read_clinical_files(spark, source))
+    records = clinical_records(read_clinical_files(spark, source, multi_line))
     named = records.withColumn("item_name", F.nullif("item_name", F.lit("")))
     return save_table(named, f"{output}/records", ["source"])
 
@@ -78,7 +77,7 @@ def ingest_samples(
     source: str,
     output: str,
     layout: Layout = "id label features",
-    width: int = DEFAULT_WIDTH,
+    width: int | None = None,
     index_base: int = 0,
 ) -> DataFrame:
     """Load sparse text files as typed sparse rows.

@@ -9,7 +9,7 @@ from careloom.operators.phenotype import PhenotypeRules
 from careloom.operators.timeline import conform_events
 from careloom.session import spread
 from careloom.sources.clinical import read_clinical_tables
-from careloom.sources.sparse_text import parse_sparse_lines, well_formed_samples
+from careloom.sources.sparse_text import DEFAULT_WIDTH, parse_sparse_lines, well_formed_samples
 from careloom.sources.tables import read_table
 
 NUMBER_PATTERN = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
@@ -112,4 +112,4 @@ def samples(spark: SparkSession, warehouse: str, split: str | None = None) -> Da
     lines = read_table(spark, warehouse, "sample_lines")
     if split:
         lines = lines.where(F.col("split") == split)
-    return well_formed_samples(parse_sparse_lines(spread(lines)))
+    return well_formed_samples(parse_sparse_lines(spread(lines), DEFAULT_WIDTH))

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careloom.operators.ordering import with_content_ids
 from careloom.sources.storage import wildcard_values
 
 SIGNAL_LENGTH = 178
@@ -18,7 +19,7 @@ def read_signals(
     """The ``segment_id``, ``split``, ``readings`` and ``y`` of every split's lines.
 
     A line with the wrong number of fields or an unreadable one has null ``readings`` and keeps its
-    text in ``broken_line``. Lines without ``ids`` get theirs from their place in the input.
+    text in ``broken_line``. Lines without ``ids`` get theirs from their content.
     """
     names = [f"x{position}" for position in range(length)]
     fields = ["segment_id bigint"] if ids else []
@@ -30,10 +31,11 @@ def read_signals(
         return lines.withColumn("split", F.lit(split))
 
     lines = reduce(DataFrame.union, map(read_split, wildcard_values(spark, location, SIGNAL_FILES)))
-    return lines.selectExpr(
-        "segment_id" if ids else "monotonically_increasing_id() AS segment_id",
+    segments = lines.selectExpr(
+        *(["segment_id"] if ids else []),
         "split",
         f"if(broken_line IS NULL, array({', '.join(names)}), NULL) AS readings",
         "try_cast(y AS int) AS y",
         "broken_line",
     )
+    return segments if ids else with_content_ids(segments, "segment_id")

@@ -4,6 +4,7 @@ Spark's ``libsvm`` source rejects index 0, knows no ids and stops at the first b
 the lines are read as text and taken apart with column expressions.
 """
 
+import warnings
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,15 @@ from pyspark.sql import functions as F
 
 from careloom.functions.numbers import DECIMAL, is_finite
 from careloom.functions.sparse import INDICES, VALUES
-from careloom.session import spread
+from careloom.operators.features import SparseTable
+from careloom.operators.ordering import with_content_ids
+from careloom.session import checkpointed
+from careloom.sources.tables import save_table
 from careloom.sources.text import write_lines
 
+# The number of entries in the standard feature map.
 DEFAULT_WIDTH = 3190
+_INDEX_LIMIT = 2**31 - 1
 
 Layout = Literal["label features", "id label features", "id features"]
 
@@ -22,27 +28,27 @@ Layout = Literal["label features", "id label features", "id features"]
 def read_sparse_lines(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
     """Rows of ``sample_id``, any partition columns, and ``line_text``, the line without its id.
 
-    Lines without an id get one from their place in the input and their text. It is the same on
-    every read with the same input split size, and differs between repeated lines.
+    Lines without an id get one from their text, which differs between repeated lines.
     """
     lines, text = spark.read.text(location), F.col("value")
-    if layout.startswith("id"):
-        sample_id = F.regexp_extract(text, r"\S++", 0).try_cast("bigint")
-        text = F.regexp_replace(text, r"\A\s*+[+-]?+\d++(?:\s|\z)", "")
-    else:
-        sample_id = F.xxhash64(F.monotonically_increasing_id(), text)
     partitions = lines.columns[1:]
-    return lines.select(sample_id.alias("sample_id"), *partitions, text.alias("line_text"))
+    if not layout.startswith("id"):
+        return with_content_ids(lines.select(*partitions, text.alias("line_text")), "sample_id")
+    return lines.select(
+        F.regexp_extract(text, r"\S++", 0).try_cast("bigint").alias("sample_id"),
+        *partitions,
+        F.regexp_replace(text, r"\A\s*+[+-]?+\d++(?:\s|\z)", "").alias("line_text"),
+    )
 
 
 def parse_sparse_lines(
-    lines: DataFrame, width: int = DEFAULT_WIDTH, labelled: bool = True, index_base: int = 0
+    lines: DataFrame, width: int | None, labelled: bool = True, index_base: int = 0
 ) -> DataFrame:
     """Add ``well_formed``, ``label``, ``feature_indices`` and ``feature_values`` to each line.
 
     A line is well-formed if it has an id, its label is 0 or 1, its values are finite decimals and
-    its indices ascend strictly within the width. Other lines stay, with nulls. Indices in the
-    result count from 0. Works on batch and streaming tables alike.
+    its indices ascend strictly, within the width if there is one. Other lines stay, with nulls.
+    Indices in the result count from 0. Works on batch and streaming tables alike.
     """
     text = F.col("line_text")
     # The first alternative is the usual way to write a value, which is much quicker to match.
@@ -64,7 +70,7 @@ def parse_sparse_lines(
     usable_pairs = (F.size(indices) == 0) | (
         (F.sort_array(F.array_distinct(indices)) == indices)
         & (F.get(indices, 0) >= index_base)
-        & (F.array_max(indices) < width + index_base)
+        & (F.array_max(indices) < (_INDEX_LIMIT if width is None else width) + index_base)
         & is_finite(F.array_min(values))
         & is_finite(F.array_max(values))
     )
@@ -95,12 +101,24 @@ def read_samples(
     spark: SparkSession,
     location: str,
     layout: Layout = "label features",
-    width: int = DEFAULT_WIDTH,
+    width: int | None = None,
     index_base: int = 0,
-) -> DataFrame:
-    """The well-formed samples of sparse text files."""
-    lines = spread(read_sparse_lines(spark, location, layout))
-    return well_formed_samples(parse_sparse_lines(lines, width, "label" in layout, index_base))
+    quarantine: str | None = None,
+) -> SparseTable:
+    """The well-formed samples of sparse text files, as wide as given or else as they need.
+
+    The other lines are counted in a warning, and are stored at ``quarantine`` if it is given.
+    """
+    lines = read_sparse_lines(spark, location, layout)
+    parsed = checkpointed(parse_sparse_lines(lines, width, "label" in layout, index_base))
+    last_index = F.coalesce(F.max(F.array_max(INDICES)), F.lit(0))
+    rejected, needed = parsed.agg(F.count_if(~F.col("well_formed")), last_index + 1).first()
+    if quarantine:
+        save_table(malformed_lines(parsed), quarantine)
+    if rejected:
+        kept = f"; they are kept in {quarantine}" if quarantine else ""
+        warnings.warn(f"Skipped {rejected:,} malformed lines of {location}{kept}.", stacklevel=2)
+    return SparseTable(well_formed_samples(parsed), needed if width is None else width)
 
 
 def write_delivery_lines(lines: DataFrame, location: str) -> None:

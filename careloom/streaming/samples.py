@@ -26,7 +26,7 @@ def prediction_table(spark: SparkSession, output: str) -> BatchTable:
 
 
 def quarantine_table(spark: SparkSession, output: str) -> BatchTable:
-    """The table that `stream_sample_scoring` appends malformed lines to."""
+    """The table that either stream appends malformed lines to."""
     return BatchTable(spark, f"{output}/quarantine", SCHEMAS["sample_lines"])
 
 
@@ -65,9 +65,11 @@ def stream_sgd_training(
 ) -> StreamingQuery:
     """Train a logistic model on arriving lines of split 'train', and save it after every batch."""
 
-    def train(samples: DataFrame, batch: int) -> None:
-        start = online_model(spark, output, batch - 1)
+    def train(lines: DataFrame, batch: int) -> None:
+        parsed = checkpointed(parse_sparse_lines(lines, width))
+        quarantine_table(spark, output).append(batch, malformed_lines(parsed))
+        samples, start = well_formed_samples(parsed), online_model(spark, output, batch - 1)
         _model_table(spark, output).append(batch, sgd.train_sgd(samples, width, settings, start))
 
     lines = feed.read(spark, "sample_lines").where(F.col("split") == "train")
-    return feed.start(well_formed_samples(parse_sparse_lines(lines, width)), train, output)
+    return feed.start(lines, train, output)

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 
 from careloom.models import classifiers, kernels, sgd, tuning, validation
 from careloom.models.classifiers import Classifier, TrainingSet
-from careloom.models.forests.growth import TreeData, TreeSpec, boost, grow_trees
-from careloom.models.forests.nodes import TreeModel, extract
-from careloom.models.hinge import MachineSpec
+from careloom.models.convergence import ConvergenceWarning
 from careloom.models.sgd import SgdSettings
 from tests.support import assert_rows, newton_logistic, pairwise_auc, rows_of, sparse_samples
 
@@ -21,13 +19,16 @@ X[:, 6], X[:, 7], X[:5], X[5:10] = 0, X[:, 7] / 1000, 0, X[10]
 Y = (X[:, 0] - X[:, 1] + X[:, 2] * X[:, 3] + _random.normal(0, 0.4, 300) > 0.1).astype(int)
 
 
+pytestmark = pytest.mark.usefixtures("several_shards")
+
+
 @pytest.fixture(scope="module")
 def samples(spark):
     return sparse_samples(spark, X, Y)
 
 
 @pytest.fixture(scope="module")
-def train(samples):
+def train(samples, several_shards):
     return tuning.stratified_set(samples, WIDTH, folds=3)
 
 
@@ -92,24 +93,33 @@ def test_one_sgd_shard_equals_a_sequential_loop(samples):
     for (n,) in samples.select("sample_id").orderBy(F.xxhash64("sample_id")).collect():
         weights += 0.3 * X[n] * (Y[n] - 1 / (1 + np.exp(-X[n] @ weights)))
         weights *= 1 - 2 * 0.3 * 0.2
-    model = sgd.train_sgd(samples, WIDTH, SgdSettings(eta=0.3, mu=0.2, shards=1))
+    model = sgd.train_sgd(samples, WIDTH, SgdSettings(eta=0.3, mu=0.2, shards=1, block_rows=1))
     assert_rows(model, list(zip(range(WIDTH), np.count_nonzero(X, axis=0), weights)))
 
 
-def test_many_sgd_shards_end_close_to_one(samples):
-    one, many = (
-        np.array(rows_of(sgd.train_sgd(samples, WIDTH, SgdSettings(eta=0.01, shards=count))))[:, 2]
-        for count in (1, 6)
-    )
+def sgd_weights(samples, **settings):
+    return np.array(rows_of(sgd.train_sgd(samples, WIDTH, SgdSettings(**settings))))[:, 2]
+
+
+@pytest.mark.parametrize("shards", [1, 6, 12])
+def test_blocks_on_any_number_of_shards_end_close_to_a_sequential_pass(samples, shards):
+    one = sgd_weights(samples, eta=0.01, shards=1, block_rows=1)
+    many = sgd_weights(samples, eta=0.01, shards=shards)
     assert np.linalg.norm(many - one) < 0.05 * np.linalg.norm(one)
 
 
-def test_sharded_sgd_ignores_layout_and_scores_alike_at_any_width(samples):
+def test_sharded_sgd_ignores_layout(samples):
     model = sgd.train_sgd(samples, WIDTH)
     assert rows_of(sgd.train_sgd(samples.repartition(5), WIDTH)) == rows_of(model)
-    inline = sgd.score_linear(samples, model)
-    assert pairwise_auc(Y, column(inline, "probability")) > 0.85
-    assert_rows(sgd.score_linear(samples, model, inline_width=0), rows_of(inline))
+    assert pairwise_auc(Y, column(sgd.score_linear(samples, model), "probability")) > 0.85
+
+
+@pytest.mark.parametrize("last_feature", [1, 100_000])
+def test_rows_that_share_an_id_are_scored_apart_at_any_width(spark, table, last_feature):
+    rows = sparse_samples(spark, np.array([[1.0, 0, 9], [2.0, 0, 0]]), [0, 0])
+    model = table([(0, 1, 1.0), (last_feature, 1, 1.0)], sgd.MODEL_SCHEMA)
+    scored = sgd.score_linear(rows.withColumn("sample_id", F.lit(7)), model)
+    assert_rows(scored.select("margin"), [(1.0,), (2.0,)])
 
 
 def test_huge_values_still_give_a_probability(spark, table):
@@ -133,79 +143,72 @@ def kernel_matrix(kernel):
     return X @ X.T if kernel == "linear" else (gamma * X @ X.T) ** 3
 
 
+def hinge_minimum(similarity, c):
+    """The least objective of a machine, by pairwise coordinate ascent on its dual (Platt, 1998)."""
+    signs = 2.0 * Y - 1
+    low, high, weights = np.minimum(c * signs, 0), np.maximum(c * signs, 0), np.zeros(len(Y))
+    while True:
+        slopes = signs - similarity @ weights
+        up = np.where(weights < high - 1e-12, slopes, -np.inf).argmax()
+        down = np.where(weights > low + 1e-12, slopes, np.inf).argmin()
+        if (gap := slopes[up] - slopes[down]) < 1e-4:
+            return weights @ signs - weights @ similarity @ weights / 2
+        bend = similarity[up, up] + similarity[down, down] - 2 * similarity[up, down] + 1e-12
+        step = min(gap / bend, high[up] - weights[up], weights[down] - low[down])
+        weights[[up, down]] += step, -step
+
+
 @pytest.mark.parametrize("kernel", kernels.KERNELS)
-def test_kernel_machine_equals_the_exact_one_when_all_rows_are_landmarks(train, folds, kernel):
-    similarity, signs, margins = kernel_matrix(kernel), 2 * Y - 1, np.zeros(len(Y))
-    for _ in range(30):
-        support = (folds != 2) & (signs * margins < 1)
-        ones = np.ones((support.sum(), 1))
-        ridge = similarity[support][:, support] + np.eye(len(ones)) / (2 * 0.5)
-        solution = np.linalg.solve(np.block([[ridge, ones], [ones.T, 0]]), [*signs[support], 0])
-        margins = similarity[:, support] @ solution[:-1] + solution[-1]
-    specs = [MachineSpec(5.0), MachineSpec(0.5, held_out=2)]
-    _, machine = kernels.fit_kernel_machines(train, kernel, "scale", specs)
-    np.testing.assert_allclose(column(machine.score(train.rows), "margin"), margins, atol=0.02)
-
-
-def best_split(rows, targets, candidates, min_leaf):
-    """The sides of the first split with the least squared error, by trying them all."""
-    best, sides = targets[rows].var() * rows.sum() - 1e-9, None
-    for candidate in candidates[1:]:
-        feature, negative = divmod(int(candidate.real), 2)
-        right = (-1) ** negative * X[:, feature] >= candidate.imag
-        parts = (rows & ~right, rows & right)
-        if min(part.sum() for part in parts) >= min_leaf:
-            error = sum(targets[part].var() * part.sum() for part in parts)
-            if error < best:
-                best, sides = error - 1e-9, (~right, right)
+def test_machines_reach_the_exact_minimum_when_all_rows_are_landmarks(train, samples, kernel):
+    assert train.rows.rdd.getNumPartitions() > 1
+    svm = kernels.fit_kernel_svm(train, kernel, c=0.5)
+    losses = np.maximum(1 - (2 * Y - 1) * column(svm.score(samples), "margin"), 0)
+    objective = 0.5 * losses.sum() + (svm.machine[:-1] ** 2).sum() / 2
+    assert objective == pytest.approx(hinge_minimum(kernel_matrix(kernel), 0.5), rel=2e-3)
+
+
+def test_a_fit_that_ends_at_its_limit_says_so(train):
+    with pytest.warns(ConvergenceWarning, match="limit of 3"):
+        classifiers.fit_linear_svm(train, max_iterations=3)
+
+
+def best_split(rows, min_leaf):
+    """The sides of the first split with the least impurity, by trying them all."""
+    best, sides = Y[rows].var() * rows.sum() - 1e-9, None
+    for signed in (sign * values for values in X.T for sign in (1, -1)):
+        for threshold in np.unique(signed[rows & (signed > 0)]):
+            right = signed >= threshold
+            parts = (rows & ~right, rows & right)
+            if min(part.sum() for part in parts) >= min_leaf:
+                error = sum(Y[part].var() * part.sum() for part in parts)
+                if error < best:
+                    best, sides = error - 1e-9, (~right, right)
     return sides
 
 
-def grown_by_hand(rows, targets, leaf_value, candidates, depth, min_leaf=1, min_split=2):
-    sides = depth and rows.sum() >= min_split and best_split(rows, targets, candidates, min_leaf)
+def grown_by_hand(rows, max_depth, min_leaf, min_split):
+    sides = max_depth != 0 and rows.sum() >= min_split and best_split(rows, min_leaf)
     if not sides:
-        return np.full(len(X), leaf_value(rows))
-    rest = (targets, leaf_value, candidates, depth - 1, min_leaf, min_split)
-    return sum(side * grown_by_hand(rows & side, *rest) for side in sides)
-
-
-@pytest.mark.parametrize("shards", [1, 3])
-def test_trees_equal_exhaustive_search(train, samples, folds, configure, shards):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
-    data = TreeData.of(train, shards=shards)
-    nodes = grow_trees(data, [TreeSpec(), TreeSpec(held_out=1, min_leaf=4)])
-    cases = [(0, folds > 0, 99, 1, 2), (1, folds != 1, 4, 4, 30)]
-    for tree, rows, depth, min_leaf, min_split in cases:
-        model = TreeModel(extract(nodes, tree, depth, min_split), boosted=False)
-        limits = (depth, min_leaf, min_split)
-        expected = grown_by_hand(rows, Y, lambda leaf: Y[leaf].mean(), data.candidates, *limits)
-        np.testing.assert_allclose(column(model.score(samples), "probability"), expected)
-
-
-def test_trees_that_grow_too_large_get_no_score(train, monkeypatch):
-    monkeypatch.setattr("careloom.models.forests.growth.MAX_NODES", 30)
-    grid = {"max_depth": [None, 2], "min_split": [2], "min_leaf": [1]}
-    search = tuning.grid_search(train, "tree", grid, folds=3)
-    assert search.trials[0].mean_auc is None and search.best is search.trials[1]
-
-
-def test_boosting_equals_exhaustive_search(train, samples, folds):
-    data, rows = TreeData.of(train, shards=2), folds != 3
-    margins = np.full(len(Y), np.log(Y[rows].mean() / (1 - Y[rows].mean())))
-    for _ in range(7):
-        p = 1 / (1 + np.exp(-margins))
-
-        def newton_step(leaf, p=p):
-            return (Y - p)[leaf].sum() / (p * (1 - p))[leaf].sum()
-
-        margins += 0.3 * grown_by_hand(rows, Y - p, newton_step, data.candidates, depth=2)
-    specs = [TreeSpec(3, 2, learning_rate=0.3, subsample=share) for share in (0.5, 1.0)]
-    grown = boost(data, specs, [7])[7]
-    subsampled, whole = column(grown.margins, "margins").T
-    np.testing.assert_allclose(whole, margins, atol=1e-3)
-    assert 0.7 < np.corrcoef(subsampled, whole)[0, 1] < 0.999
-    scored = TreeModel(extract(grown.nodes, 1), boosted=True).score(samples)
-    np.testing.assert_allclose(column(scored, "probability"), 1 / (1 + np.exp(-whole)))
+        return np.full(len(X), Y[rows].mean())
+    limits = (max_depth and max_depth - 1, min_leaf, min_split)
+    return sum(side * grown_by_hand(rows & side, *limits) for side in sides)
+
+
+def test_the_whole_tree_grid_equals_exhaustive_search(train, samples, folds):
+    search = tuning.grid_search(train, "tree", tuning.FULL_GRIDS["tree"], folds=3)
+    assert len(search.trials) == 45
+    assert all(None not in trial.fold_aucs for trial in search.trials)
+    for trial in search.trials[::4]:
+        shares = grown_by_hand(folds != 2, **trial.setting)[folds == 2]
+        assert trial.fold_aucs[1] == pytest.approx(pairwise_auc(Y[folds == 2], shares))
+    refitted = column(search.model.score(samples), "probability")
+    np.testing.assert_allclose(refitted, grown_by_hand(folds > 0, **search.best.setting))
+
+
+def test_the_first_trees_of_a_booster_are_a_smaller_booster(train):
+    large, small = (classifiers.fit_gradient_boosting(train, n, subsample=0.8) for n in (5, 3))
+    cut, fitted = (m.with_margin(train.rows, "margin") for m in (large.first_trees(3), small))
+    np.testing.assert_allclose(column(cut, "margin"), column(fitted, "margin"))
 
 
 def test_search_covers_every_setting_and_keeps_the_best(spark, train, samples, folds, tmp_path):

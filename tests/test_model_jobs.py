@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from careloom.cli import main
-from tests.support import assert_rows
+from tests.support import assert_rows, folder_text, rows_of
 
 
 @pytest.fixture
@@ -85,7 +85,47 @@ def test_seizure_classifier_reports_on_the_test_split(run):
 
 def test_a_saved_sgd_model_is_evaluated_by_another_run(run, tmp_path):
     (tmp_path / "train").write_text("1 0:1\n0 1:1\nbroken\n")
-    main(f"sgd-train --train {tmp_path}/train --model {tmp_path}/model --width 2".split())
+    with pytest.warns(UserWarning, match="Skipped 1 malformed"):
+        main(f"sgd-train --train {tmp_path}/train --model {tmp_path}/model --width 2".split())
     written = run("sgd-evaluate --test @/test --model @/model", {"test": ["1 0:1", "0 1:1", "0"]})
     assert_rows(written("scores")["label", "prediction", "auc"], [(1, 1, 1.0), *[(0, 0, 1.0)] * 2])
     assert_rows(written("roc_curve")["tpr", "fpr"], [(1.0, 0.0), (1.0, 0.5), (1.0, 1.0)])
+
+
+def test_sgd_learns_from_every_line_of_wide_count_samples(run, tmp_path):
+    events = [f"{n % 50},DIAG{n},,2020-01-01,1" for n in range(4000)]
+    written = run("count-samples-etl --source @", {"events.csv": events, "mortality.csv": []})
+    main(f"sgd-train --train {tmp_path}/out/training --model {tmp_path}/out/model".split())
+    pairs = folder_text(tmp_path / "out/training").count(":")
+    assert written("model/weights").toPandas().samples.sum() == pairs > 2000
+
+
+def test_cross_validation_of_lines_without_ids_ignores_input_splits(run, configure):
+    random = np.random.default_rng(0)
+    lines = [f"{n % 2} 0:{random.normal(n % 2):.1f}" for n in range(200)]
+    reports = []
+    for split_bytes in ("128m", "500"):
+        configure("spark.sql.files.maxPartitionBytes", split_bytes)
+        written = run("cross-validation-report --train @/in --folds 2 --repeats 1", {"in": lines})
+        reports.append(rows_of(written("cross_validation_report")))
+    assert len(reports[0]) == 3 and reports[0] == reports[1]
+
+
+def test_each_unlabelled_patient_gets_their_own_prediction(run, tmp_path):
+    def events(patients):
+        rows = (f"{n},DIAG{n % 2},,2020-01-01,1" for n in patients)
+        return ["patient_id,event_id,event_description,timestamp,value", *rows]
+
+    feature_map = ["idx,event_id", "0,DIAG0", "1,DIAG1", "2,DIAG2"]
+    deaths = (f"{n},2020-03-01,1" for n in range(1, 30, 2))
+    files = {
+        "known/events.csv": events(range(30)),
+        "known/mortality_events.csv": ["patient_id,timestamp,label", *deaths],
+        "known/event_feature_map.csv": feature_map,
+        "new/events.csv": [*events([905, 100, 733]), "100,DIAG2,,2020-01-01,1"],
+        "new/event_feature_map.csv": feature_map,
+    }
+    grids = '{"logistic":{"c":[1]}}'
+    run(f"predict-from-events --labelled @/known --unlabelled @/new --grids {grids}", files)
+    written = set(folder_text(tmp_path / "out/predictions.csv").split())
+    assert written == {"Patient_ID,Predicted_Label", "100,0", "733,1", "905,1"}
