@@ -1,14 +1,16 @@
 """A stored table of observation-window counts that follows new deliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.operators.joins import join_measured
 from careloom.operators.timeline import OBSERVATION_DAYS, PREDICTION_DAYS, observed_events
 from careloom.session import checkpointed
-from careloom.sources.batches import BatchTable, KeyedTable
+from careloom.sources.batches import BUCKETS, KeyedTable
 
 _KEYS = ["patient_id", "event_id"]
+_DAILY_KEYS = [*_KEYS, "event_date"]
 _HISTORY = "patient_id bigint, event_id string, event_date date, event_count bigint"
 _DEATHS = "patient_id bigint, death_date date"
 _FEATURES = "patient_id bigint, event_id string, index_date date, event_count bigint"
@@ -19,7 +21,7 @@ class WindowFeatureStore:
 
     A later event moves a window forward and a reported death can move it back, so counts cannot
     simply be added up. The store keeps daily counts as history, recomputes the patients that a
-    delivery touches, and writes only the rows that differ.
+    delivery touches from their buckets alone, and writes only the rows that differ.
     """
 
     def __init__(
@@ -28,11 +30,13 @@ class WindowFeatureStore:
         location: str,
         observation_days: int = OBSERVATION_DAYS,
         prediction_days: int = PREDICTION_DAYS,
+        buckets: int = BUCKETS,
     ):
         self._window = (observation_days, prediction_days)
-        self._history = BatchTable(spark, f"{location}/daily_counts", _HISTORY)
-        self._deaths = BatchTable(spark, f"{location}/deaths", _DEATHS)
-        self._features = KeyedTable(spark, f"{location}/features", _FEATURES, _KEYS)
+        table = partial(KeyedTable, spark, buckets=buckets)
+        self._history = table(f"{location}/daily_counts", _HISTORY, _DAILY_KEYS, combine=F.sum)
+        self._deaths = table(f"{location}/deaths", _DEATHS, ["patient_id"], combine=F.min)
+        self._features = table(f"{location}/features", _FEATURES, _KEYS)
 
     def merge(self, delivery: int, events: DataFrame, deaths: DataFrame | None = None) -> None:
         """Merge a numbered delivery. Numbers must rise; one that was merged before is ignored.
@@ -45,17 +49,17 @@ class WindowFeatureStore:
         if merged and delivery < merged[-1]:
             raise ValueError(f"Delivery {delivery} is older than delivery {merged[-1]}.")
 
-        daily = events.groupBy(*_KEYS, "event_date").agg(F.count("*").alias("event_count"))
-        self._history.append(delivery, daily.dropna(subset="event_date"))
+        daily = events.groupBy(_DAILY_KEYS).agg(F.count("*").alias("event_count"))
+        self._history.merge(delivery, daily.dropna(subset="event_date"))
         if deaths is not None:
-            self._deaths.append(delivery, deaths)
+            earliest = deaths.groupBy("patient_id").agg(F.min("death_date").alias("death_date"))
+            self._deaths.merge(delivery, earliest)
         if not merged:
-            self._features.merge(delivery, self._count(self._history.read(delivery), delivery))
+            self._features.merge(delivery, self._count(delivery))
             return
 
         touched = checkpointed(self._patients_between(merged[-1], delivery))
-        history = join_measured(self._history.read(delivery), touched, ["patient_id"], "left_semi")
-        new = self._count(checkpointed(history), delivery)
+        new = self._count(delivery, touched)
         self._features.merge(delivery, _differences(self._features.read(among=touched), new))
 
     def read(self, delivery: int | None = None) -> DataFrame:
@@ -76,14 +80,13 @@ class WindowFeatureStore:
 
     def _patients_between(self, merged: int, delivery: int) -> DataFrame:
         """Patients with rows stored after ``merged``, including those of an abandoned delivery."""
-        events, deaths = (
-            table.read_batches([batch for batch in table.batches(delivery) if batch > merged])
-            for table in (self._history, self._deaths)
-        )
+        events = self._history.changes_between(merged, delivery)
+        deaths = self._deaths.changes_between(merged, delivery)
         return events.select("patient_id").union(deaths.select("patient_id")).distinct()
 
-    def _count(self, history: DataFrame, delivery: int) -> DataFrame:
-        observed = observed_events(history, self._deaths.read(delivery), *self._window)
+    def _count(self, delivery: int, patients: DataFrame | None = None) -> DataFrame:
+        history = checkpointed(self._history.read(delivery, patients))
+        observed = observed_events(history, self._deaths.read(delivery, patients), *self._window)
         return observed.groupBy(_KEYS).agg(
             F.max("index_date").alias("index_date"), F.sum("event_count").alias("event_count")
         )

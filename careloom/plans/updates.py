@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from careloom.operators.incremental import WindowFeatureStore
 from careloom.operators.phenotype import PhenotypeRules
 from careloom.plans.samples import load_event_log
+from careloom.sources.batches import BUCKETS
+from careloom.sources.sparse_text import DEFAULT_WIDTH
 from careloom.sources.tables import read_table
 from careloom.streaming import events, phenotypes, samples
 from careloom.streaming.feeds import Feed
@@ -17,11 +19,17 @@ Stream = Literal[
 
 
 def merge_delivery(
-    spark: SparkSession, source: str, output: str, delivery: int, header: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    delivery: int,
+    header: bool = True,
+    multi_line: bool = True,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge a numbered delivery of event and death files into the stored window features."""
-    store = WindowFeatureStore(spark, f"{output}/window_features")
-    store.merge(delivery, *load_event_log(spark, source, header))
+    store = WindowFeatureStore(spark, f"{output}/window_features", buckets=buckets)
+    store.merge(delivery, *load_event_log(spark, source, header, multi_line))
     return store.read()
 
 
@@ -34,6 +42,8 @@ def run_stream(
     model: str | None = None,
     files_per_batch: int = Feed.files_per_batch,
     every_seconds: int = 0,
+    buckets: int = BUCKETS,
+    width: int = DEFAULT_WIDTH,
 ) -> None:
     """Run a stream over the files that land under ``source``, for good or until none are left.
 
@@ -51,15 +61,17 @@ def run_stream(
             query = events.stream_patient_summary(spark, feed, output)
         case "window_features":
             deaths = read_table(spark, warehouse, "mortality_events")
-            query = events.stream_window_features(spark, feed, deaths, output)
+            query = events.stream_window_features(spark, feed, deaths, output, buckets)
         case "phenotype_labels":
             encounters = read_table(spark, warehouse, "encounters")
             rules = PhenotypeRules.from_code_lists(read_table(spark, warehouse, "code_lists"))
-            query = phenotypes.stream_phenotype_labels(spark, feed, encounters, rules, output)
+            query = phenotypes.stream_phenotype_labels(
+                spark, feed, encounters, rules, output, buckets
+            )
         case "sample_scoring":
-            query = samples.stream_sample_scoring(spark, feed, model, output)
+            query = samples.stream_sample_scoring(spark, feed, model, output, width)
         case "sgd_training":
-            query = samples.stream_sgd_training(spark, feed, output)
+            query = samples.stream_sgd_training(spark, feed, output, width)
         case _:
             raise ValueError(f"Unknown stream {stream!r}.")
     query.awaitTermination()

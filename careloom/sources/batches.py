@@ -5,25 +5,35 @@ in mid-write therefore leaves the table as it was, and writing a finished batch
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from careloom.operators.joins import join_measured
 from careloom.session import small_table
 from careloom.sources.storage import matching_paths
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Enough for a first table. One of many terabytes needs thousands, chosen before its first batch.
+BUCKETS = 16
+
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    "partitionOverwriteMode": "static",
+}
 
 
 class BatchTable:
-    """An append-only table with one folder per batch."""
+    """An append-only table with one folder per batch, and within it one per partition."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.location = location
         self.schema = schema
+        self.partition_by = list(partition_by)
         self.columns = StructType.fromDDL(schema).names
 
     def batches(self, until: int | None = None) -> list[int]:
@@ -36,8 +46,11 @@ class BatchTable:
         """Store a batch, unless it is finished already."""
         folder = f"{self.location}/batch={batch}"
         if not matching_paths(self.spark, f"{folder}/_SUCCESS"):
-            writer = rows.select(*self.columns).write.option(_MARK_SUCCESS, True)
-            writer.parquet(folder, mode="overwrite")
+            rows = rows.select(*self.columns)
+            if self.partition_by:
+                rows = rows.hint("rebalance", *self.partition_by)
+            writer = rows.write.options(**_WRITE_OPTIONS)
+            writer.parquet(folder, mode="overwrite", partitionBy=self.partition_by)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their number in a ``batch`` column."""
@@ -52,13 +65,19 @@ class BatchTable:
         return self.read_batches(self.batches(until)).drop("batch")
 
 
+def newest(column: str) -> Column:
+    """An aggregate: the column's value in the latest batch."""
+    return F.max_by(column, "batch")
+
+
 class KeyedTable:
     """A table with one row per key that takes upserts and deletes.
 
-    A batch writes only the rows that it changes, so its cost does not grow with the table.
-    Readers keep the newest row of each key. After every ``snapshot_every`` batches the whole table
-    is written out, which bounds what readers have to combine. Nothing is ever removed here: folders
-    older than the newest snapshot can be left to the storage's retention rules.
+    A batch writes only the rows that it changes, and readers ``combine`` each key's rows. After
+    every ``snapshot_every`` batches the whole table is written out, which bounds what they have to
+    combine. Rows lie in ``buckets`` folders by a hash of their first key, so a reader of some keys
+    opens only those keys' folders. Nothing is ever removed here: folders older than the newest
+    snapshot can be left to the storage's retention rules.
     """
 
     def __init__(
@@ -68,12 +87,21 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 32,
+        buckets: int = BUCKETS,
+        combine: Callable[[str], Column] = newest,
     ):
+        layout = f"{buckets}-buckets"
+        for found in matching_paths(spark, f"{location}/{{changes,*-buckets}}"):
+            if not found.endswith(f"/{layout}"):
+                raise ValueError(f"{found} was not written with {buckets} buckets.")
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
         self.snapshot_every = snapshot_every
-        self._changes = BatchTable(spark, f"{location}/changes", f"{schema}, deleted boolean")
-        self._snapshots = BatchTable(spark, f"{location}/snapshots", schema)
+        self._combine = combine
+        self._bucket = F.pmod(F.xxhash64(F.col(keys[0]).cast("string")), F.lit(buckets))
+        stored = f"{schema}, deleted boolean, bucket bigint"
+        self._changes = BatchTable(spark, f"{location}/{layout}/changes", stored, ["bucket"])
+        self._snapshots = BatchTable(spark, f"{location}/{layout}/snapshots", stored, ["bucket"])
 
     def batches(self) -> list[int]:
         """The numbers of the merged batches, ascending."""
@@ -81,26 +109,34 @@ class KeyedTable:
 
     def merge(self, batch: int, changes: DataFrame) -> None:
         """Upsert one row per key. Rows with a true ``deleted`` column remove their key."""
-        if "deleted" not in changes.columns:
-            changes = changes.withColumn("deleted", F.lit(False))
-        self._changes.append(batch, changes)
+        self._changes.append(batch, self._as_stored(changes))
         if len(self._parts(batch)[1]) >= self.snapshot_every:
-            self._snapshots.append(batch, self.read(batch))
+            self._snapshots.append(batch, self._as_stored(self.read(batch)))
 
     def read(self, until: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table after batch ``until``, optionally only the keys that occur in ``among``."""
+        """The table after batch ``until``, optionally only the first keys listed in ``among``."""
         snapshot, changes = self._parts(until)
-        rows = self._changes.read_batches(changes).unionByName(
-            self._snapshots.read_batches(snapshot).withColumn("deleted", F.lit(False))
-        )
+        rows = self._changes.read_batches(changes)
+        rows = rows.unionByName(self._snapshots.read_batches(snapshot))
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+            touched = [bucket for (bucket,) in among.select(self._bucket).distinct().collect()]
+            rows = rows.where(F.col("bucket").isin(touched))
+            rows = join_measured(rows, among, among.columns, "left_semi")
         if len(snapshot) + len(changes) > 1:
-            values = [name for name in self._changes.columns if name not in self.keys]
-            newest = (F.max_by(name, "batch").alias(name) for name in values)
-            rows = rows.groupBy(self.keys).agg(*newest)
+            values = (self._combine(n).alias(n) for n in self.columns if n not in self.keys)
+            rows = rows.groupBy(self.keys).agg(newest("deleted").alias("deleted"), *values)
         return rows.where("NOT deleted").select(*self.columns)
 
+    def changes_between(self, after: int, until: int) -> DataFrame:
+        """The rows that the batches after one and up to another have brought."""
+        batches = [batch for batch in self._changes.batches(until) if batch > after]
+        return self._changes.read_batches(batches).select(*self.columns)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        if "deleted" not in rows.columns:
+            rows = rows.withColumn("deleted", F.lit(False))
+        return rows.withColumn("bucket", self._bucket)
+
     def _parts(self, until: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the batches of changes that came after it."""
         snapshot = self._snapshots.batches(until)[-1:]

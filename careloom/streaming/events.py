@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from careloom.operators.cohorts import record_summary
 from careloom.operators.incremental import WindowFeatureStore
 from careloom.operators.timeline import conform_events
-from careloom.sources.batches import KeyedTable
+from careloom.sources.batches import BUCKETS, KeyedTable
 from careloom.streaming.feeds import Feed
 
 _SUMMARY = (
@@ -16,8 +16,8 @@ _SUMMARY = (
 
 
 def patient_summary_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that `stream_patient_summary` maintains."""
-    return KeyedTable(spark, f"{output}/patient_summary", _SUMMARY, ["patient_id"])
+    """The table that `stream_patient_summary` maintains, and never has to read back."""
+    return KeyedTable(spark, f"{output}/patient_summary", _SUMMARY, ["patient_id"], buckets=1)
 
 
 def stream_patient_summary(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
@@ -34,19 +34,21 @@ def stream_patient_summary(spark: SparkSession, feed: Feed, output: str) -> Stre
     return feed.start(summary, upsert, output)
 
 
-def window_feature_store(spark: SparkSession, output: str) -> WindowFeatureStore:
+def window_feature_store(
+    spark: SparkSession, output: str, buckets: int = BUCKETS
+) -> WindowFeatureStore:
     """The store that `stream_window_features` maintains."""
-    return WindowFeatureStore(spark, f"{output}/window_features")
+    return WindowFeatureStore(spark, f"{output}/window_features", buckets=buckets)
 
 
 def stream_window_features(
-    spark: SparkSession, feed: Feed, deaths: DataFrame, output: str
+    spark: SparkSession, feed: Feed, deaths: DataFrame, output: str, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep observation-window counts current as events move living patients' index dates.
 
     ``deaths`` are static: they are recorded with the first batch.
     """
-    store = window_feature_store(spark, output)
+    store = window_feature_store(spark, output, buckets)
 
     def merge(events: DataFrame, batch: int) -> None:
         store.merge(batch, events, deaths if batch == 0 else None)

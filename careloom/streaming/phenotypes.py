@@ -10,27 +10,33 @@ from careloom.operators import phenotype
 from careloom.operators.clinical import clinical_records
 from careloom.operators.phenotype import EVIDENCE_SCHEMA, PhenotypeRules
 from careloom.session import checkpointed
-from careloom.sources.batches import KeyedTable
+from careloom.sources.batches import BUCKETS, KeyedTable
 from careloom.sources.clinical import ClinicalTables
 from careloom.streaming.feeds import Feed
 
 _FEEDS = ("encounter_diagnoses", "lab_results", "medication_orders")
 
 
-def phenotype_table(spark: SparkSession, output: str) -> KeyedTable:
+def phenotype_table(spark: SparkSession, output: str, buckets: int = BUCKETS) -> KeyedTable:
     """The table that `stream_phenotype_labels` maintains: each member's evidence and ``label``."""
-    return KeyedTable(spark, f"{output}/phenotypes", f"{EVIDENCE_SCHEMA}, label int", ["member_id"])
+    schema = f"{EVIDENCE_SCHEMA}, label int"
+    return KeyedTable(spark, f"{output}/phenotypes", schema, ["member_id"], buckets=buckets)
 
 
 def stream_phenotype_labels(
-    spark: SparkSession, feed: Feed, encounters: DataFrame, rules: PhenotypeRules, output: str
+    spark: SparkSession,
+    feed: Feed,
+    encounters: DataFrame,
+    rules: PhenotypeRules,
+    output: str,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep phenotype labels current as diagnoses, lab results and medication orders arrive.
 
     A batch's evidence is combined with the stored evidence of the same members, so a late row
     revises a label just as if it had come first. ``encounters`` are static.
     """
-    table = phenotype_table(spark, output)
+    table = phenotype_table(spark, output, buckets)
     # One stream with a struct column per feed, so that all three advance under one checkpoint.
     wrapped = (feed.read(spark, name).select(F.struct("*").alias(name)) for name in _FEEDS)
     arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)

@@ -40,23 +40,33 @@ def test_event_files_may_end_their_lines_in_crlf(spark, file_with):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("text", ["plain", 'a\n\n1,"",b\r\n' * 40], ids=["one line", "many lines"])
-def test_a_large_file_is_read_by_many_tasks(spark, file_with, configure, line_end, text):
+def test_a_file_is_split_only_where_fields_hold_no_line_breaks(
+    spark, file_with, configure, line_end, text
+):
     configure("spark.sql.files.maxPartitionBytes", "300")
     rows = [(n, text if n % 20 == 7 else f'"{n}", \\') for n in range(60)]
     lines = ["Id,Text", "", *(f'{n},"' + cell.replace('"', '""') + '"' for n, cell in rows)]
-    location = file_with(line_end.join(lines))
+    location, multi_line = file_with(line_end.join(lines)), "\n" in text
     for read in (read_csv, read_named_columns):
-        assert_rows(read(spark, location, "id int, text string", whole_file_bytes=100), rows)
+        found = read(spark, location, "id int, text string", multi_line=multi_line)
+        assert_rows(found, [(n, cell.replace(line_end, "\n")) for n, cell in rows])
+        assert (found.rdd.getNumPartitions() == 1) == multi_line
 
 
-@pytest.mark.parametrize(
-    "second, message", [('a,b\n1,5" pin\n2,x\n3,7" pin\n', "stray"), ("b,a\n1,2\n", "header")]
-)
-def test_large_files_that_cannot_be_split_safely_fail(spark, file_with, tmp_path, second, message):
+def test_carriage_returns_and_bare_quotes_load_intact(spark, file_with, configure):
+    configure("spark.sql.files.maxPartitionBytes", "8")
+    named = read_named_columns(spark, file_with('a,b,c\n1,"x\ry",7\n'), "a int, b string, c int")
+    assert_rows(named, [(1, "x\ry", 7)])
+    for multi_line in (True, False):
+        events = read_events(spark, file_with('1,A,5" pin,2010-01-01,1\n' * 3), False, multi_line)
+        assert_rows(events, [(1, "A", '5" pin', "2010-01-01", 1.0)] * 3)
+
+
+def test_files_with_different_headers_fail(spark, file_with, tmp_path):
     file_with('a,b\n1,"x\ny"\n', "first.csv")
-    file_with(second, "second.csv")
-    with pytest.raises(Exception, match=message):
-        read_named_columns(spark, str(tmp_path), "a int, b string", whole_file_bytes=1).collect()
+    file_with("b,a\n1,2\n", "second.csv")
+    with pytest.raises(Exception, match="header"):
+        read_named_columns(spark, str(tmp_path), "a int, b string").collect()
 
 
 def test_only_earlier_output_is_replaced(table, file_with, tmp_path):
@@ -82,18 +92,29 @@ def test_code_lists_take_any_line_end(spark, file_with):
     assert_rows(entries, [("A",), ("b ",), ("c,d",), ("",)])
 
 
+@pytest.mark.filterwarnings("ignore:Skipped 1 malformed")
 def test_sparse_layouts(spark, file_with):
     with_both = read_samples(spark, file_with("7 1 0:0.5 \r\n8 0\nx 1 0:1\n"), "id label features")
-    assert_rows(with_both, [(7, 1, [0], [0.5]), (8, 0, [], [])])
+    assert_rows(with_both.rows, [(7, 1, [0], [0.5]), (8, 0, [], [])])
     unlabelled = read_samples(spark, file_with("7 1:0.5 3:1\n8\n9 0:1\n"), "id features", 3, 1)
-    assert_rows(unlabelled, [(7, None, [0, 2], [0.5, 1.0]), (8, None, [], [])])
+    assert_rows(unlabelled.rows, [(7, None, [0, 2], [0.5, 1.0]), (8, None, [], [])])
+
+
+def test_the_width_comes_from_the_data_and_rejected_lines_are_kept(spark, file_with, tmp_path):
+    location, quarantine = file_with("1 0:1 4999:1\n0 7:1\n"), str(tmp_path / "rejected")
+    rows, width = read_samples(spark, location)
+    assert (rows.count(), width) == (2, 5000)
+    with pytest.warns(UserWarning, match="Skipped 1 malformed"):
+        assert read_samples(spark, location, width=10, quarantine=quarantine).rows.count() == 1
+    assert_rows(spark.read.parquet(quarantine).select("line_text"), [("1 0:1 4999:1",)])
 
 
-def test_repeated_lines_get_distinct_and_stable_ids(spark, file_with):
-    location = file_with("1 0:1\n" * 3)
-    ids = rows_of(read_samples(spark, location).select("sample_id"))
-    assert len(set(ids)) == 3
-    assert_rows(read_samples(spark, location).select("sample_id"), ids)
+def test_repeated_lines_get_distinct_ids_that_ignore_input_splits(spark, file_with, configure):
+    location = file_with("1 0:1\n0 1:1\n" * 3 + "0\n" * 70_000)
+    samples = rows_of(read_samples(spark, location).rows.select("sample_id", "label"))
+    assert len(dict(samples)) == 70_006
+    configure("spark.sql.files.maxPartitionBytes", "20000")
+    assert rows_of(read_samples(spark, location).rows.select("sample_id", "label")) == samples
 
 
 def test_bad_dates_are_quarantined_with_their_text(spark, file_with, tmp_path):
@@ -153,3 +174,5 @@ def test_keyed_table_keeps_the_newest_rows_across_snapshots(spark, table, tmp_pa
     assert_rows(stored.read(1), [("a", None), ("c", 1)])
     assert_rows(stored.read(), [("a", None), ("b", 3)])
     assert not [path for path in stored.read().inputFiles() if "batch=0" in path]
+    with pytest.raises(ValueError, match="buckets"):
+        KeyedTable(spark, str(tmp_path), "key string, n int", ["key"], buckets=5)

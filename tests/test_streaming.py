@@ -126,3 +126,21 @@ def test_deliveries_move_windows_and_survive_a_stop(spark, table, tmp_path, monk
     )
     with pytest.raises(ValueError, match="older"):
         store.merge(1, arrivals)
+
+
+def test_a_delivery_opens_only_the_buckets_of_its_patients(spark, table, tmp_path):
+    schema = "patient_id bigint, event_id string, event_date date"
+    store = WindowFeatureStore(spark, str(tmp_path))
+    store.merge(0, table([(n, "A", date(2020, 1, 1)) for n in range(200)], schema))
+    others = {
+        file: file.read_bytes()
+        for file in tmp_path.rglob("*.parquet")
+        if 7 not in pq.read_table(file)["patient_id"].to_pylist()
+    }
+    assert len(others) == 2 * 15
+    for file in others:
+        file.write_bytes(b"unreadable")
+    store.merge(1, table([(7, "A", date(2020, 1, 1))], schema))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert_rows(store.read(), [(n, "A", date(2020, 1, 1), 1 + (n == 7)) for n in range(200)])
