@@ -140,3 +140,12 @@ def visit_gru_mortality(
     dataset = visits.sequence_dataset(read_admission_tables(spark, warehouse))
     save_sequence_dataset(dataset, f"{output}/dataset")
     return visit_mortality(spark, f"{output}/dataset", output)
+
+
+def visit_gru_learning_curve(
+    spark: SparkSession, warehouse: str, output: str | None = None
+) -> DataFrame:
+    """The loss and accuracy of `visit_gru_mortality` on both labelled splits after each epoch."""
+    output = output_location(spark, output)
+    visit_gru_mortality(spark, warehouse, output)
+    return spark.read.parquet(f"{output}/learning_curve")

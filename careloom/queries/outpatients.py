@@ -96,10 +96,11 @@ def clinical_features(spark: SparkSession, warehouse: str) -> DataFrame:
     return clinical.clinical_features(inputs.records(spark, warehouse))
 
 
-def listed_features(spark: SparkSession, warehouse: str) -> DataFrame:
+def listed_features(spark: SparkSession, warehouse: str, fold_case: bool = True) -> DataFrame:
     """The part of `clinical_features` that the filter lists let through."""
     code_lists = read_table(spark, warehouse, "code_lists")
-    listed = clinical.listed_clinical_records(read_clinical_tables(spark, warehouse), code_lists)
+    tables = read_clinical_tables(spark, warehouse)
+    listed = clinical.listed_clinical_records(tables, code_lists, fold_case)
     return clinical.clinical_features(listed)
 
 
@@ -128,3 +129,15 @@ def clinical_feature_vectors(spark: SparkSession, warehouse: str) -> DataFrame:
     """One sparse vector per member over the listed diagnoses, labs and medications."""
     rows, width = clinical.feature_vectors(listed_features(spark, warehouse))
     return rows.select("member_id", F.lit(width).alias("width"), *rows.columns[1:])
+
+
+EXACT_CASE_FEATURES_SQL = f"""
+WITH {FILTER_ENTRIES_SQL}
+SELECT member_id, source, feature_name, feature_value
+FROM ({CLINICAL_FEATURES_SQL})
+JOIN filter_entries ON entry = feature_name AND entry_source = source"""
+
+
+def exact_case_features(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The `clinical_features` whose names, as they stand, equal a lower-cased list entry."""
+    return listed_features(spark, warehouse, fold_case=False)

@@ -1,11 +1,15 @@
 """Learning from EEG segments."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careloom.models.networks.training import Schedule
+from careloom.operators.metrics import loss_accuracy
 from careloom.operators.signals import labelled_signals
-from careloom.plans.seizures import fit_signal_network
-from careloom.session import output_location
+from careloom.plans.seizures import Architecture, fit_signal_network, score_signals
+from careloom.session import output_location, run_concurrently
 from careloom.sources.tables import read_table
 
 
@@ -20,3 +24,24 @@ def seizure_learning_curve(
     output = output_location(spark, output)
     curve = fit_signal_network(signals, "mlp", Schedule(epochs=12, batch_size=45), output)
     return curve.withColumnRenamed("samples", "segments")
+
+
+def seizure_network_report(
+    spark: SparkSession, warehouse: str, output: str | None = None
+) -> DataFrame:
+    """Both convolutional networks' learning curves, and their best epochs' test results."""
+    signals = labelled_signals(read_table(spark, warehouse, "eeg_segments"))
+    output = output_location(spark, output)
+
+    def report(network: Architecture) -> DataFrame:
+        folder = f"{output}/{network}"
+        curve = fit_signal_network(signals, network, Schedule(epochs=15, batch_size=40), folder)
+        scored = score_signals(signals.where(F.col("split") == "test"), network, f"{folder}/model")
+        is_best, epoch = curve.agg(F.max(F.struct("is_best", "epoch"))).first()[0]
+        test = loss_accuracy(scored).withColumns(
+            {"epoch": F.lit(epoch), "split": F.lit("test"), "is_best": F.lit(is_best)}
+        )
+        return curve.unionByName(test).select(F.lit(network).alias("network"), "*")
+
+    reports = run_concurrently(spark, (partial(report, name) for name in ("cnn", "cnn_gru")))
+    return reduce(DataFrame.union, reports)

@@ -4,11 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from careloom.models.forests.nodes import TreeModel
-from careloom.models.kernels import KernelSvm
-from careloom.queries import admissions, clusters, cohorts, inputs, mortality, signals
+from careloom.queries import admissions, clusters, cohorts, mortality, signals
 from careloom.queries.inputs import SAMPLES_SQL
 from careloom.queries.phenotypes import PHENOTYPE_LABELS_SQL
+from careloom.sources.sparse_text import read_samples
 from tests.support import assert_near_share, dense_matrix, newton_logistic, pairwise_auc, run_sql
 
 
@@ -89,16 +88,25 @@ def test_logistic_grid_search(spark, warehouse, tmp_path):
     assert (tmp_path / "logistic").is_dir()
 
 
-def test_full_grid_search(spark, warehouse, tmp_path):
-    trials = mortality.full_grid_search(spark, warehouse, str(tmp_path)).toPandas()
-    by_family = trials.groupby("family").mean_auc
-    assert by_family.count().to_dict() == {"svm": 36, "tree": 45, "boosting": 54}
-    best = trials[trials.is_best].set_index("family").mean_auc
-    assert best.to_dict() == by_family.max().to_dict()
-    for family, kind in {"svm": KernelSvm, "tree": TreeModel, "boosting": TreeModel}.items():
-        scored = kind.load(spark, str(tmp_path / family)).score(inputs.samples(spark, warehouse))
-        assert best[family] >= 0.75
-        assert validation_auc(scored.toPandas()) == pytest.approx(best[family], abs=0.05)
+def test_model_leaderboard(spark, warehouse):
+    grids = {
+        "logistic": {"c": [0.001, 1.0], "penalty": ["l1"]},
+        "tree": {"max_depth": [1, 3], "min_split": [2], "min_leaf": [4]},
+    }
+    board = mortality.model_leaderboard(spark, warehouse, grids).toPandas().set_index("family")
+    assert board.is_best.to_dict() == {"logistic": True, "tree": False}
+    assert board.setting["logistic"] == '{"c": 1.0, "penalty": "l1"}'
+    np.testing.assert_allclose(board.validation_auc, board.cv_auc, atol=0.05)
+
+
+def test_sgd_update_comparison(spark, warehouse, samples):
+    model = mortality.sgd_update_comparison(spark, warehouse).orderBy("feature_index").toPandas()
+    held_out = samples[samples.split == "validation"]
+    margins = dense_matrix(held_out, 3190) @ model.gradient_weight.to_numpy()
+    assert pairwise_auc(held_out.label, margins) >= 0.8
+    # No value is above 1, so leaving the label unscaled adds more for every death.
+    assert model.unscaled_label_weight.sum() > model.gradient_weight.sum()
+    assert not model.unscaled_label_weight[model.samples == 0].lt(0).any()
 
 
 def test_events_to_mortality_scores(spark, warehouse):
@@ -109,9 +117,17 @@ def test_events_to_mortality_scores(spark, warehouse):
     assert scored.test_auc[0] >= 0.75
 
 
-def test_events_to_validated_classifier(spark, warehouse):
-    scored = mortality.events_to_validated_classifier(spark, warehouse).toPandas()
+def test_events_to_validated_classifier(spark, warehouse, samples, tmp_path):
+    scored = mortality.events_to_validated_classifier(spark, warehouse, str(tmp_path)).toPandas()
+    assert sorted(scored.sample_id) == sorted(samples.index[samples.split == "validation"])
     assert pairwise_auc(scored.label, scored.probability) >= 0.8
+    written = read_samples(spark, str(tmp_path / "features_svmlight.train")).rows.toPandas()
+    exact = newton_logistic(dense_matrix(written, 3190), written.label)
+    expected = exact(dense_matrix(samples.loc[scored.sample_id], 3190))
+    np.testing.assert_allclose(scored.probability, expected, atol=0.02)
+    (reported,) = spark.read.parquet(str(tmp_path / "validation_metrics")).collect()
+    assert reported.accuracy == pytest.approx((scored.label == scored.prediction).mean())
+    assert reported.recall == pytest.approx(scored.prediction[scored.label == 1].mean())
 
 
 def test_train_test_split(spark, warehouse):
@@ -122,7 +138,9 @@ def test_train_test_split(spark, warehouse):
 
 def test_approx_cohort_medians(spark, warehouse):
     patients = run_sql(warehouse, cohorts.PATIENT_RECORD_SUMMARY_SQL).to_pandas()
-    for cohort, metric, count, median in cohorts.approx_cohort_medians(spark, warehouse).collect():
+    medians = cohorts.approx_cohort_medians(spark, warehouse).collect()
+    assert len({row[:2] for row in medians}) == len(medians) >= 4
+    for cohort, metric, count, median in medians:
         values = sorted(patients[patients.cohort == cohort][metric].dropna())
         assert count == len(values) and median in values[(count - 3) // 2 : (count + 3) // 2]
 
@@ -198,3 +216,18 @@ def test_visit_gru_mortality(spark, warehouse, tmp_path):
     written = spark.read.csv(str(tmp_path / "predictions.csv"), header=True)
     assert written.columns == ["SUBJECT_ID", "MORTALITY"]
     assert written.count() == (scored.split == "test").sum()
+
+
+def test_seizure_network_report(spark, warehouse):
+    report = signals.seizure_network_report(spark, warehouse).toPandas().sort_values("epoch")
+    assert report.groupby("network").size().to_dict() == {"cnn": 31, "cnn_gru": 31}
+    for _, rows in report.groupby("network"):
+        validation, test = (rows[rows.split == split] for split in ("validation", "test"))
+        assert test.epoch.item() == validation.epoch[validation.accuracy.idxmax()]
+        assert test.accuracy.item() >= 0.5
+
+
+def test_visit_gru_learning_curve(spark, warehouse):
+    curve = admissions.visit_gru_learning_curve(spark, warehouse).toPandas()
+    losses = curve[curve.split == "train"].sort_values("epoch").loss.tolist()
+    assert len(losses) == 12 and losses[-1] < losses[0] and curve.is_best.sum() == 2
