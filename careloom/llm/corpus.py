@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careloom.session import staged
+
 DOCUMENT_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus_table(spark: SparkSession, warehouse: str, name: str = "documents") -> DataFrame:
     """The table ``<warehouse>/<name>.parquet`` with all the columns that it has."""
@@ -18,9 +22,7 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """A join key that orders documents by id, and tells them apart where ids repeat or are null."""
-    return F.struct(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
-    )
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(DOCUMENT_KEY)
 
 
 def boxed(docs: DataFrame, **working: Column) -> DataFrame:
@@ -28,3 +30,14 @@ def boxed(docs: DataFrame, **working: Column) -> DataFrame:
     return docs.select(
         F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items())
     )
+
+
+def staged_alone(rows: DataFrame) -> DataFrame:
+    """`staged`, after which Spark frees the disk that the shuffles before it took."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, True)
+    try:
+        return staged(rows)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.llm.compact_windows import MAX_SPAN, Windows, compact_windows
-from careloom.llm.corpus import DOCUMENT_KEY
+from careloom.llm.corpus import DOCUMENT_KEY, staged_alone
 from careloom.llm.shingles import (
     enumerate_repeats,
     equal_runs,
@@ -26,7 +26,6 @@ from careloom.llm.shingles import (
 )
 from careloom.models.arrays import Ragged
 from careloom.operators.joins import join_salted
-from careloom.session import staged
 
 # Of a batch's windows with the same min-hash, only so many compete to be the earliest.
 _CONTENDERS = 4
@@ -74,18 +73,45 @@ def candidate_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
+def passage_hashes(tokens: Ragged, span: int) -> np.ndarray:
+    """For each token that starts ``span`` tokens of its text, a hash of them in their order."""
+    hashes, covered = tokens.items, 1
+    while step := min(covered, span - covered):
+        hashes, covered = mix(hashes) + np.roll(hashes, -step), covered + step
+    return hashes
+
+
+def self_distances(tokens: Ragged, passages: np.ndarray, span: int) -> np.ndarray:
+    """How far back in the same text each of the `passage_hashes` first occurs, or 0."""
+    text, start = enumerate_repeats(np.maximum(tokens.lengths - span + 1, 0))
+    start += tokens.offsets[text]
+    keys = mix(passages[start], text)
+    order = np.argsort(keys)
+    runs, counts = equal_runs(keys[order])
+    start, distances = start[order], np.zeros(len(passages), np.int64)
+    distances[start] = start - np.repeat(np.minimum.reduceat(start, runs), counts)
+    return distances
+
+
 def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """All compact windows. Those that cannot be the earliest of their min-hash get a ``salt``."""
+    """The compact windows. Those that cannot be the earliest of their min-hash get a ``salt``.
+
+    Where a text repeats itself, only the first passage of each stretch needs windows. That makes
+    the text a candidate, and its verification finds the rest without any other text.
+    """
 
     def of_chunk(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens = shingles(chunk["text"], rule.shingle_words)
+        is_new = self_distances(tokens, passage_hashes(tokens, rule.span), rule.span) == 0
+        needed_before = offsets_of(is_new | np.roll(is_new, 1))
         for number in range(rule.hashes):
             hashes = mix(tokens.items, number)
             text, windows = compact_windows(Ragged(tokens.offsets, hashes), rule.span)
-            min_hash = hashes[tokens.offsets[text] + windows.centre].view(np.int64)
+            left, centre, right = tokens.offsets[text] + windows
             rows = chunk.drop_columns("text").take(text)
-            rows = rows.add_column(0, "min_hash", pa.array(min_hash))
-            yield rows.append_column("window", pa.array(windows.packed()))
+            rows = rows.add_column(0, "min_hash", pa.array(hashes[centre].view(np.int64)))
+            rows = rows.append_column("window", pa.array(windows.packed()))
+            yield rows.filter(needed_before[right - rule.span + 2] > needed_before[left])
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -110,7 +136,7 @@ def _matches(windows: DataFrame) -> DataFrame:
     document = F.struct("doc_id", "text_hash")
     place = F.struct(document.alias("source"), F.shiftright("window", 32).alias("source_centre"))
     is_salted = F.col("salt") > 0
-    followers = staged(
+    followers = staged_alone(
         windows.withColumns(
             {"earliest": F.first(place).over(contest), "rank": F.row_number().over(contest)}
         )
@@ -124,7 +150,7 @@ def _matches(windows: DataFrame) -> DataFrame:
         followers.where(~is_salted)
         .unionByName(salted)
         .where(F.col("earliest") != place)
-        .select(document.alias("document"), "window", "earliest.*")
+        .select(document.alias("document"), "min_hash", "window", "earliest.*")
     )
 
 

@@ -9,28 +9,18 @@ the text that a passage was copied from, so the candidates that fail although al
 occur earlier are also compared with each other. With that, every exact repeat is found.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from careloom.functions.numbers import array_total
-from careloom.llm.corpus import DOCUMENT_KEY, boxed, document_key, whole_text
-from careloom.llm.expressions import bind, reach_of, words
+from careloom.llm.corpus import boxed, document_key, staged_alone, whole_text
+from careloom.llm.expressions import bind, reach_of
 from careloom.llm.passage_candidates import PassageRule, candidate_passages
-from careloom.llm.shingles import Words, mix, offsets_of, shingles, text_bytes, text_chunks
+from careloom.llm.passage_verification import verify_passages
 from careloom.operators.joins import join_measured, join_salted
 from careloom.session import staged
 
 _EXTENT = ("start", "end", "start_byte", "end_byte")
-_VERDICTS = (
-    f"document {DOCUMENT_KEY}, start int, end int, start_byte int, end_byte int,"
-    f" source {DOCUMENT_KEY}, source_start int, content bigint"
-)
 
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -40,8 +30,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     document's passages may overlap. Texts of fewer than ``min_words`` words have none.
     """
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    candidates = staged(candidate_passages(texts, rule))
-    verdicts = staged(_verify(_with_excerpts(candidates, texts, rule), rule))
+    candidates = staged_alone(candidate_passages(texts, rule))
+    verdicts = staged_alone(verify_passages(candidates, texts, rule))
 
     unexplained = verdicts.where(F.col("source").isNull()).drop("source", "source_start")
     place = F.struct(F.col("document").alias("source"), F.col("start").alias("source_start"))
@@ -113,108 +103,3 @@ def _without(text: Column, spans: Column) -> Column:
         return F.array_join(F.transform(reach, gap), "")
 
     return bind(text.cast("binary"), lambda data: bind(reach_of(spans), lambda r: rest(data, r)))
-
-
-def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each candidate's ``document`` and ``text``, with its ``ranges`` and their sources' words."""
-    involved = candidates.select(F.explode(F.array("document", "source")).alias("document"))
-    texts = join_measured(texts, staged(involved.distinct()), ["document"], "left_semi")
-    texts = texts.dropDuplicates(["document"])
-
-    def excerpts(source_words: Column) -> Column:
-        def with_excerpt(wanted: Column) -> Column:
-            first = F.greatest(wanted["first"] + wanted["shift"] - rule.drift, F.lit(0))
-            beyond = wanted["last"] + wanted["shift"] + rule.min_words + rule.drift
-            excerpt = F.array_join(F.slice(source_words, first + 1, beyond - first), " ")
-            return wanted.withField("offset", first).withField("excerpt", excerpt)
-
-        return F.transform("ranges", with_excerpt)
-
-    blank = (F.lit(0).alias("offset"), F.lit("").alias("excerpt"))
-    ranges = F.collect_list(F.struct("first", "last", "shift", "source", *blank)).alias("ranges")
-    pairs = candidates.groupBy("document", "source").agg(ranges)
-    sourced = join_salted(
-        pairs.where(F.col("source").isNotNull()), texts.toDF("source", "text"), ["source"]
-    )
-    return (
-        sourced.select("document", bind(words(F.col("text")), excerpts).alias("ranges"))
-        .union(pairs.where(F.col("source").isNull()).drop("source"))
-        .groupBy("document")
-        .agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
-        .join(texts, "document")
-    )
-
-
-def _verify(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """The verified passages, and the unexplained ones with a hash of their ``content``."""
-    schema = to_arrow_schema(StructType.fromDDL(_VERDICTS))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            yield pa.record_batch(_verify_chunk(chunk, rule), schema.names).cast(schema)
-
-    return docs.mapInArrow(verify, _VERDICTS)
-
-
-def _verify_chunk(chunk: pa.RecordBatch, rule: PassageRule) -> list:
-    rows, ranges = chunk["ranges"].value_parent_indices().to_numpy(), chunk["ranges"].flatten()
-    own = shingles(chunk["text"], rule.shingle_words)
-    theirs = shingles(ranges.field("excerpt"), rule.shingle_words)
-    first, last, shift, offset = (
-        ranges.field(name).to_numpy() for name in ("first", "last", "shift", "offset")
-    )
-    documents, sources = chunk["document"].to_pylist(), ranges.field("source").to_pylist()
-    suspected, explained = np.zeros((2, len(own.items)), bool)
-    passages = []
-    for n, (row, source) in enumerate(zip(rows, sources)):
-        starts = slice(own.offsets[row] + first[n], own.offsets[row] + last[n] + 1)
-        if source is None:
-            suspected[starts] = True
-            continue
-        # Within one document, a shingle must be found further up, never in its own place.
-        most = min(rule.drift, -shift[n] - 1) if source == documents[row] else rule.drift
-        similar = _similar_starts(
-            own.items[starts.start : starts.stop + rule.span - 1],
-            theirs.items[theirs.offsets[n] : theirs.offsets[n + 1]],
-            first[n] + shift[n] - offset[n] + np.arange(-rule.drift, most + 1),
-            rule,
-        )
-        explained[starts.start + similar] = True
-        runs = np.split(similar + first[n], np.flatnonzero(np.diff(similar) > rule.min_words) + 1)
-        passages += [(n, run[0], run[-1] + rule.min_words) for run in runs if len(run)]
-
-    origin, start, end = np.array(passages, np.int64).reshape(-1, 3).T
-    left = np.flatnonzero(suspected & ~explained)
-    left_row = np.searchsorted(own.offsets, left, "right") - 1
-    left_start = left - own.offsets[left_row]
-    content = sum(mix(own.items[left + place], place) for place in range(rule.span))
-    content = np.append(np.zeros_like(origin), content.view(np.int64))
-    source_start = np.append(np.maximum(start + shift[origin], 0), np.zeros_like(left))
-    source = ranges.field("source").take(pa.array([*origin, *[None] * len(left)], pa.int64()))
-    row, start = np.append(rows[origin], left_row), np.append(start, left_start)
-    end = np.append(end, left_start + rule.min_words)
-    extent = (start, end, *_byte_extents(chunk["text"], row, start, end))
-    return [chunk["document"].take(row), *extent, source, source_start, content]
-
-
-def _similar_starts(
-    own: np.ndarray, theirs: np.ndarray, shifts: np.ndarray, rule: PassageRule
-) -> np.ndarray:
-    """The passages of ``own`` whose shingles occur often enough in ``theirs`` at these shifts."""
-    found = np.zeros(len(own), bool)
-    for shift in shifts:
-        low, high = max(-shift, 0), min(len(theirs) - shift, len(own))
-        if low < high:
-            found[low:high] |= own[low:high] == theirs[low + shift : high + shift]
-    before = offsets_of(found)
-    shared = before[rule.span :] - before[: -rule.span]
-    similar = shared / (2 * rule.span - shared) >= rule.similarity
-    return np.flatnonzero(similar & found[: len(shared)] & found[rule.span - 1 :])
-
-
-def _byte_extents(
-    texts: pa.Array, row: np.ndarray, start: np.ndarray, end: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    found, origin = Words.of(texts), text_bytes(texts).offsets[row]
-    first = found.offsets[row]
-    return found.starts[first + start] - origin, found.ends[first + end - 1] - origin
