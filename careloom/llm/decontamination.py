@@ -8,6 +8,10 @@ Tokens are lower-cased runs of letters and digits. A document overlaps an item i
 side, they agree on 12 of some 16 consecutive tokens of the item. A shorter item is compared whole
 and may differ in one token for every two beyond eight. Items under eight tokens, empty and null
 ones included, are too short to prove a leak and match nothing.
+
+A null text is empty, and a long one is searched whole. Each row is judged by its own text, even if
+its id is null or repeated. Other columns never matter. With no items every document is clean, and
+no documents give no rows.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -5,7 +5,9 @@ it is read in the order of its documents' random keys and cut where its budget i
 is all that has to be kept, so applying a mix needs only one row per source and moves no text.
 
 Null is a source like any other. A repeated row counts each time, and its copies are taken alike,
-so a cut through them can fall short of the budget by less than a word per copy.
+so a cut through them can fall short of the budget by less than a word per copy. A null or empty
+text has size 0, and a long one counts whole. Other columns are ignored in a plan and unchanged in
+the mixed documents. No documents give an empty mix.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -7,6 +7,9 @@ Jaccard similarity of their bags reaches the threshold. A class is everything th
 Equal texts are merged first. Pairs never become rows: a task compares one bounded tile of a
 bucket's texts and returns only a spanning forest. A bucket that needs several tiles is settled in
 a second step, which skips the pairs that are already connected or provably too far apart.
+
+A null text is empty, and a long one is compared whole. A similarity right at the threshold links.
+Repeated rows are in one class. Other columns never matter, and no documents give no rows.
 """
 
 from collections.abc import Iterator

@@ -7,6 +7,9 @@ the same document and does not repeat itself.
 Candidates are verified against the texts in which their min-hashes first occur. Those need not be
 the text that a passage was copied from, so the candidates that fail although all their min-hashes
 occur earlier are also compared with each other. With that, every exact repeat is found.
+
+A null or empty text has no passages, and a long one is searched whole. Other columns are kept
+unless a result has their name, and no documents give no rows.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -5,6 +5,9 @@ gazetteers, and the words before the span. Expectation-maximisation over all vot
 estimates how reliable each labeller is, and its soft labels train a logistic span classifier that
 also sees the span's kind, length and surroundings. Both fits need only counts of a bounded number
 of feature combinations, and the classifier runs as a column expression.
+
+A null text is empty, and a long one is searched whole. Spans of different kinds may overlap. Ids,
+null or repeated, are only carried along. Other columns never matter, and no documents give no rows.
 """
 
 from dataclasses import dataclass

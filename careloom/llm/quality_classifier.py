@@ -3,6 +3,9 @@
 A text's terms are its hashed words, the shapes of its words, and marks for repetition. A truncated
 SVD of the labelled texts' weighted terms gives the space. Their vectors are broadcast, and every
 document is compared with all of them, a block at a time. Only the text enters a score.
+
+A null text is empty, a long one counts whole, and equal texts get equal scores. A column named
+``score`` is replaced, all others are kept, and no documents give no rows.
 """
 
 import math

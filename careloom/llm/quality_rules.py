@@ -3,6 +3,9 @@
 Each rule votes that a text is good or bad, or abstains when the text is too short to tell or lies
 between its thresholds. A label model learns from the whole corpus how reliable each rule is, and a
 text is kept by its posterior probability of being good, not by passing every rule.
+
+A null text is empty, and a long one is counted whole. Ids, null or repeated, are only carried
+along. Other columns never matter, and no documents give no rows.
 """
 
 from collections.abc import Mapping

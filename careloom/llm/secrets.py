@@ -3,6 +3,10 @@
 A key from a tutorial turns up in the repositories of many unrelated owners. A leaked key turns up
 with one owner. So every candidate is hashed, and its distinct owners and repositories are counted
 over the whole corpus. Only hashes are shuffled and stored, never the secrets themselves.
+
+A null text is empty, and a long one is searched whole. Spans of different kinds may overlap. Each
+row gets the spans of its own text, even if its id is null or repeated. Other columns never matter,
+and no documents give no rows.
 """
 
 from dataclasses import dataclass

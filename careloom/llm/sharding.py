@@ -3,6 +3,9 @@
 Every shard bids for every key and the highest bid wins. A bid depends only on the key and on the
 shard's number and weight. So a new or heavier shard takes records only into itself, and a shard
 whose weight drops to 0 gives up its own records and moves no others.
+
+Nulls, and empty or very long texts, pass through like any value. Columns named ``shard`` or
+``slot`` are replaced, all others are kept, and no records give no rows.
 """
 
 import math
@@ -70,12 +73,9 @@ def shard_records(records: DataFrame, weights: Sequence[float], key: str = "doc_
     )
 
 
-def write_shards(
-    records: DataFrame, weights: Sequence[float], location: str, key: str = "doc_id"
-) -> DataFrame:
-    """Write `shard_records` with one folder per shard, and return the stored table."""
-    sharded = shard_records(records, weights, key).sortWithinPartitions("shard", "slot")
-    return save_table(sharded, location, partition_by=["shard"])
+def write_shards(sharded: DataFrame, location: str) -> DataFrame:
+    """Write the result of `shard_records` with one folder per shard, and return it as stored."""
+    return save_table(sharded.sortWithinPartitions("shard", "slot"), location, ["shard"])
 
 
 def moved_records(

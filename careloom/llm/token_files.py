@@ -4,6 +4,9 @@
 Row groups and pages have controlled sizes and every page is in the page index, so a reader that
 wants some documents opens only their pages, and one that wants only counts never touches the ids.
 ``<location>/parts`` has one row per file with the number of ids before it, and is written last.
+
+A null text is empty, and a long one is encoded whole into one row. Other columns are not written,
+and no documents give tables without rows.
 """
 
 from collections.abc import Iterator

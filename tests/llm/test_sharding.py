@@ -45,7 +45,8 @@ def test_one_repeated_record_is_numbered_by_several_tasks(spark, as_if_large):
 
 def test_odd_rows_all_come_back_from_the_shard_folders(corpus, tmp_path):
     docs = corpus(ODD_ROWS)
-    stored = write_shards(docs.withColumn("slot", F.lit("old")), [1] * 3, str(tmp_path / "out"))
+    sharded = shard_records(docs.withColumn("slot", F.lit("old")), [1] * 3)
+    stored = write_shards(sharded, str(tmp_path / "out"))
     assert_gapless(stored)
     assert rows_of(stored.drop("shard", "slot")) == rows_of(docs)
     assert stored.select("doc_id", "shard").distinct().count() == len({r[0] for r in ODD_ROWS})
