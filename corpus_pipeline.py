@@ -6,6 +6,8 @@ at the mixing stage at the latest, as it has no words. Repeated rows are duplica
 Null ids and sources, and any further columns, pass through. No documents in gives none out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ from careloom.llm.queries import (
     standard_mix,
     standard_quality_model,
 )
-from careloom.llm.sharding import shard_records
-from careloom.session import staged
+from careloom.llm.sharding import shard_records, write_shards
+from careloom.session import build_session, staged
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +61,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the warehouse's documents, storing each result in the shared folder."""
+    """Apply the stages to the warehouse's documents, handing over by Parquet in shared storage."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, staged(docs) if number else docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a warehouse and write one folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("warehouse")
+    parser.add_argument("output")
+    options = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), options.warehouse), options.output)
+
+
+if __name__ == "__main__":
+    main()
