@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from careloom.operators.joins import join_salted
 from careloom.session import staged
 
-# No round makes more links, so below this many the nodes' parents can be broadcast in all rounds.
+# No step makes more links, so below this many the nodes' parents can be broadcast in every step.
 BROADCAST_LINKS = 1_000_000
 
 
 def connected_components(links: DataFrame, broadcast_links: int = BROADCAST_LINKS) -> DataFrame:
     """From links between ``node`` and ``root`` to each linked node with the least it can reach.
 
-    That least node has no row itself. Paths halve in each round, and each round is stored.
+    That least node has no row itself. Paths halve in each step, and each step is stored.
     """
 
     def relinked(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from careloom.llm.corpus import whole_text
 from careloom.llm.shingles import Bags, Words, text_chunks, word_runs
-from careloom.models.arrays import Ragged, from_packed, to_packed
+from careloom.models.arrays import Ragged, to_lists
 from careloom.models.shards import Shards
 from careloom.models.weights import Weights
 
@@ -116,11 +116,11 @@ def fit_neighbour_vote(
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            vectors = to_packed(latent_vectors(chunk["text"], projection))
+            vectors = to_lists(latent_vectors(chunk["text"], projection))
             yield pa.record_batch({"vector": vectors, "label": chunk["label"]})
 
-    table = shards.rows.mapInArrow(embed, "vector binary, label double").toArrow()
-    vectors = from_packed(table["vector"]) if len(table) else np.zeros((0, dimensions), np.float32)
+    table = shards.rows.mapInArrow(embed, "vector array<float>, label double").toArrow()
+    vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
     return NeighbourVote(projection, vectors, table["label"].to_numpy(), neighbours)
 
 
