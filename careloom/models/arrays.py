@@ -55,16 +55,6 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def to_packed(matrix: np.ndarray) -> pa.BinaryArray:
-    """A matrix as one string of bytes per row, which Spark moves far faster than a long list."""
-    return pa.array([row.tobytes() for row in matrix.astype(np.float32)], pa.binary())
-
-
-def from_packed(column: pa.BinaryArray) -> np.ndarray:
-    """The matrix in a column of `to_packed` rows."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1)
-
-
 def logistic(margins: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * margins)

@@ -127,7 +127,7 @@ def test_events_to_validated_classifier(spark, warehouse, samples, tmp_path):
     np.testing.assert_allclose(scored.probability, expected, atol=0.02)
     (reported,) = spark.read.parquet(str(tmp_path / "validation_metrics")).collect()
     assert reported.accuracy == pytest.approx((scored.label == scored.prediction).mean())
-    assert reported.recall == pytest.approx(scored.prediction[scored.label == 1].mean())
+    assert reported.recall_score == pytest.approx(scored.prediction[scored.label == 1].mean())
 
 
 def test_train_test_split(spark, warehouse):
