@@ -1,4 +1,5 @@
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from careloom.llm import near_duplicates
+from careloom.llm import near_duplicates, queries
 from careloom.llm.bag_minhash import bag_signatures
 from careloom.llm.components import connected_components
 from careloom.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -18,6 +19,7 @@ from tests.llm.support import (
     prose,
     shingle_bag,
     split_words,
+    stored_documents,
     substituted,
     weighted_jaccard,
 )
@@ -113,3 +115,17 @@ def test_odd_rows_keep_one_row_of_each_class(corpus):
 
 def test_no_documents_give_no_classes(corpus):
     assert near_duplicate_classes(corpus([])).count() == 0
+
+
+def test_the_report_matches_an_exact_similarity_join(spark, warehouse):
+    bags = {doc_id: shingle_bag(text) for doc_id, text, _ in stored_documents(warehouse)}
+    holders = defaultdict(list)
+    for doc_id, bag in bags.items():
+        for shingle, count in bag.items():
+            for occurrence in range(count):
+                holders[shingle, occurrence].append(doc_id)
+    shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
+    sizes = {doc_id: bag.total() for doc_id, bag in bags.items()}
+    links = [(a, b) for (a, b), n in shared.items() if n / (sizes[a] + sizes[b] - n) >= 0.8]
+    found = queries.duplicate_classes(spark, warehouse)
+    assert_rows(found, list(least_reachable(bags, links).items()))

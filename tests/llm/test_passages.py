@@ -5,12 +5,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from careloom.llm import queries
 from careloom.llm.compact_windows import Windows, compact_windows
 from careloom.llm.passage_candidates import PassageRule
 from careloom.llm.passages import cut_repeated_passages, repeated_passages
 from careloom.llm.shingles import offsets_of
 from careloom.models.arrays import Ragged
-from tests.llm.support import ODD_ROWS, numbered, prose, split_words, substituted
+from tests.llm.support import ODD_ROWS, numbered, prose, split_words, stored_documents, substituted
 from tests.support import assert_rows, rows_of
 
 RANKS = st.lists(st.integers(0, 9), min_size=1, max_size=80)
@@ -84,3 +85,11 @@ def test_odd_rows_are_unchanged_except_for_the_one_that_repeats_itself(corpus):
 
 def test_no_documents_give_no_rows(corpus):
     assert cut_repeated_passages(corpus([])).count() == 0
+
+
+def test_the_report_cuts_all_exact_repeats_of_a_corpus_and_little_else(spark, warehouse):
+    report, rows = queries.texts_without_repeats(spark, warehouse), stored_documents(warehouse)
+    removed = dict(rows_of(report.select("doc_id", "removed_words")))
+    exact = {doc_id: cut for doc_id, _, cut in words_without_exact_repeats(sorted(rows), 50)}
+    assert removed.keys() == exact.keys() and all(removed[n] >= exact[n] for n in exact)
+    assert sum(removed.values()) < 1.3 * sum(exact.values())
