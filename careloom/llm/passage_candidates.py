@@ -29,7 +29,12 @@ from careloom.operators.joins import join_salted
 
 # Of a batch's windows with the same min-hash, only so many compete to be the earliest.
 _CONTENDERS = 4
-_CANDIDATES = f"document {DOCUMENT_KEY}, first int, last int, source {DOCUMENT_KEY}, shift int"
+_CANDIDATES = (
+    f"document {DOCUMENT_KEY}, source {DOCUMENT_KEY},"
+    " ranges array<struct<first: int, last: int, shift: int>>"
+)
+# The ranges of a candidate start within so many words of each other in their source.
+_PAGE_WORDS = 128
 
 
 @dataclass(frozen=True)
@@ -59,10 +64,11 @@ class PassageRule:
 
 
 def candidate_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Ranges of passages, starting at words ``first`` to ``last``, for ``document`` and ``text``.
+    """The ``ranges`` of a ``document`` that may repeat one part of a ``source``.
 
-    A range may repeat its ``source`` from ``shift`` words further on. A range without a source
-    holds passages all of whose min-hashes occur earlier, wherever that may be.
+    A range holds the passages that start at words ``first`` to ``last``, which would lie ``shift``
+    words further on in the source. Ranges without a source hold the passages all of whose
+    min-hashes occur earlier, wherever that may be.
     """
     match = F.struct("min_hash", "window", "source", "source_centre")
     # A document has a few matches per passage length, however often it occurs in the table.
@@ -123,7 +129,9 @@ def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
             yield rows.append_column("salt", pa.array(salt, pa.int32()))
 
     schema = "min_hash bigint, doc_id bigint, text_hash bigint, window bigint, salt int"
-    return texts.select("document.*", "text").mapInArrow(of_batches, schema)
+    # In a fixed order, a retried task forms the same batches and so gives out the same salts.
+    ordered = texts.select("document.*", "text").sortWithinPartitions("doc_id", "text_hash")
+    return ordered.mapInArrow(of_batches, schema)
 
 
 def _matches(windows: DataFrame) -> DataFrame:
@@ -162,26 +170,40 @@ def _join_intervals(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.Rec
     shift = matches.field("source_centre").to_numpy() - windows.centre
     sources = matches.field("source")
 
-    def ranges(rows, firsts, beyonds, of_sources, shifts) -> pa.RecordBatch:
-        firsts, lasts, shifts = (pa.array(c, pa.int32()) for c in (firsts, beyonds - 1, shifts))
-        columns = [batch["document"].take(rows), firsts, lasts, of_sources, shifts]
-        return pa.record_batch(columns, ["document", "first", "last", "source", "shift"])
+    def candidates(groups: np.ndarray, rows: np.ndarray, of: pa.Array, *fields) -> pa.RecordBatch:
+        """One candidate for each run of ranges in the same group."""
+        heads, counts = equal_runs(groups)
+        columns = [pa.array(field, pa.int32()) for field in fields]
+        ranges = pa.StructArray.from_arrays(columns, ["first", "last", "shift"])
+        return pa.record_batch(
+            {
+                "document": batch["document"].take(rows[heads]),
+                "source": of.take(heads),
+                "ranges": pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), ranges),
+            }
+        )
 
     # One hash function's intervals are disjoint, so the depth counts the functions that collide.
     borders, at = np.unique([row << 32 | first, row << 32 | beyond], return_inverse=True)
     opens, closes = at.reshape(2, -1)
     depth = np.cumsum(np.bincount(at.ravel(), np.repeat([1, -1], len(row))))
     full = np.flatnonzero(depth == rule.hashes)
-    without_source = pa.nulls(len(full), sources.type), np.zeros_like(full)
-    yield ranges(*np.divmod(borders[full], 2**32), borders[full + 1] % 2**32, *without_source)
+    rows, lows = np.divmod(borders[full], 2**32)
+    unknown = pa.nulls(len(full), sources.type)
+    yield candidates(rows, rows, unknown, lows, borders[full + 1] % 2**32 - 1, np.zeros_like(full))
 
+    # Intervals that touch and have the same source and shift become one range.
     deep_before = offsets_of(depth >= rule.collisions)
     wanted = np.flatnonzero(deep_before[closes] > deep_before[opens])
-    alignments = np.column_stack([row, sources.field("text_hash").to_numpy(), shift])[wanted]
-    alignment = np.unique(alignments, axis=0, return_inverse=True)[1].ravel() << 32
+    pair = mix(sources.field("text_hash").to_numpy().view(np.uint64), row)
+    alignment = np.unique(mix(pair, shift)[wanted], return_inverse=True)[1] << 32
     order = np.argsort(alignment | first[wanted])
     wanted, alignment = wanted[order], alignment[order]
     reach = np.maximum.accumulate(np.append(-1, alignment | beyond[wanted]))
-    starts = np.flatnonzero(alignment | first[wanted] > reach[:-1])
-    heads, ends = wanted[starts], reach[np.append(starts, len(wanted))[1:]] % 2**32
-    yield ranges(row[heads], first[heads], ends, sources.take(heads), shift[heads])
+    starts = np.flatnonzero((alignment | first[wanted]) > reach[:-1])
+    at, last = wanted[starts], reach[np.append(starts, len(wanted))[1:]] % 2**32 - 1
+
+    pages = mix(pair, (first + shift) // _PAGE_WORDS)
+    order = np.argsort(pages[at])
+    at, last = at[order], last[order]
+    yield candidates(pages[at], row[at], sources.take(at), first[at], last, shift[at])

@@ -4,11 +4,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.llm.corpus import DOCUMENT_KEY
-from careloom.llm.expressions import bind, words
+from careloom.llm.expressions import words
 from careloom.llm.passage_candidates import PassageRule, passage_hashes, self_distances
 from careloom.llm.shingles import (
     Words,
@@ -19,10 +19,14 @@ from careloom.llm.shingles import (
     text_bytes,
     text_chunks,
 )
-from careloom.models.arrays import Ragged
 from careloom.operators.joins import join_measured, join_salted
 from careloom.session import staged
 
+# Sources are cut once into pages of so many words, and an excerpt splits only its own pages.
+_PAGE_WORDS = 64
+_PAGE = rf"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){{1,{_PAGE_WORDS}}}+"
+# Each candidate is joined to a whole text, so far fewer rows than usual fill a task.
+_HOT_SOURCE_ROWS = 250
 _VERDICTS = (
     f"document {DOCUMENT_KEY}, start int, end int, start_byte int, end_byte int,"
     f" source_start int, source {DOCUMENT_KEY}, content bigint"
@@ -44,45 +48,58 @@ def verify_passages(candidates: DataFrame, texts: DataFrame, rule: PassageRule)
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each candidate's ``document`` and ``text``, with its ``ranges`` and their sources' words."""
+    """Each candidate ``document`` with its ``text`` and its ``candidates``.
+
+    These gain an ``excerpt`` of their source, which starts at the word ``offset``.
+    """
 
     def texts_of(role: str) -> DataFrame:
         wanted = staged(candidates.select(role).distinct())
         found = join_measured(texts.toDF(role, "text"), wanted, [role], "left_semi")
         return found.dropDuplicates([role])
 
-    def excerpts(source_words: Column) -> Column:
-        def with_excerpt(wanted: Column) -> Column:
-            first = F.greatest(wanted["first"] + wanted["shift"] - rule.drift, F.lit(0))
-            beyond = wanted["last"] + wanted["shift"] + rule.min_words + rule.drift
-            places = F.sequence(first, beyond - 1)
-            excerpt = F.array_join(F.transform(places, lambda i: F.get(source_words, i)), " ")
-            return wanted.withField("offset", first).withField("excerpt", excerpt)
-
-        return F.transform("ranges", with_excerpt)
-
-    is_self = F.col("source").eqNullSafe(F.col("document")).alias("is_self")
-    blank = (F.lit(0).alias("offset"), F.lit("").alias("excerpt"))
-    ranges = F.collect_list(F.struct("first", "last", "shift", "source", is_self, *blank))
-    pairs = candidates.groupBy("document", "source").agg(ranges.alias("ranges"))
-    sourced = join_salted(pairs.where(F.col("source").isNotNull()), texts_of("source"), ["source"])
+    lowest = F.array_min(F.transform("ranges", lambda r: r["first"] + r["shift"]))
+    highest = F.array_max(F.transform("ranges", lambda r: r["last"] + r["shift"]))
+    candidates = candidates.withColumns(
+        {
+            "is_self": F.col("source").eqNullSafe(F.col("document")),
+            "offset": F.greatest(lowest - rule.drift, F.lit(0)),
+        }
+    )
+    length = highest + rule.min_words + rule.drift - F.col("offset")
+    page, skipped = F.expr(f"int(offset div {_PAGE_WORDS})"), F.col("offset") % _PAGE_WORDS
+    pages = F.slice("pages", page + 1, F.ceil((skipped + length) / _PAGE_WORDS).cast("int"))
+    excerpt = F.array_join(F.slice(words(F.array_join(pages, "")), skipped + 1, length), " ")
+    sources = texts_of("source").select(
+        "source", F.regexp_extract_all("text", F.lit(_PAGE), 0).alias("pages")
+    )
+    has_source = F.col("source").isNotNull()
+    sourced = join_salted(
+        candidates.where(has_source), sources, ["source"], hot_key_rows=_HOT_SOURCE_ROWS
+    )
+    candidate = F.struct("source", "is_self", "offset", "excerpt", "ranges")
     return (
-        sourced.select("document", bind(words(F.col("text")), excerpts).alias("ranges"))
-        .union(pairs.where(F.col("source").isNull()).drop("source"))
+        sourced.select(*candidates.columns, excerpt.alias("excerpt"))
+        .union(candidates.where(~has_source).withColumn("excerpt", F.lit("")))
         .groupBy("document")
-        .agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+        .agg(F.collect_list(candidate).alias("candidates"))
         .join(texts_of("document"), "document")
     )
 
 
 def _verdicts(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
     """A passage is named here by the place of its first shingle among all those of the chunk."""
-    rows, ranges = chunk["ranges"].value_parent_indices().to_numpy(), chunk["ranges"].flatten()
+    candidates = chunk["candidates"].flatten()
+    ranges = candidates.field("ranges")
+    parent = ranges.value_parent_indices().to_numpy()
+    rows = chunk["candidates"].value_parent_indices().to_numpy()[parent]
+    first, last, shift = (field.to_numpy() for field in ranges.flatten().flatten())
+    sources = candidates.field("source").take(parent)
     own = shingles(chunk["text"], rule.shingle_words)
     contents, owners = passage_hashes(own, rule.span), own.owners
     found, origins = Words.of(chunk["text"]), text_bytes(chunk["text"]).offsets
 
-    def stretches(first, last, shift, sources: pa.Array) -> pa.RecordBatch:
+    def stretches(first, last, shift, source: pa.Array) -> pa.RecordBatch:
         row = owners[first]
         start, end = first - own.offsets[row], last - own.offsets[row] + rule.min_words
         numbers = {
@@ -95,19 +112,18 @@ def _verdicts(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBat
         return pa.record_batch(
             {"document": chunk["document"].take(row)}
             | {name: column.astype(np.int32) for name, column in numbers.items()}
-            | {"source": sources, "content": contents[first].view(np.int64)}
+            | {"source": source, "content": contents[first].view(np.int64)}
         )
 
-    first, last, shift = (ranges.field(name).to_numpy() for name in ("first", "last", "shift"))
     origin, step = enumerate_repeats(last - first + rule.span)
     place = (own.offsets[rows] + first)[origin] + step
     starts = np.flatnonzero(step <= (last - first)[origin])
-    excerpts = shingles(ranges.field("excerpt"), rule.shingle_words)
-    occurs = _occurs(own.items[place], origin, step, ranges, excerpts, rule)
+    in_source = (first + shift)[origin] + step
+    occurs = _occurs(own.items[place], in_source, parent[origin], shift[origin], candidates, rule)
     similar = _similar(occurs, starts, rule)
     heads, counts = equal_runs(similar - np.arange(len(similar)))
     at, of = place[similar[heads]], origin[similar[heads]]
-    yield stretches(at, at + counts - 1, shift[of], ranges.field("source").take(of))
+    yield stretches(at, at + counts - 1, shift[of], sources.take(of))
 
     distances = self_distances(own, contents, rule.span)
     repeats = np.flatnonzero(distances)
@@ -115,31 +131,29 @@ def _verdicts(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBat
     at = repeats[heads]
     yield stretches(at, at + counts - 1, -distances[at], chunk["document"].take(owners[at]))
 
-    is_unsourced = ranges.field("source").is_null().to_numpy(zero_copy_only=False)
+    is_unsourced = sources.is_null().to_numpy(zero_copy_only=False)
     is_unexplained = np.zeros(len(contents), bool)
     is_unexplained[place[starts[is_unsourced[origin[starts]]]]] = True
     is_unexplained[place[similar]] = is_unexplained[repeats] = False
     at = np.flatnonzero(is_unexplained)
-    yield stretches(at, at, 0, pa.nulls(len(at), ranges.field("source").type))
+    yield stretches(at, at, 0, pa.nulls(len(at), sources.type))
 
 
 def _occurs(
     tokens: np.ndarray,
-    origin: np.ndarray,
-    step: np.ndarray,
-    ranges: pa.StructArray,
-    excerpts: Ragged,
+    in_source: np.ndarray,
+    candidate: np.ndarray,
+    shift: np.ndarray,
+    candidates: pa.StructArray,
     rule: PassageRule,
 ) -> np.ndarray:
-    """Whether the token at each ``step`` of range ``origin`` is near its place in the excerpt."""
-    first, shift, offset, is_self = (
-        ranges.field(name).to_numpy(zero_copy_only=False)
-        for name in ("first", "shift", "offset", "is_self")
-    )
+    """Whether each token is near its expected place in the excerpt of its candidate."""
+    excerpts = shingles(candidates.field("excerpt"), rule.shingle_words)
+    is_self = candidates.field("is_self").to_numpy(zero_copy_only=False)[candidate]
     # Within one document, a shingle must be found further up, never in its own place.
-    most_drift = np.where(is_self, -shift - 1, rule.drift)[origin]
-    low, high = excerpts.offsets[:-1][origin], excerpts.offsets[1:][origin]
-    aligned = low + (first + shift - offset)[origin] + step
+    most_drift = np.where(is_self, -shift - 1, rule.drift)
+    low, high = excerpts.offsets[candidate], excerpts.offsets[candidate + 1]
+    aligned = low + in_source - candidates.field("offset").to_numpy()[candidate]
     occurs = np.zeros(len(tokens), bool)
     for drift in range(-rule.drift, rule.drift + 1):
         at = aligned + drift
