@@ -6,6 +6,7 @@ measures the previous epoch's weights, so an epoch costs one pass.
 """
 
 import hashlib
+import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 from careloom.models.arrays import log_softmax, slices
 from careloom.models.networks.architectures import Network
 from careloom.models.networks.scoring import batch_logits
-from careloom.models.shards import Shards, add_up, averaging_shard_count
+from careloom.models.shards import Shards, averaging_shard_count
 from careloom.models.weights import WEIGHTS_SCHEMA, Weights, collect_weights, weights_table
 from careloom.session import small_table
 from careloom.sources.batches import BatchTable
 
 _SPLITS = ("train", "validation")
+_RUNNING = "running"
 _CURVE = "epoch int, split string, samples bigint, loss double, accuracy double, is_best boolean"
+_CONFUSION = "epoch int, split string, confusion array<array<bigint>>"
 
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
@@ -34,20 +37,29 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train."""
+    """How long and how fast to train.
+
+    Both splits are measured with each epoch's final weights. With ``running_train_metrics`` the
+    train rows count as they were scored while being trained on, which spares their second scoring.
+    """
 
     epochs: int
     batch_size: int
     learning_rate: float = 0.001
     seed: int = 1
+    running_train_metrics: bool = False
 
 
 @dataclass(frozen=True)
 class TrainedNetwork:
-    """The weights of the first epoch with the best validation accuracy, and the learning curve."""
+    """The weights of the first epoch with the best validation accuracy, and the learning curve.
+
+    ``confusion`` counts the predictions by true label for each epoch and each split that has rows.
+    """
 
     weights: Weights
     curve: DataFrame
+    confusion: DataFrame
 
 
 def train_network(
@@ -77,19 +89,20 @@ def train_network(
     else:
         state = network.initial_weights(shards.rows.where(is_train), schedule.seed)
 
+    running = None
     with shards.cached():
         for epoch in range(finished, schedule.epochs + 1):
             measure, train = epoch > finished, epoch < schedule.epochs
             measured, following = _run_pass(shards, network, schedule, state, epoch, measure, train)
             if not all(np.isfinite(totals).all() for totals in measured.values()):
                 raise FloatingPointError(f"The loss is not finite after epoch {epoch}.")
+            if schedule.running_train_metrics:
+                measured["train"], running = running, measured.pop(_RUNNING)
             if measure:
                 epochs.append(epoch, weights_table(spark, state | measured))
             state = following
 
-    curve, best = _learning_curve(epochs, schedule.epochs)
-    weights = _stored_state(epochs, best)
-    return TrainedNetwork({n: a for n, a in weights.items() if not n.startswith("adam.")}, curve)
+    return _best_network(epochs, schedule.epochs)
 
 
 def _run_pass(
@@ -101,43 +114,46 @@ def _run_pass(
     measure: bool,
     train: bool,
 ) -> tuple[Weights, Weights]:
-    """The per-split measurements of ``state``, and the state one epoch later."""
+    """The tallies of ``state`` by split and of the training under way, and the next state."""
     start = {name: np.asarray(array, np.float32) for name, array in state.items()}
+    tallied = (_RUNNING, "validation") if schedule.running_train_metrics else _SPLITS
 
     def over_shard(batches: Iterator[pa.RecordBatch]) -> Weights:
         random = np.random.default_rng([schedule.seed, epoch, TaskContext.get().partitionId()])
         local = {name: array.copy() for name, array in start.items()}
-        measured, trained = {}, 0
+        measured, trained = dict.fromkeys(tallied, 0), 0
         for batch in batches:
             parts = {split: batch.filter(pc.equal(batch["split"], split)) for split in _SPLITS}
-            if measure:
-                totals = {split: _measure(network, start, part) for split, part in parts.items()}
-                measured = add_up([measured, totals])
+            for split, part in parts.items():
+                if measure and split in tallied and len(part):
+                    measured[split] += _tally(batch_logits(network, start, part["inputs"]), part)
             if train:
                 shuffled = parts["train"].take(random.permutation(len(parts["train"])))
                 for mini_batch in slices(shuffled, schedule.batch_size):
-                    gradients = loss_gradients(network, local, mini_batch, random)
+                    logits, gradients = backpropagate(network, local, mini_batch, random)
                     _adam_step(local, gradients, schedule.learning_rate)
+                    if schedule.running_train_metrics:
+                        measured[_RUNNING] += _tally(logits, mini_batch)
                 trained += len(shuffled)
         weighted = {name: array * trained for name, array in local.items() if trained}
         return weighted | measured | {"rows": trained}
 
     totals = shards.total(over_shard, size=3 * sum(array.size for array in start.values()))
-    measured = {split: totals.pop(split, np.zeros(3)) for split in _SPLITS if measure}
+    measured = {name: np.array(totals.pop(name, 0), float, ndmin=1) for name in tallied}
     trained = totals.pop("rows", 0)
     return measured, {name: total / trained for name, total in totals.items()} or state
 
 
-def loss_gradients(
+def backpropagate(
     network: Network, weights: Weights, batch: pa.RecordBatch, random: np.random.Generator
-) -> Weights:
-    """The gradients of the mean cross-entropy of a batch of ``inputs`` and ``label``."""
+) -> tuple[np.ndarray, Weights]:
+    """The logits of a batch of ``inputs`` and ``label``, and its mean cross-entropy's gradients."""
     logits, backward = network.forward(weights, batch["inputs"], random)
     d_logits = np.exp(log_softmax(logits))
     d_logits[np.arange(len(batch)), batch["label"].to_numpy()] -= 1
     gradients = {}
     backward(d_logits / len(batch), gradients)
-    return gradients
+    return logits, gradients
 
 
 def _adam_step(state: Weights, gradients: Weights, learning_rate: float) -> None:
@@ -151,29 +167,34 @@ def _adam_step(state: Weights, gradients: Weights, learning_rate: float) -> None
         state[name] -= learning_rate / mean_bias * mean / (np.sqrt(square / square_bias) + _EPSILON)
 
 
-def _measure(network: Network, weights: Weights, batch: pa.RecordBatch) -> np.ndarray:
-    """The batch's rows, summed loss and right predictions."""
-    if not len(batch):
-        return np.zeros(3)
-    logits, labels = batch_logits(network, weights, batch["inputs"]), batch["label"].to_numpy()
-    loss = -log_softmax(logits)[np.arange(len(batch)), labels].sum()
-    return np.array([len(batch), loss, (logits.argmax(axis=1) == labels).sum()])
+def _tally(logits: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """The batch's summed loss, followed by its rows in each cell of true and predicted class."""
+    labels, classes = batch["label"].to_numpy(), logits.shape[1]
+    loss = -log_softmax(logits.astype(float))[np.arange(len(batch)), labels].sum()
+    cells = labels * classes + logits.argmax(axis=1)
+    return np.append(loss, np.bincount(cells, minlength=classes**2))
 
 
 def _stored_state(epochs: BatchTable, epoch: int) -> Weights:
     return collect_weights(epochs.read_batches([epoch]).where(~F.col("name").isin(*_SPLITS)))
 
 
-def _learning_curve(epochs: BatchTable, last: int) -> tuple[DataFrame, int]:
-    """The curve and the best epoch, which is the last one if there are no validation rows."""
+def _best_network(epochs: BatchTable, last: int) -> TrainedNetwork:
+    """Sum up the stored epochs. Without validation rows the last one's weights are kept."""
     stored = epochs.read_batches(epochs.batches(last)).where(F.col("name").isin(*_SPLITS))
-    points = [
-        (epoch, split, int(rows), loss / rows if rows else None, right / rows if rows else None)
-        for epoch, split, (rows, loss, right) in sorted(
-            stored.select("batch", "name", "values").collect()
-        )
-    ]
+    points, matrices = [], []
+    for epoch, split, (loss, *cells) in sorted(stored.select("batch", "name", "values").collect()):
+        if rows := int(sum(cells)):
+            matrix = np.array(cells, np.int64).reshape(-1, math.isqrt(len(cells)))
+            points.append((epoch, split, rows, loss / rows, int(matrix.trace()) / rows))
+            matrices.append((epoch, split, matrix.tolist()))
+        else:
+            points.append((epoch, split, 0, None, None))
     accuracies = {point[0]: point[-1] for point in points if point[1] == "validation" and point[2]}
     best = max(accuracies, key=accuracies.get, default=None)
-    curve = small_table(epochs.spark, ((*point, point[0] == best) for point in points), _CURVE)
-    return curve, best or last
+    state = _stored_state(epochs, best or last)
+    return TrainedNetwork(
+        {name: array for name, array in state.items() if not name.startswith("adam.")},
+        small_table(epochs.spark, ((*point, point[0] == best) for point in points), _CURVE),
+        small_table(epochs.spark, matrices, _CONFUSION),
+    )

@@ -7,7 +7,7 @@ one group.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.functions.numbers import array_literal, array_total, ratio_or_zero
@@ -124,19 +124,21 @@ def approx_roc_auc(
     return area.withColumns({n: F.expr(f"{n} div {points}") for n in ("positives", "negatives")})
 
 
+def confusion_counts(classes: int) -> Column:
+    """An aggregate: for each true ``label`` a list that counts each ``prediction``."""
+    cell, numbers = F.col("label") * classes + F.col("prediction"), range(classes)
+    rows = (F.array(*(F.count_if(cell == t * classes + p) for p in numbers)) for t in numbers)
+    return F.array(*rows)
+
+
 def confusion_matrix(
     predictions: DataFrame, class_names: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """All cells of true and predicted class, each with its ``share`` of the true class."""
-    classes = range(len(class_names))
-    cell = F.col("label") * len(classes) + F.col("prediction")
-    matrix = F.array(
-        *(F.array(*(F.count_if(cell == t * len(classes) + p) for p in classes)) for t in classes)
-    )
     names = F.lit(list(class_names))
     return (
         predictions.groupBy(*by)
-        .agg(matrix.alias("matrix"))
+        .agg(confusion_counts(len(class_names)).alias("matrix"))
         .select(*by, F.posexplode("matrix").alias("label", "counts"))
         .select("*", F.posexplode("counts").alias("prediction", "samples"))
         .select(

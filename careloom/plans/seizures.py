@@ -1,22 +1,27 @@
 """Training and applying classifiers of EEG segments."""
 
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careloom.functions.numbers import array_total
 from careloom.models.networks.architectures import SIGNAL_NETWORKS
 from careloom.models.networks.scoring import score_network
 from careloom.models.networks.training import Schedule, train_network
 from careloom.models.weights import load_weights, save_weights
-from careloom.operators.metrics import confusion_matrix, loss_accuracy
+from careloom.operators.metrics import confusion_counts, confusion_matrix, loss_accuracy
 from careloom.operators.signals import CLASS_NAMES, labelled_signals
-from careloom.session import checkpointed, staged
+from careloom.session import checkpointed, run_concurrently, small_table, staged
 from careloom.sources.signals import SIGNAL_LENGTH, read_signals
 from careloom.sources.tables import save_table
 
 Architecture = Literal["mlp", "cnn", "cnn_gru"]
 
+_COMPARED = ("cnn", "cnn_gru")
+_SPLITS = ("train", "validation", "test")
+
 
 def fit_signal_network(
     signals: DataFrame,
@@ -57,10 +62,68 @@ def seizure_classifier(
     ``test_metrics`` and the ``confusion_matrix``. Returns the test predictions.
     """
     signals = staged(labelled_signals(read_signals(spark, source, length, ids), length))
-    fit_signal_network(signals, network, Schedule(epochs, batch_size), output, length)
+    schedule = Schedule(epochs, batch_size, running_train_metrics=True)
+    fit_signal_network(signals, network, schedule, output, length)
 
     test = signals.where(F.col("split") == "test")
     scored = checkpointed(score_signals(test, network, f"{output}/model").drop("signal"))
     save_table(loss_accuracy(scored), f"{output}/test_metrics")
     save_table(confusion_matrix(scored, CLASS_NAMES), f"{output}/confusion_matrix")
     return scored.select("segment_id", "label", "probabilities", "prediction")
+
+
+def seizure_network_report(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    epochs: int = 15,
+    batch_size: int = 40,
+    length: int = SIGNAL_LENGTH,
+    ids: bool = True,
+) -> DataFrame:
+    """Compare the convolutional and the convolutional-recurrent network on all three splits.
+
+    The ``network_report`` has a row per network and split: its learning curve, and the loss,
+    accuracy and confusion counts of the best epoch's reloaded model. An empty split has zero counts
+    and no loss. Each network's folder holds its ``model`` and its test ``confusion_matrix``.
+    """
+    signals = staged(labelled_signals(read_signals(spark, source, length, ids), length))
+    schedule = Schedule(epochs, batch_size, running_train_metrics=True)
+
+    def report(network: Architecture) -> DataFrame:
+        folder = f"{output}/{network}"
+        curve = fit_signal_network(signals, network, schedule, folder, length)
+        scored = score_signals(signals, network, f"{folder}/model")
+        scored = checkpointed(scored.select("split", "label", "logits", "prediction"))
+        test = scored.where(F.col("split") == "test")
+        save_table(confusion_matrix(test, CLASS_NAMES), f"{folder}/confusion_matrix")
+        return _split_report(scored, curve).select(F.lit(network).alias("network"), "*")
+
+    reports = run_concurrently(spark, (partial(report, network) for network in _COMPARED))
+    return save_table(reduce(DataFrame.union, reports), f"{output}/network_report")
+
+
+def _split_report(scored: DataFrame, curve: DataFrame) -> DataFrame:
+    classes = len(CLASS_NAMES)
+    kept_epoch = curve.agg(F.max(F.struct("is_best", "epoch"))["epoch"]).first()[0]
+    points = F.array_sort(F.collect_list(F.struct("epoch", "loss", "accuracy")))
+    curves = curve.where(F.col("samples") > 0).groupBy("split").agg(points.alias("points"))
+    counts = scored.groupBy("split").agg(confusion_counts(classes).alias("confusion"))
+    confusion = F.coalesce("confusion", F.array_repeat(F.lit([0] * classes), classes))
+    return (
+        small_table(scored.sparkSession, zip(_SPLITS), "split string")
+        .join(loss_accuracy(scored, ["split"]), "split", "left")
+        .join(counts, "split", "left")
+        .join(curves, "split", "left")
+        .select(
+            "split",
+            F.coalesce("samples", F.lit(0)).alias("segments"),
+            F.transform(confusion, array_total).cast("array<bigint>").alias("label_segments"),
+            F.coalesce("points.loss", F.array()).alias("epoch_losses"),
+            F.coalesce("points.accuracy", F.array()).alias("epoch_accuracies"),
+            F.lit(kept_epoch).alias("best_epoch"),
+            "loss",
+            "accuracy",
+            confusion.alias("confusion"),
+        )
+    )

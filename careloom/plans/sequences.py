@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from careloom.models.networks.architectures import VisitGRU
 from careloom.models.networks.scoring import score_network
-from careloom.models.networks.training import Schedule, train_network
+from careloom.models.networks.training import Schedule, TrainedNetwork, train_network
 from careloom.models.weights import load_weights, save_weights
 from careloom.operators.visits import BATCH_SIZE, sequence_dataset
 from careloom.session import checkpointed
@@ -37,6 +37,45 @@ def score_sequences(sequences: DataFrame, model: str) -> DataFrame:
     )
 
 
+def _fit_visit_network(
+    sequences: DataFrame, vocabulary: DataFrame, output: str, epochs: int, batch_size: int
+) -> TrainedNetwork:
+    labelled = sequences.where(F.col("label").isin(0, 1))
+    network = VisitGRU(vocabulary.count())
+    schedule = Schedule(epochs, batch_size, running_train_metrics=True)
+    trained = train_network(network, labelled, "subject_id", schedule, f"{output}/epochs")
+    save_table(trained.curve, f"{output}/learning_curve")
+    save_weights(sequences.sparkSession, trained.weights, f"{output}/model")
+    return trained
+
+
+def visit_training_report(
+    spark: SparkSession, dataset: str, output: str, epochs: int = 12, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Train a recurrent network on saved visit sequences and report every epoch's errors.
+
+    The ``training_report`` has the confusion counts, loss and accuracy of the train subjects as
+    they were scored in training, and of the validation subjects after the epoch. The best epoch's
+    ``model`` is saved. An empty split has zero counts and neither loss nor accuracy.
+    """
+    trained = _fit_visit_network(*load_sequence_dataset(spark, dataset), output, epochs, batch_size)
+    cells = {
+        name: F.coalesce(F.col("confusion")[label][prediction], F.lit(0))
+        for name, label, prediction in (("tp", 1, 1), ("fp", 0, 1), ("tn", 0, 0), ("fn", 1, 0))
+    }
+    report = trained.curve.join(trained.confusion, ["epoch", "split"], "left").select(
+        "epoch",
+        "split",
+        F.col("samples").alias("subjects"),
+        (cells["tp"] + cells["fn"]).alias("positives"),
+        *(count.alias(name) for name, count in cells.items()),
+        "loss",
+        "accuracy",
+        "is_best",
+    )
+    return save_table(report, f"{output}/training_report")
+
+
 def visit_mortality(
     spark: SparkSession, dataset: str, output: str, epochs: int = 12, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
@@ -46,11 +85,7 @@ def visit_mortality(
     ``predictions.csv``. After a stop it continues from the last finished epoch.
     """
     sequences, vocabulary = load_sequence_dataset(spark, dataset)
-    labelled = sequences.where(F.col("label").isin(0, 1))
-    network, schedule = VisitGRU(vocabulary.count()), Schedule(epochs, batch_size)
-    trained = train_network(network, labelled, "subject_id", schedule, f"{output}/epochs")
-    save_table(trained.curve, f"{output}/learning_curve")
-    save_weights(spark, trained.weights, f"{output}/model")
+    _fit_visit_network(sequences, vocabulary, output, epochs, batch_size)
 
     held_out = sequences.where(F.col("split").isin("validation", "test"))
     scored = checkpointed(score_sequences(held_out, f"{output}/model"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careloom.functions.codes import icd9_category
 from careloom.operators import visits
-from careloom.plans.sequences import visit_mortality
+from careloom.plans.sequences import visit_mortality, visit_training_report
 from careloom.session import output_location
 from careloom.sources.admissions import read_admission_tables, save_sequence_dataset
 from careloom.sources.tables import save_table
@@ -132,14 +132,24 @@ def padded_visit_batches(spark: SparkSession, warehouse: str) -> DataFrame:
     return visits.padded_batches(dataset.sequences)
 
 
+def _saved_dataset(spark: SparkSession, warehouse: str, output: str) -> str:
+    dataset = visits.sequence_dataset(read_admission_tables(spark, warehouse))
+    save_sequence_dataset(dataset, f"{output}/dataset")
+    return f"{output}/dataset"
+
+
 def visit_gru_mortality(
     spark: SparkSession, warehouse: str, output: str | None = None
 ) -> DataFrame:
     """Train the recurrent network and give each held-out subject a probability of death."""
     output = output_location(spark, output)
-    dataset = visits.sequence_dataset(read_admission_tables(spark, warehouse))
-    save_sequence_dataset(dataset, f"{output}/dataset")
-    return visit_mortality(spark, f"{output}/dataset", output)
+    return visit_mortality(spark, _saved_dataset(spark, warehouse, output), output)
+
+
+def visit_gru_report(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """The recurrent network's confusion counts, loss and accuracy by epoch and labelled split."""
+    output = output_location(spark, output)
+    return visit_training_report(spark, _saved_dataset(spark, warehouse, output), output)
 
 
 def visit_gru_learning_curve(

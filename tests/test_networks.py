@@ -9,7 +9,7 @@ from careloom.models.arrays import log_softmax, to_lists
 from careloom.models.networks.architectures import SIGNAL_NETWORKS, SignalMLP, VisitGRU
 from careloom.models.networks.layers import batch_norm
 from careloom.models.networks.scoring import batch_logits, score_network
-from careloom.models.networks.training import Schedule, loss_gradients, train_network
+from careloom.models.networks.training import Schedule, backpropagate, train_network
 from careloom.operators.metrics import loss_accuracy
 from careloom.session import small_table
 from tests.support import rows_of
@@ -35,7 +35,7 @@ def test_gradients_equal_finite_differences(case):
         return -log_softmax(logits)[range(4), labels].mean()
 
     batch = pa.record_batch({"inputs": inputs, "label": labels})
-    gradients = loss_gradients(network, weights, batch, np.random.default_rng(5))
+    _, gradients = backpropagate(network, weights, batch, np.random.default_rng(5))
     assert set(gradients) == {name for name in weights if not name.startswith("input.")}
     for name, gradient in gradients.items():
         step = 1e-7 * np.random.default_rng(1).normal(size=gradient.shape)
@@ -86,6 +86,30 @@ def test_the_first_best_epoch_is_kept_and_measured_rightly(signals, tmp_path):
     np.testing.assert_allclose(best[["samples", "loss", "accuracy"]], measured, rtol=1e-5)
 
 
+def test_running_metrics_change_only_the_train_curve_and_survive_a_stop(signals, tmp_path):
+    def fit_running(epochs, folder):
+        schedule = Schedule(epochs, 20, 0.01, running_train_metrics=True)
+        return train_network(SignalMLP(6, 2), signals, "id", schedule, str(tmp_path / folder))
+
+    final, running = fit(signals, str(tmp_path / "final"), epochs=2), fit_running(2, "whole")
+    for split, are_equal in (("train", False), ("validation", True)):
+        one, other = (rows_of(run.curve.where(F.col("split") == split)) for run in (final, running))
+        assert (one == other) == are_equal
+    fit_running(1, "stopped")
+    resumed = fit_running(2, "stopped")
+    assert rows_of(resumed.curve) == rows_of(running.curve)
+    assert rows_of(resumed.confusion) == rows_of(running.confusion)
+
+
+def test_running_metrics_of_one_batch_are_those_of_the_epoch_before(signals, tmp_path):
+    def train_losses(running):
+        schedule = Schedule(3, signals.count(), 0.01, running_train_metrics=running)
+        curve = train_network(SignalMLP(6, 2), signals, "id", schedule, str(tmp_path)).curve
+        return [loss for _, loss in rows_of(curve.where("split = 'train'")["epoch", "loss"])]
+
+    np.testing.assert_allclose(train_losses(True)[1:], train_losses(False)[:-1], rtol=1e-5)
+
+
 def test_training_resumes_where_it_stopped(signals, tmp_path):
     whole = rows_of(fit(signals, str(tmp_path)).curve)
     (run,) = tmp_path.iterdir()
