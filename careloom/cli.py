@@ -30,8 +30,10 @@ JOBS = (
     mortality.classifier_report,
     mortality.cross_validation_report,
     mortality.tune_model,
+    mortality.model_leaderboard,
     mortality.best_model_predictions,
     mortality.predict_unlabelled,
+    mortality.predict_delivery,
     mortality.predict_from_events,
     mortality.sgd_train,
     mortality.sgd_evaluate,
@@ -40,8 +42,10 @@ JOBS = (
     phenotypes.tuple_clustering,
     phenotypes.cluster_sweep,
     sequences.visit_sequence_etl,
+    sequences.visit_training_report,
     sequences.visit_mortality,
     seizures.seizure_classifier,
+    seizures.seizure_network_report,
     updates.merge_delivery,
     updates.run_stream,
 )

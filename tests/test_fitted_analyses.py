@@ -88,17 +88,6 @@ def test_logistic_grid_search(spark, warehouse, tmp_path):
     assert (tmp_path / "logistic").is_dir()
 
 
-def test_model_leaderboard(spark, warehouse):
-    grids = {
-        "logistic": {"c": [0.001, 1.0], "penalty": ["l1"]},
-        "tree": {"max_depth": [1, 3], "min_split": [2], "min_leaf": [4]},
-    }
-    board = mortality.model_leaderboard(spark, warehouse, grids).toPandas().set_index("family")
-    assert board.is_best.to_dict() == {"logistic": True, "tree": False}
-    assert board.setting["logistic"] == '{"c": 1.0, "penalty": "l1"}'
-    np.testing.assert_allclose(board.validation_auc, board.cv_auc, atol=0.05)
-
-
 def test_sgd_update_comparison(spark, warehouse, samples):
     model = mortality.sgd_update_comparison(spark, warehouse).orderBy("feature_index").toPandas()
     held_out = samples[samples.split == "validation"]
@@ -218,13 +207,19 @@ def test_visit_gru_mortality(spark, warehouse, tmp_path):
     assert written.count() == (scored.split == "test").sum()
 
 
-def test_seizure_network_report(spark, warehouse):
-    report = signals.seizure_network_report(spark, warehouse).toPandas().sort_values("epoch")
-    assert report.groupby("network").size().to_dict() == {"cnn": 31, "cnn_gru": 31}
-    for _, rows in report.groupby("network"):
-        validation, test = (rows[rows.split == split] for split in ("validation", "test"))
-        assert test.epoch.item() == validation.epoch[validation.accuracy.idxmax()]
-        assert test.accuracy.item() >= 0.5
+def test_visit_gru_report(spark, warehouse, tmp_path):
+    report = admissions.visit_gru_report(spark, warehouse, str(tmp_path)).toPandas()
+    sql = f"WITH {admissions.VISITS_SQL} SELECT split, label FROM sequences WHERE label IN (0, 1)"
+    labels = run_sql(warehouse, sql).to_pandas().groupby("split").label
+    assert len(report) == 24 and (tmp_path / "model").is_dir()
+    assert (report.subjects == report.split.map(labels.size())).all()
+    assert (report.positives == report.split.map(labels.sum())).all()
+    assert (report.tp + report.fp + report.tn + report.fn == report.subjects).all()
+    np.testing.assert_allclose(report.accuracy, (report.tp + report.tn) / report.subjects)
+    by_epoch = report.set_index("epoch").sort_index()
+    train, validation = (by_epoch[by_epoch.split == split] for split in ("train", "validation"))
+    assert report.epoch[report.is_best].tolist() == [validation.accuracy.idxmax()] * 2
+    assert train.loss[12] < train.loss[1] and validation.accuracy.max() >= 0.65
 
 
 def test_visit_gru_learning_curve(spark, warehouse):

@@ -94,7 +94,7 @@ def test_the_tuned_model_scores_unlabelled_lines(spark, tmp_path):
     tune = f"best-model-predictions --train {labelled} --validation {labelled} --output {tmp_path}"
     main([*tune.split(), "--grids", grids])
     leaderboard = spark.read.parquet(str(tmp_path / "leaderboard"))
-    assert_rows(leaderboard.drop("setting"), [("tree", 1.0, 1.0, True)])
+    assert_rows(leaderboard, [("tree", "1,2,1", 2, 20, 20, [1.0] * 5, 1.0, 1.0, True)])
 
     predict = f"predict-unlabelled --samples {unlabelled} --model {tmp_path}/model"
     main([*predict.split(), "--output", str(tmp_path / "new")])

@@ -83,6 +83,32 @@ def test_seizure_classifier_reports_on_the_test_split(run):
     assert_rows(filled, [("Seizure", "Seizure"), ("TumorArea", "TumorArea")])
 
 
+def test_network_report_has_rows_for_empty_splits(run):
+    random = np.random.default_rng(0)
+    header = ",".join([*(f"X{n + 1}" for n in range(20)), "y"])
+    lines = [",".join(map(str, [*random.integers(10, size=20), 1 + n % 2])) for n in range(7)]
+    files = {"seizure_train.csv": [header, *lines], "seizure_validation.csv": [header]}
+    written = run("seizure-network-report --source @ --length 20 --no-ids --epochs 2", files)
+    report = written("network_report")
+    train = report.where("split = 'train'").selectExpr("label_segments", "size(epoch_losses)")
+    assert_rows(train, [([4, 3, 0, 0, 0], 2)] * 2)
+    others = report.where("split != 'train'").drop("network", "split")
+    assert_rows(others, [(0, [0] * 5, [], [], 2, None, None, [[0] * 5] * 5)] * 4)
+
+
+def test_visit_training_report_has_rows_for_an_empty_split(run):
+    files = {
+        "in/train/ADMISSIONS.csv": ["HADM_ID,SUBJECT_ID,ADMITTIME", "1,7,2020-02-01 00:00:00"],
+        "in/train/DIAGNOSES_ICD.csv": ["ROW_ID,HADM_ID,ICD9_CODE", "1,1,0389"],
+        "in/train/MORTALITY.csv": ["SUBJECT_ID,MORTALITY", "7,1"],
+    }
+    run("visit-sequence-etl --source @/in", files)
+    report = run("visit-training-report --dataset @/out --epochs 1", {})("training_report")
+    train, validation = report.orderBy("split").collect()
+    assert (train.subjects, train.positives, train.tp + train.fn, train.fp) == (1, 1, 1, 0)
+    assert validation == (1, "validation", 0, 0, 0, 0, 0, 0, None, None, False)
+
+
 def test_a_saved_sgd_model_is_evaluated_by_another_run(run, tmp_path):
     (tmp_path / "train").write_text("1 0:1\n0 1:1\nbroken\n")
     with pytest.warns(UserWarning, match="Skipped 1 malformed"):
