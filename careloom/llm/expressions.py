@@ -24,6 +24,12 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of so many of its `words`, with the space between them unchanged."""
+    rest = F.element_at(F.split(text, F.lit(r"[^\x20\x09-\x0D]+"), (count + 1).cast("int")), -1)
+    return F.left(text, F.length(text) - F.length(rest))
+
+
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sums or maxima of an array of numbers from 0 up, in ``n log n`` steps."""
 

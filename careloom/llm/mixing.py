@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.llm.corpus import boxed, whole_text
-from careloom.llm.expressions import words
+from careloom.llm.expressions import first_words, words
 from careloom.operators.joins import join_measured
 from careloom.operators.ordering import number_rows, running_totals
 from careloom.session import staged
@@ -70,25 +70,30 @@ class Mix:
             "doc_id", "size", "source_size", "target", taken.alias("taken"), "origin.source"
         )
 
-    def documents(self, docs: DataFrame) -> DataFrame:
-        """The planned documents, whole, once for each epoch that takes them.
+    def documents(self, docs: DataFrame, exact: bool = False) -> DataFrame:
+        """The planned documents, once for each epoch that takes them.
 
-        The document on a cut is taken if at least half of it is within the budget. Documents
-        without words add nothing to a mix and are left out.
+        The document on a cut is taken whole if at least half of it is within the budget. With
+        ``exact`` its text ends where the budget does, so the words are just those of `amounts`.
+        Documents without words add nothing to a mix and are left out.
         """
         rows = boxed(
             docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")),
             origin=F.struct("source"),
             key=_random_key(self.seed),
         )
-        on_cut = (F.col("key") == F.col("cut_key")) & (2 * F.col("cut_words") >= F.col("cut_size"))
-        last_epoch = F.when((F.col("key") < F.col("cut_key")) | on_cut, 1).otherwise(0)
+        on_cut, left = F.col("key") == F.col("cut_key"), F.col("cut_words")
+        is_enough = left > 0 if exact else 2 * left >= F.col("cut_size")
+        last_epoch = F.when((F.col("key") < F.col("cut_key")) | on_cut & is_enough, 1).otherwise(0)
         copies = (F.col("epochs") + last_epoch).cast("int")
-        return (
-            join_measured(rows, self.cuts, ["origin"])
-            .select("row", F.explode(F.array_repeat(F.lit(0), copies)))
-            .select("row.*")
+        mixed = join_measured(rows, self.cuts, ["origin"]).select(
+            "*", F.posexplode(F.array_repeat(F.lit(0), copies)).alias("epoch", "copy")
         )
+        if exact:
+            is_split = on_cut & (F.col("epoch") == F.col("epochs")) & (left < F.col("cut_size"))
+            shortened = F.col("row").withField("text", first_words(F.col("row.text"), left))
+            mixed = mixed.withColumn("row", F.when(is_split, shortened).otherwise(F.col("row")))
+        return mixed.select("row.*")
 
 
 def plan_mix(

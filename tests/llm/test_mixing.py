@@ -58,6 +58,21 @@ def test_the_mixed_documents_follow_the_plan_under_any_partitioning(corpus):
     assert max(copies.values()) == 3 and set(source_sizes(rows_of(mixed))) == {"hot", "a"}
 
 
+@pytest.mark.parametrize("rows", [ROWS, ODD_ROWS])
+def test_an_exact_mix_holds_just_the_planned_words(corpus, rows):
+    docs = corpus(rows)
+    mix = plan_mix(docs, cyclic_weights((3, 1, 2)), 1.5, 2)
+    planned, found = Counter(), Counter()
+    for row in mix.amounts().collect():
+        planned[row.doc_id, row.source] += row.taken
+    mixed = mix.documents(docs, exact=True)
+    assert mixed.columns == docs.columns
+    for doc_id, text, source, *_ in mixed.collect():
+        found[doc_id, source] += len(split_words(text))
+        assert any((whole or "").startswith(text) for n, whole, _ in rows if n == doc_id)
+    assert found == planned
+
+
 def test_no_documents_give_an_empty_mix(corpus):
     mix = plan_mix(corpus([]), cyclic_weights((1,)))
     assert mix.amounts().count() == mix.documents(corpus([])).count() == 0
