@@ -28,7 +28,7 @@ from careloom.sources.storage import check_replaceable
 from careloom.sources.tables import save_table
 
 _TOKENS = "doc_id bigint, part int, offset bigint, n_tokens bigint, ids array<int>"
-_PARTS = "part int, first bigint, documents bigint, n_tokens bigint"
+_PARTS = "part int, first bigint, documents bigint, n_tokens bigint, longest bigint"
 
 
 @dataclass(frozen=True)
@@ -106,10 +106,10 @@ def write_token_files(
 
     stored = spark.read.schema(_TOKENS).parquet(f"{location}/tokens")
     parts, first = [], 0
-    for part, count, n_tokens in sorted(
-        stored.groupBy("part").agg(F.count("*"), F.sum("n_tokens")).collect()
+    for part, count, n_tokens, longest in sorted(
+        stored.groupBy("part").agg(F.count("*"), F.sum("n_tokens"), F.max("n_tokens")).collect()
     ):
-        parts.append((part, first, count, n_tokens))
+        parts.append((part, first, count, n_tokens, longest))
         first += n_tokens
     save_table(small_table(spark, parts, _PARTS).coalesce(1), f"{location}/parts")
     return read_token_files(spark, location)
@@ -121,11 +121,23 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, location: str, start: int, end: int) -> DataFrame:
-    """The rows of `read_token_files` that hold the ids from ``start`` up to ``end``."""
+    """The rows of `read_token_files` that hold the ids from ``start`` up to ``end``.
+
+    The range is turned into bounds on ``part`` and ``offset``, by which Parquet skips files, row
+    groups and pages.
+    """
     tokens, parts = _tables(spark, location)
     touched = parts.where((F.col("first") < end) & (F.col("first") + F.col("n_tokens") > start))
-    low, high = touched.agg(F.min("part"), F.max("part")).first()
-    rows = _with_starts(tokens.where(F.col("part").between(low, high)), parts)
+    low, high = touched.agg(F.min(F.struct("*")), F.max(F.struct("*"))).first()
+    if low is None:
+        return _with_starts(tokens.limit(0), parts)
+    part, offset = F.col("part"), F.col("offset")
+    is_near = (
+        part.between(low.part, high.part)
+        & ((part > low.part) | (offset > start - low.first - low.longest))
+        & ((part < high.part) | (offset < end - high.first))
+    )
+    rows = _with_starts(tokens.where(is_near), parts)
     return rows.where((F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start))
 
 

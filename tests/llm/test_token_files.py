@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from careloom.llm import queries
 from careloom.llm.token_encoder import TokenEncoder
 from careloom.llm.token_files import TokenLayout, read_token_range, write_token_files
-from tests.llm.support import ODD_ROWS, stored_documents
+from tests.llm.support import ODD_ROWS, numbered, prose, stored_documents
 from tests.support import assert_rows
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
@@ -64,6 +64,17 @@ def test_odd_rows_survive_a_round_trip(spark, corpus, tmp_path, encoding, stored
     assert sorted(row.start for row in middle.collect()) == [rows[4].start, rows[5].start]
 
 
+def test_a_range_decodes_only_the_pages_near_it(spark, corpus, tmp_path, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    docs, layout = corpus(numbered(prose(n, 10) for n in range(800))), TokenLayout(page_documents=4)
+    rows = write_token_files(docs, str(tmp_path), BYTE_LEVEL, 2, layout).orderBy("start").collect()
+    for first, last in ((0, 0), (50, 53), (150, 430), (799, 799)):
+        found = read_token_range(spark, str(tmp_path), rows[first].start + 1, rows[last].start + 2)
+        assert sorted(found.collect()) == rows[first : last + 1]
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert last - first < scan.metrics().apply("numOutputRows").value() <= last - first + 12
+
+
 def test_no_documents_give_no_tokens(spark, corpus, tmp_path):
     assert write_token_files(corpus([]), str(tmp_path), BYTE_LEVEL, 2).count() == 0
     assert read_token_range(spark, str(tmp_path), 0, 10).count() == 0
