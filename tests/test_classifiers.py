@@ -211,6 +211,27 @@ def test_the_first_trees_of_a_booster_are_a_smaller_booster(train):
     np.testing.assert_allclose(column(cut, "margin"), column(fitted, "margin"))
 
 
+def test_a_stopped_search_runs_only_the_missing_fits(train, tmp_path, monkeypatch):
+    strengths = []
+
+    def recorded_fit(part, c):
+        strengths.append(c)
+        return classifiers.fit_logistic(part, c)
+
+    def search(rows):
+        strengths.clear()
+        return tuning.grid_search(rows, "logistic", {"c": [0.01, 1.0]}, 3, str(tmp_path))
+
+    monkeypatch.setattr(tuning, "fit_logistic", recorded_fit)
+    whole = search(train)
+    (run,) = tmp_path.iterdir()
+    (run / "batch=1/_SUCCESS").unlink()
+    assert search(train).trials == whole.trials
+    assert strengths == [0.01, whole.best.setting["c"]]
+    search(train.where(F.col("sample_id") > 0))
+    assert len(strengths) == 2 * 3 + 1
+
+
 def test_search_covers_every_setting_and_keeps_the_best(spark, train, samples, folds, tmp_path):
     grids = {
         "logistic": {"c": [0.001, 1.0], "penalty": ["l1", "l2"]},
