@@ -62,17 +62,28 @@ class PassageRule:
         """The number of shingles in a passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def spare(self) -> int:
+        """How many of a passage's shingles its source may lack."""
+        shared = np.arange(1, self.span + 1)
+        return int(np.sum(shared / (2 * self.span - shared) >= self.similarity)) - 1
+
+
+def matched_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each ``window`` of a ``document`` whose ``min_hash`` first occurs in an earlier place."""
+    return _matches(_windows(texts, rule))
+
 
-def candidate_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
+def candidate_passages(matches: DataFrame, rule: PassageRule) -> DataFrame:
     """The ``ranges`` of a ``document`` that may repeat one part of a ``source``.
 
     A range holds the passages that start at words ``first`` to ``last``, which would lie ``shift``
-    words further on in the source. Ranges without a source hold the passages all of whose
+    words further on in the source. Ranges without a source hold the passages enough of whose
     min-hashes occur earlier, wherever that may be.
     """
     match = F.struct("min_hash", "window", "source", "source_centre")
     # A document has a few matches per passage length, however often it occurs in the table.
-    matches = _matches(_windows(texts, rule)).groupBy("document").agg(F.collect_set(match))
+    matches = matches.groupBy("document").agg(F.collect_set(match))
     return matches.toDF("document", "matches").mapInArrow(
         lambda batches: (part for batch in batches for part in _join_intervals(batch, rule)),
         _CANDIDATES,
@@ -187,10 +198,10 @@ def _join_intervals(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.Rec
     borders, at = np.unique([row << 32 | first, row << 32 | beyond], return_inverse=True)
     opens, closes = at.reshape(2, -1)
     depth = np.cumsum(np.bincount(at.ravel(), np.repeat([1, -1], len(row))))
-    full = np.flatnonzero(depth == rule.hashes)
-    rows, lows = np.divmod(borders[full], 2**32)
-    unknown = pa.nulls(len(full), sources.type)
-    yield candidates(rows, rows, unknown, lows, borders[full + 1] % 2**32 - 1, np.zeros_like(full))
+    rises, falls = np.flatnonzero(np.diff(depth >= rule.collisions, prepend=False)).reshape(-1, 2).T
+    rows, lows = np.divmod(borders[rises], 2**32)
+    unknown = pa.nulls(len(rows), sources.type)
+    yield candidates(rows, rows, unknown, lows, borders[falls] % 2**32 - 1, np.zeros_like(rows))
 
     # Intervals that touch and have the same source and shift become one range.
     deep_before = offsets_of(depth >= rule.collisions)

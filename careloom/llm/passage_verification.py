@@ -29,15 +29,14 @@ _PAGE = rf"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){{1,{_PAGE_WORDS}}}+"
 _HOT_SOURCE_ROWS = 250
 _VERDICTS = (
     f"document {DOCUMENT_KEY}, start int, end int, start_byte int, end_byte int,"
-    f" source_start int, source {DOCUMENT_KEY}, content bigint"
+    f" source_start int, source {DOCUMENT_KEY}"
 )
 
 
 def verify_passages(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The candidates' verified passages, and those that their own document holds further up.
 
-    A passage that is neither, although all its min-hashes occur earlier, comes without a source
-    and with a hash of its ``content``.
+    A passage that is neither, although enough of its min-hashes occur earlier, has no source.
     """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,17 +46,18 @@ def verify_passages(candidates: DataFrame, texts: DataFrame, rule: PassageRule)
     return _with_excerpts(candidates, texts, rule).mapInArrow(verify, _VERDICTS)
 
 
+def texts_of(texts: DataFrame, rows: DataFrame, role: str) -> DataFrame:
+    """The ``text`` of each document that the rows name in the column ``role``, once."""
+    wanted = staged(rows.select(role).distinct())
+    found = join_measured(texts.toDF(role, "text"), wanted, [role], "left_semi")
+    return found.dropDuplicates([role])
+
+
 def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Each candidate ``document`` with its ``text`` and its ``candidates``.
 
     These gain an ``excerpt`` of their source, which starts at the word ``offset``.
     """
-
-    def texts_of(role: str) -> DataFrame:
-        wanted = staged(candidates.select(role).distinct())
-        found = join_measured(texts.toDF(role, "text"), wanted, [role], "left_semi")
-        return found.dropDuplicates([role])
-
     lowest = F.array_min(F.transform("ranges", lambda r: r["first"] + r["shift"]))
     highest = F.array_max(F.transform("ranges", lambda r: r["last"] + r["shift"]))
     candidates = candidates.withColumns(
@@ -70,7 +70,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -
     page, skipped = F.expr(f"int(offset div {_PAGE_WORDS})"), F.col("offset") % _PAGE_WORDS
     pages = F.slice("pages", page + 1, F.ceil((skipped + length) / _PAGE_WORDS).cast("int"))
     excerpt = F.array_join(F.slice(words(F.array_join(pages, "")), skipped + 1, length), " ")
-    sources = texts_of("source").select(
+    sources = texts_of(texts, candidates, "source").select(
         "source", F.regexp_extract_all("text", F.lit(_PAGE), 0).alias("pages")
     )
     has_source = F.col("source").isNotNull()
@@ -83,7 +83,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -
         .union(candidates.where(~has_source).withColumn("excerpt", F.lit("")))
         .groupBy("document")
         .agg(F.collect_list(candidate).alias("candidates"))
-        .join(texts_of("document"), "document")
+        .join(texts_of(texts, candidates, "document"), "document")
     )
 
 
@@ -112,7 +112,7 @@ def _verdicts(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBat
         return pa.record_batch(
             {"document": chunk["document"].take(row)}
             | {name: column.astype(np.int32) for name, column in numbers.items()}
-            | {"source": source, "content": contents[first].view(np.int64)}
+            | {"source": source}
         )
 
     origin, step = enumerate_repeats(last - first + rule.span)
@@ -135,8 +135,10 @@ def _verdicts(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBat
     is_unexplained = np.zeros(len(contents), bool)
     is_unexplained[place[starts[is_unsourced[origin[starts]]]]] = True
     is_unexplained[place[similar]] = is_unexplained[repeats] = False
-    at = np.flatnonzero(is_unexplained)
-    yield stretches(at, at, 0, pa.nulls(len(at), sources.type))
+    unexplained = np.flatnonzero(is_unexplained)
+    heads, counts = equal_runs(unexplained - np.arange(len(unexplained)))
+    at = unexplained[heads]
+    yield stretches(at, at + counts - 1, 0, pa.nulls(len(at), sources.type))
 
 
 def _occurs(

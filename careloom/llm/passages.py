@@ -5,8 +5,9 @@ equal ids in the order of a hash of the text, or further up in the same document
 the same document and does not repeat itself.
 
 Candidates are verified against the texts in which their min-hashes first occur. Those need not be
-the text that a passage was copied from, so the candidates that fail although all their min-hashes
-occur earlier are also compared with each other. With that, every exact repeat is found.
+the text that a passage was copied from, so the candidates that fail are then compared with all other
+earlier holders of their min-hashes. With that, every exact repeat is found, and so is every near
+one that has enough min-hashes in common with its source.
 
 A null or empty text has no passages, and a long one is searched whole. Other columns are kept
 unless a result has their name, and no documents give no rows.
@@ -18,13 +19,12 @@ from pyspark.sql import functions as F
 from careloom.functions.numbers import array_total
 from careloom.llm.corpus import boxed, document_key, staged_alone, whole_text
 from careloom.llm.expressions import bind, reach_of
-from careloom.llm.passage_candidates import PassageRule, candidate_passages
+from careloom.llm.passage_candidates import PassageRule, candidate_passages, matched_windows
+from careloom.llm.passage_search import search_holders
 from careloom.llm.passage_verification import verify_passages
-from careloom.operators.joins import join_measured, join_salted
+from careloom.operators.joins import join_measured
 from careloom.session import staged
 
-_EXTENT = ("start", "end", "start_byte", "end_byte")
-
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Words ``start`` to ``end`` of a ``document`` that repeat a ``source`` at ``source_start``.
@@ -33,19 +33,12 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     document's passages may overlap. Texts of fewer than ``min_words`` words have none.
     """
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    candidates = staged_alone(candidate_passages(texts, rule))
+    matches = staged_alone(matched_windows(texts, rule))
+    candidates = staged_alone(candidate_passages(matches, rule))
     verdicts = staged_alone(verify_passages(candidates, texts, rule))
-
-    unexplained = verdicts.where(F.col("source").isNull()).drop("source", "source_start")
-    place = F.struct(F.col("document").alias("source"), F.col("start").alias("source_start"))
-    originals = (
-        unexplained.groupBy("content")
-        .agg(F.min(place).alias("earliest"), F.count("*").alias("places"))
-        .where(F.col("places") > 1)
-    )
-    exact = join_salted(unexplained, originals, ["content"]).where(F.col("earliest") != place)
-    verified = verdicts.where(F.col("source").isNotNull()).drop("content")
-    return verified.unionByName(exact.select("document", *_EXTENT, "earliest.*"))
+    has_source = F.col("source").isNotNull()
+    others = staged_alone(search_holders(verdicts.where(~has_source), matches, texts, rule))
+    return verdicts.where(has_source).unionByName(others)
 
 
 def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:

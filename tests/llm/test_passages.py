@@ -1,6 +1,9 @@
 import random
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from careloom.llm import queries
 from careloom.llm.compact_windows import Windows, compact_windows
 from careloom.llm.passage_candidates import PassageRule
 from careloom.llm.passages import cut_repeated_passages, repeated_passages
-from careloom.llm.shingles import offsets_of
+from careloom.llm.shingles import mix, offsets_of, shingles
 from careloom.models.arrays import Ragged
 from tests.llm.support import ODD_ROWS, numbered, prose, split_words, stored_documents, substituted
 from tests.support import assert_rows, rows_of
@@ -36,6 +39,55 @@ def words_without_exact_repeats(rows, width):
         yield doc_id, [word for i, word in enumerate(found) if i not in cut], len(cut)
 
 
+def notices():
+    """Made-up notices with two fields, of which each pair of documents shares the first."""
+    form = prose(0, 50)
+    return [substituted(substituted(form, [15], f"a{n // 2}"), [35], f"b{n}") for n in range(60)]
+
+
+def common_lines():
+    """Made-up texts of a few frequent lines, each with one word of its own."""
+    draw, lines = random.Random(1), [prose(n, 14 + n) for n in range(4)]
+    texts = [sum(draw.choices(lines, k=5), []) for _ in range(40)]
+    return [substituted(text, [draw.randrange(25, 45)], f"w{n}") for n, text in enumerate(texts)]
+
+
+def near_repeats(texts):
+    """By brute force, each repeating passage and the most min-hashes it shares with a source."""
+    runs = [[tuple(text[i : i + 5]) for i in range(len(text) - 4)] for text in texts]
+    places, found = defaultdict(list), {}
+
+    def centres(text):
+        tokens = shingles(pa.array([" ".join(text)]), 5).items
+        ranks = np.array([mix(tokens, number) >> 32 for number in range(4)])
+        return [start + ranks[:, start : start + 46].argmin(1) for start in range(len(text) - 49)]
+
+    def occurring(own, other, shift):
+        shifts = [s for s in range(shift - 2, shift + 3) if own is not other or s < 0]
+        other = dict(enumerate(other))
+        return [any(other.get(i + s) == value for s in shifts) for i, value in enumerate(own)]
+
+    least = [centres(text) for text in texts]
+    for n, own in enumerate(runs):
+        alignments = set()
+        for i, run in enumerate(own):
+            alignments.update((m, j - i) for m, j in places[run])
+            places[run].append((n, i))
+        for m, shift in alignments:
+            occurs = occurring(own, runs[m], shift)
+            held = {(k, j, runs[m][j]) for four in least[m] for k, j in enumerate(four)}
+            for start, four in enumerate(least[n]):
+                shared = sum(occurs[start : start + 46])
+                if shared / (92 - shared) >= 0.8 and occurs[start] and occurs[start + 45]:
+                    collisions = sum((k, i + shift, own[i]) in held for k, i in enumerate(four))
+                    found[n, start] = max(found.get((n, start), 0), collisions)
+    return found
+
+
+def passage_starts(found):
+    return {(row.document.doc_id, at) for row in found for at in range(row.start, row.end - 49)}
+
+
 @settings(deadline=None)
 @given(st.lists(RANKS, min_size=1), st.integers(2, 20))
 def test_windows_are_the_wide_subtrees_of_the_cartesian_tree(texts, span):
@@ -72,6 +124,22 @@ def test_near_copies_of_a_passage_are_found_and_short_overlaps_are_not(corpus):
     )
 
 
+@pytest.mark.parametrize("tile_windows", [None, 7])
+@pytest.mark.parametrize("make", [notices, common_lines])
+def test_near_repeats_of_later_holders_are_found(corpus, monkeypatch, make, tile_windows):
+    if tile_windows:
+        monkeypatch.setattr("careloom.llm.passage_search._TILE_WINDOWS", tile_windows)
+    texts = make()
+    expected, found = near_repeats(texts), repeated_passages(corpus(numbered(texts))).collect()
+    colliding = {passage for passage, collisions in expected.items() if collisions >= 2}
+    assert colliding <= passage_starts(found) <= expected.keys()
+    assert len(passage_starts(found)) >= 0.97 * len(expected) > 0
+    for row in found:
+        text = texts[row.document.doc_id]
+        cut = " ".join(text).encode()[row.start_byte : row.end_byte]
+        assert cut.decode() == " ".join(text[row.start : row.end])
+
+
 def test_a_passage_in_every_document_stays_only_in_the_first(corpus):
     rows = numbered(prose(n, 10) + prose(0, 55) + prose(1000 + n, 10) for n in range(1, 400))
     cut = cut_repeated_passages(corpus(rows)).select("doc_id", "removed_words", "shared_words")
