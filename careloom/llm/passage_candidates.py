@@ -41,9 +41,12 @@ _PAGE_WORDS = 128
 class PassageRule:
     """When a passage of ``min_words`` words repeats earlier text.
 
-    Its first and last shingles must occur there, and enough others for the Jaccard ``similarity``,
+    Its first and last words must occur there, and enough shingles for the Jaccard ``similarity``,
     each within ``drift`` words of its place. It is examined if ``collisions`` of its ``hashes``
     min-hashes occur earlier, which a passage right at the threshold does 97 times in 100.
+
+    A passage whose first or last shingle differs gives way to one within `spare` words of it that
+    has both. Otherwise a word that agrees by chance would stretch that repeat over unrelated words.
     """
 
     min_words: int = 50

@@ -7,6 +7,7 @@ that it repeats. Neither shortcut can lose a match.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,7 @@ _EXCERPTS = (
 )
 _FOUND = (
     f"document {DOCUMENT_KEY}, source {DOCUMENT_KEY},"
-    " start int, end int, start_byte int, end_byte int, source_start int"
+    " start int, end int, start_byte int, end_byte int, source_start int, is_frayed boolean"
 )
 
 
@@ -73,9 +74,9 @@ def search_holders(
     return (
         _tiles(excerpts)
         .mapInArrow(search, _FOUND)
-        .groupBy("document", *_EXTENT)
+        .groupBy("document", *_EXTENT, "is_frayed")
         .agg(F.min(F.struct("source", "source_start")).alias("earliest"))
-        .select("document", *_EXTENT, "earliest.*")
+        .select("document", *_EXTENT, "earliest.*", "is_frayed")
     )
 
 
@@ -220,13 +221,13 @@ def _search(tiles: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch
 
     hashes = Words.of(pc.utf8_lower(tiles["text"])).hashes()
     tokens = aligned(word_runs(hashes, rule.shingle_words), 2 * _reach(rule) + 1)
-    edges, edge_places = tokens, (0, rule.span - 1)
-    placed = mix(edges, np.arange(edges.shape[1]))
+    words, edges = aligned(hashes, 2 * _reach(rule) + rule.shingle_words), (0, rule.min_words - 1)
+    placed = mix(words, np.arange(words.shape[1]))
     holders = np.flatnonzero(tiles["is_holder"].to_numpy(zero_copy_only=False))
     holders = holders[np.unique(placed[holders].sum(axis=1), return_index=True)[1]]
     index = _Index(np.hstack([tokens[holders], placed[holders]]), holders, len(tiles))
 
-    def repeats(row: np.ndarray, column: np.ndarray, holder: np.ndarray) -> np.ndarray:
+    def repeats(outermost: np.ndarray, ends: tuple[int, int], row, column, holder) -> np.ndarray:
         # Within one document, a shingle must be found further up, never in its own place.
         is_self = owner[row] == owner[holder]
         most_drift = np.where(is_self, centre[row] - centre[holder] - 1, rule.drift)[:, None]
@@ -237,7 +238,7 @@ def _search(tiles: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch
             equal = [(runs[holder, at + drift] == own) & (drift <= most_drift) for drift in drifts]
             return np.any(equal, axis=0).sum(axis=1)
 
-        has_edges = np.all([occurring(edges, column + at, 1) for at in edge_places], axis=0)
+        has_edges = np.all([occurring(outermost, column + at, 1) for at in ends], axis=0)
         return has_edges & (occurring(tokens, column, rule.span) >= rule.span - rule.spare)
 
     asking = tiles["ranges"].value_parent_indices().to_numpy()
@@ -255,15 +256,21 @@ def _search(tiles: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch
     for low in range(0, len(possible), _BATCH_WINDOWS):
         part = possible[low : low + _BATCH_WINDOWS]
         row, column = askers[asker[part]], columns[part]
-        # A source has one of any ``spare + 1`` shingles, and each edge at one of the drifts.
+        # A source has one of any ``spare + 1`` shingles, and both outermost shingles or words.
         own = lists[:, asker[part, None], column[:, None] + np.arange(rule.span)]
-        rarest = np.argsort(own[1] - own[0], axis=1)[None, :, : rule.spare + 1]
-        choices = [np.take_along_axis(own, rarest, axis=2)] + [
-            index.before(mix(edges[row, at, None], at[:, None] + drifts), row)
-            for at in (column + place for place in edge_places)
+        by_rarity = np.argsort(own[1] - own[0], axis=1)
+        rarest = np.take_along_axis(own, by_rarity[None, :, : rule.spare + 1], axis=2)
+        choices = [rarest, own[..., :1], own[..., -1:]]
+        firm = _earliest(index, choices, row, column, partial(repeats, tokens, (0, rule.span - 1)))
+        choices = [rarest] + [
+            index.before(mix(words[row, at, None], at[:, None] + drifts), row)
+            for at in (column + edge for edge in edges)
         ]
-        holder = _earliest(index, choices, row, column, repeats)
-        row, column, holder = (values[holder < row] for values in (row, column, holder))
+        frayed = _earliest(index, choices, row, column, partial(repeats, words, edges))
+        is_frayed = firm == row
+        holder = np.where(is_frayed, frayed, firm)
+        is_found = holder < row
+        row, column, holder = row[is_found], column[is_found], holder[is_found]
         start = origin[row] + column
         word = found.offsets[row] + start - offset[row]
         numbers = {
@@ -276,6 +283,7 @@ def _search(tiles: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch
         yield pa.record_batch(
             {"document": tiles["document"].take(row), "source": tiles["document"].take(holder)}
             | {name: values.astype(np.int32) for name, values in numbers.items()}
+            | {"is_frayed": is_frayed[is_found]}
         )
 
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +16,11 @@ from careloom.llm.shingles import (
     enumerate_repeats,
     equal_runs,
     offsets_of,
-    shingles,
     text_bytes,
     text_chunks,
+    word_runs,
 )
+from careloom.models.arrays import Ragged
 from careloom.operators.joins import join_measured, join_salted
 from careloom.session import staged
 
@@ -29,14 +31,15 @@ _PAGE = rf"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){{1,{_PAGE_WORDS}}}+"
 _HOT_SOURCE_ROWS = 250
 _VERDICTS = (
     f"document {DOCUMENT_KEY}, start int, end int, start_byte int, end_byte int,"
-    f" source_start int, source {DOCUMENT_KEY}"
+    f" source_start int, source {DOCUMENT_KEY}, is_frayed boolean"
 )
 
 
 def verify_passages(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The candidates' verified passages, and those that their own document holds further up.
 
-    A passage that is neither, although enough of its min-hashes occur earlier, has no source.
+    A passage that is neither, although enough of its min-hashes occur earlier, has no source. One
+    that differs within an outermost shingle, but not in its outermost words, ``is_frayed``.
     """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,11 +98,13 @@ def _verdicts(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBat
     rows = chunk["candidates"].value_parent_indices().to_numpy()[parent]
     first, last, shift = (field.to_numpy() for field in ranges.flatten().flatten())
     sources = candidates.field("source").take(parent)
-    own = shingles(chunk["text"], rule.shingle_words)
+    texts = chunk["text"], candidates.field("excerpt")
+    own_words, excerpt_words = (Words.of(pc.utf8_lower(text)).hashes() for text in texts)
+    own, excerpts = (word_runs(hashes, rule.shingle_words) for hashes in (own_words, excerpt_words))
     contents, owners = passage_hashes(own, rule.span), own.owners
     found, origins = Words.of(chunk["text"]), text_bytes(chunk["text"]).offsets
 
-    def stretches(first, last, shift, source: pa.Array) -> pa.RecordBatch:
+    def stretches(first, last, shift, source: pa.Array, is_frayed: bool = False) -> pa.RecordBatch:
         row = owners[first]
         start, end = first - own.offsets[row], last - own.offsets[row] + rule.min_words
         numbers = {
@@ -112,15 +117,26 @@ def _verdicts(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBat
         return pa.record_batch(
             {"document": chunk["document"].take(row)}
             | {name: column.astype(np.int32) for name, column in numbers.items()}
-            | {"source": source}
+            | {"source": source, "is_frayed": np.full(len(row), is_frayed)}
         )
 
     origin, step = enumerate_repeats(last - first + rule.span)
     place = (own.offsets[rows] + first)[origin] + step
     starts = np.flatnonzero(step <= (last - first)[origin])
     in_source = (first + shift)[origin] + step
-    occurs = _occurs(own.items[place], in_source, parent[origin], shift[origin], candidates, rule)
+    expected = (in_source, parent[origin], shift[origin])
+    occurs = _occurs(own.items[place], excerpts, *expected, candidates, rule)
     similar = _similar(occurs, starts, rule)
+    is_firm = occurs[similar] & occurs[similar + rule.span - 1]
+    similar, frayed = similar[is_firm], similar[~is_firm]
+    for edge in (0, rule.min_words - 1):
+        of = origin[frayed]
+        word = own_words.items[own_words.offsets[rows[of]] + first[of] + step[frayed] + edge]
+        expected = (in_source[frayed] + edge, parent[of], shift[of])
+        frayed = frayed[_occurs(word, excerpt_words, *expected, candidates, rule)]
+    at, of = place[frayed], origin[frayed]
+    yield stretches(at, at, shift[of], sources.take(of), is_frayed=True)
+
     heads, counts = equal_runs(similar - np.arange(len(similar)))
     at, of = place[similar[heads]], origin[similar[heads]]
     yield stretches(at, at + counts - 1, shift[of], sources.take(of))
@@ -143,6 +159,7 @@ def _verdicts(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBat
 
 def _occurs(
     tokens: np.ndarray,
+    excerpts: Ragged,
     in_source: np.ndarray,
     candidate: np.ndarray,
     shift: np.ndarray,
@@ -150,7 +167,6 @@ def _occurs(
     rule: PassageRule,
 ) -> np.ndarray:
     """Whether each token is near its expected place in the excerpt of its candidate."""
-    excerpts = shingles(candidates.field("excerpt"), rule.shingle_words)
     is_self = candidates.field("is_self").to_numpy(zero_copy_only=False)[candidate]
     # Within one document, a shingle must be found further up, never in its own place.
     most_drift = np.where(is_self, -shift - 1, rule.drift)
@@ -165,8 +181,7 @@ def _occurs(
 
 
 def _similar(occurs: np.ndarray, starts: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """The starts of the passages of which enough shingles occur, the outermost among them."""
+    """The starts of the passages of which enough shingles occur."""
     before = offsets_of(occurs)
     shared = before[starts + rule.span] - before[starts]
-    is_similar = shared / (2 * rule.span - shared) >= rule.similarity
-    return starts[is_similar & occurs[starts] & occurs[starts + rule.span - 1]]
+    return starts[shared >= rule.span - rule.spare]

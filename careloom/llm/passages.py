@@ -38,7 +38,15 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     verdicts = staged_alone(verify_passages(candidates, texts, rule))
     has_source = F.col("source").isNotNull()
     others = staged_alone(search_holders(verdicts.where(~has_source), matches, texts, rule))
-    return verdicts.where(has_source).unionByName(others)
+    found = verdicts.where(has_source).unionByName(others)
+
+    firm, frayed = found.where("NOT is_frayed").alias("firm"), found.where("is_frayed").alias("own")
+    stretches_firm = (
+        (F.col("own.document") == F.col("firm.document"))
+        & (F.col("own.start") >= F.col("firm.start") - rule.spare)
+        & (F.col("own.end") <= F.col("firm.end") + rule.spare)
+    )
+    return firm.union(frayed.join(firm, stretches_firm, "left_anti")).drop("is_frayed")
 
 
 def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:

@@ -74,11 +74,11 @@ def near_repeats(texts):
             alignments.update((m, j - i) for m, j in places[run])
             places[run].append((n, i))
         for m, shift in alignments:
-            occurs = occurring(own, runs[m], shift)
+            occurs, agrees = occurring(own, runs[m], shift), occurring(texts[n], texts[m], shift)
             held = {(k, j, runs[m][j]) for four in least[m] for k, j in enumerate(four)}
             for start, four in enumerate(least[n]):
                 shared = sum(occurs[start : start + 46])
-                if shared / (92 - shared) >= 0.8 and occurs[start] and occurs[start + 45]:
+                if shared / (92 - shared) >= 0.8 and agrees[start] and agrees[start + 49]:
                     collisions = sum((k, i + shift, own[i]) in held for k, i in enumerate(four))
                     found[n, start] = max(found.get((n, start), 0), collisions)
     return found
@@ -140,6 +140,17 @@ def test_near_repeats_of_later_holders_are_found(corpus, monkeypatch, make, tile
         assert cut.decode() == " ".join(text[row.start : row.end])
 
 
+@pytest.mark.parametrize("has_earlier_variant", [False, True])
+def test_a_word_may_change_anywhere_between_the_outermost(corpus, has_earlier_variant):
+    places, texts = [0, 1, 2, 3, 4, 45, 46, 47, 48, 49], []
+    for place in places:
+        passage = prose(place, 50)
+        variant = substituted(passage, [24, 28], "v") if has_earlier_variant else []
+        texts += [variant, passage, substituted(passage, [place])]
+    found = passage_starts(repeated_passages(corpus(numbered(texts))).collect())
+    assert found == {(3 * n + 2, 0) for n, place in enumerate(places) if 0 < place < 49}
+
+
 def test_a_passage_in_every_document_stays_only_in_the_first(corpus):
     rows = numbered(prose(n, 10) + prose(0, 55) + prose(1000 + n, 10) for n in range(1, 400))
     cut = cut_repeated_passages(corpus(rows)).select("doc_id", "removed_words", "shared_words")
