@@ -26,6 +26,8 @@ _EXTRA_DIRECTIONS = 30
 _MAX_PASSES = 300
 _TOLERANCE = 1e-7
 _CHUNK_ROWS = 1024
+# Even a small table is summed by so many tasks, here and in the mixtures fitted to its points.
+_MIN_SHARDS = 4
 
 
 def standardize(table: SparseTable, key: str = "member_id") -> DataFrame:
@@ -91,7 +93,7 @@ def principal_components(
     """
     check_width(table.width, MAX_WIDTH // 8)
     size = table.rows.count()
-    shards = Shards.deal(table.rows, key, exact_shard_count(size))
+    shards = Shards.deal(table.rows, key, max(exact_shard_count(size), _MIN_SHARDS))
     if not size:
         nothing = shards.rows.select(key, F.col(VALUES).alias("point"))
         return Points(Shards(nothing, shards.count), size, np.zeros(0))

@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from careloom.models.components import principal_components
 from careloom.models.shards import Shards
 from careloom.operators import timeline
+from careloom.operators.features import SparseTable
 from careloom.operators.joins import join_measured, join_salted
 from careloom.operators.ordering import index_rows, number_rows, running_totals
 from careloom.operators.visits import number_visits
 from careloom.queries import cohorts, features, inputs, phenotypes
 from careloom.session import shared_folder
 from careloom.sources.tables import read_table
-from tests.support import assert_rows, physical_plan, rows_of
+from tests.support import assert_rows, physical_plan, rows_of, sparse_samples
 
 
 @pytest.fixture
@@ -122,3 +124,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_components_of_a_small_table_are_summed_by_several_tasks(spark):
+    matrix = np.random.default_rng(0).normal(size=(60, 3))
+    rows = sparse_samples(spark, matrix, np.zeros(60)).drop("label")
+    points = principal_components(SparseTable(rows, 3), "sample_id")
+    filled = points.shards.rows.select(F.spark_partition_id()).distinct().count()
+    assert filled == points.shards.count > 1
+    np.testing.assert_allclose(points.variances, np.linalg.eigvalsh(np.corrcoef(matrix.T))[::-1])
