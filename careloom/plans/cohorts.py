@@ -14,7 +14,7 @@ def cohort_report(
     output: str,
     header: bool = True,
     top: int = 5,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Compare dead and living patients by event count, encounter count and record length.
 

@@ -18,7 +18,7 @@ from careloom.sources.tables import save_table
 
 
 def ingest_events(
-    spark: SparkSession, source: str, output: str, header: bool = True, multi_line: bool = True
+    spark: SparkSession, source: str, output: str, header: bool = True, multi_line: bool = False
 ) -> DataFrame:
     """Load event CSV files, and quarantine the rows without a real date.
 
@@ -40,7 +40,7 @@ def ingest_events(
 
 
 def ingest_clinical(
-    spark: SparkSession, source: str, output: str, multi_line: bool = True
+    spark: SparkSession, source: str, output: str, multi_line: bool = False
 ) -> DataFrame:
     """Load the four outpatient CSV files as dated diagnosis, lab and medication records.
 

@@ -83,7 +83,7 @@ def phenotype_clustering(
     rule_lists: str | None = None,
     fold_case: bool = True,
     random_starts: int = 0,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Label members by diabetes rules, cluster them two ways and write each clustering's purity.
 

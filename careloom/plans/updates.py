@@ -24,7 +24,7 @@ def merge_delivery(
     output: str,
     delivery: int,
     header: bool = True,
-    multi_line: bool = True,
+    multi_line: bool = False,
     buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge a numbered delivery of event and death files into the stored window features."""

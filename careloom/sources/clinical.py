@@ -37,7 +37,7 @@ def read_clinical_tables(spark: SparkSession, warehouse: str) -> ClinicalTables:
 
 
 def read_clinical_files(
-    spark: SparkSession, location: str, multi_line: bool = True
+    spark: SparkSession, location: str, multi_line: bool = False
 ) -> ClinicalTables:
     """The outpatient tables from the CSV files under ``<location>/raw``."""
     return ClinicalTables(

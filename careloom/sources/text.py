@@ -22,20 +22,31 @@ def read_csv(
     schema: str | None,
     header: bool = True,
     separator: str = ",",
-    multi_line: bool = True,
+    multi_line: bool = False,
     **options,
 ) -> DataFrame:
     """Read CSV columns by position, or without a schema as text under their header names.
 
     With ``multi_line`` quoted fields may hold line breaks, and each file is read by one task.
-    Without it every line is a record, and Spark splits large files among tasks. Unless a
-    ``lineSep`` is given, Spark reads a file's own kind of line end as LF within fields too.
+    Without it Spark splits large files among tasks, unless a scan shows that their lines are not
+    whole records. Unless a ``lineSep`` is given, Spark reads a file's own kind of line end as LF
+    within fields too.
     """
+    multi_line = multi_line or not _lines_are_records(spark, location, separator)
     options |= {**_DIALECT, "sep": separator, "nullValue": _NULL_MARKER}
     reader = spark.read.options(**options, header=header, enforceSchema=schema is not None)
     return reader.csv(location, schema, multiLine=multi_line)
 
 
+def _lines_are_records(spark: SparkSession, location: str, separator: str) -> bool:
+    """Whether every quoted field closes on its own line. Splitting would tear any other apart."""
+    between = rf"\Q{separator}\E"
+    field = rf'(?:"(?:[^"]++|"")*+"|(?!")(?:(?!{between}).)*+)'
+    line = F.col("value")
+    is_torn = line.contains('"') & ~line.rlike(rf"(?s)\A{field}(?:{between}{field})*+\z")
+    return spark.read.text(location).where(is_torn).isEmpty()
+
+
 def read_named_columns(spark: SparkSession, location: str, schema: str, **options) -> DataFrame:
     """Read the declared columns by header name, in any order and case, and ignore the others."""
     text = read_csv(spark, location, schema=None, **options)

@@ -53,6 +53,16 @@ def test_a_file_is_split_only_where_fields_hold_no_line_breaks(
         assert (found.rdd.getNumPartitions() == 1) == multi_line
 
 
+@pytest.mark.parametrize("text", ['a, "b",', 'a, "b"\n1,c'], ids=["one line", "two lines"])
+def test_files_are_split_by_default_but_no_record_is_torn(spark, file_with, configure, text):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    rows = [(n, "A", text if n == 50 else "plain", "2010-01-01", 1.0) for n in range(60)]
+    lines = (f'{row[0]},A,"' + row[2].replace('"', '""') + '",2010-01-01,1\n' for row in rows)
+    events = read_events(spark, file_with("".join(lines)), header=False)
+    assert_rows(events, rows)
+    assert (events.rdd.getNumPartitions() > 1) == ("\n" not in text)
+
+
 def test_carriage_returns_and_bare_quotes_load_intact(spark, file_with, configure):
     configure("spark.sql.files.maxPartitionBytes", "8")
     named = read_named_columns(spark, file_with('a,b,c\n1,"x\ry",7\n'), "a int, b string, c int")
