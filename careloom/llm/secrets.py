@@ -108,7 +108,8 @@ def scan_secrets(
 ) -> DataFrame:
     """For every row its ``doc_id``, its ``document`` key, and its ``spans`` by start and kind.
 
-    A span covers the secret alone, without the name that it is assigned to. Its ``verdict`` is:
+    A span covers the secret alone. The whole match, with the name that the secret is assigned to,
+    begins at ``match_start``. The ``verdict`` is:
 
     - ``example`` if at least ``example_owners`` owners hold it in ``example_repositories``;
     - otherwise ``weak`` if it is a placeholder or has under ``min_entropy`` bits per character;
@@ -121,9 +122,8 @@ def scan_secrets(
     found = candidates.select("document", F.inline("candidates")).distinct()
     copied = (F.col("owners") >= example_owners) & (F.col("repositories") >= example_repositories)
     weak = F.col("placeholder") | (F.col("entropy") < min_entropy)
-    span = F.struct(
-        "start", "rank", "kind", "end", "base", "verdict", "owners", "repositories", "digest"
-    )
+    evidence = "verdict", "owners", "repositories", "digest"
+    span = F.struct("start", "rank", "kind", "end", "base", *evidence, "match_start")
     spans = staged(
         join_measured(found, staged(ownership(candidates)), ["digest"])
         .withColumn("verdict", F.when(copied, "example").when(weak, "weak").otherwise("live"))
@@ -137,6 +137,20 @@ def scan_secrets(
     )
 
 
+def whole_matches(spans: Column) -> Column:
+    """The spans of a scan, the base ones widened to their whole match, by start and then kind."""
+    kinds = F.lit([detector.kind for detector in DETECTORS])
+
+    def widen(span: Column) -> Column:
+        return F.struct(
+            F.when(span["base"], span["match_start"]).otherwise(span["start"]).alias("start"),
+            F.array_position(kinds, span["kind"]).alias("rank"),
+            *(span[name].alias(name) for name in ("kind", "end", "base", "verdict")),
+        )
+
+    return F.sort_array(F.transform(spans, widen))
+
+
 def redact_secrets(docs: DataFrame, scan: DataFrame, keep_examples: bool = True) -> DataFrame:
     """The scanned documents with ``[KIND]`` in place of their secrets. A null text stays null."""
     hidden = F.filter("spans", lambda s: (s["verdict"] != "example") | F.lit(not keep_examples))
@@ -160,6 +174,7 @@ def _detect(text: Column, detector: Detector, rank: int) -> Column:
             F.lit(detector.base).alias("base"),
             (end - F.length(secret)).alias("start"),
             end.alias("end"),
+            match["start"].alias("match_start"),
             F.sha2(secret, 256).alias("digest"),
             _entropy(secret).alias("entropy"),
             secret.rlike(_PLACEHOLDER).alias("placeholder"),

@@ -39,7 +39,7 @@ SECRET = {
 
 def digest(doc_id, text, kinds, order):
     spans = [
-        (rank, match.start(group), match.end(group), kind)
+        (rank, match.start(), match.end(), kind)
         for rank, (kind, (pattern, group, is_valid)) in enumerate(kinds.items())
         for match in re.finditer(pattern, text or "")
         if is_valid(match[group])
@@ -71,6 +71,18 @@ def test_base_secrets_match_the_plain_patterns(corpus, warehouse, tmp_path):
     assert_rows(report.drop("spans", "n_live", "n_example"), expected)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, corpus, tmp_path):
+    texts = ["😀 Token = 'abcdef' secret=short", "0" * 24 + "api_key=" + "f" * 24]
+    corpus([(n, text, None) for n, text in enumerate(texts)]).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    listed = ["assign:2:17", "hex:0:25,assign:24:56,hex:32:56"]
+    assert_rows(
+        queries.secret_report(spark, str(tmp_path)).select("spans", "base_sha256"),
+        [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in listed],
+    )
+
+
 def test_labellers_add_spans_and_leave_look_alikes_alone(corpus):
     cases = {
         "Write to j.doe [at] gmail [dot] com today": "Write to [MAILBOX] today",
