@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from careloom.models import classifiers, kernels, sgd, tuning, validation
@@ -211,6 +212,30 @@ def test_the_first_trees_of_a_booster_are_a_smaller_booster(train):
     np.testing.assert_allclose(column(cut, "margin"), column(fitted, "margin"))
 
 
+def test_boosting_gives_the_model_of_mllib(train, samples):
+    dense = Classifier(GBTClassifier(maxIter=18, maxDepth=2).fit(train.labelled_vectors()))
+    sparse = classifiers.fit_gradient_boosting(train, trees=18, max_depth=2)
+    found, expected = (column(model.score(samples), "probability") for model in (sparse, dense))
+    np.testing.assert_allclose(found, expected, atol=1e-8)
+
+
+def test_boosting_takes_the_quantiles_of_mllib_for_many_valued_features(spark):
+    rows = sparse_samples(spark, X * np.random.default_rng(0).uniform(1, 2, X.shape), Y)
+    train = TrainingSet.of(rows, WIDTH)
+    dense = Classifier(GBTClassifier(maxIter=2, maxDepth=3).fit(train.labelled_vectors()))
+    sparse = classifiers.fit_gradient_boosting(train, trees=2)
+    found, expected = (column(model.score(rows), "probability") for model in (sparse, dense))
+    np.testing.assert_allclose(found, expected, atol=1e-8)
+
+
+def test_boosting_never_widens_the_samples(train, samples):
+    far_apart = {"feature_indices": F.transform("feature_indices", lambda n: n * 2**27)}
+    wide = TrainingSet(train.rows.drop("features").withColumns(far_apart), 2**30, train.size)
+    found = classifiers.fit_gradient_boosting(wide, 2).score(samples.withColumns(far_apart))
+    expected = classifiers.fit_gradient_boosting(train, 2).score(samples)
+    assert (column(found, "probability") == column(expected, "probability")).all()
+
+
 def test_a_stopped_search_runs_only_the_missing_fits(train, tmp_path, monkeypatch):
     strengths = []
 
