@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.operators.timeline import OBSERVATION_DAYS, PREDICTION_DAYS, observed_events
+from careloom.operators.joins import join_salted
+from careloom.operators.timeline import OBSERVATION_DAYS, PREDICTION_DAYS, stored_anchors
 from careloom.session import checkpointed
-from careloom.sources.batches import BUCKETS, KeyedTable
+from careloom.sources.batches import BUCKETS, KeyedTable, newest
 
 _KEYS = ["patient_id", "event_id"]
 _DAILY_KEYS = [*_KEYS, "event_date"]
@@ -32,7 +33,7 @@ class WindowFeatureStore:
         prediction_days: int = PREDICTION_DAYS,
         buckets: int = BUCKETS,
     ):
-        self._window = (observation_days, prediction_days)
+        self._observation_days, self._prediction_days = observation_days, prediction_days
         table = partial(KeyedTable, spark, buckets=buckets)
         self._history = table(f"{location}/daily_counts", _HISTORY, _DAILY_KEYS, combine=F.sum)
         self._deaths = table(f"{location}/deaths", _DEATHS, ["patient_id"], combine=F.min)
@@ -54,13 +55,8 @@ class WindowFeatureStore:
         if deaths is not None:
             earliest = deaths.groupBy("patient_id").agg(F.min("death_date").alias("death_date"))
             self._deaths.merge(delivery, earliest)
-        if not merged:
-            self._features.merge(delivery, self._count(delivery))
-            return
-
-        touched = checkpointed(self._patients_between(merged[-1], delivery))
-        new = self._count(delivery, touched)
-        self._features.merge(delivery, _differences(self._features.read(among=touched), new))
+        touched = checkpointed(self._patients_between(merged[-1], delivery)) if merged else None
+        self._features.merge(delivery, self._differences(delivery, touched))
 
     def read(self, delivery: int | None = None) -> DataFrame:
         """The feature table as it is now, or as it was after a delivery."""
@@ -84,19 +80,27 @@ class WindowFeatureStore:
         deaths = self._deaths.changes_between(merged, delivery)
         return events.select("patient_id").union(deaths.select("patient_id")).distinct()
 
-    def _count(self, delivery: int, patients: DataFrame | None = None) -> DataFrame:
-        history = checkpointed(self._history.read(delivery, patients))
-        observed = observed_events(history, self._deaths.read(delivery, patients), *self._window)
-        return observed.groupBy(_KEYS).agg(
-            F.max("index_date").alias("index_date"), F.sum("event_count").alias("event_count")
-        )
-
+    def _differences(self, delivery: int, patients: DataFrame | None) -> DataFrame:
+        """The patients' counts that are new or differ from the stored ones, and deletes.
 
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows of ``new`` that ``old`` lacks or holds differently, and deletes for the rest."""
-    values = F.struct("index_date", "event_count")
-    return (
-        new.join(old.select(*_KEYS, values.alias("stored")), _KEYS, "full")
-        .where(~values.eqNullSafe(F.col("stored")))
-        .withColumn("deleted", F.col("event_count").isNull())
-    )
+        Daily counts and stored counts meet their index date, and each other, in one shuffle.
+        """
+        history = self._history.versions(delivery, patients).drop("batch", "deleted")
+        deaths = self._deaths.versions(delivery, patients)
+        anchors = stored_anchors(history, deaths, self._prediction_days).drop("cohort")
+        stored = self._features.versions(among=patients).selectExpr(
+            *_KEYS, "batch", "index_date AS old_date", "event_count AS old_count"
+        )
+        rows = history.unionByName(stored, allowMissingColumns=True)
+        days_before = F.datediff("index_date", "event_date")
+        observed = F.when(days_before.between(0, self._observation_days), F.col("event_count"))
+        # A deleted row is stored with nulls, and so compares like one that never existed.
+        old = (newest(name).alias(name) for name in ("old_date", "old_count"))
+        counted = F.col("event_count").isNotNull()
+        return (
+            join_salted(rows, anchors, ["patient_id"], counted_in="event_rows", salt_by="event_id")
+            .groupBy(*_KEYS, "_salt", "index_date")
+            .agg(F.sum(observed).alias("event_count"), *old)
+            .withColumns({"index_date": F.when(counted, F.col("index_date")), "deleted": ~counted})
+            .where("NOT (index_date <=> old_date AND event_count <=> old_count)")
+        )

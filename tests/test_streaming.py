@@ -1,6 +1,8 @@
 """Streams and deliveries end where a batch run would, even when they are stopped half-way."""
 
+import re
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ import pytest
 
 from careloom.models import sgd
 from careloom.operators.incremental import WindowFeatureStore
+from careloom.operators.joins import join_salted
 from careloom.queries import inputs
 from careloom.queries.cohorts import PATIENT_RECORD_SUMMARY_SQL
 from careloom.queries.features import WINDOW_SQL
@@ -16,7 +19,7 @@ from careloom.sources.batches import KeyedTable
 from careloom.sources.tables import read_table
 from careloom.streaming import events, phenotypes, samples
 from careloom.streaming.feeds import Feed
-from tests.support import assert_matches_sql, assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -144,3 +147,27 @@ def test_a_delivery_opens_only_the_buckets_of_its_patients(spark, table, tmp_pat
     for file, content in others.items():
         file.write_bytes(content)
     assert_rows(store.read(), [(n, "A", date(2020, 1, 1), 1 + (n == 7)) for n in range(200)])
+
+
+def test_a_large_delivery_shuffles_the_history_once(
+    spark, table, tmp_path, as_if_large, monkeypatch
+):
+    plans, merge = [], KeyedTable.merge
+
+    def recorded_merge(self, batch, changes):
+        plans.append(physical_plan(changes))
+        merge(self, batch, changes)
+
+    monkeypatch.setattr(KeyedTable, "merge", recorded_merge)
+    monkeypatch.setattr("careloom.sources.batches.measures_small", lambda _: False, raising=False)
+    all_hot = partial(join_salted, hot_key_rows=2)
+    monkeypatch.setattr("careloom.operators.incremental.join_salted", all_hot, raising=False)
+    schema = "patient_id bigint, event_id string, event_date date"
+    early, middle, late = date(2020, 1, 1), date(2020, 1, 9), date(2020, 1, 15)
+    store = WindowFeatureStore(spark, str(tmp_path), observation_days=10, buckets=1)
+    first = [(1, "A", early), (1, "B", early), (1, "B", middle), (2, "A", early)]
+    store.merge(0, table(first, schema))
+    store.merge(1, table([(1, "B", middle), (1, "B", late), (1, "C", late)], schema))
+    assert_rows(store.read(), [(1, "B", late, 3), (1, "C", late, 1), (2, "A", early, 1)])
+    # One for the stored rows, and one for the index dates.
+    assert len(re.findall(r"\(\d+\) Exchange", plans[-1])) == 2
