@@ -15,7 +15,7 @@ from careloom.operators.joins import join_measured, join_salted
 from careloom.operators.ordering import index_rows, number_rows, running_totals
 from careloom.operators.visits import number_visits
 from careloom.queries import cohorts, features, inputs, phenotypes
-from careloom.session import shared_folder
+from careloom.session import shared_folder, spread
 from careloom.sources.tables import read_table
 from tests.support import assert_rows, physical_plan, rows_of, sparse_samples
 
@@ -133,3 +133,17 @@ def test_components_of_a_small_table_are_summed_by_several_tasks(spark):
     filled = points.shards.rows.select(F.spark_partition_id()).distinct().count()
     assert filled == points.shards.count > 1
     np.testing.assert_allclose(points.variances, np.linalg.eigvalsh(np.corrcoef(matrix.T))[::-1])
+
+
+def test_a_larger_scan_is_spread_over_more_tasks(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.files.openCostInBytes", "128m")
+    monkeypatch.setattr("careloom.session._SPREAD_BYTES", 10_000, raising=False)
+    shares = []
+    for size in (2000, 8000):
+        rows = spark.range(size * spark.sparkContext.defaultParallelism, numPartitions=1)
+        rows.select(F.xxhash64("id").alias("id")).write.parquet(f"{tmp_path}/{size} rows")
+        dealt = spread(spark.read.parquet(f"{tmp_path}/{size} rows"))
+        sizes = [count for _, count in dealt.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == rows.count()
+        shares.append(max(sizes))
+    assert shares[1] < 1.5 * shares[0]

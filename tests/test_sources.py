@@ -63,6 +63,18 @@ def test_files_are_split_by_default_but_no_record_is_torn(spark, file_with, conf
     assert (events.rdd.getNumPartitions() > 1) == ("\n" not in text)
 
 
+def test_written_line_breaks_are_read_by_several_tasks(
+    spark, table, tmp_path, configure, monkeypatch
+):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    monkeypatch.setattr("careloom.sources.text._FILE_ROWS", 20, raising=False)
+    rows = [(n, "A", "two\nlines", "2010-01-01", 1.0) for n in range(60)]
+    write_csv(table(rows, SCHEMAS["patient_events"]).coalesce(1), str(tmp_path / "csv"))
+    events = read_events(spark, str(tmp_path / "csv"))
+    assert_rows(events, rows)
+    assert events.rdd.getNumPartitions() == 3
+
+
 def test_carriage_returns_and_bare_quotes_load_intact(spark, file_with, configure):
     configure("spark.sql.files.maxPartitionBytes", "8")
     named = read_named_columns(spark, file_with('a,b,c\n1,"x\ry",7\n'), "a int, b string, c int")
