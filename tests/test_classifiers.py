@@ -6,9 +6,11 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from careloom.models import classifiers, kernels, sgd, tuning, validation
+from careloom.models.boosting import BinnedSet, Boosting
 from careloom.models.classifiers import Classifier, TrainingSet
 from careloom.models.convergence import ConvergenceWarning
 from careloom.models.sgd import SgdSettings
+from careloom.models.shards import Shards
 from tests.support import assert_rows, newton_logistic, pairwise_auc, rows_of, sparse_samples
 
 WIDTH = 8
@@ -236,6 +238,28 @@ def test_boosting_never_widens_the_samples(train, samples):
     assert (column(found, "probability") == column(expected, "probability")).all()
 
 
+def test_boosting_settings_of_one_depth_share_their_passes(train, monkeypatch):
+    passes, total = [], Shards.total
+
+    def counted_total(*arguments, **options):
+        passes.append(1)
+        return total(*arguments, **options)
+
+    monkeypatch.setattr(Shards, "total", counted_total)
+    grid = {"trees": [1], "learning_rate": [0.1, 0.2], "max_depth": [2], "subsample": [0.8, 1.0]}
+    search = tuning.grid_search(train, "boosting", grid, folds=3)
+    assert all(None not in trial.fold_aucs for trial in search.trials)
+    assert len(passes) == 2 + 2
+
+
+def test_boosters_that_share_passes_equal_those_grown_alone(train):
+    binned = BinnedSet.of(train.rows, WIDTH, train.size, [F.col("fold") != 1, F.lit(True)])
+    settings = [Boosting(1, 9, 1, 0.1, 0.8), Boosting(2, 2, 3, 0.2, 0.5)]
+    for setting, boosters in zip(settings, binned.fit(settings), strict=True):
+        (alone,) = binned.fit([setting])
+        np.testing.assert_equal([b.trees for b in boosters], [b.trees for b in alone])
+
+
 def test_a_stopped_search_runs_only_the_missing_fits(train, tmp_path, monkeypatch):
     strengths = []
 

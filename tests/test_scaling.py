@@ -87,6 +87,15 @@ def test_large_arrays_are_summed_through_a_tree(spark):
     assert total["seen"].tolist() == [1] * 6
 
 
+def test_sparse_sums_keep_their_shape_and_their_zeros(spark):
+    def partial(batches):
+        ids = [number for batch in batches for number in batch["id"].to_pylist()]
+        return {"seen": -0.5 * np.bincount(ids, minlength=10).reshape(2, 5)} if ids else {}
+
+    total = Shards.deal(spark.range(0, 10, 3), "id", 5).total(partial, size=2**30, sparse=True)
+    assert total["seen"].tolist() == [[-0.5, 0, 0, -0.5, 0], [0, -0.5, 0, 0, -0.5]]
+
+
 def test_scans_leave_out_unused_columns(spark, warehouse):
     plan = physical_plan(features.prediction_window_events(spark, warehouse))
     assert "event_description" not in plan
