@@ -11,6 +11,7 @@ from careloom.models.classifiers import Classifier, TrainingSet
 from careloom.models.convergence import ConvergenceWarning
 from careloom.models.sgd import SgdSettings
 from careloom.models.shards import Shards
+from careloom.models.trees import TreeModel, grow_forest
 from tests.support import assert_rows, newton_logistic, pairwise_auc, rows_of, sparse_samples
 
 WIDTH = 8
@@ -208,6 +209,56 @@ def test_the_whole_tree_grid_equals_exhaustive_search(train, samples, folds):
     np.testing.assert_allclose(refitted, grown_by_hand(folds > 0, **search.best.setting))
 
 
+def test_the_levels_of_a_small_branch_take_no_jobs_of_their_own(spark):
+    # The root splits off 20 samples, and each later level just one of their ten positives.
+    rows = sparse_samples(spark, np.eye(200)[:, :10], [1] * 10 + [0] * 190)
+    in_branch = F.col("sample_id") < 20
+    marked = {
+        name: F.when(in_branch, F.array_append(name, mark)).otherwise(F.col(name))
+        for name, mark in (("feature_indices", 10), ("feature_values", 1.0))
+    }
+    train = TrainingSet.of(rows.withColumns(marked | {"fold": F.lit(1)}), 11)
+
+    def depth_and_jobs(max_depth):
+        context, group = spark.sparkContext, f"forest of depth {max_depth}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            nodes = grow_forest(train.rows, [1], 0, max_depth).nodes
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        depth = nodes.agg(F.max("depth")).first()[0]
+        return depth, len(context.statusTracker().getJobIdsForGroup(group))
+
+    (shallow, few_jobs), (deep, jobs) = depth_and_jobs(2), depth_and_jobs(None)
+    assert (shallow, deep, jobs) == (2, 1 + 10, few_jobs)
+
+
+def test_trees_do_not_depend_on_how_their_work_is_divided(train, monkeypatch):
+    grid = {"max_depth": [2, 6], "min_split": [2, 10], "min_leaf": [1, 4]}
+    expected = tuning.grid_search(train, "tree", grid, folds=3).trials
+    for name, value in {"_BRANCH_ROWS": 4, "_SHARDS_PER_BAND": 1, "_REPEAT_ROWS": 3}.items():
+        monkeypatch.setattr(f"careloom.models.trees.{name}", value)
+    assert tuning.grid_search(train, "tree", grid, folds=3).trials == expected
+
+
+@pytest.mark.parametrize("features, labels", [(X[:4], [0, 1, 1, 1]), (X[10:11], [1])])
+def test_samples_that_cannot_be_split_give_a_tree_of_one_leaf(spark, features, labels):
+    rows = sparse_samples(spark, features, labels)
+    grid = {"max_depth": [None], "min_split": [2], "min_leaf": [1]}
+    model = tuning.grid_search(tuning.stratified_set(rows, WIDTH), "tree", grid).model
+    assert set(column(model.score(rows), "probability")) == {np.mean(labels)}
+
+
+def test_a_saved_tree_may_name_its_nodes_by_their_path(spark, train, samples, tmp_path):
+    model = grow_forest(train.rows, [1], 0, max_depth=1).tree(1, 1, 2)
+    root = model.nodes.where(F.col("depth") == 0).first()
+    path = F.xxhash64(F.lit(0).cast("bigint"), F.col("node") == root.right)
+    nodes = model.nodes.withColumn("node", F.when(F.col("depth") == 1, path).otherwise(0))
+    TreeModel(nodes.drop("left", "right")).save(str(tmp_path / "tree"))
+    reloaded = TreeModel.load(spark, str(tmp_path / "tree"))
+    assert rows_of(reloaded.score(samples)) == rows_of(model.score(samples))
+
+
 def test_the_first_trees_of_a_booster_are_a_smaller_booster(train):
     large, small = (classifiers.fit_gradient_boosting(train, n, subsample=0.8) for n in (5, 3))
     cut, fitted = (m.with_margin(train.rows, "margin") for m in (large.first_trees(3), small))
