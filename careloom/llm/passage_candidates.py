@@ -136,8 +136,10 @@ def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             rows = pa.concat_batches([p for chunk in text_chunks([batch]) for p in of_chunk(chunk)])
-            order = [(name, "ascending") for name in rows.column_names]
-            rows = rows.sort_by(order, null_placement="at_start")
+            # Row numbers in place of the low bits keep equal min-hashes in the order of the texts.
+            bits = len(rows).bit_length()
+            keys = rows["min_hash"].to_numpy() >> bits << bits | np.arange(len(rows))
+            rows = rows.take(np.sort(keys) & (2**bits - 1))
             _, earlier = enumerate_repeats(equal_runs(rows["min_hash"].to_numpy())[1])
             salt = np.where(earlier < _CONTENDERS, 0, TaskContext.get().partitionId() + 1)
             yield rows.append_column("salt", pa.array(salt, pa.int32()))

@@ -62,7 +62,8 @@ def search_holders(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):
-            yield from _search(tiles, rule)
+            if len(needed := _needed(tiles)):
+                yield from _search(needed, rule)
 
     holders = staged_alone(_holders(unexplained, matches, rule))
     excerpts = (
@@ -81,7 +82,7 @@ def search_holders(
 
 
 def _holders(unexplained: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """All windows of the buckets to search. One that asks has ``ranges`` of unexplained starts."""
+    """A bucket's windows up to its last asker. Askers have ``ranges`` of unexplained starts."""
     stretch = F.struct(F.col("start").alias("first"), (F.col("end") - rule.min_words).alias("last"))
     pages = F.sequence(*(F.floor(F.col(name) / _PAGE_WORDS) for name in ("start", "end")))
     stretches = staged_alone(
@@ -103,13 +104,19 @@ def _holders(unexplained: DataFrame, matches: DataFrame, rule: PassageRule) -> D
     windows = join_measured(paged, stretches, ["document", "page"], "left")
     windows = windows.withColumn("ranges", ranges)
 
+    is_asking, doc_id = F.size("ranges") > 0, F.col("document.doc_id")
     # A lone follower has already met the only holder before it.
     buckets = staged_alone(
         windows.groupBy("min_hash", "source", "source_centre")
-        .agg(F.count("*").alias("followers"), F.count_if(F.size("ranges") > 0).alias("askers"))
+        .agg(
+            F.count("*").alias("followers"),
+            F.count_if(is_asking).alias("askers"),
+            F.max(F.when(is_asking, doc_id)).alias("last_asker"),
+        )
         .where((F.col("followers") > 1) & (F.col("askers") > 0))
         .select(
             "min_hash",
+            "last_asker",
             F.col("source").alias("document"),
             F.col("source_centre").alias("centre"),
             F.ceil(F.col("followers") / _TILE_WINDOWS).alias("holder_blocks"),
@@ -117,7 +124,8 @@ def _holders(unexplained: DataFrame, matches: DataFrame, rule: PassageRule) -> D
         )
     )
     followers = join_measured(windows, buckets.drop("document", "centre"), ["min_hash"])
-    firsts = buckets.withColumn("ranges", F.array())
+    followers = followers.where(F.coalesce(doc_id <= F.col("last_asker"), F.lit(True)))
+    firsts = buckets.drop("last_asker").withColumn("ranges", F.array())
     return followers.select("document", *_WINDOW).unionByName(firsts)
 
 
@@ -138,13 +146,14 @@ def _excerpts(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBat
         beyond = found.offsets[row] + centre + _reach(rule) + rule.shingle_words
         low = found.starts[found.offsets[row] + offset]
         high = found.ends[np.minimum(beyond, found.offsets[row + 1]) - 1]
+        texts = [data[a:b] for a, b in zip(low.tolist(), high.tolist())]
         yield pa.record_batch(
             {name: part[name] for name in _WINDOW}
             | {
                 "document": chunk["document"].take(row),
                 "offset": offset,
                 "offset_byte": low - origins[row],
-                "text": pa.array([data[a:b] for a, b in zip(low, high)], pa.string()),
+                "text": pa.array(texts, pa.binary()).view(pa.string()),
             }
         )
 
@@ -184,6 +193,20 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
+def _needed(tiles: pa.RecordBatch) -> pa.RecordBatch:
+    """The askers, and the holders that come before one and are no copy of an earlier holder."""
+    tile, centre, offset = (tiles[name].to_numpy() for name in ("tile", "centre", "offset"))
+    is_needed = pc.list_value_length(tiles["ranges"]).to_numpy() > 0
+    heads, counts = equal_runs(tile)
+    askers = np.cumsum(is_needed)
+    is_asked = askers < np.repeat(askers[heads + counts - 1], counts)
+    holders = np.flatnonzero(tiles["is_holder"].to_numpy(zero_copy_only=False) & is_asked)
+    text = tiles["text"].dictionary_encode().indices.to_numpy()
+    excerpts = mix(mix(tile.view(np.uint64), text), centre - offset)
+    is_needed[holders[np.unique(excerpts[holders], return_index=True)[1]]] = True
+    return tiles.filter(is_needed)
+
+
 class _Index:
     """For each key, the rows that hold it, in ascending order.
 
@@ -198,7 +221,12 @@ class _Index:
     def before(self, keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Where the entries of earlier rows start and end, for each of the rows' keys."""
         low = keys & ~self.mask
-        return np.searchsorted(self.entries, [low, low | rows.astype(np.uint64)[:, None]])
+        high = (low | rows.astype(np.uint64)[:, None]).ravel()
+        # Keys in ascending order are found several times faster.
+        order, places = np.argsort(high), np.empty((2, keys.size), np.int64)
+        for found, bounds in zip(places, (low, high)):
+            found[order] = np.searchsorted(self.entries, bounds.take(order))
+        return places.reshape(2, *keys.shape)
 
     def rows(self, at: np.ndarray) -> np.ndarray:
         """The rows of these entries."""
@@ -214,10 +242,11 @@ def _search(tiles: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch
 
     def aligned(values: Ragged, width: int) -> np.ndarray:
         """One row per window, with all centres in one column and no value shared among tiles."""
-        row, place = enumerate_repeats(values.lengths)
+        first, columns = (offset - origin)[:, None], np.arange(width)
         matrix = np.zeros((len(tiles), width), np.uint64)
-        matrix[row, (offset - origin)[row] + place] = values.items
-        return mix(matrix, tile[:, None])
+        matrix[(first <= columns) & (columns < first + values.lengths[:, None])] = values.items
+        matrix += mix(tile.view(np.uint64))[:, None]
+        return matrix
 
     hashes = Words.of(pc.utf8_lower(tiles["text"])).hashes()
     tokens = aligned(word_runs(hashes, rule.shingle_words), 2 * _reach(rule) + 1)
@@ -227,19 +256,26 @@ def _search(tiles: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch
     holders = holders[np.unique(placed[holders].sum(axis=1), return_index=True)[1]]
     index = _Index(np.hstack([tokens[holders], placed[holders]]), holders, len(tiles))
 
-    def repeats(outermost: np.ndarray, ends: tuple[int, int], row, column, holder) -> np.ndarray:
+    def most_drift(row: np.ndarray, holder: np.ndarray) -> np.ndarray:
         # Within one document, a shingle must be found further up, never in its own place.
-        is_self = owner[row] == owner[holder]
-        most_drift = np.where(is_self, centre[row] - centre[holder] - 1, rule.drift)[:, None]
-
-        def occurring(values: np.ndarray, at: np.ndarray, count: int) -> np.ndarray:
-            runs = sliding_window_view(values, count, axis=1)
-            own = runs[row, at]
-            equal = [(runs[holder, at + drift] == own) & (drift <= most_drift) for drift in drifts]
-            return np.any(equal, axis=0).sum(axis=1)
-
-        has_edges = np.all([occurring(outermost, column + at, 1) for at in ends], axis=0)
-        return has_edges & (occurring(tokens, column, rule.span) >= rule.span - rule.spare)
+        return np.where(owner[row] == owner[holder], centre[row] - centre[holder] - 1, rule.drift)
+
+    def repeats(is_firm: bool, row, column, holder) -> np.ndarray:
+        """Which passages repeat their holder. All those of two windows share one comparison."""
+        pairs, pair = np.unique(row * len(tiles) + holder, return_inverse=True)
+        own, other = np.divmod(pairs, len(tiles))
+        occurs = _occurring(tokens[own], tokens[other], most_drift(own, other), rule.drift)
+        before = np.zeros((len(pairs), occurs.shape[1] + 1), np.int32)
+        np.cumsum(occurs, axis=1, dtype=np.int32, out=before[:, 1:])
+        is_similar = before[:, rule.span :] - before[:, : -rule.span] >= rule.span - rule.spare
+        if is_firm:
+            is_similar &= occurs[:, : rule.span] & occurs[:, -rule.span :]
+        found = np.flatnonzero(is_similar.take(pair * rule.span + column - rule.drift))
+        for edge in () if is_firm else edges:
+            own, other, near = row[found], holder[found], column[found, None] + edge + drifts
+            values = words[own[:, None], near], words[other[:, None], near]
+            found = found[_occurring(*values, most_drift(own, other), rule.drift)[:, 0]]
+        return found
 
     asking = tiles["ranges"].value_parent_indices().to_numpy()
     askers, asker = np.unique(asking, return_inverse=True)
@@ -250,6 +286,8 @@ def _search(tiles: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch
     new_before = np.pad(np.cumsum(lists[0] == lists[1], axis=1), ((0, 0), (1, 0)))
     new = new_before[asker, columns + rule.span] - new_before[asker, columns]
     possible = np.flatnonzero(new <= rule.spare)
+    lists = lists.reshape(2, -1)
+    rarities = (lists[1] - lists[0]) << 32 | np.arange(lists.shape[1])
 
     found = Words.of(tiles["text"])
     byte_shift = offset_byte - text_bytes(tiles["text"]).offsets[:-1]
@@ -257,18 +295,18 @@ def _search(tiles: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch
         part = possible[low : low + _BATCH_WINDOWS]
         row, column = askers[asker[part]], columns[part]
         # A source has one of any ``spare + 1`` shingles, and both outermost shingles or words.
-        own = lists[:, asker[part, None], column[:, None] + np.arange(rule.span)]
-        by_rarity = np.argsort(own[1] - own[0], axis=1)
-        rarest = np.take_along_axis(own, by_rarity[None, :, : rule.spare + 1], axis=2)
-        choices = [rarest, own[..., :1], own[..., -1:]]
-        firm = _earliest(index, choices, row, column, partial(repeats, tokens, (0, rule.span - 1)))
-        choices = [rarest] + [
-            index.before(mix(words[row, at, None], at[:, None] + drifts), row)
-            for at in (column + edge for edge in edges)
+        at = asker[part] * tokens.shape[1] + column
+        by_rarity = np.sort(sliding_window_view(rarities, rule.span)[at], axis=1)
+        rarest = lists.take(by_rarity[:, : rule.spare + 1] % 2**32, axis=1)
+        choices = [rarest] + [lists.take(at[:, None] + end, axis=1) for end in (0, rule.span - 1)]
+        holder = _earliest(index, choices, row, column, partial(repeats, True))
+        is_frayed = holder == row
+        rest, starts = row[is_frayed], column[is_frayed]
+        choices = [rarest[:, is_frayed]] + [
+            index.before(mix(words[rest, at, None], at[:, None] + drifts), rest)
+            for at in (starts + edge for edge in edges)
         ]
-        frayed = _earliest(index, choices, row, column, partial(repeats, words, edges))
-        is_frayed = firm == row
-        holder = np.where(is_frayed, frayed, firm)
+        holder[is_frayed] = _earliest(index, choices, rest, starts, partial(repeats, False))
         is_found = holder < row
         row, column, holder = row[is_found], column[is_found], holder[is_found]
         start = origin[row] + column
@@ -287,6 +325,20 @@ def _search(tiles: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch
         )
 
 
+def _occurring(own: np.ndarray, other: np.ndarray, most: np.ndarray, drift: int) -> np.ndarray:
+    """Whether each value is in the other row, from ``drift`` columns before it to ``most`` after.
+
+    The first and last ``drift`` columns have no answer.
+    """
+    width = own.shape[1] - 2 * drift
+    inner, occurs = own[:, drift : drift + width], np.zeros((len(own), width), bool)
+    for first in range(2 * drift + 1):
+        equal = other[:, first : first + width] == inner
+        equal[most < first - drift] = False
+        occurs |= equal
+    return occurs
+
+
 def _earliest(
     index: _Index, choices: list[np.ndarray], row: np.ndarray, column: np.ndarray, repeats: Callable
 ) -> np.ndarray:
@@ -302,8 +354,8 @@ def _earliest(
     while len(passage):
         of, step = enumerate_repeats(np.minimum(high - low, stride))
         asking, holder = passage[of], index.rows(low[of] + step)
-        is_repeat = repeats(row[asking], column[asking], holder)
-        np.minimum.at(best, asking[is_repeat], holder[is_repeat])
+        repeating = repeats(row[asking], column[asking], holder)
+        np.minimum.at(best, asking[repeating], holder[repeating])
         low = low + stride
         goes_on = (low < high) & (index.rows(low) < best[passage])
         passage, low, high = passage[goes_on], low[goes_on], high[goes_on]

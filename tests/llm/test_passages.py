@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from careloom.llm import queries
+from careloom.llm import passage_search, queries
 from careloom.llm.compact_windows import Windows, compact_windows
 from careloom.llm.passage_candidates import PassageRule
 from careloom.llm.passages import cut_repeated_passages, repeated_passages
@@ -140,6 +140,28 @@ def test_near_repeats_of_later_holders_are_found(corpus, monkeypatch, make, tile
         assert cut.decode() == " ".join(text[row.start : row.end])
 
 
+def test_the_passages_of_two_windows_share_one_comparison(monkeypatch):
+    compared, occurring = [], passage_search._occurring
+
+    def counted(own, *others):
+        if own.shape[1] >= PassageRule().span:
+            compared.append(len(own))
+        return occurring(own, *others)
+
+    # The text is made up for this test. All its 46 passages hold the shingle at word 45.
+    window = {"tile": 0, "centre": 45, "offset": 0, "offset_byte": 0, "is_holder": True}
+    window["text"] = " ".join(prose(0, 95))
+    rows = [
+        window | {"document": n, "owner": n, "ranges": ranges}
+        for n, ranges in enumerate([[], [{"first": 0, "last": 45}]])
+    ]
+    monkeypatch.setattr(passage_search, "_occurring", counted)
+    (found,) = passage_search._search(pa.RecordBatch.from_pylist(rows), PassageRule())
+    places = [(row["source"], row["start"], row["is_frayed"]) for row in found.to_pylist()]
+    assert places == [(0, start, False) for start in range(46)]
+    assert sum(compared) == 1
+
+
 @pytest.mark.parametrize("has_earlier_variant", [False, True])
 def test_a_word_may_change_anywhere_between_the_outermost(corpus, has_earlier_variant):
     places, texts = [0, 1, 2, 3, 4, 45, 46, 47, 48, 49], []
