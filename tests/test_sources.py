@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from careloom.plans import ingest
 from careloom.sources.batches import BatchTable, KeyedTable
@@ -75,6 +76,27 @@ def test_written_line_breaks_are_read_by_several_tasks(
     assert events.rdd.getNumPartitions() == 3
 
 
+@pytest.mark.parametrize(("header", "line_end"), [(True, "\r\n"), (False, "\n")])
+def test_large_files_with_line_breaks_are_cut_between_records(
+    spark, file_with, tmp_path, configure, monkeypatch, header, line_end
+):
+    # The events are made up for this test, and some are badly quoted on purpose.
+    cells = ['"a\n\n7,A,b,,1\n"', '5" pin', '"\r\n""x"",\n"""', '""', '"a"b', '"é,\n,"', '"x" y']
+    cells += ['"' + "8,A,no record,,1\n" * 60 + '"', *["plain"] * 50]
+    lines = ["id,code,text,date,value"] * header
+    lines += [f"{n},A,{cell},2010-01-01,{n}" for n, cell in enumerate(cells[:7] * 9 + cells * 2)]
+    for name, part in {"a b.csv": lines, "copy.csv": lines, "small.csv": lines[:3]}.items():
+        file_with(line_end.join(part), name)
+    expected = [tuple(row) for row in read_events(spark, str(tmp_path), header).collect()]
+    assert len(expected) == 2 * len(lines) + 3 - 3 * header
+
+    configure("spark.sql.files.maxPartitionBytes", "400")
+    monkeypatch.setattr("careloom.sources.pieces._WHOLE_FILE_BYTES", 400)
+    events = read_events(spark, str(tmp_path), header)
+    assert_rows(events, expected)
+    assert max(count for _, count in events.groupBy(F.spark_partition_id()).count().collect()) < 20
+
+
 def test_carriage_returns_and_bare_quotes_load_intact(spark, file_with, configure):
     configure("spark.sql.files.maxPartitionBytes", "8")
     named = read_named_columns(spark, file_with('a,b,c\n1,"x\ry",7\n'), "a int, b string, c int")
