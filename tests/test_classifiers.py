@@ -311,6 +311,43 @@ def test_boosters_that_share_passes_equal_those_grown_alone(train):
         np.testing.assert_equal([b.trees for b in boosters], [b.trees for b in alone])
 
 
+def test_boosters_that_share_the_cores_take_several_shards_a_task(spark, samples, monkeypatch):
+    cores, tasks, total = spark.sparkContext.defaultParallelism, [], Shards.total
+    monkeypatch.setattr("careloom.models.shards._MAX_SHARD_ROWS", len(X) // (cores + 2))
+    train = tuning.stratified_set(samples, WIDTH, folds=2)
+
+    def counted_total(shards, *arguments, **options):
+        tasks.append(shards.rows.rdd.getNumPartitions())
+        return total(shards, *arguments, **options)
+
+    monkeypatch.setattr(Shards, "total", counted_total)
+    grid = {"trees": [1, 2], "max_depth": [1, 2], "subsample": [0.8]}
+    search = tuning.grid_search(train, "boosting", grid, folds=2)
+    assert set(tasks[: 2 + 4]) == {max((cores + 1) // 2, 2)}
+
+    binned = BinnedSet.of(train.rows, WIDTH, train.size, [F.col("fold") != 2])
+    ((booster,),) = binned.fit([Boosting(classifiers.SEED, 2, 2, subsample=0.8)])
+    held = train.rows.where(F.col("fold") == 2)
+    for trial in search.trials[1::2]:
+        scored = booster.first_trees(trial.setting["trees"]).with_margin(held, "margin")
+        expected = pairwise_auc(column(held, "label"), column(scored, "margin"))
+        assert trial.fold_aucs[1] == pytest.approx(expected, abs=1e-12)
+
+
+def test_boosting_counts_exactly_in_a_large_shard(spark):
+    number, size = F.col("id"), 60_000
+    first, second = (number % 3 > 0).cast("double"), (number % 2).cast("double")
+    rows = spark.range(size, numPartitions=1).select(
+        number.alias("sample_id"),
+        (first * F.greatest(second, (number % 5 > 0).cast("double"))).cast("int").alias("label"),
+        F.array(F.lit(0), F.lit(1)).alias("feature_indices"),
+        F.array(first, second).alias("feature_values"),
+    )
+    booster = classifiers.fit_gradient_boosting(TrainingSet(rows, 2, size), trees=1, max_depth=2)
+    margins = column(booster.with_margin(rows.where("sample_id < 3"), "margin"), "margin")
+    assert margins.tolist() == [-1.0, 1.0, 0.6]
+
+
 def test_a_stopped_search_runs_only_the_missing_fits(train, tmp_path, monkeypatch):
     strengths = []
 
