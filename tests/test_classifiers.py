@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.sql import functions as F
 
 from careloom.models import classifiers, kernels, sgd, tuning, validation
@@ -348,6 +348,23 @@ def test_boosting_counts_exactly_in_a_large_shard(spark):
     assert margins.tolist() == [-1.0, 1.0, 0.6]
 
 
+def test_linear_fits_that_share_the_cores_take_several_shards_a_task(spark, samples, monkeypatch):
+    cores, tasks, fit = spark.sparkContext.defaultParallelism, [], LogisticRegression.fit
+    monkeypatch.setattr("careloom.models.shards._MAX_SHARD_ROWS", len(X) // (cores + 4))
+    train = tuning.stratified_set(samples, WIDTH, folds=3)
+
+    def counted_fit(estimator, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", counted_fit)
+    (trial,) = tuning.grid_search(train, "logistic", {"c": [1.0]}, folds=3).trials
+    assert tasks[:3] == [max((cores + 2) // 3, 2)] * 3
+    held = column(train.rows, "fold") == 1
+    exact = pairwise_auc(Y[held], newton_logistic(X[~held], Y[~held])(X[held]))
+    assert trial.fold_aucs[0] == pytest.approx(exact, abs=0.002)
+
+
 def test_a_stopped_search_runs_only_the_missing_fits(train, tmp_path, monkeypatch):
     strengths = []
 
