@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.functions.codes import event_domain
-from careloom.operators.joins import join_salted
+from careloom.operators.joins import join_measured
 
 RECORD_METRICS = ("event_count", "encounter_count", "record_length")
 
@@ -17,7 +17,7 @@ def _dead_patients(deaths: DataFrame) -> DataFrame:
 
 def events_with_cohort(events: DataFrame, deaths: DataFrame) -> DataFrame:
     """Add ``cohort``: 'dead' if the patient has any death row, whatever its label, else 'alive'."""
-    joined = join_salted(events, _dead_patients(deaths), ["patient_id"], "left")
+    joined = join_measured(events, _dead_patients(deaths), ["patient_id"], "left")
     return joined.fillna({"cohort": "alive"})
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from careloom.models.components import principal_components
 from careloom.models.shards import Shards
 from careloom.operators import timeline
+from careloom.operators.cohorts import events_with_cohort
 from careloom.operators.features import SparseTable
 from careloom.operators.joins import join_measured, join_salted
 from careloom.operators.ordering import index_rows, number_rows, running_totals
@@ -156,3 +157,10 @@ def test_a_larger_scan_is_spread_over_more_tasks(spark, tmp_path, configure, mon
         assert sum(sizes) == rows.count()
         shares.append(max(sizes))
     assert shares[1] < 1.5 * shares[0]
+
+
+def test_events_get_their_cohort_without_a_shuffle_while_the_dead_are_few(table, as_if_large):
+    events = table([(1,), (1,), (2,), (None,)], "patient_id bigint").repartition(3)
+    labelled = events_with_cohort(events, table([(1,), (1,), (None,)], "patient_id bigint"))
+    assert dict(labelled.groupBy("cohort").count().collect()) == {"dead": 2, "alive": 2}
+    assert labelled.rdd.getNumPartitions() == 3
